@@ -7,9 +7,8 @@ from tieout.functions.money import AMOUNT, dollars, whole_cents
 from tieout.model import LEDGER_FEEDS, TOLERANCE
 from tieout.operators.greedy import greedy_fill
 from tieout.operators.groups import Groups
-from tieout.operators.repair import unit_totals
 from tieout.operators.subsets import smallest_subsets
-from tieout.plans.ledgers import CHECK_KEY, checked, entries_of, per_repaired_unit
+from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit, totals_of
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
@@ -38,7 +37,7 @@ def repair_skip_and_continue(spark: SparkSession, source: str) -> DataFrame:
     left_over = entries.where("running_total IS NOT NULL AND NOT is_zeroed").selectExpr(
         *CHECK_KEY, "struct(occurrence, record_id) AS place", "abs(amount) AS size", "abs(gap) AS budget"
     )
-    trials = checked(unit_totals(entries, CHECK_KEY)).join(greedy_fill(left_over, CHECK_KEY), list(CHECK_KEY), "left")
+    trials = totals_of(entries).join(greedy_fill(left_over, CHECK_KEY), list(CHECK_KEY), "left")
     remainder = "residual_after_dedupe - coalesce(taken_size, 0)"
     return trials.select(
         *CHECK_KEY,

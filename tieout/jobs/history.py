@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.model import CYCLE, STAMP, UNIT
 from tieout.operators.groups import Groups, per_group
-from tieout.operators.repair import repair
+from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import judge, verdict_entries
 from tieout.runtime.commands import command
@@ -19,7 +19,7 @@ def _versions(entries: DataFrame, groups: Groups) -> DataFrame:
     moment = (*UNIT, "as_of")
     dated = groups.totals(entries, UNIT, extracts=f"collect_set({STAMP})")
     known_then = dated.selectExpr(f"* EXCEPT (extracts, {STAMP})", f"explode(filter(extracts, at -> at >= {STAMP})) AS as_of")
-    verdicts = judge(repair(known_then, [*moment, "check_name"], groups), moment)
+    verdicts = judge(repair_ledgers(known_then, groups, moment), moment)
 
     state = f"struct({', '.join(TRACKED)})"
     changes = verdicts.selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {_IN_TIME} AS is_change").where("is_change")

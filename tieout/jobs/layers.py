@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.model import ACCOUNTS, CYCLE, LEDGERS
 from tieout.operators.frames import literal_table
 from tieout.plans.ledgers import ledger_checks, present_rollup, zeroed_ledger
-from tieout.plans.marts import DIMENSION, EXPORT, VERDICTS, analyst_export, audit_fact
+from tieout.plans.marts import DIMENSION, EXPORT, VERDICTS, analyst_export, facts_of, stored_repair
 from tieout.plans.staging import stage_accounts, stage_records
-from tieout.plans.verdicts import reconcile
 from tieout.quality.standard import ROLLUP, staging_relations
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import output_folder
@@ -50,7 +49,7 @@ def store_marts(records: DataFrame, accounts: DataFrame, folder: str, database:
         writer.saveAsTable(f"{database}.{mart}", "parquet", "overwrite", path=f"{folder}/{mart}", partitionOverwriteMode="static")
         return {"name": f"{database}.{mart}", "relation": mart, "layer": MARTS, "kind": "table"}
 
-    marts = {DIMENSION: accounts, **{it.fact: audit_fact(records, it) for it in LEDGERS}, VERDICTS: reconcile(records)}
+    marts = {DIMENSION: accounts, **facts_of(stored_repair(records))}
     tables = concurrently(spark, lambda mart: store(mart, marts[mart]), marts)
     export = analyst_export(spark.table(f"{database}.{VERDICTS}"), spark.table(f"{database}.{DIMENSION}"))
     return [*tables, store(EXPORT, export)]

@@ -1,7 +1,6 @@
 SELECT feed, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count,
-       coalesce(sum(if(regexp_matches(column_name, '_(amount|amt|difference)$'),
-                       try_cast(cell AS DECIMAL(12, 2)) * 100, length(cell))), 0)::BIGINT AS total
+       count(DISTINCT coalesce(cents::VARCHAR, cell)) AS distinct_count,
+       coalesce(sum(coalesce(cents, length(cell))), 0)::BIGINT AS total
 FROM (
     SELECT 'accounts' AS feed, * FROM accounts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
@@ -25,5 +24,7 @@ FROM (
     UNION ALL
     SELECT 'export_rc', * FROM (SELECT COLUMNS(*)::VARCHAR FROM export_rc)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-)
+), LATERAL (
+    SELECT if(regexp_matches(column_name, '_(amount|amt|difference)$'), try_cast(cell AS DECIMAL(12, 2)) * 100, NULL)
+) AS money(cents)
 GROUP BY feed, column_name

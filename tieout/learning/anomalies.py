@@ -56,13 +56,14 @@ def surprises(units: DataFrame) -> DataFrame:
 def unit_anomaly_scores(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Score every GREEN unit for unusual posting and rank it within its cycle. Stores the learned spreads.
 
-    ``score`` is the root mean square of the signals' surprises, each in standard deviations of its
-    peer group. ``main_signal`` names the largest, and ``main_deviation`` gives its signed size.
+    ``score`` is the root mean square of the signals' surprises, each divided by its mean size in the
+    peer group; a standard deviation would let the oddities inflate their own yardstick.
+    ``main_signal`` names the largest surprise, and ``main_deviation`` gives its signed size.
     """
     lines, accounts = read_records(spark, source, DETAIL_FEEDS), read_accounts(spark, source)
     units = materialize(surprises(materialize(posting_signals(lines, open_mart(spark, source, VERDICTS), accounts))))
     spreads = units.groupBy("peer_group").agg(
-        *[F.expr(f"greatest(sqrt(avg({it} * {it})), {MIN_SPREAD}D) AS spread_{it}") for it in SIGNALS]
+        *[F.expr(f"greatest(avg(abs({it})), {MIN_SPREAD}D) AS spread_{it}") for it in SIGNALS]
     )
     deviations = {name: f"round({name} / spread_{name}, 4)" for name in SIGNALS}
     ranked = ", ".join(f"struct(abs({name}) AS size, '{name}' AS signal, {name} AS deviation)" for name in SIGNALS)

@@ -8,7 +8,7 @@ on hot groups in a form that never brings a group together.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import hot_keys, lookup, running_total, windowed_running_total
@@ -27,9 +27,18 @@ class Groups:
     running: Callable[..., DataFrame]
 
 
+# Windows sort on a hash of the group first. Spark decides most comparisons from the leading eight bytes
+# of the first sort key, and ids with a common prefix would all tie there.
+_GROUP_HASH = "_group_hash"
+
+
 def _windowed_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    return rows.withColumns({name: F.expr(sql).over(group) for name, sql in aggregates.items()})
+    group = ", ".join([_GROUP_HASH, *keys])
+    return rows.selectExpr("*", *[f"{sql} OVER (PARTITION BY {group}) AS {name}" for name, sql in aggregates.items()])
+
+
+def _windowed_running(rows: DataFrame, keys: Sequence[str], *running) -> DataFrame:
+    return windowed_running_total(rows, [_GROUP_HASH, *keys], *running)
 
 
 def _joined_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -37,8 +46,8 @@ def _joined_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> D
     return lookup(rows, materialize(totals), keys)
 
 
-WHOLE = Groups(_windowed_totals, windowed_running_total)
-SPREAD = Groups(_joined_totals, running_total)
+_WHOLE = Groups(_windowed_totals, _windowed_running)
+_SPREAD = Groups(_joined_totals, running_total)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], logic: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
@@ -47,7 +56,12 @@ def per_group(rows: DataFrame, keys: Sequence[str], logic: Callable[[DataFrame,
     Every window and aggregation inside ``logic`` whose keys include ``keys`` reuses the one shuffle
     of the ordinary groups. Finding the hot groups takes a scan of the key columns.
     """
+
+    def on_ordinary(ordinary: DataFrame) -> DataFrame:
+        together = ordinary.repartition(*keys).withColumn(_GROUP_HASH, F.xxhash64(*keys))
+        return logic(together, _WHOLE).drop(_GROUP_HASH)
+
     hot = hot_keys(rows, keys)
     if hot is None:
-        return logic(rows.repartition(*keys), WHOLE)
-    return logic(rows.where(~hot).repartition(*keys), WHOLE).unionByName(logic(rows.where(hot), SPREAD))
+        return on_ordinary(rows)
+    return on_ordinary(rows.where(~hot)).unionByName(logic(rows.where(hot), _SPREAD))

@@ -43,11 +43,10 @@ def number_occurrences(entries: DataFrame, keys: Sequence[str], groups: Groups)
     return numbered.selectExpr("*", "coalesce(occurrence > 1, false) AS is_duplicate")
 
 
-def measure_excess(entries: DataFrame, keys: Sequence[str], groups: Groups) -> DataFrame:
+def measure_excess(entries: DataFrame, keys: Sequence[str], groups: Groups, **other_totals: str) -> DataFrame:
     """Add the unit's target, the sum of its lines, and their difference, with no target taken as 0."""
-    measured = groups.totals(
-        entries, keys, target_amount=stated("amount"), raw_detail_sum="sum(IF(is_summary, NULL, amount))"
-    )
+    totals = {"target_amount": stated("amount"), "raw_detail_sum": "sum(IF(is_summary, NULL, amount))"}
+    measured = groups.totals(entries, keys, **totals, **other_totals)
     return measured.selectExpr("*", "raw_detail_sum - coalesce(target_amount, 0) AS excess_amount")
 
 
@@ -57,9 +56,12 @@ def accumulate_duplicates(numbered: DataFrame, keys: Sequence[str], groups: Grou
     return groups.running(numbered, keys, ["occurrence", "record_id"], "running_total", value)
 
 
-def repair(entries: DataFrame, keys: Sequence[str], groups: Groups) -> DataFrame:
-    """Add ``REPAIR_COLUMNS`` to every entry. Candidates for zeroing have a ``running_total``."""
-    measured = measure_excess(number_occurrences(entries, keys, groups), keys, groups)
+def repair(entries: DataFrame, keys: Sequence[str], groups: Groups, **other_totals: str) -> DataFrame:
+    """Add ``REPAIR_COLUMNS`` to every entry. Candidates for zeroing also have a ``running_total``.
+
+    ``other_totals`` are further SQL aggregates of the unit, computed in the same pass as its sum.
+    """
+    measured = measure_excess(number_occurrences(entries, keys, groups), keys, groups, **other_totals)
     toward_target = "(amount > 0 AND excess_amount > 0) OR (amount < 0 AND excess_amount < 0)"
     fits = "coalesce(abs(running_total) <= abs(excess_amount), false)"
     return accumulate_duplicates(measured, keys, groups, toward_target).selectExpr(
@@ -67,32 +69,40 @@ def repair(entries: DataFrame, keys: Sequence[str], groups: Groups) -> DataFrame
     )
 
 
-def unit_totals(repaired: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
-    """One row per unit: its target, its sums before and after repair, and any ``extra`` aggregates."""
-    aggregates = {
-        "has_summary": "bool_or(is_summary)",
-        "target_amount": stated("amount"),
-        "raw_detail_sum": "coalesce(sum(IF(is_summary, NULL, amount)), 0)",
-        "detail_rows": "count_if(NOT is_summary)",
-        "duplicate_rows": "count_if(is_duplicate)",
-        "duplicate_amount": "coalesce(sum(IF(is_duplicate, amount, NULL)), 0)",
-        "zeroed_rows": "count_if(is_zeroed)",
-        "zeroed_amount": "coalesce(sum(IF(is_zeroed, amount, NULL)), 0)",
-        **extra,
+def tie_out_measures(tolerance: int | Decimal, among: str = "true") -> dict[str, str]:
+    """SQL aggregates that tie out a unit, over its repaired entries that meet the condition ``among``.
+
+    A missing or null target leaves the residual and the result null.
+    """
+
+    def total(condition: str) -> str:
+        return f"coalesce(sum(IF({among} AND {condition}, amount, NULL)), 0)"
+
+    def count(condition: str) -> str:
+        return f"count_if({among} AND {condition})"
+
+    target = f"max(IF({among}, target_amount, NULL))"
+    adjusted = f"({total('NOT is_summary')} - {total('is_zeroed')})"
+    return {
+        "has_summary": f"bool_or({among} AND is_summary)",
+        "target_amount": target,
+        "raw_detail_sum": total("NOT is_summary"),
+        "adjusted_detail_sum": adjusted,
+        "detail_rows": count("NOT is_summary"),
+        "duplicate_rows": count("is_duplicate"),
+        "duplicate_amount": total("is_duplicate"),
+        "zeroed_rows": count("is_zeroed"),
+        "zeroed_amount": total("is_zeroed"),
+        "zero_out_applied": f"{count('is_zeroed')} > 0",
+        "check_passed": f"abs({adjusted} - {target}) <= {tolerance}",
+        "residual_after_dedupe": f"abs({adjusted} - {target})",
     }
-    totals = repaired.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-    return totals.selectExpr("*", "raw_detail_sum - zeroed_amount AS adjusted_detail_sum")
-
-
-def check_totals(totals: DataFrame, tolerance: int | Decimal) -> DataFrame:
-    """Judge the units that have a summary row. A null target leaves the check undecided."""
-    residual = "abs(adjusted_detail_sum - target_amount)"
-    return totals.where("has_summary").selectExpr(
-        "* EXCEPT (has_summary)",
-        "zeroed_rows > 0 AS zero_out_applied",
-        f"{residual} <= {tolerance} AS check_passed",
-        f"{residual} AS residual_after_dedupe",
-    )
+
+
+def unit_totals(repaired: DataFrame, keys: Sequence[str], tolerance: int | Decimal) -> DataFrame:
+    """One row of :func:`tie_out_measures` per unit, whether or not it has a summary row."""
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in tie_out_measures(tolerance).items()]
+    return repaired.groupBy(*keys).agg(*measures)
 
 
 @dataclass(frozen=True)
@@ -147,6 +157,6 @@ def tie_out(detail: Side, summary: Side, keys: Sequence[str], tolerance: int | D
     """
 
     def totals(rows: DataFrame, groups: Groups) -> DataFrame:
-        return unit_totals(repair(rows, keys, groups), keys)
+        return unit_totals(repair(rows, keys, groups), keys, tolerance)
 
-    return check_totals(per_group(_entries(detail, summary, keys), keys, totals), tolerance)
+    return per_group(_entries(detail, summary, keys), keys, totals).where("has_summary").drop("has_summary")

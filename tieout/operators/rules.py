@@ -70,7 +70,7 @@ def _sightings(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     of_relation = defaultdict(list)
     singular = []
     for number, rule in enumerate(rules):
-        filled = F.expr(f"{rule.subject} IS NOT NULL")
+        filled = F.col(rule.subject).isNotNull()
         if rule.kind == SINGULAR:
             singular.append(rule.find(relations).selectExpr(f"{number}L AS rule", "false AS is_parent"))
         elif rule.kind == NOT_NULL:

@@ -74,8 +74,8 @@ def windowed_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1"
 ) -> DataFrame:
     """:func:`running_total` as a plain window, for groups that are known to fit one task."""
-    frame = Window.partitionBy(*keys).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn(name, F.when(F.expr(f"({value}) IS NOT NULL"), F.expr(f"sum({value})").over(frame)))
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return rows.withColumn(name, F.expr(f"IF(({value}) IS NULL, NULL, sum({value}) OVER ({frame}))"))
 
 
 def running_total(

@@ -4,7 +4,7 @@
 Amounts stay in cents until a result is presented.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from tieout.model import ADJUSTMENT, CHARGE, DETAIL_FEEDS, LEDGER_FEEDS, PAYMENT
 from tieout.operators.groups import Groups, per_group
 from tieout.operators.repair import (
     accumulate_duplicates,
-    check_totals,
     measure_excess,
     number_occurrences,
     repair,
+    stated,
     unit_totals,
 )
 from tieout.plans.staging import read_records
@@ -34,28 +34,39 @@ def entries_of(records: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def repair_ledgers(entries: DataFrame, groups: Groups, unit: Sequence[str] = UNIT) -> DataFrame:
+    """Repair every ledger of every unit. Entries with dates also get that of the summary row that counts."""
+    dated = {"stated_date": stated("record_date")} if "record_date" in entries.columns else {}
+    return repair(entries, [*unit, "check_name"], groups, **dated)
+
+
 def per_repaired_unit(entries: DataFrame, logic: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Repair the entries, then apply ``logic`` while each unit's rows are still together."""
-    return per_group(entries, UNIT, lambda rows, groups: logic(repair(rows, CHECK_KEY, groups), groups))
+    return per_group(entries, UNIT, lambda rows, groups: logic(repair_ledgers(rows, groups), groups))
+
+
+def repaired_entries(records: DataFrame, *carry: str) -> DataFrame:
+    """Every line and summary row with the repair's results and the record columns in ``carry``."""
+    return per_group(entries_of(records, *carry), UNIT, repair_ledgers)
 
 
 def repaired_lines(records: DataFrame, *carry: str) -> DataFrame:
-    """Every detail line with the repair's flags and the record columns in ``carry``."""
-    return per_repaired_unit(entries_of(records, *carry), lambda repaired, _: repaired.where("NOT is_summary"))
+    return repaired_entries(records, *carry).where("NOT is_summary")
 
 
-def ledger_totals(records: DataFrame) -> DataFrame:
-    """Sums and counts before and after repair, for every unit and ledger with a line or a summary."""
-    return per_repaired_unit(entries_of(records), lambda repaired, _: unit_totals(repaired, CHECK_KEY))
+def totals_of(repaired: DataFrame) -> DataFrame:
+    """From repaired entries, the tie-out of every unit and ledger that has a line or a summary."""
+    return unit_totals(repaired.where(f"check_name <> '{RC}'"), CHECK_KEY, whole_cents(TOLERANCE))
 
 
-def checked(totals: DataFrame) -> DataFrame:
-    """The ledger totals that have a summary, each passed or failed."""
-    return check_totals(totals.where(f"check_name <> '{RC}'"), whole_cents(TOLERANCE))
+def ledger_totals(records: DataFrame) -> DataFrame:
+    """Repair the records and take their :func:`totals_of`, with one shuffle."""
+    return per_repaired_unit(entries_of(records), lambda repaired, _: totals_of(repaired))
 
 
 def ledger_checks(records: DataFrame) -> DataFrame:
-    return checked(ledger_totals(records.where("account_id IS NOT NULL")))
+    """The ledger totals that have a summary, each passed, failed or undecided."""
+    return ledger_totals(records.where("account_id IS NOT NULL")).where("has_summary")
 
 
 def present_rollup(checks: DataFrame) -> DataFrame:

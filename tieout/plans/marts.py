@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tieout.functions.money import AMOUNT, dollars
 from tieout.functions.notes import CLEAN_PASS
 from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, CYCLE, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
-from tieout.operators.frames import stack
-from tieout.plans.ledgers import repaired_lines
+from tieout.plans.ledgers import repaired_entries
 from tieout.plans.staging import read_accounts, read_records
-from tieout.plans.verdicts import reconcile, verdict_entries
+from tieout.plans.verdicts import VERDICT_COLUMNS, judge, reconcile
 from tieout.runtime.commands import command
+from tieout.runtime.scratch import materialize
 from tieout.sources.tables import store_table
 from tieout.sources.warehouse import Warehouse
 
@@ -27,6 +27,7 @@ AUDIT_FACTS = tuple(ledger.fact for ledger in LEDGERS)
 FACTS = (*AUDIT_FACTS, VERDICTS)
 MARTS = (DIMENSION, *FACTS, EXPORT)
 
+LINE_ATTRIBUTES = ("record_date", "category")
 EXPORT_COLUMNS = (
     "recon_id",
     "account_id",
@@ -53,13 +54,25 @@ EXPORT_COLUMNS = (
 )
 
 
-def audit_fact(records: DataFrame, ledger: Ledger) -> DataFrame:
+def stored_repair(records: DataFrame) -> DataFrame:
+    """Repair all records once and store the entries, from which every fact and the rollup follow cheaply."""
+    repaired = repaired_entries(records, *LINE_ATTRIBUTES)
+    return materialize(repaired.drop("occurrence", "raw_detail_sum", "excess_amount", "running_total"))
+
+
+def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:
+    """From repaired entries, the three audit facts and the verdict fact by name."""
+    audit_facts = {ledger.fact: audit_fact(repaired, ledger) for ledger in LEDGERS}
+    return {**audit_facts, VERDICTS: judge(repaired).select(*VERDICT_COLUMNS)}
+
+
+def audit_fact(repaired: DataFrame, ledger: Ledger) -> DataFrame:
     """Every line of a ledger with its date, category and amounts before and after repair.
 
     The attributes ride through the repair, which saves a join and keeps repeated ids from multiplying.
     """
     detail = ledger.detail
-    lines = repaired_lines(records.where(f"check_name = '{ledger.name}'"), "record_date", "category")
+    lines = repaired.where(f"check_name = '{ledger.name}' AND NOT is_summary")
     return lines.select(
         F.expr(f"record_id AS {detail.id}"),
         *UNIT,
@@ -72,22 +85,6 @@ def audit_fact(records: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
-def stored_repairs(facts: dict[Ledger, DataFrame], records: DataFrame) -> DataFrame:
-    """Audit facts and summary records as repaired entries, to be judged without a second repair."""
-    lines = [
-        fact.where("account_id IS NOT NULL").selectExpr(
-            *UNIT,
-            f"'{ledger.name}' AS check_name",
-            "false AS is_summary",
-            "bigint(original_amount * 100) AS amount",
-            "is_duplicate",
-            "is_zeroed",
-        )
-        for ledger, fact in facts.items()
-    ]
-    return stack([*lines, verdict_entries(records.where("is_summary"))])
-
-
 def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Verdicts with customer names and readable notes. Units of unknown accounts drop out.
 
@@ -114,7 +111,7 @@ def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     if name == EXPORT:
         return analyst_export(reconcile(read_records(spark, source)), read_accounts(spark, source))
     ledger = LEDGERS[AUDIT_FACTS.index(name)]
-    return audit_fact(read_records(spark, source, ledger.feeds), ledger)
+    return audit_fact(repaired_entries(read_records(spark, source, ledger.feeds), *LINE_ATTRIBUTES), ledger)
 
 
 @command

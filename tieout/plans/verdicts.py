@@ -13,20 +13,9 @@ from pyspark.sql import functions as F
 from tieout.functions import notes
 from tieout.functions.ids import recon_id
 from tieout.functions.money import AMOUNT, TOTAL, dollars, whole_cents
-from tieout.model import (
-    CHECKS,
-    LEDGER_FEEDS,
-    LEDGERS,
-    PAYMENT,
-    REMITS,
-    STAMP,
-    SUMMARY_FEEDS,
-    SUMMARY_OF,
-    TOLERANCE,
-    UNIT,
-)
-from tieout.operators.repair import check_totals, stated, unit_totals
-from tieout.plans.ledgers import entries_of, per_repaired_unit
+from tieout.model import CHECKS, LEDGERS, PAYMENT, REMITS, STAMP, SUMMARY_FEEDS, SUMMARY_OF, TOLERANCE, UNIT
+from tieout.operators.repair import tie_out_measures
+from tieout.plans.ledgers import entries_of, per_repaired_unit, recon_rollup
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
 
@@ -62,7 +51,7 @@ VERDICT_COLUMNS = (
 
 def verdict_entries(records: DataFrame, *carry: str) -> DataFrame:
     """The entries that verdicts rest on. Of all the feeds' dates, only the remit's is read."""
-    remit_date = f"IF(feed = '{REMITS.name}', record_date, NULL) AS remit_date"
+    remit_date = f"IF(feed = '{REMITS.name}', record_date, NULL) AS record_date"
     return entries_of(records.where("account_id IS NOT NULL"), remit_date, *carry)
 
 
@@ -73,24 +62,21 @@ def widen_checks(repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Dec
     left. ``summaries_seen`` counts the unit's summaries. If the entries carry their extract time,
     ``data_at`` is the latest.
     """
-    latest = {"data_at": f"max({STAMP})"} if STAMP in repaired.columns else {}
-    totals = unit_totals(repaired, [*keys, "check_name"], remit_date=stated("remit_date"), **latest)
-
-    def of_check(check: str, column: str) -> str:
-        return f"max(IF(check_name = '{check}', {column}, NULL))"
-
+    of = {check: tie_out_measures(whole_cents(tolerance), f"check_name = '{check}'") for check in CHECKS}
+    seen = " + ".join(f"bigint({of[check]['has_summary']})" for check in CHECKS)
     columns = [
-        F.expr("count(*) AS summaries_seen"),
-        F.expr(f"{of_check(PAYMENT.name, 'remit_date')} AS remit_date"),
-        *[F.expr(f"max({name}) AS {name}") for name in latest],
-        *[dollars(of_check(check, "target_amount"), feed.money, AMOUNT) for check, feed in SUMMARY_OF.items()],
+        F.expr(f"{seen} AS summaries_seen"),
+        F.expr(f"max(IF(check_name = '{PAYMENT.name}', stated_date, NULL)) AS remit_date"),
+        *[dollars(of[check]["target_amount"], feed.money, AMOUNT) for check, feed in SUMMARY_OF.items()],
     ]
     for ledger in LEDGERS:
-        for suffix, column in {**MEASURES, "duplicate_amount": "duplicate_amount"}.items():
-            value, name = of_check(ledger.name, column), f"{ledger.name}_{suffix}"
+        for suffix, measure in {**MEASURES, "duplicate_amount": "duplicate_amount"}.items():
+            value, name = of[ledger.name][measure], f"{ledger.name}_{suffix}"
             is_money = suffix not in ("check_passed", "zeroed_rows")
             columns.append(dollars(value, name) if is_money else F.expr(f"{value} AS {name}"))
-    return check_totals(totals, whole_cents(tolerance)).groupBy(*keys).agg(*columns)
+    if STAMP in repaired.columns:
+        columns.append(F.max(STAMP).alias("data_at"))
+    return repaired.groupBy(*keys).agg(*columns)
 
 
 def complete_units(units: DataFrame) -> DataFrame:
@@ -173,20 +159,22 @@ def stated_units(records: DataFrame) -> DataFrame:
     return with_rc_check(units)
 
 
-def _wide_units(records: DataFrame) -> DataFrame:
-    return per_repaired_unit(verdict_entries(records), lambda repaired, _: widen_checks(repaired))
-
-
 @command
 def pivot_checks(spark: SparkSession, source: str) -> DataFrame:
     """Each unit's three detail checks side by side, null where a summary is missing."""
-    return _wide_units(read_records(spark, source, LEDGER_FEEDS)).select(*UNIT, *CHECK_COLUMNS)
+    columns = [
+        F.expr(f"max(IF(check_name = '{ledger.name}', {measure}, NULL)) AS {ledger.name}_{suffix}")
+        for ledger in LEDGERS
+        for suffix, measure in MEASURES.items()
+    ]
+    return recon_rollup(spark, source).groupBy(*UNIT).agg(*columns)
 
 
 @command
 def assemble_units(spark: SparkSession, source: str) -> DataFrame:
     """Everything that a verdict is drawn from: the four stated totals and the three detail checks."""
-    units = complete_units(_wide_units(read_records(spark, source)))
+    entries = verdict_entries(read_records(spark, source))
+    units = per_repaired_unit(entries, lambda repaired, _: complete_units(widen_checks(repaired)))
     return units.select(recon_id(), *UNIT, "remit_date", *STATED_COLUMNS, *CHECK_COLUMNS)
 
 
