@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.books import SCHEMAS
 from tieout.model import CYCLE_FEEDS
-from tieout.operators.skew import BROADCAST_ROWS, TASK_ROWS
+from tieout.runtime.settings import BROADCAST_ROWS, TASK_ROWS
 from tieout.specs import spec
 
 
@@ -51,7 +51,7 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
 
 def tiny_tasks(spark: SparkSession, rows: int, broadcast_rows: int = 1000):
     """Make small data look large, so that the paths for hot keys run."""
-    return settings(spark, {TASK_ROWS[0]: rows, BROADCAST_ROWS[0]: broadcast_rows})
+    return settings(spark, {TASK_ROWS.name: rows, BROADCAST_ROWS.name: broadcast_rows})
 
 
 def files_under(folder: Path) -> dict[str, int]:

@@ -62,4 +62,6 @@ def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark,
     assert {row.customer_name for row in in_order} == set(AWKWARD_TEXTS)
 
     assert export_cycle_csv(spark, source, str(tmp_path), batch_id="B0002").count() == len(AWKWARD_TEXTS)
-    assert [folder.name for folder in (tmp_path / "exports").glob("recon*")] == ["recon_export_B0002"]
+    assert all(file.exists() for file in files)
+    assert export_cycle_csv(spark, Book().write(tmp_path / "empty"), str(tmp_path)).count() == 0
+    assert not list((tmp_path / "exports").glob("recon*"))

@@ -30,8 +30,8 @@ def many_payments(spark, tmp_path_factory):
         "string(id) AS payment_id",
         "IF(id % 1000 = 7, NULL, string(id % 100000 + id DIV 100000 * 40000)) AS account_id",
         "concat('B000', id DIV 100000) AS batch_id",
-        "CASE WHEN id % 1000 < 5 THEN 0 WHEN id % 10000 < 44 THEN 2D WHEN id % 10 = 9 THEN -3 WHEN id % 10 > 0 THEN id END"
-        " AS payment_amount",
+        """CASE WHEN id % 1000 < 5 THEN 0 WHEN id % 10000 < 44 THEN 2D
+                WHEN id % 10 = 9 THEN -3 WHEN id % 10 > 0 THEN id END AS payment_amount""",
     ).toPandas().to_parquet(folder / "payments.parquet", row_group_size=50_000)
     return source
 
@@ -77,7 +77,8 @@ def test_residual_quantiles(spark, medium_source):
         slack = 0.01 * len(values) + 1
         for quantile, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert value in values
-            assert bisect_left(values, value) + 1 - slack <= quantile * len(values) <= bisect_right(values, value) + slack
+            first_rank, last_rank = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert first_rank - slack <= quantile * len(values) <= last_rank + slack
 
 
 def test_sampled_match_rate(spark, medium_source):

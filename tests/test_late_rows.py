@@ -54,16 +54,19 @@ def test_merging_an_extract_equals_a_rebuild(spark, tmp_path, dest, monkeypatch)
 
 
 def test_merging_the_supplied_extract(spark, odd_source):
-    database = connect(odd_source)
-    newest_units = "SELECT account_id || '|' || batch_id, generated_at FROM feed_records"
-    touched = dict(database.execute(with_specs(f"{newest_units} QUALIFY generated_at = max(generated_at) OVER ()")).fetchall())
-    earlier = f"SELECT * FROM {{rows}} WHERE generated_at < '{max(touched.values()).isoformat()}'"
-    before = dict(connect(odd_source, earlier).execute(with_specs(f"SELECT recon_id, status FROM {VERDICTS}")).fetchall())
+    def query(sql: str, *feed_view: str) -> list[tuple]:
+        return connect(odd_source, *feed_view).execute(with_specs(sql)).fetchall()
+
+    [(newest,)] = query("SELECT max(generated_at) FROM feed_records")
+    touched = set(query(f"SELECT account_id || '|' || batch_id FROM feed_records WHERE generated_at = '{newest}'"))
+    earlier = f"SELECT * FROM {{rows}} WHERE generated_at < '{newest.isoformat()}'"
+    before = dict(query(f"SELECT recon_id, status FROM {VERDICTS}", earlier))
+
+    def action(unit: str) -> str:
+        return "inserted" if unit not in before else "recomputed" if (unit,) in touched else "kept"
+
     columns = "recon_id, batch_id, status, needs_manual_review, total_zeroed_rows, computed_rc_difference"
-    wanted = [
-        (*row, before.get(row[0]), "inserted" if row[0] not in before else "recomputed" if row[0] in touched else "kept")
-        for row in database.execute(with_specs(f"SELECT {columns} FROM {VERDICTS}")).fetchall()
-    ]
+    wanted = [(*row, before.get(row[0]), action(row[0])) for row in query(f"SELECT {columns} FROM {VERDICTS}")]
     assert bag(refresh_incremental(spark, odd_source)) == bag(wanted)
 
 

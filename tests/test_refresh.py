@@ -3,8 +3,6 @@
 import csv
 from collections import Counter
 
-import pytest
-
 from tests.books import SECOND, THIRD, sound_book
 from tests.support import bag, connect, expected
 from tieout.jobs.layers import publish_layers
@@ -12,7 +10,7 @@ from tieout.jobs.refresh import QUALITY_REPORT, refresh_append, refresh_full
 from tieout.jobs.screening import FAULTY_ROWS, QUARANTINE, refresh_gated_by_cycle, refresh_with_quarantine
 from tieout.model import FEEDS, PAYMENTS, REMITS
 from tieout.plans.marts import EXPORT, FACTS, MARTS, VERDICTS
-from tieout.reports.cycles import cycle_kpis
+from tieout.reports.cycles import cycle_kpis, latest_cycle
 from tieout.sources.warehouse import Warehouse
 from tieout.specs import with_specs
 
@@ -34,7 +32,10 @@ def test_a_failing_rule_keeps_the_previous_publication(spark, tmp_path, dest):
 def test_the_scheduled_run_adds_a_cycle_once(spark, tmp_path, dest):
     landed = {
         "accounts": ["ACCT-000004,Newly Made Up,Heat,Nowhere,QA,2026-03-01"],
-        "payments": [f"PAY-9000001,ACCT-000003,B0001,,Card,10,{THIRD}", f"PAY-9000002,ACCT-000004,B0003,,Card,7.5,{THIRD}"],
+        "payments": [
+            f"PAY-9000001,ACCT-000003,B0001,,Card,10,{THIRD}",
+            f"PAY-9000002,ACCT-000004,B0003,,Card,7.5,{THIRD}",
+        ],
         "remits": [f"REM-9000003,ACCT-000004,B0003,2026-03-15,7.5,{THIRD}"],
         "cust_charges": [f"CUS-9000004,ACCT-000004,B0003,0,{THIRD}"],
         "adjustments": [f"ADJ-9000005,ACCT-000004,B0003,0,{THIRD}"],
@@ -54,6 +55,7 @@ def test_the_scheduled_run_adds_a_cycle_once(spark, tmp_path, dest):
     for _ in range(2):
         assert bag(refresh_append(spark, source, dest)) == wanted
     assert bag(Warehouse(spark, dest).read(EXPORT)) == expected(extended_source, EXPORT)
+    assert bag(latest_cycle(spark, dest)) == expected(extended_source, "latest_cycle")
 
 
 def test_quarantine_leaves_feeds_that_pass_every_rule(spark, odd_source, dest):

@@ -13,7 +13,7 @@ from tieout.quality.standard import STANDARD_RULES, improper_zeroing, unflagged_
 
 @pytest.fixture(scope="module")
 def relations(spark):
-    facts = [(1, "a", "RED"), (1, "x", "AMBER"), (1, "x", "AMBER"), (2, None, "red"), (None, "A", None), (None, None, "RED")]
+    facts = [(1, "a", "RED"), *[(1, "x", "AMBER")] * 2, (2, None, "red"), (None, "A", None), (None, None, "RED")]
     return {
         "facts": spark.createDataFrame(facts, "id int, owner string, status string"),
         "owners": spark.createDataFrame([("a",), ("b",), (None,)], "owner string"),

@@ -37,7 +37,8 @@ def test_an_upsert_rewrites_only_touched_cycles(spark, dest):
     warehouse = Warehouse(spark, dest)
     stored = [("k", "B0001", 1), ("k", "B0002", 2), (None, "B0002", 3), ("gone", "B0003", 4)]
     draft = warehouse.draft()
-    untouched = {file for file in draft.replace("t", table(spark, *stored), by_cycle=True).inputFiles() if "B0001" in file}
+    draft.replace("t", table(spark, *stored), by_cycle=True)
+    untouched = set(draft.read("t", ["B0001"]).inputFiles())
     draft.publish()
 
     draft = warehouse.draft()

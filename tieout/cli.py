@@ -11,7 +11,6 @@ from typing import get_args, get_origin
 import tieout
 from tieout.runtime.commands import COMMANDS
 from tieout.runtime.session import build_session
-from tieout.sources.tables import write_table
 
 
 def all_commands() -> dict[str, Callable]:
@@ -59,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     name, output, show = (arguments.pop(key) for key in ("command", "output", "show"))
     result = COMMANDS[name](build_session(f"tieout {name}"), **arguments)
     if output:
-        write_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(show, truncate=False)
     return int("published" in result.columns and not result.where("NOT published").isEmpty())

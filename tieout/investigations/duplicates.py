@@ -56,7 +56,7 @@ def cross_cycle_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
     def later_copies(payments: DataFrame, groups: Groups) -> DataFrame:
         matched = groups.totals(payments, alike, original="min(struct(batch_id, record_id))")
-        return matched.where("batch_id <> original.batch_id").distinct()
+        return matched.where("batch_id <> original.batch_id").select(*payments.columns, "original").distinct()
 
     payments = read_records(spark, source, [PAYMENTS]).select("record_id", "batch_id", *alike)
     return per_group(payments.dropna().where("cents <> 0"), alike, later_copies).select(

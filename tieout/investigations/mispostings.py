@@ -64,9 +64,12 @@ def linked_account_groups(spark: SparkSession, source: str, max_distance: int =
             "short_account_id AS a", "over_account_id AS b", "short_number AS position", "cents"
         )
     )
-    accounts = stack([connected_components(links), links.selectExpr("a AS node", "cents")]).groupBy("node")
+    # Each link is counted at its short end, which spares joining the links to their groups.
+    accounts = stack([connected_components(links), links.selectExpr("a AS node", "cents")])
     members = materialize(
-        accounts.agg(F.expr("max(component) AS group_id"), F.expr("count(cents) AS links"), F.expr("sum(cents) AS cents"))
+        accounts.groupBy("node").agg(
+            F.expr("max(component) AS group_id"), F.expr("count(cents) AS links"), F.expr("sum(cents) AS cents")
+        )
     )
     groups = members.groupBy("group_id").agg(
         F.expr("count(*) AS group_accounts"), F.expr("sum(links) AS group_links"), dollars("sum(cents)", "group_amount")

@@ -19,7 +19,7 @@ def failed_entries(records: DataFrame) -> DataFrame:
     forgiven = whole_cents(TOLERANCE)
 
     def still_off(repaired: DataFrame, groups: Groups) -> DataFrame:
-        suspects = repaired.where(f"target_amount IS NOT NULL AND abs(coalesce(excess_amount, target_amount)) > {forgiven}")
+        suspects = repaired.where(f"abs(coalesce(raw_detail_sum, 0) - target_amount) > {forgiven}")
         summed = groups.totals(suspects, CHECK_KEY, standing="sum(IF(is_summary, NULL, adjusted_amount))")
         return summed.selectExpr("*", "coalesce(standing, 0) - target_amount AS gap").where(f"abs(gap) > {forgiven}")
 

@@ -12,7 +12,7 @@ from tieout.runtime.scratch import output_folder
 from tieout.runtime.threads import concurrently
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.feeds import RawFeeds, feed_path, load_feeds
-from tieout.sources.tables import write_table
+from tieout.sources.tables import table_writer
 
 
 def write_feeds(spark: SparkSession, feeds: RawFeeds, folder: str) -> None:
@@ -20,7 +20,7 @@ def write_feeds(spark: SparkSession, feeds: RawFeeds, folder: str) -> None:
 
     def write(feed: Feed) -> None:
         csv_writer(feeds[feed]).save(f"{folder}/{feed.name}.csv")
-        write_table(feeds[feed], feed_path(folder, feed), mode="overwrite")
+        table_writer(feeds[feed]).save(feed_path(folder, feed), mode="overwrite")
 
     concurrently(spark, write, feeds)
 
@@ -28,8 +28,8 @@ def write_feeds(spark: SparkSession, feeds: RawFeeds, folder: str) -> None:
 def read_csv_feeds(spark: SparkSession, folder: str) -> RawFeeds:
     """The feeds that have a CSV copy in ``folder``, with their raw schemas. The others are skipped."""
     present = set(Folder(spark, folder).names())
-    copies = {feed: f"{feed.name}.csv" for feed in FEEDS}
-    return {feed: read_csv(spark, f"{folder}/{name}", feed.raw_schema) for feed, name in copies.items() if name in present}
+    copied = [feed for feed in FEEDS if f"{feed.name}.csv" in present]
+    return {feed: read_csv(spark, f"{folder}/{feed.name}.csv", feed.raw_schema) for feed in copied}
 
 
 def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
@@ -39,13 +39,14 @@ def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
     """
     columns = [(feed, name) for feed in feeds for name in feed.columns]
 
+    def cell(feed: Feed, name: str) -> str:
+        text, cents = ("string(NULL)", name) if name == feed.money else (name, "bigint(NULL)")
+        return f"{columns.index((feed, name))}L, {text}, {cents}"
+
     def cells(feed: Feed, raw: DataFrame) -> DataFrame:
         in_cents = raw.withColumn(feed.money, to_cents(feed.money)) if feed.money else raw
-        slots = [
-            f"{columns.index((feed, name))}L, " + (f"string(NULL), {name}" if name == feed.money else f"{name}, bigint(NULL)")
-            for name in feed.columns
-        ]
-        return in_cents.selectExpr(f"stack({len(slots)}, {', '.join(slots)}) AS (slot, text, cents)")
+        row = ", ".join(cell(feed, name) for name in feed.columns)
+        return in_cents.selectExpr(f"stack({len(feed.columns)}, {row}) AS (slot, text, cents)")
 
     values = stack(cells(feed, raw) for feed, raw in feeds.items()).groupBy("slot", "text", "cents").count()
     measures = values.groupBy("slot").agg(

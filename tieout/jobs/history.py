@@ -18,12 +18,13 @@ _IN_TIME = "OVER (PARTITION BY account_id, batch_id ORDER BY as_of)"
 def _versions(entries: DataFrame, groups: Groups) -> DataFrame:
     moment = (*UNIT, "as_of")
     dated = groups.totals(entries, UNIT, extracts=f"collect_set({STAMP})")
-    known_then = dated.selectExpr(f"* EXCEPT (extracts, {STAMP})", f"explode(filter(extracts, at -> at >= {STAMP})) AS as_of")
+    as_of = f"explode(filter(extracts, extract -> extract >= {STAMP})) AS as_of"
+    known_then = dated.selectExpr(*entries.drop(STAMP).columns, as_of)
     verdicts = judge(repair_ledgers(known_then, groups, moment), moment)
 
     state = f"struct({', '.join(TRACKED)})"
-    changes = verdicts.selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {_IN_TIME} AS is_change").where("is_change")
-    return changes.selectExpr(
+    compared = verdicts.selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {_IN_TIME} AS is_change")
+    return compared.where("is_change").selectExpr(
         "recon_id",
         CYCLE,
         f"bigint(row_number() {_IN_TIME}) AS version",

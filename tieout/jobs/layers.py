@@ -5,65 +5,78 @@ belong to no database, so the other layers prefix their names instead: ``staging
 ``intermediate__int_recon_rollup``.
 """
 
+from dataclasses import asdict, dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.model import ACCOUNTS, CYCLE, LEDGERS
-from tieout.operators.frames import literal_table
-from tieout.plans.ledgers import ledger_checks, present_rollup, zeroed_ledger
+from tieout.model import CYCLE, LEDGERS
+from tieout.operators.frames import literal_table, sql_text
+from tieout.plans.ledgers import ROLLUP, ledger_checks, present_rollup, zeroed_ledger
 from tieout.plans.marts import DIMENSION, EXPORT, VERDICTS, analyst_export, facts_of, stored_repair
-from tieout.plans.staging import stage_accounts, stage_records
-from tieout.quality.standard import ROLLUP, staging_relations
+from tieout.plans.staging import stage_book, staging_relations
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import output_folder
 from tieout.runtime.threads import concurrently
 from tieout.sources.feeds import load_feeds
+from tieout.sources.tables import table_writer
+
 
-STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
+@dataclass(frozen=True)
+class Published:
+    """A relation of the model and the ``name`` under which SQL finds it."""
 
+    relation: str
+    layer: str
+    kind: str
+    name: str
 
-def register_views(records: DataFrame, accounts: DataFrame) -> list[dict]:
-    """Register the typed feeds, repaired ledgers and rollup as views, and describe them."""
+
+def register_views(records: DataFrame, accounts: DataFrame) -> list[Published]:
+    """Register the typed feeds, the repaired ledgers and the rollup as views."""
+    ledgers = {f"int_{ledger.name}s_zeroed": zeroed_ledger(records, ledger) for ledger in LEDGERS}
     layers = {
-        STAGING: staging_relations(records, accounts),
-        INTERMEDIATE: {
-            **{f"int_{ledger.name}s_zeroed": zeroed_ledger(records, ledger) for ledger in LEDGERS},
-            ROLLUP: present_rollup(ledger_checks(records)),
-        },
+        "staging": staging_relations(records, accounts),
+        "intermediate": {**ledgers, ROLLUP: present_rollup(ledger_checks(records))},
     }
     views = []
     for layer, relations in layers.items():
         for relation, rows in relations.items():
-            views.append({"name": f"{layer}__{relation}", "relation": relation, "layer": layer, "kind": "view"})
-            rows.createOrReplaceTempView(views[-1]["name"])
+            view = Published(relation, layer, "view", f"{layer}__{relation}")
+            rows.createOrReplaceTempView(view.name)
+            views.append(view)
     return views
 
 
-def store_marts(records: DataFrame, accounts: DataFrame, folder: str, database: str) -> list[dict]:
-    """Replace the six marts as catalog tables stored under ``folder``, and describe them."""
+def store_marts(records: DataFrame, accounts: DataFrame, dest: str | None, database: str) -> list[Published]:
+    """Replace the six marts as catalog tables whose files lie under ``dest``, facts divided by cycle."""
     spark = records.sparkSession
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    folder = f"{output_folder(spark, dest)}/marts"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_text(database)}) LOCATION {sql_text(folder)}")
 
-    def store(mart: str, rows: DataFrame) -> dict:
-        divided = [CYCLE] if CYCLE in rows.columns else []
-        writer = rows.hint("rebalance", *divided).write.partitionBy(*divided)
-        writer.saveAsTable(f"{database}.{mart}", "parquet", "overwrite", path=f"{folder}/{mart}", partitionOverwriteMode="static")
-        return {"name": f"{database}.{mart}", "relation": mart, "layer": MARTS, "kind": "table"}
+    def store(mart: str, rows: DataFrame) -> Published:
+        table = Published(mart, "marts", "table", f"{database}.{mart}")
+        writer = table_writer(rows, [] if mart == DIMENSION else [CYCLE])
+        writer.saveAsTable(table.name, mode="overwrite", path=f"{folder}/{mart}")
+        return table
 
     marts = {DIMENSION: accounts, **facts_of(stored_repair(records))}
     tables = concurrently(spark, lambda mart: store(mart, marts[mart]), marts)
-    export = analyst_export(spark.table(f"{database}.{VERDICTS}"), spark.table(f"{database}.{DIMENSION}"))
-    return [*tables, store(EXPORT, export)]
+    return [*tables, store(EXPORT, analyst_export(spark.table(f"{database}.{VERDICTS}"), accounts))]
 
 
 @command
-def publish_layers(spark: SparkSession, source: str, dest: str | None = None, database: str = MARTS) -> DataFrame:
+def publish_layers(spark: SparkSession, source: str, dest: str | None = None, database: str = "marts") -> DataFrame:
     """Expose staging and intermediate views and store the marts as tables, ungated, and measure each by name."""
-    feeds = load_feeds(spark, source)
-    records, accounts = stage_records(feeds), stage_accounts(feeds[ACCOUNTS])
-    tables = store_marts(records, accounts, f"{output_folder(spark, dest)}/{MARTS}", database)
+    records, accounts = stage_book(load_feeds(spark, source))
+
+    def measure(published: Published) -> dict:
+        rows = spark.table(published.name)
+        return {**asdict(published), "row_count": rows.count(), "column_count": len(rows.columns)}
 
-    def measure(relation: dict) -> dict:
-        rows = spark.table(relation["name"])
-        return {**relation, "row_count": rows.count(), "column_count": len(rows.columns)}
+    def publish_and_measure(publish) -> list[dict]:
+        return concurrently(spark, measure, publish(records, accounts))
 
-    return literal_table(spark, concurrently(spark, measure, [*register_views(records, accounts), *tables])).drop("name")
+    steps = [register_views, partial(store_marts, dest=dest, database=database)]
+    views, tables = concurrently(spark, publish_and_measure, steps)
+    return literal_table(spark, views + tables).drop("name")

@@ -3,7 +3,8 @@ WITH spans AS (
            if(approval_status IN ('APPROVED', 'REJECTED'), decided_at::DATE, NULL) AS closes
     FROM merge_approvals
 ), days AS (
-    SELECT unnest(generate_series(min(opens), greatest(max(opens), max(closes)), INTERVAL 1 DAY))::DATE AS day FROM spans
+    SELECT unnest(generate_series(min(opens), greatest(max(opens), max(closes)), INTERVAL 1 DAY))::DATE AS day
+    FROM spans
 )
 SELECT day AS backlog_date, count(*) FILTER (opens = day) AS opened, count(*) FILTER (closes = day) AS closed,
        count(opens) FILTER (closes IS DISTINCT FROM day) AS open_units,

@@ -30,11 +30,13 @@ MIN_SPREAD = 0.5
 
 def posting_signals(lines: DataFrame, verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The signals of every GREEN unit, with its account's service as its ``peer_group``."""
-    signals = lines.groupBy(*UNIT).agg(*[F.expr(f"asinh(coalesce({sql}, 0)) AS {name}") for name, sql in SIGNALS.items()])
+    on_log_scale = [F.expr(f"asinh({sql}) AS {name}") for name, sql in SIGNALS.items()]
+    signals = lines.groupBy(*UNIT).agg(*on_log_scale)
     service = F.col(ACCOUNTS.category)
     peers = accounts.where(service.isin(*SERVICES)).select(ACCOUNTS.id, service.alias("peer_group"))
     green = verdicts.where("status = 'GREEN'").select("recon_id", *UNIT)
-    return green.join(signals, list(UNIT), "left").join(peers, ACCOUNTS.id, "left").fillna(0.0).fillna("other", "peer_group")
+    described = green.join(signals, list(UNIT), "left").join(peers, ACCOUNTS.id, "left")
+    return described.fillna({"peer_group": "other", **dict.fromkeys(SIGNALS, 0.0)})
 
 
 def surprises(units: DataFrame) -> DataFrame:

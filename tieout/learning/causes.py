@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tieout.learning.training import DECIMALS, SEED, fit_and_reload, is_held_out, repeatable
 from tieout.model import LEDGERS, TOLERANCE, UNIT
+from tieout.operators.groups import Groups, per_group
+from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
-from tieout.plans.verdicts import judge_records
+from tieout.plans.verdicts import judge, verdict_entries
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize, output_folder
 from tieout.sources.tables import store_table
 
+# Kinds of lines whose presence in a ledger is a symptom.
+LINE_SIGNS = {"repeats_left": "is_duplicate AND NOT is_zeroed", "unpriced": "NOT is_summary AND amount IS NULL"}
+# Some labels are wrong, so no leaf of the tree may rest on less than this share of the examples.
+MIN_LEAF_SHARE = 0.005
+
 
 def _symptoms() -> dict[str, str]:
     """What a unit's checks show, as SQL for a few small integers.
@@ -22,22 +29,42 @@ def _symptoms() -> dict[str, str]:
     Coarse values make units with the same symptoms and label collapse into one weighted example,
     so the tree trains on a table that stops growing with the data.
     """
+    unpaid = "try_divide(remit_amount - payment_adjusted_sum, remit_amount)"
     symptoms = {
         "rc_misreported": "NOT rc_check_passed",
-        "rc_direction": f"IF(abs(computed_rc_difference) > {TOLERANCE}, sign(computed_rc_difference), 0)",
-        "unpaid_tenths": "ceil(least(greatest(try_divide(remit_amount - payment_adjusted_sum, remit_amount), 0), 1) * 10)",
+        "rc_gap": f"abs(computed_rc_difference) > {TOLERANCE}",
+        "unpaid_tenths": f"ceil(10 * least(greatest({unpaid}, 0), 1))",
     }
     for ledger in LEDGERS:
-        check = ledger.name
-        symptoms[f"{check}_direction"] = f"IF({check}_check_passed, 0, sign({check}_adjusted_sum - {ledger.summary.money}))"
+        check, stated = ledger.name, ledger.summary.money
+        symptoms[f"{check}_failed"] = f"NOT {check}_check_passed"
+        symptoms[f"{check}_over"] = f"{check}_adjusted_sum - {stated} > {TOLERANCE}"
         symptoms[f"{check}_repairs"] = f"least({check}_zeroed_rows, 2)"
-        symptoms[f"{check}_repeats_left"] = f"{check}_duplicate_amount <> {check}_zeroed_amount"
+        symptoms.update({f"{check}_{sign}": f"{check}_{sign}" for sign in LINE_SIGNS})
     return symptoms
 
 
 SYMPTOMS = _symptoms()
 
 
+def unit_symptoms(records: DataFrame) -> DataFrame:
+    """The ``SYMPTOMS`` of every unit with a verdict.
+
+    A row that was merely sent twice says nothing of how the unit was posted, so it counts once here.
+    """
+    signs = [
+        F.expr(f"bool_or(check_name = '{ledger.name}' AND {condition}) AS {ledger.name}_{sign}")
+        for ledger in LEDGERS
+        for sign, condition in LINE_SIGNS.items()
+    ]
+
+    def examine(entries: DataFrame, groups: Groups) -> DataFrame:
+        return judge(repair_ledgers(entries.distinct(), groups), extra=signs)
+
+    symptoms = [f"coalesce(int({sql}), 0) AS {name}" for name, sql in SYMPTOMS.items()]
+    return per_group(verdict_entries(records), UNIT, examine).selectExpr("recon_id", *UNIT, *symptoms)
+
+
 def read_diagnoses(spark: SparkSession, source: str) -> DataFrame:
     """Each different label that a unit was given."""
     reader = spark.read.schema("account_id string, batch_id string, scenario string")
@@ -50,7 +77,7 @@ def suggest_causes(units: DataFrame, diagnoses: DataFrame, model_path: str) -> D
     stages = [
         StringIndexer(inputCol="scenario", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         VectorAssembler(inputCols=list(SYMPTOMS), outputCol="features"),
-        DecisionTreeClassifier(weightCol="count", maxDepth=10, impurity="entropy", minWeightFractionPerNode=0.001, seed=SEED),
+        DecisionTreeClassifier(weightCol="count", maxDepth=12, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=SEED),
     ]
     model = fit_and_reload(Pipeline(stages=stages), repeatable(materialize(examples)), model_path)
     if model is None:
@@ -75,8 +102,7 @@ def accuracy_by_label(suggestions: DataFrame, diagnoses: DataFrame) -> DataFrame
 def learn_exception_cause(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Suggest a cause for every unit. Stores the model and its accuracy on the four newest cycles."""
     folder = output_folder(spark, dest)
-    symptoms = [f"coalesce(int({sql}), 0) AS {name}" for name, sql in SYMPTOMS.items()]
-    units = materialize(judge_records(read_records(spark, source)).selectExpr("recon_id", *UNIT, *symptoms))
+    units = materialize(unit_symptoms(read_records(spark, source)))
     diagnoses = read_diagnoses(spark, source)
     suggestions = suggest_causes(units.withColumn("held_out", is_held_out(units)), diagnoses, f"{folder}/cause_model")
     store_table(accuracy_by_label(suggestions, diagnoses), folder, "cause_accuracy")

@@ -35,8 +35,11 @@ def _usual(value: str) -> str:
 def bill_features(charge_totals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each unit's bill, its log as ``label`` if it is positive, and features from earlier cycles only."""
     counted = charge_totals.groupBy(*UNIT).agg(dollars("max_by(cents, record_id)", "actual_amount", AMOUNT))
-    bills = counted.dropna().join(accounts.select(ACCOUNTS.id, ACCOUNTS.category), ACCOUNTS.id, "left").withColumns(
-        {"label": F.expr("ln(IF(actual_amount > 0, actual_amount, NULL))"), "years": cycle_number() * (CYCLE_DAYS / 365.25)}
+    bills = (
+        counted.dropna()
+        .join(accounts.select(ACCOUNTS.id, ACCOUNTS.category), ACCOUNTS.id, "left")
+        .withColumn("label", F.expr("ln(IF(actual_amount > 0, actual_amount, NULL))"))
+        .withColumn("years", cycle_number() * (CYCLE_DAYS / 365.25))
     )
     # The level already holds the seasons that the account has seen, so only the shift from those counts.
     shifted = bills.selectExpr(
@@ -51,9 +54,8 @@ def bill_features(charge_totals: DataFrame, accounts: DataFrame) -> DataFrame:
         for number, service in enumerate(SERVICES)
         for name, term in terms.items()
     ]
-    return shifted.selectExpr(
-        *_BILL, "label", "coalesce(level, 0) AS level", *[f"{term} AS {name}" for name, term in terms.items()], *by_service
-    )
+    common = [f"{term} AS {name}" for name, term in terms.items()]
+    return shifted.selectExpr(*_BILL, "label", "coalesce(level, 0) AS level", *common, *by_service)
 
 
 def expect_bills(past: DataFrame, current: DataFrame, model_path: str) -> DataFrame:

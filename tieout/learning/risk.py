@@ -61,7 +61,9 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     Risks are compared to four decimals, so the window runs on at most 10,001 rows.
     """
     levels = scored.groupBy(F.expr("round(risk, 4) AS level")).agg(
-        F.expr("count_if(needed_review) AS hits"), F.expr("count_if(NOT needed_review) AS misses"), F.expr("sum(risk) AS risk")
+        F.expr("count_if(needed_review) AS hits"),
+        F.expr("count_if(NOT needed_review) AS misses"),
+        F.expr("sum(risk) AS risk"),
     )
     return levels.selectExpr("*", "sum(misses) OVER (ORDER BY level) - misses / 2 AS outranked").selectExpr(
         "sum(hits + misses) AS units",

@@ -1,8 +1,5 @@
 """Cluster accounts by how their cycles tend to end, to aim fixes at their source."""
 
-from itertools import count
-
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -15,37 +12,41 @@ from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
 from tieout.sources.tables import store_table
 
-OUTCOMES = ("repaired", "review", "misreport")
-SHARES = tuple(f"{outcome}_share" for outcome in OUTCOMES)
+SHARES = {f"{outcome}_share": outcome for outcome in ("repaired", "review", "misreport")}
+# K-means can leave a cluster empty, though rarely; another start then gives a full set.
+STARTS = 20
+
+
+def outcome_shares(outcomes: DataFrame) -> DataFrame:
+    """Each account's number of ``units`` and the ``SHARES`` of them that ended in each way."""
+    shares = [F.expr(f"count_if(outcome = '{outcome}') / count(*) AS {name}") for name, outcome in SHARES.items()]
+    return outcomes.groupBy("account_id").agg(F.expr("count(*) AS units"), *shares)
 
 
 def cluster_points(points: DataFrame, segments: int) -> DataFrame:
-    """Give each different point of ``SHARES``, weighted by its ``accounts``, one of exactly that many segments."""
+    """Give each different point of ``SHARES``, weighted by its ``accounts``, a ``segment``. None stays empty."""
     if points.count() <= segments:
         return points.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(SHARES)}) - 1L AS segment")
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    # K-means can leave a cluster empty, though rarely; another start then gives a full set.
-    for seed in count(SEED):
-        model = KMeans(k=segments, weightCol="accounts", seed=seed, tol=2e-3).fit(assembler.transform(repeatable(points)))
-        assigned = model.transform(assembler.transform(points)).selectExpr(*points.columns, "bigint(prediction) AS segment")
-        if assigned.select("segment").distinct().count() == segments:
-            return assigned
+    examples = assembler.transform(repeatable(points))
+    for seed in range(SEED, SEED + STARTS):
+        model = KMeans(k=segments, weightCol="accounts", seed=seed, tol=2e-3).fit(examples)
+        assigned = model.transform(assembler.transform(points))
+        if assigned.select("prediction").distinct().count() == segments:
+            return assigned.selectExpr(*points.columns, "bigint(prediction) AS segment")
+    raise RuntimeError(f"the accounts don't divide into {segments} segments; ask for fewer")
 
 
 @command
-def account_behaviour_segments(spark: SparkSession, source: str, dest: str | None = None, segments: int = 5) -> DataFrame:
+def account_behaviour_segments(
+    spark: SparkSession, source: str, dest: str | None = None, segments: int = 5
+) -> DataFrame:
     """Segment the accounts by their shares of repaired, reviewed and misreported cycles. Stores the centres.
 
     Accounts with equal shares are clustered as one weighted point, so the iterations stay small.
     """
-    accounts = materialize(
-        classify_outcome(spark, source)
-        .groupBy("account_id")
-        .agg(F.expr("count(*) AS units"), *[F.expr(f"count_if(outcome = '{it}') / count(*) AS {it}_share") for it in OUTCOMES])
-    )
+    accounts = materialize(outcome_shares(classify_outcome(spark, source)))
     points = cluster_points(materialize(accounts.groupBy(*SHARES).agg(F.expr("count(*) AS accounts"))), segments)
-    centres = points.groupBy("segment").agg(
-        F.expr("sum(accounts) AS accounts"), *[F.expr(f"sum({it} * accounts) / sum(accounts) AS {it}") for it in SHARES]
-    )
-    store_table(centres, dest, "behaviour_segments")
-    return lookup(accounts, points.drop("accounts"), SHARES)
+    means = [F.expr(f"sum({share} * accounts) / sum(accounts) AS {share}") for share in SHARES]
+    store_table(points.groupBy("segment").agg(F.expr("sum(accounts) AS accounts"), *means), dest, "behaviour_segments")
+    return lookup(accounts, points.drop("accounts"), list(SHARES))

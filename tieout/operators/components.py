@@ -1,8 +1,7 @@
 """Connected components of a graph whose edges join nodes that lie close together on a number line."""
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tieout.runtime.scratch import materialize
 
@@ -29,7 +28,8 @@ def connected_components(edges: DataFrame, block_width: int = BLOCK_WIDTH) -> Da
     components = levels.pop()
     for level in reversed(levels):
         above = components.selectExpr("node AS component", "component AS merged")
-        components = level.join(above, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+        relabelled = level.join(above, "component", "left")
+        components = relabelled.selectExpr("node", "coalesce(merged, component) AS component")
     return components
 
 
@@ -54,5 +54,5 @@ def _contract_blocks(edges: DataFrame, block_width: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     blocks = edges.selectExpr("a", "b", f"position DIV {block_width} AS block").groupBy("block")
     rooted = blocks.applyInPandas(union_find, f"block bigint, node {node_type}, root {node_type}")
-    by_root = Window.partitionBy("node").orderBy("root", "block")
-    return rooted.withColumns({"least_root": F.first("root").over(by_root), "is_first": F.row_number().over(by_root) == 1})
+    by_root = "OVER (PARTITION BY node ORDER BY root, block)"
+    return rooted.selectExpr("*", f"first(root) {by_root} AS least_root", f"row_number() {by_root} = 1 AS is_first")

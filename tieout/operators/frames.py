@@ -15,3 +15,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     """A handful of declared rows, such as the names of the feeds, without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+def sql_text(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

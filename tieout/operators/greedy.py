@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import stack
-from tieout.operators.skew import TASK_ROWS, lookup, running_total, setting
+from tieout.operators.skew import lookup, running_total
 from tieout.runtime.scratch import materialize
+from tieout.runtime.settings import TASK_ROWS
 
 
 def greedy_fill(items: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,7 +23,7 @@ def greedy_fill(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     taken = []
     while True:
         items = materialize(items.where("size <= budget").select(*keys, "place", "size", "budget"))
-        large = items.groupBy(*keys).count().where(F.col("count") > setting(items, TASK_ROWS)).select(*keys)
+        large = items.groupBy(*keys).count().where(F.col("count") > TASK_ROWS.of(items)).select(*keys)
         if large.isEmpty():
             break
         large = materialize(large)
@@ -55,4 +56,5 @@ def _halve_budget(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     spending = materialize(summed.selectExpr("*", "small_total + IF(is_small, 0, size) AS spent"))
     stops = spending.where("spent <= budget AND spent >= budget - spent").groupBy(*keys)
     stopped = lookup(spending, materialize(stops.agg(F.expr("min(struct(place, spent)) AS stop"))), keys)
-    return stopped.selectExpr("*", "IF(is_small, stop IS NULL OR place <= stop.place, place <=> stop.place) AS is_taken")
+    is_taken = "IF(is_small, stop IS NULL OR place <= stop.place, place <=> stop.place)"
+    return stopped.withColumn("is_taken", F.expr(is_taken))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import hot_keys, lookup, running_total, windowed_running_total
+from tieout.operators.skew import SERIAL, hot_keys, lookup, pinned, running_total, windowed_running_total
 from tieout.runtime.scratch import materialize
 
 
@@ -27,26 +27,18 @@ class Groups:
     running: Callable[..., DataFrame]
 
 
-# Windows sort on a hash of the group first. Spark decides most comparisons from the leading eight bytes
-# of the first sort key, and ids with a common prefix would all tie there.
-_GROUP_HASH = "_group_hash"
-
-
 def _windowed_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    group = ", ".join([_GROUP_HASH, *keys])
-    return rows.selectExpr("*", *[f"{sql} OVER (PARTITION BY {group}) AS {name}" for name, sql in aggregates.items()])
-
-
-def _windowed_running(rows: DataFrame, keys: Sequence[str], *running) -> DataFrame:
-    return windowed_running_total(rows, [_GROUP_HASH, *keys], *running)
+    group = f"PARTITION BY {', '.join(keys)}"
+    return rows.selectExpr("*", *[f"{sql} OVER ({group}) AS {name}" for name, sql in aggregates.items()])
 
 
 def _joined_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    totals = rows.groupBy(*keys).agg(*[F.expr(sql).alias(name) for name, sql in aggregates.items()])
-    return lookup(rows, materialize(totals), keys)
+    stored = pinned(rows)
+    totals = stored.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    return lookup(stored, materialize(totals), keys)
 
 
-_WHOLE = Groups(_windowed_totals, _windowed_running)
+_WHOLE = Groups(_windowed_totals, windowed_running_total)
 _SPREAD = Groups(_joined_totals, running_total)
 
 
@@ -56,12 +48,8 @@ def per_group(rows: DataFrame, keys: Sequence[str], logic: Callable[[DataFrame,
     Every window and aggregation inside ``logic`` whose keys include ``keys`` reuses the one shuffle
     of the ordinary groups. Finding the hot groups takes a scan of the key columns.
     """
-
-    def on_ordinary(ordinary: DataFrame) -> DataFrame:
-        together = ordinary.repartition(*keys).withColumn(_GROUP_HASH, F.xxhash64(*keys))
-        return logic(together, _WHOLE).drop(_GROUP_HASH)
-
     hot = hot_keys(rows, keys)
     if hot is None:
-        return on_ordinary(rows)
-    return on_ordinary(rows.where(~hot)).unionByName(logic(rows.where(hot), _SPREAD))
+        return logic(rows.repartition(*keys), _WHOLE)
+    ordinary = logic(rows.where(~hot).repartition(*keys), _WHOLE)
+    return ordinary.unionByName(logic(rows.where(hot), _SPREAD).drop(SERIAL))

@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import literal_table, stack
+from tieout.operators.frames import literal_table, sql_text, stack
 from tieout.operators.skew import lookup
+from tieout.runtime.scratch import materialize
 
 Relations = Mapping[str, DataFrame]
 
@@ -33,9 +34,19 @@ def null_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return faulty.selectExpr("*", f"explode(array_compact(array({names}))) AS column_name")
 
 
+def missing_keys(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The different keys of ``rows`` that have no null and are missing from ``parent``, stored.
+
+    Only distinct keys are shuffled. As few are missing, the rows themselves can then stay where they are.
+    """
+    sides = stack([rows.selectExpr(*keys, "false AS is_parent"), parent.selectExpr(*keys, "true AS is_parent")])
+    matched = sides.dropna().groupBy(*keys).agg(F.expr("bool_or(is_parent) AS has_parent"))
+    return materialize(matched.where("NOT has_parent").select(*keys))
+
+
 def orphans(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key has no null and is missing from ``parent``, a dimension with each key once."""
-    return lookup(rows.dropna(subset=list(keys)), parent.select(*keys), keys, "anti")
+    """The rows whose key has no null and is missing from ``parent``."""
+    return lookup(rows, missing_keys(rows, parent, keys), keys, "semi")
 
 
 def unlisted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -60,33 +71,35 @@ class Rule:
     accepted: tuple[str, ...] = ()
     find: Callable[[Relations], DataFrame] | None = None
 
+    def __post_init__(self):
+        if self.kind not in (UNIQUE, NOT_NULL, RELATIONSHIPS, ACCEPTED_VALUES, SINGULAR):
+            raise ValueError(f"unknown kind of rule: {self.kind}")
+
+    @property
+    def relevant_rows(self) -> str:
+        """SQL for the rows that could break a column rule. No other row is shuffled for it."""
+        if self.kind == ACCEPTED_VALUES:
+            return f"{self.subject} NOT IN ({', '.join(map(sql_text, self.accepted))})"
+        return f"{self.subject} IS NULL" if self.kind == NOT_NULL else f"{self.subject} IS NOT NULL"
+
 
-def _sighting(number: int, column: str, relevant: Column, is_parent: bool = False) -> Column:
-    return F.when(relevant, F.expr(f"struct({number}L AS rule, string({column}) AS value, {is_parent} AS is_parent)"))
+def _sighting(number: int, column: str, relevant: str, is_parent: bool = False) -> str:
+    return f"IF({relevant}, struct({number}L AS rule, string({column}) AS value, {is_parent} AS is_parent), NULL)"
 
 
 def _sightings(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     """The values that bear on each rule, as rows of ``(rule, value, is_parent)``. Each relation is read once."""
-    of_relation = defaultdict(list)
-    singular = []
+    of_relation, scans = defaultdict(list), []
     for number, rule in enumerate(rules):
-        filled = F.col(rule.subject).isNotNull()
         if rule.kind == SINGULAR:
-            singular.append(rule.find(relations).selectExpr(f"{number}L AS rule", "false AS is_parent"))
-        elif rule.kind == NOT_NULL:
-            of_relation[rule.relation].append(_sighting(number, rule.subject, ~filled))
-        elif rule.kind == ACCEPTED_VALUES:
-            unlisted = ~F.col(rule.subject).isin(*rule.accepted)
-            of_relation[rule.relation].append(_sighting(number, rule.subject, unlisted))
-        elif rule.kind in (UNIQUE, RELATIONSHIPS):
-            of_relation[rule.relation].append(_sighting(number, rule.subject, filled))
-            if rule.kind == RELATIONSHIPS:
-                of_relation[rule.parent].append(_sighting(number, rule.subject, filled, is_parent=True))
-        else:
-            raise ValueError(f"unknown kind of rule: {rule.kind}")
-    scans = [relations[name].select(F.inline(F.array(*found))) for name, found in of_relation.items()]
-    valueless = [found.withColumn("value", F.expr("string(NULL)")) for found in singular]
-    return stack([*scans, *valueless]).where("rule IS NOT NULL")
+            found = rule.find(relations)
+            scans.append(found.selectExpr(f"{number}L AS rule", "string(NULL) AS value", "false AS is_parent"))
+            continue
+        of_relation[rule.relation].append(_sighting(number, rule.subject, rule.relevant_rows))
+        if rule.kind == RELATIONSHIPS:
+            of_relation[rule.parent].append(_sighting(number, rule.subject, rule.relevant_rows, is_parent=True))
+    scans += [relations[name].selectExpr(f"inline(array({', '.join(found)}))") for name, found in of_relation.items()]
+    return stack(scans).where("rule IS NOT NULL")
 
 
 def evaluate(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
@@ -113,7 +126,11 @@ def evaluate(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     counts = values.groupBy("rule").agg(F.expr(f"sum({violations}) AS violations"))
     # One row per declared rule, here and in the single sorted partition below.
     report = declared.join(F.broadcast(counts), "rule", "left").selectExpr(
-        "kind", "relation", "subject", "coalesce(violations, 0) AS violations", "IF(violations > 0, 'FAIL', 'PASS') AS status"
+        "kind",
+        "relation",
+        "subject",
+        "coalesce(violations, 0) AS violations",
+        "IF(violations > 0, 'FAIL', 'PASS') AS status",
     )
     return report.coalesce(1).sortWithinPartitions(*REPORT_ORDER)
 

@@ -6,51 +6,52 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tieout.runtime.scratch import materialize
-
-# Session settings, with their defaults.
-TASK_ROWS = ("spark.tieout.taskRows", 100_000)
-BROADCAST_ROWS = ("spark.tieout.broadcastRows", 250_000)
+from tieout.runtime.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS
 
 SAMPLES_PER_HOT_KEY = 100
 SAMPLES_PER_SLICE = 16
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
-
-
-def setting(rows: DataFrame, declared: tuple[str, int]) -> int:
-    name, default = declared
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+SERIAL = "_serial"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys too large to send to one task, or None if there are none.
+    """A predicate, never null, for the keys too large to send to one task; None if there are none.
 
     A key is hot if it would fill half of an average shuffle partition and has more than
     ``spark.tieout.taskRows`` rows. So there are at most two hot keys per partition, however large
     the data. Sizes are estimated from a sample of the key columns; a wrong guess only sends a key
     down the other of two exact paths.
     """
-    task_rows = setting(rows, TASK_ROWS)
+    task_rows = TASK_ROWS.of(rows)
     fraction = min(1.0, SAMPLES_PER_HOT_KEY / task_rows)
-    most = 2 * _shuffle_partitions(rows)
+    most = 2 * SHUFFLE_PARTITIONS.of(rows)
     key_hash = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key"))
-    large = sample.rollup("key").count().where(F.col("count") > task_rows * fraction)
-    sizes = dict(large.orderBy(F.desc("count")).limit(most + 1).collect())
-    sampled = sizes.pop(None, 0)
-    hot = [key for key, size in sizes.items() if size * most >= sampled]
-    return key_hash.isin(hot) if hot else None
+    readable = [name for name, kind in rows.dtypes if name in keys and kind in ("string", "int", "bigint")]
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(key_hash, *readable).alias("key"))
+    large = sample.rollup("key").count().where(f"count > {task_rows * fraction}")
+    sizes = large.orderBy(F.desc("count")).take(most + 1)
+    # The first and largest count is the rollup's grand total.
+    hot = [key for key, size in sizes if key is not None and size * most >= sizes[0]["count"]]
+    if not hot:
+        return None
+    # The hash alone would do, but conditions on plain columns let Parquet skip the row groups of other keys.
+    skipping = [_is_among(name, [key[name] for key in hot]) for name in readable]
+    return reduce(and_, skipping, key_hash.isin([key[0] for key in hot]))
+
+
+def _is_among(name: str, values: list) -> Column:
+    column = F.col(name)
+    listed = column.isNotNull() & column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -61,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Beyond that the join shuffles, except that rows of hot keys stay where they are and meet their
     few table rows by broadcast. The key columns must have the same types on both sides.
     """
-    if table.count() <= setting(rows, BROADCAST_ROWS):
+    if table.count() <= BROADCAST_ROWS.of(rows):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
     hot = hot_keys(rows, keys)
     if hot is None:
@@ -70,65 +71,70 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return shuffled.unionByName(_null_safe_join(rows.where(hot), F.broadcast(table.where(hot)), keys, how))
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Rows stored for reading more than once, each with a ``SERIAL`` number that survives any retry.
+
+    Rows that still carry that number are not stored again.
+    """
+    return rows if SERIAL in rows.columns else materialize(rows.withColumn(SERIAL, F.monotonically_increasing_id()))
+
+
 def windowed_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1"
 ) -> DataFrame:
     """:func:`running_total` as a plain window, for groups that are known to fit one task."""
     frame = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return rows.withColumn(name, F.expr(f"IF(({value}) IS NULL, NULL, sum({value}) OVER ({frame}))"))
+    return rows.selectExpr("*", f"IF(({value}) IS NULL, NULL, sum({value}) OVER ({frame})) AS {name}")
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1"
-) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1") -> DataFrame:
     """Add ``name``: the sum of ``value`` over a group's rows up to this one, for groups of any size.
 
     ``order`` (ascending, nulls first) and ``value`` are SQL expressions; the default value numbers
     the rows from 1. Rows whose value is null take no part and get null.
 
     The sort order is cut into slices of about equal size. Each slice is summed in its own task and
-    then shifted by what its group had in earlier slices. The input is stored first, with a serial
-    number that lets even identical rows be spread over slices the same way on every retry.
+    then shifted by what its group had in earlier slices. Serial numbers break ties, so even a mass
+    of identical rows is spread over many slices.
     """
-    stored = materialize(rows.withColumns({name: F.expr(value), "_serial": F.monotonically_increasing_id()}))
-    counted = stored.where(F.col(name).isNotNull())
+    stored = pinned(rows)
+    counted = stored.where(f"({value}) IS NOT NULL")
     size = counted.count()
-    if size <= setting(rows, TASK_ROWS):
-        return windowed_running_total(stored.drop("_serial"), keys, order, name, name)
+    if size <= TASK_ROWS.of(rows):
+        summed = windowed_running_total(counted, keys, order, name, value)
+    else:
+        summed = _sum_slices(_with_slice(counted, [*keys, *order, SERIAL], size), keys, order, name, value)
+    return summed.unionByName(stored.where(f"({value}) IS NULL"), allowMissingColumns=True).drop(SERIAL)
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Add ``_slice``, a number that never falls along ``order``: a binary search among sampled cut points."""
+    fields = ", ".join(f"{sql} AS field_{number}" for number, sql in enumerate(order))
+    placed = rows.selectExpr("*", f"struct({fields}) AS _place", "0 AS _slice")
+    slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows), MAX_SLICES)
+    sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
+    points = sample.repartition(1).sortWithinPartitions("_place").select(F.to_json("_place")).collect()
+    stride = len(points) // slices + 1
+    cuts = [point for (point,) in points[stride::stride]]
+    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType))
+    # One projection per step keeps the search in generated code.
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_past = F.get(cut_array, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_place")
+        placed = placed.withColumn("_slice", F.when(is_past, 2**bit).otherwise(0) + F.col("_slice"))
+    return placed.drop("_place")
 
-    parts = [*map(F.col, keys), *map(F.expr, order), F.col("_serial")]
-    placed = counted.withColumn("_place", F.struct(*[part.alias(f"p{i}") for i, part in enumerate(parts)]))
-    sliced = placed.withColumn("_slice", _slice_number(placed, size)).drop("_place", "_serial")
-    slice_keys = [*keys, "_slice"]
 
+def _sum_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*slice_keys)
-        .agg(F.sum(name).alias(name))
-        .select(*slice_keys, F.sum(name).over(earlier).alias("_carried"))
+        .agg(F.expr(f"sum({value}) AS _sum"))
+        .select(*slice_keys, F.sum("_sum").over(earlier).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    # Only the group that a cut runs through carries anything over, so this has under MAX_SLICES rows.
-    within = windowed_running_total(sliced, slice_keys, order, name, name)
-    shifted = _null_safe_join(within, F.broadcast(carried), slice_keys, "left").withColumn(
-        name, F.expr(f"{name} + coalesce(_carried, 0)").cast(within.schema[name].dataType)
-    )
-    return shifted.drop("_slice", "_carried").unionByName(stored.where(F.col(name).isNull()).drop("_serial"))
-
-
-def _slice_number(placed: DataFrame, size: int) -> Column:
-    """A number that never falls as ``_place`` grows: a binary search among sampled cut points."""
-    slices = min(SLICES_PER_PARTITION * _shuffle_partitions(placed), MAX_SLICES)
-    sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
-    points = sample.repartition(1).sortWithinPartitions("_place").select(F.to_json("_place")).collect()
-    stride = len(points) // slices + 1
-    cuts = [point for (point,) in points[stride::stride]]
-    cut_array = F.from_json(
-        F.lit(f"[{','.join(cuts)}]"), f"array<{placed.schema['_place'].dataType.simpleString()}>"
-    )
-    steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(cut_array, at + step - 1) <= F.col("_place"), at + step).otherwise(at),
-    )
+    within = windowed_running_total(sliced, slice_keys, order, name, value)
+    total = F.expr(f"{name} + coalesce(_carried, 0)").cast(within.schema[name].dataType)
+    # Only a group that a cut runs through carries anything over, so at most MAX_SLICES rows are broadcast.
+    shifted = _null_safe_join(within, F.broadcast(carried), slice_keys, "left").withColumn(name, total)
+    return shifted.drop("_slice", "_carried")

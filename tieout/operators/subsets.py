@@ -16,7 +16,9 @@ from tieout.runtime.scratch import materialize
 SEARCH_STEPS = 2**20
 
 
-def smallest_subsets(items: DataFrame, keys: Sequence[str], max_size: int, search_steps: int = SEARCH_STEPS) -> DataFrame:
+def smallest_subsets(
+    items: DataFrame, keys: Sequence[str], max_size: int, search_steps: int = SEARCH_STEPS
+) -> DataFrame:
     """For each group that has one, a smallest ``subset`` of at most ``max_size`` items that hits the goal.
 
     ``items`` has the keys, a bigint ``value``, an ``item`` that is unique within the group, and the
@@ -34,8 +36,8 @@ def smallest_subsets(items: DataFrame, keys: Sequence[str], max_size: int, searc
     for size in range(1, max_size + 1):
         if large.isEmpty():
             break
-        classes = _by_remainders(large, size, task_items // size)
-        solved = materialize(_search(classes, [*keys, "classes"], [size]).groupBy(*keys).agg(F.expr("min(subset) AS subset")))
+        subsets = _search(_by_remainders(large, size, task_items // size), [*keys, "classes"], [size])
+        solved = materialize(subsets.groupBy(*keys).agg(F.expr("min(subset) AS subset")))
         found.append(solved)
         large = lookup(large, solved.select(*keys), keys, "anti")
     return stack(found)
@@ -65,7 +67,9 @@ def _by_remainders(items: DataFrame, size: int, class_items: int) -> DataFrame:
         return rows.where("value = goal")
     for _ in range(size - 2):
         rows = rows.selectExpr("*", "explode(sequence(0L, modulus - 1)) AS next").selectExpr(
-            "* EXCEPT (classes, missing, next)", "array_append(classes, next) AS classes", "pmod(missing - next, modulus) AS missing"
+            "* EXCEPT (classes, missing, next)",
+            "array_append(classes, next) AS classes",
+            "pmod(missing - next, modulus) AS missing",
         )
     return rows.withColumn("classes", F.expr("sort_array(array_append(classes, missing))"))
 

@@ -18,7 +18,7 @@ from tieout.plans.verdicts import VERDICT_COLUMNS, judge, reconcile
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
 from tieout.sources.tables import store_table
-from tieout.sources.warehouse import Warehouse
+from tieout.sources.warehouse import published_at
 
 DIMENSION = "dim_account"
 VERDICTS = "fct_reconciliation"
@@ -101,8 +101,7 @@ def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A mart to report on: as published if ``source`` is a warehouse, or else computed from its feeds."""
-    release = Warehouse(spark, source).current()
-    if release.number:
+    if release := published_at(spark, source):
         return release.read(name)
     if name == DIMENSION:
         return read_accounts(spark, source)

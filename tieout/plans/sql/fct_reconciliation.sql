@@ -4,7 +4,8 @@ WITH findings AS (
            sum(zeroed_amount)::DECIMAL(22, 2) AS total_zeroed_amount,
            CASE WHEN bool_or(NOT check_passed) THEN false WHEN count(check_passed) = 3 THEN true END AS detail_ties,
            string_agg('zero-out: ' || zeroed_rows || ' duplicate ' || check_name || ' row(s) totaling $'
-                      || zeroed_amount || ' zeroed', '; ' ORDER BY check_name DESC) FILTER (zero_out_applied) AS repairs,
+                      || zeroed_amount || ' zeroed',
+                      '; ' ORDER BY check_name DESC) FILTER (zero_out_applied) AS repairs,
            string_agg(check_name || ' detail off by $' || residual_after_dedupe || ' after dedupe — manual review',
                       '; ' ORDER BY check_name DESC) FILTER (NOT check_passed) AS failures,
            string_agg(check_name || 's ' || zeroed_rows, ', ' ORDER BY check_name DESC) AS rows_per_ledger

@@ -61,6 +61,11 @@ def stage_records(feeds: RawFeeds) -> DataFrame:
     return stack(records(feed, raw) for feed, raw in feeds.items() if feed in CYCLE_FEEDS)
 
 
+def stage_book(feeds: RawFeeds) -> tuple[DataFrame, DataFrame]:
+    """All eight feeds, staged: the records and the accounts."""
+    return stage_records(feeds), stage_accounts(feeds[ACCOUNTS])
+
+
 def read_records(spark: SparkSession, source: str, feeds: Sequence[Feed] = CYCLE_FEEDS) -> DataFrame:
     return stage_records(read_feeds(spark, source, feeds))
 
@@ -71,9 +76,23 @@ def read_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 def staged_feed(records: DataFrame, feed: Feed) -> DataFrame:
     """One feed's records under the feed's own column names, without the extract time."""
-    own_names = {"record_id": feed.id, **{key: key for key in UNIT}, "record_date": feed.date, "category": feed.category}
-    columns = [F.expr(f"{column} AS {name}") for column, name in own_names.items() if name]
-    return records.where(f"feed = '{feed.name}'").select(*columns, dollars("cents", feed.money, AMOUNT))
+    attributes = {"record_date": feed.date, "category": feed.category}
+    return records.where(f"feed = '{feed.name}'").select(
+        F.expr(f"record_id AS {feed.id}"),
+        *UNIT,
+        *[F.expr(f"{column} AS {own_name}") for column, own_name in attributes.items() if own_name],
+        dollars("cents", feed.money, AMOUNT),
+    )
+
+
+def staging_name(feed: Feed) -> str:
+    return f"stg_{feed.name}"
+
+
+def staging_relations(records: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
+    """The eight typed feeds, under the names that rules and views use."""
+    typed = {ACCOUNTS: accounts, **{feed: staged_feed(records, feed) for feed in CYCLE_FEEDS}}
+    return {staging_name(feed): rows for feed, rows in typed.items()}
 
 
 def stamp_extract(extract: DataFrame, money: dict[str, str], generated_at: datetime) -> DataFrame:

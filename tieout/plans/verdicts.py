@@ -7,7 +7,7 @@ summary amount leaves its check undecided, which makes the unit RED without call
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions import notes
@@ -55,14 +55,20 @@ def verdict_entries(records: DataFrame, *carry: str) -> DataFrame:
     return entries_of(records.where("account_id IS NOT NULL"), remit_date, *carry)
 
 
-def widen_checks(repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def check_measures(check: str, tolerance: Decimal = TOLERANCE) -> dict[str, str]:
+    """The SQL aggregates of one check, in cents, over all the repaired entries of a unit."""
+    return tie_out_measures(whole_cents(tolerance), among=f"check_name = '{check}'")
+
+
+def widen_checks(
+    repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()
+) -> DataFrame:
     """From repaired entries, one row per unit with its stated totals and its checks side by side.
 
     Conditional aggregates do the work of a pivot and a five-way join, on the partitioning the repair
-    left. ``summaries_seen`` counts the unit's summaries. If the entries carry their extract time,
-    ``data_at`` is the latest.
+    left. ``summaries_seen`` counts the unit's summaries, and ``extra`` are further aggregates to add.
     """
-    of = {check: tie_out_measures(whole_cents(tolerance), f"check_name = '{check}'") for check in CHECKS}
+    of = {check: check_measures(check, tolerance) for check in CHECKS}
     seen = " + ".join(f"bigint({of[check]['has_summary']})" for check in CHECKS)
     columns = [
         F.expr(f"{seen} AS summaries_seen"),
@@ -70,13 +76,11 @@ def widen_checks(repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Dec
         *[dollars(of[check]["target_amount"], feed.money, AMOUNT) for check, feed in SUMMARY_OF.items()],
     ]
     for ledger in LEDGERS:
-        for suffix, measure in {**MEASURES, "duplicate_amount": "duplicate_amount"}.items():
+        for suffix, measure in MEASURES.items():
             value, name = of[ledger.name][measure], f"{ledger.name}_{suffix}"
             is_money = suffix not in ("check_passed", "zeroed_rows")
             columns.append(dollars(value, name) if is_money else F.expr(f"{value} AS {name}"))
-    if STAMP in repaired.columns:
-        columns.append(F.max(STAMP).alias("data_at"))
-    return repaired.groupBy(*keys).agg(*columns)
+    return repaired.groupBy(*keys).agg(*columns, *extra)
 
 
 def complete_units(units: DataFrame) -> DataFrame:
@@ -114,9 +118,11 @@ def with_status(units: DataFrame) -> DataFrame:
     )
 
 
-def judge(repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """From repaired entries, the verdicts: ``VERDICT_COLUMNS`` and what :func:`widen_checks` adds."""
-    units = with_rc_check(complete_units(widen_checks(repaired, keys, tolerance)), tolerance)
+def judge(
+    repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """From repaired entries, the verdicts: ``VERDICT_COLUMNS``, the keys and the ``extra`` aggregates."""
+    units = with_rc_check(complete_units(widen_checks(repaired, keys, tolerance, extra)), tolerance)
     return with_status(with_repair_totals(units)).select(
         "*",
         recon_id(),
@@ -126,15 +132,14 @@ def judge(repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal =
     )
 
 
-def judge_records(records: DataFrame, *carry: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Repair and :func:`judge` the records of all seven feeds, with one shuffle and no join."""
-    entries = verdict_entries(records, *carry)
-    return per_repaired_unit(entries, lambda repaired, _: judge(repaired, UNIT, tolerance))
+def judge_entries(entries: DataFrame, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()) -> DataFrame:
+    """Repair and :func:`judge` the entries of all seven feeds, with one shuffle and no join."""
+    return per_repaired_unit(entries, lambda repaired, _: judge(repaired, UNIT, tolerance, extra))
 
 
 def reconcile(records: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The verdict fact: one row of ``VERDICT_COLUMNS`` per unit."""
-    return judge_records(records, tolerance=tolerance).select(*VERDICT_COLUMNS)
+    return judge_entries(verdict_entries(records), tolerance).select(*VERDICT_COLUMNS)
 
 
 def stated_units(records: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def approx_match_rate(spark: SparkSession, source: str, fraction: float = 0.1, s
     verdicts = reconcile(read_records(spark, source).where(draw < fraction))
     results = {**{check: f"{check}_check_passed" for check in CHECKS}, "all": "all_checks_passed"}
     rates = ", ".join(
-        f"struct('{name}' AS check_name, count(*) AS sampled_units, try_divide(count_if({passed}), count(*)) AS pass_rate)"
+        f"struct('{name}' AS check_name, count(*) AS sampled_units, avg(int({passed} IS TRUE)) AS pass_rate)"
         for name, passed in results.items()
     )
     return verdicts.selectExpr(f"array({rates}) AS rates").select(F.inline("rates"))

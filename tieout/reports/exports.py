@@ -1,7 +1,5 @@
 """The analyst export as people get it: in reading order, formatted, or as CSV files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,12 +32,13 @@ def write_cycle_files(export: DataFrame, folder: str) -> list[str]:
 
     One range-partitioned write makes them all, so a large cycle is several files in name order.
     """
-    csv_writer(in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle")).partitionBy("cycle").save(folder)
+    named = export.withColumn("name", F.concat(F.lit(f"{EXPORT}_"), CYCLE))
+    csv_writer(in_reading_order(named, "name")).partitionBy("name").save(folder)
     written = Folder(export.sparkSession, folder)
-    names = {old: f"{EXPORT}_{unquote(old.removeprefix('cycle='))}" for old in written.names() if old.startswith("cycle=")}
-    for old, new in names.items():
-        written.rename(old, new)
-    return [f"{folder}/{name}" for name in names.values()]
+    names = [name.removeprefix("name=") for name in written.names() if name.startswith("name=")]
+    for name in names:
+        written.rename(f"name={name}", name)
+    return [f"{folder}/{name}" for name in names]
 
 
 def read_cycle_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
@@ -63,10 +62,18 @@ def cycle_export(spark: SparkSession, source: str, batch_id: str | None = None)
 
 
 @command
-def export_cycle_csv(spark: SparkSession, source: str, dest: str | None = None, batch_id: str | None = None) -> DataFrame:
-    """Write the export of every cycle, or of one, as CSV in place of earlier exports, and read it back."""
-    export = _export_of(spark, source, batch_id)
-    paths = write_cycle_files(export, f"{output_folder(spark, dest)}/exports")
+def export_cycle_csv(
+    spark: SparkSession, source: str, dest: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Write the export of every cycle, or of one, as CSV in place of the earlier one, and read it back."""
+    export, folder = _export_of(spark, source, batch_id), f"{output_folder(spark, dest)}/exports"
+    if batch_id is None:
+        paths = write_cycle_files(export, folder)
+    elif batch_id.isalnum():
+        paths = [f"{folder}/{EXPORT}_{batch_id}"]
+        csv_writer(in_reading_order(export)).save(*paths)
+    else:
+        raise ValueError(f"{batch_id!r} is not the id of a cycle")
     if not paths:
         return export.limit(0).withColumn("line_number", F.expr("bigint(NULL)"))
     return read_cycle_files(spark, paths, export.schema)

@@ -84,7 +84,8 @@ def classify_outcome(spark: SparkSession, source: str) -> DataFrame:
 def find_example(spark: SparkSession, source: str) -> DataFrame:
     """Pick a unit of each outcome, the lowest account of the newest cycle, with its full verdict."""
     classed = open_mart(spark, source, VERDICTS).select(outcome(), "*").where(f"outcome <> '{UNDETERMINED}'")
-    ranked = classed.selectExpr("*", f"row_number() OVER (PARTITION BY outcome ORDER BY {CYCLE} DESC, account_id) AS place")
+    newest_first = f"PARTITION BY outcome ORDER BY {CYCLE} DESC, account_id"
+    ranked = classed.selectExpr("*", f"row_number() OVER ({newest_first}) AS place")
     return ranked.where("place = 1").select("outcome", *VERDICT_COLUMNS)
 
 

@@ -1,4 +1,7 @@
-"""Read the raw feeds. A feed folder holds one Parquet file or directory per feed, ``<feed>.parquet``."""
+"""Read the raw feeds from a feed folder, or from the history tables of a warehouse.
+
+A feed folder holds one Parquet file or directory per feed, named ``<feed>.parquet``.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tieout.model import FEEDS, Feed
 from tieout.operators.frames import literal_table, stack
 from tieout.runtime.threads import concurrently
+from tieout.sources.warehouse import published_at
 
 RawFeeds = Mapping[Feed, DataFrame]
 
@@ -21,25 +25,27 @@ def feed_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.name}.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """One feed, whole and uncleaned, with its declared schema."""
-    return spark.read.schema(feed.raw_schema).parquet(feed_path(folder, feed))
+def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
+    """The feeds, whole and uncleaned, with their declared schemas."""
+    if history := published_at(spark, source):
+        return {feed: history.read(feed.name) for feed in feeds}
+    return {feed: spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed)) for feed in feeds}
 
 
-def read_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
-    return {feed: read_feed(spark, folder, feed) for feed in feeds}
+def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
+    return read_feeds(spark, source, [feed])[feed]
 
 
-def load_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
+def load_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
     """:func:`read_feeds` for jobs that store their results: first compare the files with the declarations.
 
     Spark would read a missing column as nulls, which would turn every verdict RED without an error.
     """
-    found = concurrently(spark, lambda feed: _schema_problems(spark, folder, feed), feeds)
-    problems = [problem for of_feed in found for problem in of_feed]
-    if problems:
-        raise FeedError("; ".join(problems))
-    return read_feeds(spark, folder, feeds)
+    if not published_at(spark, source):
+        found = concurrently(spark, lambda feed: _schema_problems(spark, source, feed), feeds)
+        if problems := [problem for of_feed in found for problem in of_feed]:
+            raise FeedError("; ".join(problems))
+    return read_feeds(spark, source, feeds)
 
 
 def _schema_problems(spark: SparkSession, folder: str, feed: Feed) -> list[str]:

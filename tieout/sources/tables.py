@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tieout.runtime.scratch import output_folder
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
-    """Write Parquet. Partitioned tables are rebalanced, so that a task doesn't open a small file in
-    every partition and a very large partition is still written by many tasks."""
+def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A Parquet writer for a whole table.
+
+    A partitioned table is rebalanced first, so that no task opens a small file in every partition
+    and a very large partition is still written by many tasks.
+    """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = rows.write
+    return writer.format("parquet").option("partitionOverwriteMode", "static")
 
 
 def store_table(rows: DataFrame, dest: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table ``name`` in the folder ``dest`` and return what is now stored."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, dest)}/{name}"
-    write_table(rows, path, partition_by, mode="overwrite")
+    table_writer(rows, partition_by).save(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -21,7 +21,7 @@ from tieout.model import CYCLE
 from tieout.operators.skew import lookup
 from tieout.runtime.files import Folder
 from tieout.runtime.scratch import materialize, output_folder
-from tieout.sources.tables import write_table
+from tieout.sources.tables import table_writer
 
 RELEASES = "_releases"
 WRITE_ID = "write_id"
@@ -56,15 +56,15 @@ class Release:
         """The cycles that a table divided by cycle has rows in."""
         return {_cycle_of(folder) for folder in self.folders(name)} - {None}
 
-    def read(self, name: str, with_write_id: bool = False) -> DataFrame:
-        """A table. Filters on the cycle prune its folders."""
+    def read(self, name: str, cycles: Collection[str] | None = None, with_write_id: bool = False) -> DataFrame:
+        """A table, or some ``cycles`` of one that is divided by cycle, without even listing the others."""
         if name not in self:
             raise MissingTableError(f"{self.warehouse.root.path} has no published table {name}")
         spark, base = self.warehouse.spark, f"{self.warehouse.root.path}/{name}"
         schema = StructType.fromJson(self.tables[name]["schema"])
         if with_write_id:
             schema.add(WRITE_ID, "string")
-        paths = [f"{base}/{folder}" for folder in self.folders(name)]
+        paths = [f"{base}/{folder}" for folder in self.folders(name) if cycles is None or _cycle_of(folder) in cycles]
         if not paths:
             return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
@@ -132,7 +132,7 @@ class Draft(Release):
     def upsert(self, name: str, rows: DataFrame, changes: Changes) -> None:
         """Put ``rows`` in place of the stored rows of the changed keys. Untouched cycles keep their files."""
         if changes.revised:
-            rows = rows.unionByName(changes.in_revised(self.read(name), "anti"))
+            rows = rows.unionByName(changes.in_revised(self.read(name, changes.revised), "anti"))
         self._write(name, rows, by_cycle=True)
         self.keep_other_cycles(name, changes.cycles)
 
@@ -146,7 +146,7 @@ class Draft(Release):
 
     def _write(self, name: str, rows: DataFrame, by_cycle: bool) -> None:
         root, folder = self.warehouse.root, f"{WRITE_ID}={self.write_id}"
-        write_table(rows, f"{root.path}/{name}/{folder}", [CYCLE] if by_cycle else [])
+        table_writer(rows, [CYCLE] if by_cycle else []).save(f"{root.path}/{name}/{folder}")
         written = [folder]
         if by_cycle:
             written = [f"{folder}/{part}" for part in root.names(f"{name}/{folder}") if part.startswith(CYCLE)]
@@ -195,6 +195,12 @@ class Warehouse:
         return [int(name.removesuffix(".json")) for name in self.root.names(RELEASES) if name.endswith(".json")]
 
 
+def published_at(spark: SparkSession, path: str) -> Release | None:
+    """The current release if ``path`` is a warehouse, or None for any other folder."""
+    release = Warehouse(spark, path).current()
+    return release if release.number else None
+
+
 def cycles_in(rows: DataFrame) -> list[str]:
     """The cycles that ``rows`` belong to. Their number follows the calendar, not the size of the data."""
     return sorted(cycle for (cycle,) in rows.select(CYCLE).distinct().collect())

@@ -23,12 +23,12 @@ def _append_unseen(draft: Draft, arrived: DataFrame) -> None:
 
     That recognises a copy however late it comes, without keeping every id ever seen as stream state.
     """
-    in_touched_cycles = F.col(CYCLE).isin(cycles_in(arrived))
+    touched_cycles = cycles_in(arrived)
 
     def append(feed: Feed) -> None:
         table, rows = history_table(feed), staged_feed(arrived, feed).distinct()
         if table in draft:
-            rows = rows.join(draft.read(table).where(in_touched_cycles), feed.id, "anti")
+            rows = rows.join(draft.read(table, touched_cycles), feed.id, "anti")
         draft.append(table, rows, by_cycle=True)
 
     concurrently(arrived.sparkSession, append, CYCLE_FEEDS)
@@ -48,5 +48,7 @@ def stream_land_feeds(
         for feed in CYCLE_FEEDS
     )
     return stored.groupBy("feed", CYCLE).agg(
-        F.expr("count(*) AS stored_rows"), F.expr("count(DISTINCT account_id) AS accounts"), total("amount", "total_amount")
+        F.expr("count(*) AS stored_rows"),
+        F.expr("count(DISTINCT account_id) AS accounts"),
+        total("amount", "total_amount"),
     )

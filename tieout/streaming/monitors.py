@@ -36,10 +36,17 @@ def repeated_amounts(records: DataFrame) -> DataFrame:
     """The non-zero amounts that occur more than once in a unit's ledger, honest or not."""
     lines = records.where("NOT is_summary AND account_id IS NOT NULL AND cents <> 0")
     tallies = lines.groupBy("check_name", *UNIT, "cents").agg(
-        F.expr("count(*) AS occurrences"), F.expr("min(record_id) AS first_record_id"), F.max(STAMP).alias("last_seen_at")
+        F.expr("count(*) AS occurrences"),
+        F.expr("min(record_id) AS first_record_id"),
+        F.expr(f"max({STAMP}) AS last_seen_at"),
     )
     return tallies.where("occurrences > 1").select(
-        F.expr("check_name AS ledger"), *UNIT, dollars("cents", "amount", AMOUNT), "occurrences", "first_record_id", "last_seen_at"
+        F.expr("check_name AS ledger"),
+        *UNIT,
+        dollars("cents", "amount", AMOUNT),
+        "occurrences",
+        "first_record_id",
+        "last_seen_at",
     )
 
 
@@ -57,7 +64,8 @@ def _upsert_by_cycle(table: str, keys: Sequence[str]) -> Callable[[Draft, DataFr
 
 def _upsert_weeks(draft: Draft, updated: DataFrame) -> None:
     if WEEKLY_PAYMENTS in draft:
-        updated = updated.unionByName(draft.read(WEEKLY_PAYMENTS).join(updated, ["week_start", "payment_method"], "anti"))
+        unchanged = draft.read(WEEKLY_PAYMENTS).join(updated, ["week_start", "payment_method"], "anti")
+        updated = updated.unionByName(unchanged)
     draft.replace(WEEKLY_PAYMENTS, updated)
 
 
@@ -79,7 +87,8 @@ def stream_duplicate_alerts(
     """Warn of repeated amounts as detail lines arrive, without waiting for the summaries."""
     warehouse = Warehouse(spark, dest)
     alerts = repeated_amounts(stage_records(stream_feeds(spark, source, DETAIL_FEEDS, max_files)))
-    run_stream(alerts, warehouse, DUPLICATE_ALERTS, _upsert_by_cycle(DUPLICATE_ALERTS, ["ledger", *UNIT, "amount"]), every)
+    upsert = _upsert_by_cycle(DUPLICATE_ALERTS, ["ledger", *UNIT, "amount"])
+    run_stream(alerts, warehouse, DUPLICATE_ALERTS, upsert, every)
     return warehouse.read(DUPLICATE_ALERTS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.jobs.incremental import recompute_units
 from tieout.model import CYCLE_FEEDS, PAYMENT, UNIT
 from tieout.plans.ledgers import ledger_checks, present_rollup
-from tieout.plans.marts import VERDICTS
+from tieout.plans.marts import FACTS, VERDICTS
 from tieout.plans.staging import stage_records
 from tieout.runtime.commands import command
 from tieout.sources.feeds import stream_feeds
@@ -23,14 +23,16 @@ PAYMENT_CHECKS = "payment_checks"
 
 def _update_verdicts(draft: Draft, arrived: DataFrame) -> None:
     draft.append(LANDED_RECORDS, arrived, by_cycle=True)
-    recompute_units(draft, draft.read(LANDED_RECORDS), arrived)
+    changes = draft.changes(arrived, UNIT, FACTS)
+    recompute_units(draft, draft.read(LANDED_RECORDS, changes.cycles), changes)
 
 
 def _update_payment_checks(draft: Draft, arrived: DataFrame) -> None:
     draft.append(LANDED_PAYMENTS, arrived, by_cycle=True)
     changes = draft.changes(arrived, UNIT, [PAYMENT_CHECKS])
-    checks = present_rollup(ledger_checks(changes.select_from(draft.read(LANDED_PAYMENTS))))
-    draft.upsert(PAYMENT_CHECKS, checks.drop("check_name", "duplicate_rows", "zeroed_amount", "zero_out_applied"), changes)
+    rollup = present_rollup(ledger_checks(changes.select_from(draft.read(LANDED_PAYMENTS, changes.cycles))))
+    checks = rollup.drop("check_name", "duplicate_rows", "zeroed_amount", "zero_out_applied")
+    draft.upsert(PAYMENT_CHECKS, checks, changes)
 
 
 @command

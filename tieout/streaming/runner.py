@@ -37,20 +37,24 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def _last_batch(name: str) -> str:
+    return f"last batch of {name}"
+
+
 def apply_once(
     warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None], batch: DataFrame, number: int
 ) -> None:
     """Apply a micro-batch and publish its number with the result. A replayed batch is recognised and skipped."""
-    mark = f"last batch of {name}"
     with scratch_scope():
         # Even a replayed batch must be computed, or Spark would not commit the state behind it.
         rows = materialize(batch, session=warehouse.spark)
         draft = warehouse.draft()
-        if number > draft.marks.get(mark, -1):
+        last = draft.marks.get(_last_batch(name))
+        if last is None or number > last:
             apply(draft, rows)
-            draft.marks[mark] = number
+            draft.marks[_last_batch(name)] = number
             draft.publish()
-        elif number < draft.marks[mark]:
+        elif number < last:
             raise RuntimeError(f"the saved progress of {name} is older than its tables")
 
 
@@ -78,3 +82,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if _last_batch(name) not in warehouse.current().marks:
+        # No file has arrived yet. Readers should find empty tables rather than none.
+        apply_once(warehouse, name, apply, warehouse.spark.createDataFrame([], stream.schema), -1)
