@@ -19,7 +19,7 @@ def largest_share_in_one_task(rows) -> float:
 
 
 def test_only_dominant_keys_are_hot(spark):
-    rows = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    rows = spark.range(3_000_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     assert bag(rows.where(hot_keys(rows, ["key"])).distinct()) == bag([(-1,), (None,)])
     assert hot_keys(rows.where("key >= 0"), ["key"]) is None
 
@@ -51,7 +51,7 @@ def test_identical_rows_of_one_group_are_numbered_by_many_tasks(spark):
         return groups.running(groups.totals(rows, ["key"], size="count(*)"), ["key"], ["name"], "place")
 
     copies = spark.range(6000, numPartitions=1).selectExpr("'only' AS key", "'same' AS name")
-    with tiny_tasks(spark, 100), settings(spark, UNMERGED_PARTITIONS):
+    with tiny_tasks(spark, 100):
         numbered = per_group(copies, ["key"], number)
         assert bag(numbered.select("size", "place")) == bag((6000, place) for place in range(1, 6001))
         assert largest_share_in_one_task(numbered) < 0.3

@@ -12,9 +12,8 @@ from tieout.runtime.scratch import materialize
 from tieout.runtime.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS
 
 SAMPLES_PER_HOT_KEY = 100
-SAMPLES_PER_SLICE = 16
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 16_384
+SAMPLES_PER_SLICE = 50
+MAX_SLICES = 10_000
 SERIAL = "_serial"
 
 
@@ -99,19 +98,21 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     """
     stored = pinned(rows)
     counted = stored.where(f"({value}) IS NOT NULL")
-    size = counted.count()
-    if size <= TASK_ROWS.of(rows):
-        summed = windowed_running_total(counted, keys, order, name, value)
+    size, largest = counted.groupBy(*keys).count().selectExpr("sum(count)", "coalesce(max(count), 0)").first()
+    tasks = SHUFFLE_PARTITIONS.of(rows)
+    if largest <= TASK_ROWS.of(rows):
+        summed = windowed_running_total(counted.repartition(tasks, *keys), keys, order, name, value)
     else:
-        summed = _sum_slices(_with_slice(counted, [*keys, *order, SERIAL], size), keys, order, name, value)
+        slices = min(tasks, MAX_SLICES)
+        sliced = _with_slice(counted, [*keys, *order, SERIAL], slices, size)
+        summed = _sum_slices(sliced, slices, keys, order, name, value)
     return summed.unionByName(stored.where(f"({value}) IS NULL"), allowMissingColumns=True).drop(SERIAL)
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def _with_slice(rows: DataFrame, order: Sequence[str], slices: int, size: int) -> DataFrame:
     """Add ``_slice``, a number that never falls along ``order``: a binary search among sampled cut points."""
     fields = ", ".join(f"{sql} AS field_{number}" for number, sql in enumerate(order))
     placed = rows.selectExpr("*", f"struct({fields}) AS _place", "0 AS _slice")
-    slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows), MAX_SLICES)
     sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
     points = sample.repartition(1).sortWithinPartitions("_place").select(F.to_json("_place")).collect()
     stride = len(points) // slices + 1
@@ -124,7 +125,9 @@ def _with_slice(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     return placed.drop("_place")
 
 
-def _sum_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str) -> DataFrame:
+def _sum_slices(
+    sliced: DataFrame, slices: int, keys: Sequence[str], order: Sequence[str], name: str, value: str
+) -> DataFrame:
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -133,7 +136,8 @@ def _sum_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], na
         .select(*slice_keys, F.sum("_sum").over(earlier).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    within = windowed_running_total(sliced, slice_keys, order, name, value)
+    # One task per slice. Left to itself, Spark would merge slices whose similar rows compress well.
+    within = windowed_running_total(sliced.repartitionById(slices, "_slice"), slice_keys, order, name, value)
     total = F.expr(f"{name} + coalesce(_carried, 0)").cast(within.schema[name].dataType)
     # Only a group that a cut runs through carries anything over, so at most MAX_SLICES rows are broadcast.
     shifted = _null_safe_join(within, F.broadcast(carried), slice_keys, "left").withColumn(name, total)

@@ -17,6 +17,6 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A group of up to this many rows may always be handled by a single task.
-TASK_ROWS = Setting("spark.tieout.taskRows", 100_000)
+TASK_ROWS = Setting("spark.tieout.taskRows", 400_000)
 # A narrow lookup table of up to this many rows is broadcast.
 BROADCAST_ROWS = Setting("spark.tieout.broadcastRows", 250_000)
