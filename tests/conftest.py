@@ -12,7 +12,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tieout tests",
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

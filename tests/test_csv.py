@@ -1,6 +1,7 @@
 """CSV output is standard, ordered and lossless. The awkward and malformed texts are made up for the test."""
 
 import csv
+from itertools import product
 
 import pytest
 
@@ -10,6 +11,7 @@ from tieout.jobs.archive import feeds_csv_round_trip, read_csv_feeds, write_feed
 from tieout.model import ACCOUNTS, FEEDS, REMITS
 from tieout.plans.marts import EXPORT_COLUMNS
 from tieout.reports.exports import export_cycle_csv
+from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.feeds import read_feeds
 
 
@@ -33,6 +35,14 @@ def test_feeds_survive_both_formats_and_absent_ones_are_skipped(spark, source, d
         assert {feed: bag(rows) for feed, rows in copies.items()} == originals
 
 
+def test_every_short_text_of_troublesome_characters_survives(spark, dest):
+    characters = ["", "a", " ", ",", '"', "\\", "\r", "\n", "\t", "#", "\0", "\x1a", "\ufeff", "\u2028", "🏠"]
+    texts = {"".join(parts) for parts in product(characters, repeat=3)}
+    rows = spark.createDataFrame([("id", text, text) for text in [None, *texts]], "id string, a string, b string")
+    csv_writer(rows).save(dest)
+    assert bag(read_csv(spark, dest, rows.schema)) == bag(rows)
+
+
 def test_empty_feeds_still_have_their_columns_profiled(spark, tmp_path):
     profile = feeds_csv_round_trip(spark, Book().write(tmp_path))
     assert bag(profile) == bag((feed.name, column, 0, 0, 0, 0) for feed in FEEDS for column in feed.columns)

@@ -5,6 +5,8 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.support import bag, physical_plan, tiny_tasks
 from tieout import Side, tie_out, zero_out
@@ -106,10 +108,31 @@ def test_random_ledgers(spark, task_rows):
     assert bag(repaired.select("unit", "record_id", "original_amount", "is_duplicate", "is_zeroed")) == bag(wanted)
 
 
+AMOUNTS = st.lists(st.sampled_from([None, 0, 1, 3, 10, -1, -4]), max_size=12)
+
+
+@given(units=st.lists(st.tuples(AMOUNTS, st.integers(-20, 40)), min_size=30, max_size=30), order=st.randoms())
+@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+def test_the_repair_keeps_every_line_and_never_widens_or_flips_a_gap(spark, units, order):
+    lines = [(unit, n, amount) for unit, (amounts, _) in enumerate(units) for n, amount in enumerate(amounts)]
+    order.shuffle(lines)
+    detail = Side(spark.createDataFrame(lines, "unit int, n int, cents int"), "cents", order="n")
+    targets = [(unit, target) for unit, (_, target) in enumerate(units)]
+    repaired = zero_out(detail, Side(spark.createDataFrame(targets, "unit int, due int"), "due"), ["unit"]).collect()
+
+    assert bag((line.unit, line.record_id, line.original_amount) for line in repaired) == bag(lines)
+    for unit, (amounts, target) in enumerate(units):
+        zeroed = [line for line in repaired if line.unit == unit and line.is_zeroed]
+        assert all(amounts.index(line.original_amount) < line.record_id for line in zeroed)
+        before = sum(filter(None, amounts)) - target
+        after = before - sum(line.original_amount for line in zeroed)
+        assert abs(after) <= abs(before) and after * before >= 0
+
+
 def test_other_columns_ride_along(spark):
-    detail = spark.createDataFrame([(1, 1, 5, "a"), (1, 2, 5, "b")], "unit int, n int, cents int, memo string")
-    summary = spark.createDataFrame([(1, 5)], "unit int, cents int")
-    repaired = zero_out(Side(detail, "cents", order="n"), Side(summary, "cents"), ["unit"], carry=["memo"])
+    detail = spark.createDataFrame([(1, 1, 5, "a"), (1, 2, 5, "b")], "`bill no` int, n int, cents int, memo string")
+    summary = spark.createDataFrame([(1, 5)], "`bill no` int, cents int")
+    repaired = zero_out(Side(detail, "cents", order="n"), Side(summary, "cents"), ["bill no"], carry=["memo"])
     assert bag(repaired.select("memo", "adjusted_amount")) == bag([("a", 5), ("b", 0)])
 
 

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import bag, settings, tiny_tasks
@@ -57,6 +59,20 @@ def test_identical_rows_of_one_group_are_numbered_by_many_tasks(spark):
         assert largest_share_in_one_task(numbered) < 0.3
 
 
+def test_numbering_survives_tasks_that_fail_and_are_retried(spark):
+    @F.pandas_udf("bigint")
+    def unreliable(values: pd.Series) -> pd.Series:
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2:
+            raise OSError("a failure made up for the test")
+        return values
+
+    copies = spark.range(2000, numPartitions=4).select(F.lit("only").alias("key"), (unreliable("id") % 2).alias("n"))
+    with tiny_tasks(spark, 100):
+        numbered = running_total(copies, ["key"], ["n"], "place")
+    assert bag(numbered.select("n", unreliable("place"))) == bag((place // 1000, place + 1) for place in range(2000))
+
+
 @pytest.mark.parametrize("how", ["left", "semi", "anti"])
 def test_lookup_beyond_the_broadcast_limit(spark, how):
     rows = spark.range(3000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key")

@@ -4,21 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _typed_or_stop(column: str, as_type: str, length: int) -> Column:
-    return F.expr(f"""coalesce(
-        IF(octet_length({column}) = {length}, try_cast({column} AS {as_type}), NULL),
-        IF({column} IS NULL, NULL, raise_error(concat('{column} is not a {as_type}: ', {column})))
-    )""")
+def _or_stop(column: str, parsed: str, what: str) -> Column:
+    stop = f"raise_error(concat('{column} is not {what}: ', {column}))"
+    return F.expr(f"coalesce({parsed}, IF({column} IS NULL, NULL, {stop}))")
 
 
 def to_date(column: str) -> Column:
     """``yyyy-MM-dd`` text as a date. Unreadable text stops the job instead of becoming null."""
-    return _typed_or_stop(column, "date", len("yyyy-MM-dd"))
+    return _or_stop(column, f"IF(octet_length({column}) = 10, try_cast({column} AS date), NULL)", "a date")
 
 
 def to_stamp(column: str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss+00:00`` text as an instant. Unreadable text stops the job."""
-    return _typed_or_stop(column, "timestamp_ltz", len("yyyy-MM-ddTHH:mm:ss+00:00"))
+    """``yyyy-MM-ddTHH:mm:ss+00:00`` text as an instant. Unreadable text stops the job.
+
+    The zone is checked rather than parsed, which is several times faster.
+    """
+    since_epoch = f"try_cast(left({column}, 19) AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
+    is_utc = f"octet_length({column}) = 25 AND endswith({column}, '+00:00')"
+    return _or_stop(column, f"IF({is_utc}, timestamp_seconds(bigint({since_epoch})), NULL)", "a time in UTC")
 
 
 def utc_date(column: str) -> Column:

@@ -9,7 +9,7 @@ from tieout.functions.notes import PENDING
 from tieout.model import CYCLE, STAMP, UNIT
 from tieout.operators.skew import lookup
 from tieout.plans.staging import read_records
-from tieout.plans.verdicts import judge_entries, verdict_entries
+from tieout.plans.verdicts import reconcile_entries, verdict_entries
 from tieout.runtime.commands import command
 from tieout.sources.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def read_decisions(spark: SparkSession, source: str) -> DataFrame:
 
 def approval_queue(records: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every repaired unit with its latest valid decision. A decision older than the unit's data is stale."""
-    verdicts = judge_entries(verdict_entries(records, STAMP), extra=[F.max(STAMP).alias("data_at")])
+    verdicts = reconcile_entries(verdict_entries(records, STAMP), extra=[F.max(STAMP).alias("data_at")])
     latest = decisions.where(IS_VALID).groupBy(*UNIT).agg(F.max(F.struct(*_DECISION)).alias("latest"))
     status = f"IF(latest.decided_at < data_at, 'STALE', coalesce(latest.decision, '{PENDING}'))"
     return (

@@ -12,7 +12,7 @@ from tieout.model import LEDGERS, TOLERANCE, UNIT
 from tieout.operators.groups import Groups, per_group
 from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
-from tieout.plans.verdicts import judge, verdict_entries
+from tieout.plans.verdicts import verdict_entries, verdicts_of
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize, output_folder
 from tieout.sources.tables import store_table
@@ -59,7 +59,7 @@ def unit_symptoms(records: DataFrame) -> DataFrame:
     ]
 
     def examine(entries: DataFrame, groups: Groups) -> DataFrame:
-        return judge(repair_ledgers(entries.distinct(), groups), extra=signs)
+        return verdicts_of(repair_ledgers(entries.distinct(), groups), extra=signs)
 
     symptoms = [f"coalesce(int({sql}), 0) AS {name}" for name, sql in SYMPTOMS.items()]
     return per_group(verdict_entries(records), UNIT, examine).selectExpr("recon_id", *UNIT, *symptoms)

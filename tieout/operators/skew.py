@@ -50,7 +50,7 @@ def _is_among(name: str, values: list) -> Column:
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -82,8 +82,8 @@ def windowed_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1"
 ) -> DataFrame:
     """:func:`running_total` as a plain window, for groups that are known to fit one task."""
-    frame = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return rows.selectExpr("*", f"IF(({value}) IS NULL, NULL, sum({value}) OVER ({frame})) AS {name}")
+    so_far = Window.partitionBy(*keys).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.when(F.expr(value).isNotNull(), F.sum(F.expr(value)).over(so_far)))
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: str = "1") -> DataFrame:
@@ -104,15 +104,15 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
         summed = windowed_running_total(counted.repartition(tasks, *keys), keys, order, name, value)
     else:
         slices = min(tasks, MAX_SLICES)
-        sliced = _with_slice(counted, [*keys, *order, SERIAL], slices, size)
+        sliced = _with_slice(counted, [*map(F.col, keys), *map(F.expr, order), F.col(SERIAL)], slices, size)
         summed = _sum_slices(sliced, slices, keys, order, name, value)
     return summed.unionByName(stored.where(f"({value}) IS NULL"), allowMissingColumns=True).drop(SERIAL)
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], slices: int, size: int) -> DataFrame:
+def _with_slice(rows: DataFrame, order: Sequence[Column], slices: int, size: int) -> DataFrame:
     """Add ``_slice``, a number that never falls along ``order``: a binary search among sampled cut points."""
-    fields = ", ".join(f"{sql} AS field_{number}" for number, sql in enumerate(order))
-    placed = rows.selectExpr("*", f"struct({fields}) AS _place", "0 AS _slice")
+    place = F.struct(*[column.alias(f"field_{number}") for number, column in enumerate(order)])
+    placed = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
     points = sample.repartition(1).sortWithinPartitions("_place").select(F.to_json("_place")).collect()
     stride = len(points) // slices + 1

@@ -14,7 +14,7 @@ from tieout.functions.notes import CLEAN_PASS
 from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, CYCLE, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
 from tieout.plans.ledgers import repaired_entries
 from tieout.plans.staging import read_accounts, read_records
-from tieout.plans.verdicts import VERDICT_COLUMNS, judge, reconcile
+from tieout.plans.verdicts import VERDICT_COLUMNS, reconcile, verdicts_of
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
 from tieout.sources.tables import store_table
@@ -63,7 +63,7 @@ def stored_repair(records: DataFrame) -> DataFrame:
 def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:
     """From repaired entries, the three audit facts and the verdict fact by name."""
     audit_facts = {ledger.fact: audit_fact(repaired, ledger) for ledger in LEDGERS}
-    return {**audit_facts, VERDICTS: judge(repaired).select(*VERDICT_COLUMNS)}
+    return {**audit_facts, VERDICTS: verdicts_of(repaired).select(*VERDICT_COLUMNS)}
 
 
 def audit_fact(repaired: DataFrame, ledger: Ledger) -> DataFrame:

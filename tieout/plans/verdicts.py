@@ -118,7 +118,7 @@ def with_status(units: DataFrame) -> DataFrame:
     )
 
 
-def judge(
+def verdicts_of(
     repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """From repaired entries, the verdicts: ``VERDICT_COLUMNS``, the keys and the ``extra`` aggregates."""
@@ -132,14 +132,14 @@ def judge(
     )
 
 
-def judge_entries(entries: DataFrame, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()) -> DataFrame:
-    """Repair and :func:`judge` the entries of all seven feeds, with one shuffle and no join."""
-    return per_repaired_unit(entries, lambda repaired, _: judge(repaired, UNIT, tolerance, extra))
+def reconcile_entries(entries: DataFrame, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()) -> DataFrame:
+    """Repair and take the :func:`verdicts_of` the entries of all seven feeds, with one shuffle and no join."""
+    return per_repaired_unit(entries, lambda repaired, _: verdicts_of(repaired, UNIT, tolerance, extra))
 
 
 def reconcile(records: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The verdict fact: one row of ``VERDICT_COLUMNS`` per unit."""
-    return judge_entries(verdict_entries(records), tolerance).select(*VERDICT_COLUMNS)
+    return reconcile_entries(verdict_entries(records), tolerance).select(*VERDICT_COLUMNS)
 
 
 def stated_units(records: DataFrame) -> DataFrame:

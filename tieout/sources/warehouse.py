@@ -110,9 +110,11 @@ class Draft(Release):
         self._write(name, rows, by_cycle)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, by_cycle: bool = False) -> None:
-        self._write(name, rows, by_cycle)
+    def append(self, name: str, rows: DataFrame, by_cycle: bool = False) -> DataFrame:
+        """Add ``rows`` to the table and return just them, as stored."""
+        added = self.replace(name, rows, by_cycle)
         self.folders(name).extend(self.base.folders(name))
+        return added
 
     def keep_other_cycles(self, name: str, replaced: Collection[str]) -> None:
         """After writing only the ``replaced`` cycles of a table, let the others keep their published files."""

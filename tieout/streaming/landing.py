@@ -8,6 +8,7 @@ from tieout.model import CYCLE, CYCLE_FEEDS, UNIT, Feed
 from tieout.operators.frames import stack
 from tieout.plans.staging import stage_records, staged_feed
 from tieout.runtime.commands import command
+from tieout.runtime.scratch import materialize
 from tieout.runtime.threads import concurrently
 from tieout.sources.feeds import stream_feeds
 from tieout.sources.warehouse import Draft, Warehouse, cycles_in
@@ -18,15 +19,16 @@ def history_table(feed: Feed) -> str:
     return f"history_{feed.name}"
 
 
-def _append_unseen(draft: Draft, arrived: DataFrame) -> None:
+def _append_unseen(draft: Draft, batch: DataFrame) -> None:
     """A copy has the cycle of its original, so ids are compared with the stored ones of the touched cycles.
 
     That recognises a copy however late it comes, without keeping every id ever seen as stream state.
     """
+    arrived = materialize(batch.distinct(), partition_by=["feed"], session=draft.warehouse.spark)
     touched_cycles = cycles_in(arrived)
 
     def append(feed: Feed) -> None:
-        table, rows = history_table(feed), staged_feed(arrived, feed).distinct()
+        table, rows = history_table(feed), staged_feed(arrived, feed)
         if table in draft:
             rows = rows.join(draft.read(table, touched_cycles), feed.id, "anti")
         draft.append(table, rows, by_cycle=True)

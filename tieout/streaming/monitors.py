@@ -14,6 +14,7 @@ from tieout.model import CHECKS, DETAIL_FEEDS, PAYMENTS, STAMP, SUMMARY_FEEDS, U
 from tieout.plans.staging import stage_records
 from tieout.plans.verdicts import stated_units
 from tieout.runtime.commands import command
+from tieout.runtime.scratch import materialize
 from tieout.sources.feeds import stream_feeds
 from tieout.sources.warehouse import Draft, Warehouse
 from tieout.streaming.runner import run_stream
@@ -59,10 +60,15 @@ def weekly_totals(payments: DataFrame) -> DataFrame:
 
 
 def _upsert_by_cycle(table: str, keys: Sequence[str]) -> Callable[[Draft, DataFrame], None]:
-    return lambda draft, updated: draft.upsert(table, updated, draft.changes(updated, keys, [table]))
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        updated = materialize(batch, session=draft.warehouse.spark)
+        draft.upsert(table, updated, draft.changes(updated, keys, [table]))
 
+    return upsert
 
-def _upsert_weeks(draft: Draft, updated: DataFrame) -> None:
+
+def _upsert_weeks(draft: Draft, batch: DataFrame) -> None:
+    updated = materialize(batch, session=draft.warehouse.spark)
     if WEEKLY_PAYMENTS in draft:
         unchanged = draft.read(WEEKLY_PAYMENTS).join(updated, ["week_start", "payment_method"], "anti")
         updated = updated.unionByName(unchanged)

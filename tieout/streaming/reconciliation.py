@@ -21,14 +21,14 @@ LANDED_PAYMENTS = "landed_payment_records"
 PAYMENT_CHECKS = "payment_checks"
 
 
-def _update_verdicts(draft: Draft, arrived: DataFrame) -> None:
-    draft.append(LANDED_RECORDS, arrived, by_cycle=True)
+def _update_verdicts(draft: Draft, batch: DataFrame) -> None:
+    arrived = draft.append(LANDED_RECORDS, batch, by_cycle=True)
     changes = draft.changes(arrived, UNIT, FACTS)
     recompute_units(draft, draft.read(LANDED_RECORDS, changes.cycles), changes)
 
 
-def _update_payment_checks(draft: Draft, arrived: DataFrame) -> None:
-    draft.append(LANDED_PAYMENTS, arrived, by_cycle=True)
+def _update_payment_checks(draft: Draft, batch: DataFrame) -> None:
+    arrived = draft.append(LANDED_PAYMENTS, batch, by_cycle=True)
     changes = draft.changes(arrived, UNIT, [PAYMENT_CHECKS])
     rollup = present_rollup(ledger_checks(changes.select_from(draft.read(LANDED_PAYMENTS, changes.cycles))))
     checks = rollup.drop("check_name", "duplicate_rows", "zeroed_amount", "zero_out_applied")

@@ -9,7 +9,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.runtime.scratch import materialize, scratch_scope
+from tieout.runtime.scratch import scratch_scope
 from tieout.sources.warehouse import Draft, Warehouse
 
 # State that never expires belongs on disk, not on the executors' heaps.
@@ -45,17 +45,18 @@ def apply_once(
     warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None], batch: DataFrame, number: int
 ) -> None:
     """Apply a micro-batch and publish its number with the result. A replayed batch is recognised and skipped."""
-    with scratch_scope():
+    draft = warehouse.draft()
+    last = draft.marks.get(_last_batch(name))
+    if last is None or number > last:
+        with scratch_scope():
+            apply(draft, batch)
+        draft.marks[_last_batch(name)] = number
+        draft.publish()
+    elif number == last:
         # Even a replayed batch must be computed, or Spark would not commit the state behind it.
-        rows = materialize(batch, session=warehouse.spark)
-        draft = warehouse.draft()
-        last = draft.marks.get(_last_batch(name))
-        if last is None or number > last:
-            apply(draft, rows)
-            draft.marks[_last_batch(name)] = number
-            draft.publish()
-        elif number < last:
-            raise RuntimeError(f"the saved progress of {name} is older than its tables")
+        batch.write.format("noop").mode("overwrite").save()
+    else:
+        raise RuntimeError(f"the saved progress of {name} is older than its tables")
 
 
 def run_stream(
@@ -67,8 +68,9 @@ def run_stream(
 ) -> None:
     """Feed new or updated rows to ``apply(draft, rows)``, resuming from the progress saved in the warehouse.
 
-    Stops once the files now present are read. With ``every``, such as ``"30 minutes"``, it keeps
-    looking for new files at that interval instead.
+    ``apply`` should store the rows before it uses them twice, as each use computes the batch again.
+    The run stops once the files now present are read. With ``every``, such as ``"30 minutes"``, it
+    keeps looking for new files at that interval instead.
     """
     writer = (
         stream.writeStream.outputMode("update")
