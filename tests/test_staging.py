@@ -9,7 +9,7 @@ import pytest
 
 from tests.books import Book, sound_book
 from tests.support import bag, settings
-from tieout.functions.money import display_dollars, dollars, to_cents, whole_cents
+from tieout.functions.money import cents_sql, display_dollars, dollars, whole_cents
 from tieout.model import PAYMENTS, REMITS
 from tieout.plans.staging import stamp_extract, stg_payments
 from tieout.quality.feed_health import next_batch_id
@@ -19,7 +19,7 @@ from tieout.sources.feeds import FeedError, load_feeds
 def test_money_rounds_halves_away_from_zero(spark):
     cents = {0.29: 29, 1.005: 101, -0.125: -13, 0.004: 0, 9_999_999_999.99: 999_999_999_999, -0.0: 0, None: None}
     rows = spark.createDataFrame([(amount,) for amount in cents], "amount double")
-    assert bag(rows.select("amount", to_cents("amount"))) == bag(cents.items())
+    assert bag(rows.selectExpr("amount", cents_sql("amount"))) == bag(cents.items())
 
 
 def test_money_for_readers(spark):

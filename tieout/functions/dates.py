@@ -4,18 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _or_stop(column: str, parsed: str, what: str) -> Column:
+def _or_stop(column: str, parsed: str, what: str) -> str:
     stop = f"raise_error(concat('{column} is not {what}: ', {column}))"
-    return F.expr(f"coalesce({parsed}, IF({column} IS NULL, NULL, {stop}))")
+    return f"coalesce({parsed}, IF({column} IS NULL, NULL, {stop}))"
 
 
-def to_date(column: str) -> Column:
-    """``yyyy-MM-dd`` text as a date. Unreadable text stops the job instead of becoming null."""
+def date_sql(column: str) -> str:
+    """SQL that reads ``yyyy-MM-dd`` text as a date. Unreadable text stops the job instead of becoming null."""
     return _or_stop(column, f"IF(octet_length({column}) = 10, try_cast({column} AS date), NULL)", "a date")
 
 
-def to_stamp(column: str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss+00:00`` text as an instant. Unreadable text stops the job.
+def stamp_sql(column: str) -> str:
+    """SQL that reads ``yyyy-MM-ddTHH:mm:ss+00:00`` text as an instant. Unreadable text stops the job.
 
     The zone is checked rather than parsed, which is several times faster.
     """

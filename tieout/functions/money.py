@@ -21,18 +21,18 @@ def whole_cents(value: Decimal | str) -> int:
     return int(cents)
 
 
-def to_cents(column: str) -> Column:
-    """Raw dollars as cents, halves away from zero. An amount that doesn't fit stops the job.
+def cents_sql(column: str) -> str:
+    """SQL that reads raw dollars as cents, halves away from zero. An amount that doesn't fit stops the job.
 
     Amounts that already are whole cents take a purely arithmetic path; only the others pay for
     Spark's decimal conversion, which goes through text.
     """
     rounded = f"try_cast({column} AS {AMOUNT})"
-    return F.expr(f"""CASE
+    return f"""CASE
         WHEN abs({column}) < 1e10 AND rint({column} * 100) / 100 = {column} THEN bigint(rint({column} * 100))
         WHEN {rounded} IS NOT NULL THEN bigint({rounded} * 100)
         WHEN {column} IS NOT NULL THEN raise_error(concat('{column} is not an amount: ', {column}))
-    END""")
+    END"""
 
 
 def dollars(cents: str, name: str | None = None, as_type: str = TOTAL) -> Column:

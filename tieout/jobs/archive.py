@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.money import to_cents
+from tieout.functions.money import cents_sql
 from tieout.model import FEEDS, Feed
 from tieout.operators.frames import literal_table, stack
 from tieout.runtime.commands import command
@@ -44,7 +44,7 @@ def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
         return f"{columns.index((feed, name))}L, {text}, {cents}"
 
     def cells(feed: Feed, raw: DataFrame) -> DataFrame:
-        in_cents = raw.withColumn(feed.money, to_cents(feed.money)) if feed.money else raw
+        in_cents = raw.withColumn(feed.money, F.expr(cents_sql(feed.money))) if feed.money else raw
         row = ", ".join(cell(feed, name) for name in feed.columns)
         return in_cents.selectExpr(f"stack({len(feed.columns)}, {row}) AS (slot, text, cents)")
 

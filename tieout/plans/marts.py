@@ -63,7 +63,7 @@ def stored_repair(records: DataFrame) -> DataFrame:
 def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:
     """From repaired entries, the three audit facts and the verdict fact by name."""
     audit_facts = {ledger.fact: audit_fact(repaired, ledger) for ledger in LEDGERS}
-    return {**audit_facts, VERDICTS: verdicts_of(repaired).select(*VERDICT_COLUMNS)}
+    return {**audit_facts, VERDICTS: verdicts_of(repaired).selectExpr(*VERDICT_COLUMNS)}
 
 
 def audit_fact(repaired: DataFrame, ledger: Ledger) -> DataFrame:
@@ -96,7 +96,7 @@ def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
         "status_color": F.lower("status"),
         "notes": F.expr(f"IF(status = 'GREEN' AND notes = '', '{CLEAN_PASS}', notes)"),
     }
-    return named.withColumns(readable).select(*EXPORT_COLUMNS)
+    return named.withColumns(readable).selectExpr(*EXPORT_COLUMNS)
 
 
 def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:

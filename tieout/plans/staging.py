@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import to_date, to_stamp
-from tieout.functions.money import AMOUNT, dollars, to_cents
+from tieout.functions.dates import date_sql, stamp_sql
+from tieout.functions.money import AMOUNT, cents_sql, dollars
 from tieout.model import (
     ACCOUNTS,
     ADJUSTMENT_AMTS,
@@ -39,24 +39,25 @@ RECORD_COLUMNS = ("feed", "check_name", "is_summary", "record_id", *UNIT, "recor
 
 
 def stage_accounts(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(ACCOUNTS.date, to_date(ACCOUNTS.date))
+    return raw.withColumn(ACCOUNTS.date, F.expr(date_sql(ACCOUNTS.date)))
 
 
 def stage_records(feeds: RawFeeds) -> DataFrame:
     """The cycle feeds among ``feeds``, batch or streaming, as records. A filter on ``feed`` skips the others."""
 
     def records(feed: Feed, raw: DataFrame) -> DataFrame:
-        return raw.select(
-            F.lit(feed.name),
-            F.lit(CHECK_OF[feed]),
-            F.lit(feed in SUMMARY_FEEDS),
+        values = (
+            f"'{feed.name}'",
+            f"'{CHECK_OF[feed]}'",
+            feed in SUMMARY_FEEDS,
             feed.id,
             *UNIT,
-            to_date(feed.date) if feed.date else F.expr("date(NULL)"),
-            feed.category or F.expr("string(NULL)"),
-            to_cents(feed.money),
-            to_stamp(STAMP),
-        ).toDF(*RECORD_COLUMNS)
+            date_sql(feed.date) if feed.date else "date(NULL)",
+            feed.category or "string(NULL)",
+            cents_sql(feed.money),
+            stamp_sql(STAMP),
+        )
+        return raw.selectExpr(*[f"{value} AS {name}" for name, value in zip(RECORD_COLUMNS, values, strict=True)])
 
     return stack(records(feed, raw) for feed, raw in feeds.items() if feed in CYCLE_FEEDS)
 

@@ -139,7 +139,7 @@ def reconcile_entries(entries: DataFrame, tolerance: Decimal = TOLERANCE, extra:
 
 def reconcile(records: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The verdict fact: one row of ``VERDICT_COLUMNS`` per unit."""
-    return reconcile_entries(verdict_entries(records), tolerance).select(*VERDICT_COLUMNS)
+    return reconcile_entries(verdict_entries(records), tolerance).selectExpr(*VERDICT_COLUMNS)
 
 
 def stated_units(records: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def find_example(spark: SparkSession, source: str) -> DataFrame:
     classed = open_mart(spark, source, VERDICTS).select(outcome(), "*").where(f"outcome <> '{UNDETERMINED}'")
     newest_first = f"PARTITION BY outcome ORDER BY {CYCLE} DESC, account_id"
     ranked = classed.selectExpr("*", f"row_number() OVER ({newest_first}) AS place")
-    return ranked.where("place = 1").select("outcome", *VERDICT_COLUMNS)
+    return ranked.where("place = 1").selectExpr("outcome", *VERDICT_COLUMNS)
 
 
 @command

@@ -2,7 +2,14 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
+    """Read Parquet with its columns in the order of ``schema``, where Spark would put partition columns last."""
+    rows = spark.read.schema(schema).options(**options).parquet(*paths)
+    return rows.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
 class Folder:

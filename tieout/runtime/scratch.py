@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.runtime.files import TemporaryFolder
+from tieout.runtime.files import TemporaryFolder, read_parquet
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,4 +56,4 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), session: Spar
     spark = session or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_parquet(spark, rows.schema, path)

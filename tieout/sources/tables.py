@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tieout.runtime.files import read_parquet
 from tieout.runtime.scratch import output_folder
 
 
@@ -25,4 +26,4 @@ def store_table(rows: DataFrame, dest: str | None, name: str, partition_by: Sequ
     spark = rows.sparkSession
     path = f"{output_folder(spark, dest)}/{name}"
     table_writer(rows, partition_by).save(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_parquet(spark, rows.schema, path)

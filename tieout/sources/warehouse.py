@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tieout.model import CYCLE
 from tieout.operators.skew import lookup
-from tieout.runtime.files import Folder
+from tieout.runtime.files import Folder, read_parquet
 from tieout.runtime.scratch import materialize, output_folder
 from tieout.sources.tables import table_writer
 
@@ -67,7 +67,7 @@ class Release:
         paths = [f"{base}/{folder}" for folder in self.folders(name) if cycles is None or _cycle_of(folder) in cycles]
         if not paths:
             return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+        return read_parquet(spark, schema, *paths, basePath=base)
 
     def folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []
