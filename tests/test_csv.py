@@ -2,6 +2,7 @@
 
 import csv
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -10,9 +11,10 @@ from tests.support import bag, settings
 from tieout.jobs.archive import feeds_csv_round_trip, read_csv_feeds, write_feeds
 from tieout.model import ACCOUNTS, FEEDS, REMITS
 from tieout.plans.marts import EXPORT_COLUMNS
-from tieout.reports.exports import export_cycle_csv
+from tieout.reports.exports import CSV_EXPORTS, export_cycle_csv
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.feeds import read_feeds
+from tieout.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +30,7 @@ def source(tmp_path_factory):
 
 def test_feeds_survive_both_formats_and_absent_ones_are_skipped(spark, source, dest):
     feeds = read_feeds(spark, source, [ACCOUNTS, REMITS])
-    for _ in range(2):
-        write_feeds(spark, feeds, dest)
+    write_feeds(spark, feeds, dest)
     originals = {feed: bag(rows) for feed, rows in feeds.items()}
     for copies in (read_csv_feeds(spark, dest), read_feeds(spark, dest, list(feeds))):
         assert {feed: bag(rows) for feed, rows in copies.items()} == originals
@@ -56,11 +57,14 @@ def test_a_malformed_record_stops_the_read(spark, tmp_path, record):
 
 
 def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark, source, tmp_path):
+    def published() -> Path:
+        return Path(*Warehouse(spark, str(tmp_path)).current().locations(CSV_EXPORTS))
+
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         returned = export_cycle_csv(spark, source, str(tmp_path))
     in_order = returned.where("batch_id = 'B0001'").orderBy("line_number").collect()
 
-    files, written = sorted((tmp_path / "exports" / "recon_export_B0001").glob("*.csv")), []
+    files, written = sorted((published() / "recon_export_B0001").glob("*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text)
@@ -72,6 +76,4 @@ def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark,
     assert {row.customer_name for row in in_order} == set(AWKWARD_TEXTS)
 
     assert export_cycle_csv(spark, source, str(tmp_path), batch_id="B0002").count() == len(AWKWARD_TEXTS)
-    assert all(file.exists() for file in files)
-    assert export_cycle_csv(spark, Book().write(tmp_path / "empty"), str(tmp_path)).count() == 0
-    assert not list((tmp_path / "exports").glob("recon*"))
+    assert [folder.name for folder in published().glob("recon*")] == ["recon_export_B0002"]

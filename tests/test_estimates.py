@@ -14,6 +14,7 @@ from tieout.reports.estimates import (
     approx_residual_quantiles,
     payer_sketches,
 )
+from tieout.sources.warehouse import Warehouse
 from tieout.specs import with_specs
 
 
@@ -38,7 +39,7 @@ def many_payments(spark, tmp_path_factory):
 
 def test_paying_accounts(spark, many_payments, dest):
     cycles = approx_paying_accounts(spark, many_payments, dest).orderBy("batch_id").collect()
-    assert spark.read.parquet(f"{dest}/payer_sketches").count() == len(cycles) == 4
+    assert Warehouse(spark, dest).read("payer_sketches").count() == len(cycles) == 4
     for number, cycle in enumerate(cycles):
         assert cycle.payment_rows == 100_000
         for estimate, first in zip(cycle[2:], (number, max(number - 2, 0), 0)):

@@ -14,6 +14,7 @@ from tieout.learning.forecast import forecast_account_charges
 from tieout.learning.risk import learn_review_risk
 from tieout.learning.segments import account_behaviour_segments
 from tieout.model import CUST_CHARGES, REMITS
+from tieout.sources.warehouse import Warehouse
 
 OTHER_CLUSTER = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
 HELD_OUT = ("B0021", "B0022", "B0023", "B0024")
@@ -43,7 +44,7 @@ def test_causes(spark, medium_source, tampered_source, dest):
     ]
     assert np.mean(right) > 0.8
     assert all(0 < row.confidence <= 1 and row.held_out == unit.endswith(HELD_OUT) for unit, row in suggestions.items())
-    report = spark.read.parquet(f"{dest}/cause_accuracy").collect()
+    report = Warehouse(spark, dest).read("cause_accuracy").collect()
     assert sum(row.examples * row.accuracy for row in report) == pytest.approx(sum(right))
 
     with settings(spark, OTHER_CLUSTER):
@@ -57,7 +58,7 @@ def test_review_risk(spark, medium_source, tampered_source, dest):
     hits, misses = (np.array([row.risk for row in scored if row.needed_review == flag]) for flag in (True, False))
     area = (np.sign(np.subtract.outer(hits, misses)).mean() + 1) / 2
     assert area > 0.6
-    assert spark.read.parquet(f"{dest}/risk_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert Warehouse(spark, dest).read("risk_quality").first().area_under_roc == pytest.approx(area, abs=1e-3)
 
     with settings(spark, OTHER_CLUSTER):
         again = learn_review_risk(spark, tampered_source).select("recon_id", "risk")
@@ -70,7 +71,7 @@ def test_charge_forecast(spark, medium_source, tampered_source, dest):
     model_error = median(abs(bill.expected_amount - float(bill.actual_amount)) for bill in repeat)
     assert model_error < 0.9 * float(median(abs(bill.previous_amount - bill.actual_amount) for bill in repeat))
     assert len(repeat) < len(bills) and all(0 < bill.expected_amount < 1e10 for bill in bills)
-    report = spark.read.parquet(f"{dest}/charge_forecast_errors").first()
+    report = Warehouse(spark, dest).read("charge_forecast_errors").first()
     assert report.model_error == pytest.approx(model_error, rel=0.05)
 
     with settings(spark, OTHER_CLUSTER):
@@ -89,7 +90,7 @@ def test_segments(spark, medium_source, dest):
     assert members.keys() == set(range(5))
     assert sum(len(set(points)) for points in members.values()) == len({row[2:5] for row in accounts})
     assert sum(map(scatter, members.values())) < 0.42 * scatter([row[2:5] for row in accounts])
-    for centre in spark.read.parquet(f"{dest}/behaviour_segments").collect():
+    for centre in Warehouse(spark, dest).read("behaviour_segments").collect():
         assert centre[1:] == pytest.approx((len(members[centre.segment]), *np.mean(members[centre.segment], axis=0)))
 
     with settings(spark, OTHER_CLUSTER):

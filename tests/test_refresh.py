@@ -3,6 +3,8 @@
 import csv
 from collections import Counter
 
+import pytest
+
 from tests.books import SECOND, THIRD, sound_book
 from tests.support import bag, connect, expected
 from tieout.jobs.layers import publish_layers
@@ -111,3 +113,11 @@ def test_publishing_the_layers_again_replaces_them(spark, tmp_path, dest):
     """)
     assert joined.first()[0] == 18
     assert spark.sql("SHOW PARTITIONS layers.fct_payments").count() == 2
+
+
+def test_the_layers_never_replace_a_table_that_owns_its_data(spark, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.dim_account")
+    with pytest.raises(ValueError, match="would delete its data"):
+        publish_layers(spark, sound_book().write(tmp_path), database="taken")
+    assert spark.table("taken.dim_account").count() == 3

@@ -123,10 +123,13 @@ def test_export_drops_unknown_accounts_and_never_calls_red_clean(spark, source,
     assert (export["null total"].notes, export["null total"].status_color) == ("", "red")
 
 
-def test_tolerance_is_a_parameter_and_the_fact_is_stored_by_cycle(spark, source, tmp_path):
-    strict = by_name(fct_reconciliation(spark, source, str(tmp_path), tolerance=Decimal(0)))
-    assert (strict["a cent off everywhere"].status, strict["clean"].status) == ("RED", "GREEN")
-    assert (tmp_path / VERDICTS / "batch_id=B0001").is_dir()
+def test_a_stricter_build_replaces_the_stored_fact(spark, source, dest):
+    for tolerance, status in (("0.01", "GREEN"), ("0", "RED")):
+        fct_reconciliation(spark, source, dest, Decimal(tolerance))
+        stored = open_mart(spark, dest, VERDICTS)
+        assert by_name(stored)["a cent off everywhere"].status == status
+    assert stored.count() == len(NUMBER) - 1
+    assert all("batch_id=B0001" in file for file in stored.inputFiles())
 
 
 def test_one_unit_can_be_looked_up(spark, source):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, physical_plan
-from tieout.sources.warehouse import MissingTableError, Warehouse
+from tieout.sources.warehouse import MissingTableError, Warehouse, store_table
 
 
 def table(spark, *rows):
@@ -24,6 +24,13 @@ def test_nothing_shows_until_it_is_published(spark, dest):
     assert (warehouse.read("b").dtypes, warehouse.read("b").count()) == (table(spark).dtypes, 0)
 
 
+def test_a_write_that_fails_leaves_the_earlier_table(spark, dest):
+    store_table(spark.range(3), dest, "t")
+    with pytest.raises(Exception, match="made up"):
+        store_table(spark.range(5).where("assert_true(id < 4, 'made up') IS NULL"), dest, "t")
+    assert Warehouse(spark, dest).read("t").count() == 3
+
+
 def test_the_second_of_two_competing_drafts_fails(spark, dest):
     first, second = Warehouse(spark, dest).draft(), Warehouse(spark, dest).draft()
     first.marks["winner"] = "first"
@@ -60,6 +67,6 @@ def test_expired_folders_are_listed_but_kept(spark, dest):
         draft = warehouse.draft()
         draft.replace("t", spark.range(1))
         draft.publish()
-        writes.append(f"{dest}/t/write_id={draft.write_id}")
+        writes.append(f"{dest}/data/t/write_id={draft.write_id}")
     assert warehouse.expired_folders(keep_releases=2) == writes[:1]
     assert all(Path(folder).is_dir() for folder in writes)

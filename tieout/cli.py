@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 import tieout
 from tieout.runtime.commands import COMMANDS
 from tieout.runtime.session import build_session
+from tieout.sources.warehouse import Release, published_at
 
 
 def all_commands() -> dict[str, Callable]:
@@ -52,13 +53,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_outputs(release: Release) -> None:
+    print(f"release {release.number} of {release.warehouse.root.path} holds:")
+    for name in sorted(release.tables):
+        locations = release.locations(name)
+        print(f"  {name}: {locations[0] if len(locations) == 1 else f'{len(locations)} folders'}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if it reports something as not published, for schedulers to act on."""
     arguments = vars(build_parser().parse_args(argv))
     name, output, show = (arguments.pop(key) for key in ("command", "output", "show"))
-    result = COMMANDS[name](build_session(f"tieout {name}"), **arguments)
+    spark = build_session(f"tieout {name}")
+    result = COMMANDS[name](spark, **arguments)
     if output:
         result.write.parquet(output)
     else:
         result.show(show, truncate=False)
+    if arguments.get("dest"):
+        _print_outputs(published_at(spark, arguments["dest"]))
     return int("published" in result.columns and not result.where("NOT published").isEmpty())

@@ -8,19 +8,20 @@ from tieout.model import FEEDS, Feed
 from tieout.operators.frames import literal_table, stack
 from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
-from tieout.runtime.scratch import output_folder
 from tieout.runtime.threads import concurrently
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.feeds import RawFeeds, feed_path, load_feeds
-from tieout.sources.tables import table_writer
+from tieout.sources.warehouse import Warehouse
+
+ARCHIVE = "feed_archive"
 
 
 def write_feeds(spark: SparkSession, feeds: RawFeeds, folder: str) -> None:
-    """Replace ``<feed>.csv`` and ``<feed>.parquet`` in ``folder``, which is then a feed folder itself."""
+    """Write ``<feed>.csv`` and ``<feed>.parquet`` into a new folder, which is then a feed folder itself."""
 
     def write(feed: Feed) -> None:
         csv_writer(feeds[feed]).save(f"{folder}/{feed.name}.csv")
-        table_writer(feeds[feed]).save(feed_path(folder, feed), mode="overwrite")
+        feeds[feed].write.parquet(feed_path(folder, feed))
 
     concurrently(spark, write, feeds)
 
@@ -64,7 +65,8 @@ def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
 
 @command
 def feeds_csv_round_trip(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
-    """Archive every feed as CSV and Parquet, then read the CSV back and profile each column."""
-    folder = f"{output_folder(spark, dest)}/archive"
-    write_feeds(spark, load_feeds(spark, source), folder)
+    """Archive the feeds as CSV and Parquet in place of the last archive, then read the CSV back and profile it."""
+    with Warehouse(spark, dest).publishing() as draft:
+        folder = draft.new_folder(ARCHIVE)
+        write_feeds(spark, load_feeds(spark, source), folder)
     return profile_columns(spark, read_csv_feeds(spark, folder))

@@ -8,7 +8,7 @@ from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import verdict_entries, verdicts_of
 from tieout.runtime.commands import command
-from tieout.sources.tables import store_table
+from tieout.sources.warehouse import store_table
 
 TRACKED = ("status", "needs_manual_review", "total_zeroed_rows")
 
@@ -46,4 +46,5 @@ def verdict_versions(records: DataFrame) -> DataFrame:
 @command
 def verdict_history(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store a versioned history of each unit's verdict, with the times between which each version held."""
-    return store_table(verdict_versions(read_records(spark, source)), dest, "verdict_history", [CYCLE]).drop(CYCLE)
+    versions = verdict_versions(read_records(spark, source))
+    return store_table(versions, dest, "verdict_history", by_cycle=True).drop(CYCLE)

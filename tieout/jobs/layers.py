@@ -16,10 +16,12 @@ from tieout.plans.ledgers import ROLLUP, ledger_checks, present_rollup, zeroed_l
 from tieout.plans.marts import DIMENSION, EXPORT, VERDICTS, analyst_export, facts_of, stored_repair
 from tieout.plans.staging import stage_book, staging_relations
 from tieout.runtime.commands import command
-from tieout.runtime.scratch import output_folder
+from tieout.runtime.files import parquet_writer
 from tieout.runtime.threads import concurrently
 from tieout.sources.feeds import load_feeds
-from tieout.sources.tables import table_writer
+from tieout.sources.warehouse import Draft, Warehouse
+
+CATALOG_MARTS = "catalog_marts"
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,16 @@ def register_views(records: DataFrame, accounts: DataFrame) -> list[Published]:
     return views
 
 
-def store_marts(records: DataFrame, accounts: DataFrame, dest: str | None, database: str) -> list[Published]:
-    """Replace the six marts as catalog tables whose files lie under ``dest``, facts divided by cycle."""
-    spark = records.sparkSession
-    folder = f"{output_folder(spark, dest)}/marts"
+def store_marts(records: DataFrame, accounts: DataFrame, draft: Draft, database: str) -> list[Published]:
+    """Replace the six marts as catalog tables over new folders of the draft, facts divided by cycle."""
+    spark, folder = records.sparkSession, draft.new_folder(CATALOG_MARTS)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_text(database)}) LOCATION {sql_text(folder)}")
 
     def store(mart: str, rows: DataFrame) -> Published:
         table = Published(mart, "marts", "table", f"{database}.{mart}")
-        writer = table_writer(rows, [] if mart == DIMENSION else [CYCLE])
+        if spark.catalog.tableExists(table.name) and spark.catalog.getTable(table.name).tableType != "EXTERNAL":
+            raise ValueError(f"{table.name} was not published by this job, and replacing it would delete its data")
+        writer = parquet_writer(rows, [] if mart == DIMENSION else [CYCLE])
         writer.saveAsTable(table.name, mode="overwrite", path=f"{folder}/{mart}")
         return table
 
@@ -77,6 +80,7 @@ def publish_layers(spark: SparkSession, source: str, dest: str | None = None, da
     def publish_and_measure(publish) -> list[dict]:
         return concurrently(spark, measure, publish(records, accounts))
 
-    steps = [register_views, partial(store_marts, dest=dest, database=database)]
-    views, tables = concurrently(spark, publish_and_measure, steps)
+    with Warehouse(spark, dest).publishing() as draft:
+        steps = [register_views, partial(store_marts, draft=draft, database=database)]
+        views, tables = concurrently(spark, publish_and_measure, steps)
     return literal_table(spark, views + tables).drop("name")

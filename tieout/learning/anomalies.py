@@ -14,7 +14,7 @@ from tieout.plans.marts import VERDICTS, open_mart
 from tieout.plans.staging import read_accounts, read_records
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
-from tieout.sources.tables import store_table
+from tieout.sources.warehouse import store_table
 
 # Aggregates over a unit's detail lines. Each is compared on a signed log scale.
 SIGNALS = {

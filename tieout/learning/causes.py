@@ -14,8 +14,8 @@ from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import verdict_entries, verdicts_of
 from tieout.runtime.commands import command
-from tieout.runtime.scratch import materialize, output_folder
-from tieout.sources.tables import store_table
+from tieout.runtime.scratch import materialize
+from tieout.sources.warehouse import Draft, Warehouse
 
 # Kinds of lines whose presence in a ledger is a symptom.
 LINE_SIGNS = {"repeats_left": "is_duplicate AND NOT is_zeroed", "unpriced": "NOT is_summary AND amount IS NULL"}
@@ -71,7 +71,7 @@ def read_diagnoses(spark: SparkSession, source: str) -> DataFrame:
     return reader.parquet(f"{source}/scenarios.parquet").dropna().distinct()
 
 
-def suggest_causes(units: DataFrame, diagnoses: DataFrame, model_path: str) -> DataFrame:
+def suggest_causes(units: DataFrame, diagnoses: DataFrame, draft: Draft) -> DataFrame:
     """Add ``predicted_scenario`` and ``confidence``, from a tree fitted on the diagnosed units not held out."""
     examples = units.where("NOT held_out").join(diagnoses, list(UNIT)).groupBy(*SYMPTOMS, "scenario").count()
     stages = [
@@ -79,7 +79,7 @@ def suggest_causes(units: DataFrame, diagnoses: DataFrame, model_path: str) -> D
         VectorAssembler(inputCols=list(SYMPTOMS), outputCol="features"),
         DecisionTreeClassifier(weightCol="count", maxDepth=12, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=SEED),
     ]
-    model = fit_and_reload(Pipeline(stages=stages), repeatable(materialize(examples)), model_path)
+    model = fit_and_reload(Pipeline(stages=stages), repeatable(materialize(examples)), draft, "cause_model")
     if model is None:
         return units.selectExpr("*", "string(NULL) AS predicted_scenario", "double(NULL) AS confidence")
     labels = F.lit(list(model.stages[0].labelsArray[0]))
@@ -101,9 +101,9 @@ def accuracy_by_label(suggestions: DataFrame, diagnoses: DataFrame) -> DataFrame
 @command
 def learn_exception_cause(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Suggest a cause for every unit. Stores the model and its accuracy on the four newest cycles."""
-    folder = output_folder(spark, dest)
     units = materialize(unit_symptoms(read_records(spark, source)))
     diagnoses = read_diagnoses(spark, source)
-    suggestions = suggest_causes(units.withColumn("held_out", is_held_out(units)), diagnoses, f"{folder}/cause_model")
-    store_table(accuracy_by_label(suggestions, diagnoses), folder, "cause_accuracy")
+    with Warehouse(spark, dest).publishing() as draft:
+        suggestions = suggest_causes(units.withColumn("held_out", is_held_out(units)), diagnoses, draft)
+        draft.replace("cause_accuracy", accuracy_by_label(suggestions, diagnoses))
     return suggestions.select("recon_id", "held_out", "predicted_scenario", "confidence")

@@ -18,8 +18,8 @@ from tieout.learning.training import SERVICES, fit_and_reload, is_held_out
 from tieout.model import ACCOUNTS, CUST_CHARGES, CYCLE_DAYS, UNIT
 from tieout.plans.staging import read_accounts, read_records
 from tieout.runtime.commands import command
-from tieout.runtime.scratch import materialize, output_folder
-from tieout.sources.tables import store_table
+from tieout.runtime.scratch import materialize
+from tieout.sources.warehouse import Draft, Warehouse
 
 LARGEST_BILL = 1e10
 _BILL = (*UNIT, "actual_amount", "previous_amount")
@@ -58,14 +58,14 @@ def bill_features(charge_totals: DataFrame, accounts: DataFrame) -> DataFrame:
     return shifted.selectExpr(*_BILL, "label", "coalesce(level, 0) AS level", *common, *by_service)
 
 
-def expect_bills(past: DataFrame, current: DataFrame, model_path: str) -> DataFrame:
+def expect_bills(past: DataFrame, current: DataFrame, draft: Draft) -> DataFrame:
     """The ``current`` bills with an ``expected_amount`` fitted on the ``past``, or else the previous amount."""
     examples = past.where("label IS NOT NULL").drop(*_BILL)
     stages = [
         VectorAssembler(inputCols=examples.drop("label").columns, outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-4),
     ]
-    model = fit_and_reload(Pipeline(stages=stages), examples, model_path)
+    model = fit_and_reload(Pipeline(stages=stages), examples, draft, "charge_model")
     if model is None:
         return current.selectExpr(*_BILL, "double(coalesce(previous_amount, 0)) AS expected_amount")
     expected = f"round(exp(least(prediction, {log(LARGEST_BILL)}D)), 2) AS expected_amount"
@@ -84,9 +84,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 @command
 def forecast_account_charges(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Give each bill of the newest cycle its expected amount. Stores the model and its error."""
-    folder = output_folder(spark, dest)
     bills = materialize(bill_features(read_records(spark, source, [CUST_CHARGES]), read_accounts(spark, source)))
     is_newest = is_held_out(bills, cycles=1)
-    forecasts = expect_bills(bills.where(~is_newest), bills.where(is_newest), f"{folder}/charge_model")
-    store_table(forecast_errors(forecasts), folder, "charge_forecast_errors")
+    with Warehouse(spark, dest).publishing() as draft:
+        forecasts = expect_bills(bills.where(~is_newest), bills.where(is_newest), draft)
+        draft.replace("charge_forecast_errors", forecast_errors(forecasts))
     return forecasts

@@ -11,8 +11,8 @@ from tieout.learning.training import DECIMALS, fit_and_reload, is_held_out
 from tieout.model import ACCOUNTS, CYCLE, UNIT
 from tieout.plans.marts import DIMENSION, VERDICTS, open_mart
 from tieout.runtime.commands import command
-from tieout.runtime.scratch import materialize, output_folder
-from tieout.sources.tables import store_table
+from tieout.runtime.scratch import materialize
+from tieout.sources.warehouse import Draft, Warehouse
 
 ATTRIBUTES = ("state", "service_type")
 # With no earlier cycle to learn from, every unit gets even odds.
@@ -40,7 +40,7 @@ def with_history(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
     return units.join(accounts.select(ACCOUNTS.id, *ATTRIBUTES), ACCOUNTS.id, "left")
 
 
-def score_risk(past: DataFrame, upcoming: DataFrame, model_path: str) -> DataFrame:
+def score_risk(past: DataFrame, upcoming: DataFrame, draft: Draft) -> DataFrame:
     """Add ``risk`` to the ``upcoming`` units, from a logistic regression fitted on the ``past`` ones."""
     stages = [
         FeatureHasher(inputCols=list(ATTRIBUTES), outputCol="attributes", numFeatures=256),
@@ -48,7 +48,7 @@ def score_risk(past: DataFrame, upcoming: DataFrame, model_path: str) -> DataFra
         LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4),
     ]
     examples = past.selectExpr(*HISTORY, *ATTRIBUTES, "double(needed_review) AS label")
-    model = fit_and_reload(Pipeline(stages=stages), examples, model_path)
+    model = fit_and_reload(Pipeline(stages=stages), examples, draft, "risk_model")
     if model is None:
         return upcoming.withColumn("risk", F.lit(UNINFORMED_RISK))
     risk = F.round(vector_to_array("probability")[1], DECIMALS)
@@ -76,9 +76,9 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 @command
 def learn_review_risk(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Score the four newest cycles' units for the risk of manual review. Stores the model and its ranking quality."""
-    folder = output_folder(spark, dest)
     units = materialize(with_history(open_mart(spark, source, VERDICTS), open_mart(spark, source, DIMENSION)))
     held_out = is_held_out(units)
-    scored = score_risk(units.where(~held_out), units.where(held_out), f"{folder}/risk_model")
-    store_table(ranking_quality(scored), folder, "risk_quality")
+    with Warehouse(spark, dest).publishing() as draft:
+        scored = score_risk(units.where(~held_out), units.where(held_out), draft)
+        draft.replace("risk_quality", ranking_quality(scored))
     return scored.select("recon_id", CYCLE, "needed_review", "risk")

@@ -10,7 +10,7 @@ from tieout.operators.skew import lookup
 from tieout.reports.workbench import classify_outcome
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
-from tieout.sources.tables import store_table
+from tieout.sources.warehouse import store_table
 
 SHARES = {f"{outcome}_share": outcome for outcome in ("repaired", "review", "misreport")}
 # K-means can leave a cluster empty, though rarely; another start then gives a full set.

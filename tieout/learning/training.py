@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.model import ACCEPTED_CATEGORIES, ACCOUNTS, CYCLE
-from tieout.sources.warehouse import cycles_in
+from tieout.sources.warehouse import Draft, cycles_in
 
 HELD_OUT_CYCLES = 4
 SEED = 7
@@ -26,10 +26,10 @@ def repeatable(examples: DataFrame) -> DataFrame:
     return examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
 
 
-def fit_and_reload(estimator: Estimator, examples: DataFrame, path: str) -> Model | None:
-    """Fit a model, save it at ``path`` and return it as loaded from there; None without examples."""
+def fit_and_reload(estimator: Estimator, examples: DataFrame, draft: Draft, name: str) -> Model | None:
+    """Fit a model, save it in the draft as ``name`` and return it as loaded from there; None without examples."""
     if examples.isEmpty():
         return None
-    model = estimator.fit(examples)
-    model.write().overwrite().save(path)
+    model, path = estimator.fit(examples), draft.new_folder(name)
+    model.save(path)
     return type(model).load(path)

@@ -1,7 +1,7 @@
 """The star schema: an account dimension, three audit facts, the verdict fact and the analyst export.
 
-The commands here build and store one mart each, as a plain Parquet table in ``dest``. The jobs in
-:mod:`tieout.jobs` build, test and publish all six together.
+The commands here build and store one mart each, untested. The jobs in :mod:`tieout.jobs` build, test
+and publish all six together.
 """
 
 from decimal import Decimal
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import AMOUNT, dollars
 from tieout.functions.notes import CLEAN_PASS
-from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, CYCLE, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
+from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
 from tieout.plans.ledgers import repaired_entries
 from tieout.plans.staging import read_accounts, read_records
 from tieout.plans.verdicts import VERDICT_COLUMNS, reconcile, verdicts_of
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
-from tieout.sources.tables import store_table
-from tieout.sources.warehouse import published_at
+from tieout.sources.warehouse import published_at, store_table
 
 DIMENSION = "dim_account"
 VERDICTS = "fct_reconciliation"
@@ -100,9 +99,13 @@ def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A mart to report on: as published if ``source`` is a warehouse, or else computed from its feeds."""
-    if release := published_at(spark, source):
-        return release.read(name)
+    """A mart to report on: as published at ``source``, or else computed from the feeds there."""
+    release = published_at(spark, source)
+    return release.read(name) if name in release else build_mart(spark, source, name)
+
+
+def build_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One mart, computed from just the feeds that it needs."""
     if name == DIMENSION:
         return read_accounts(spark, source)
     if name == VERDICTS:
@@ -116,25 +119,25 @@ def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
 @command
 def dim_account(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store the account dimension: the current state of every account, billed or not."""
-    return store_table(open_mart(spark, source, DIMENSION), dest, DIMENSION)
+    return store_table(build_mart(spark, source, DIMENSION), dest, DIMENSION)
 
 
 @command
 def fct_payments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store every payment with its date, method and amounts before and after repair."""
-    return store_table(open_mart(spark, source, PAYMENT.fact), dest, PAYMENT.fact, [CYCLE])
+    return store_table(build_mart(spark, source, PAYMENT.fact), dest, PAYMENT.fact, by_cycle=True)
 
 
 @command
 def fct_utility_charges(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store every charge with its date, type and amounts before and after repair."""
-    return store_table(open_mart(spark, source, CHARGE.fact), dest, CHARGE.fact, [CYCLE])
+    return store_table(build_mart(spark, source, CHARGE.fact), dest, CHARGE.fact, by_cycle=True)
 
 
 @command
 def fct_adjustments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store every adjustment line with its date, reason and amounts before and after repair."""
-    return store_table(open_mart(spark, source, ADJUSTMENT.fact), dest, ADJUSTMENT.fact, [CYCLE])
+    return store_table(build_mart(spark, source, ADJUSTMENT.fact), dest, ADJUSTMENT.fact, by_cycle=True)
 
 
 @command
@@ -142,10 +145,10 @@ def fct_reconciliation(
     spark: SparkSession, source: str, dest: str | None = None, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Store the verdict on every account and cycle: four checks, GREEN or RED, notes and routing."""
-    return store_table(reconcile(read_records(spark, source), tolerance), dest, VERDICTS, [CYCLE])
+    return store_table(reconcile(read_records(spark, source), tolerance), dest, VERDICTS, by_cycle=True)
 
 
 @command
 def recon_export(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store the analyst export: verdicts with customer names, colours and readable notes."""
-    return store_table(open_mart(spark, source, EXPORT), dest, EXPORT, [CYCLE])
+    return store_table(build_mart(spark, source, EXPORT), dest, EXPORT, by_cycle=True)

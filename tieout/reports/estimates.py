@@ -10,7 +10,7 @@ from tieout.plans.staging import read_records
 from tieout.plans.verdicts import reconcile
 from tieout.runtime.commands import command
 from tieout.sources.feeds import read_feed
-from tieout.sources.tables import store_table
+from tieout.sources.warehouse import store_table
 
 # A theta sketch of 2^15 entries has a standard error of 0.55%.
 THETA_BITS = 15

@@ -11,8 +11,11 @@ from tieout.plans.marts import EXPORT, open_mart
 from tieout.reports.queues import EXCEPTIONS_FIRST
 from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
-from tieout.runtime.scratch import materialize, output_folder
+from tieout.runtime.scratch import materialize
 from tieout.sources.csv_files import csv_writer, read_csv
+from tieout.sources.warehouse import Warehouse
+
+CSV_EXPORTS = "csv_exports"
 
 # The marks that readers see.
 STATUS_LABELS = {"GREEN": "🟢 GREEN", "RED": "🔴 RED"}
@@ -28,7 +31,7 @@ def in_reading_order(export: DataFrame, cycle: str = CYCLE) -> DataFrame:
 
 
 def write_cycle_files(export: DataFrame, folder: str) -> list[str]:
-    """Replace ``folder`` with one CSV directory per cycle, ``recon_export_<cycle>``, and return their paths.
+    """Fill a new folder with one CSV directory per cycle, ``recon_export_<cycle>``, and return their paths.
 
     One range-partitioned write makes them all, so a large cycle is several files in name order.
     """
@@ -65,15 +68,10 @@ def cycle_export(spark: SparkSession, source: str, batch_id: str | None = None)
 def export_cycle_csv(
     spark: SparkSession, source: str, dest: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
-    """Write the export of every cycle, or of one, as CSV in place of the earlier one, and read it back."""
-    export, folder = _export_of(spark, source, batch_id), f"{output_folder(spark, dest)}/exports"
-    if batch_id is None:
-        paths = write_cycle_files(export, folder)
-    elif batch_id.isalnum():
-        paths = [f"{folder}/{EXPORT}_{batch_id}"]
-        csv_writer(in_reading_order(export)).save(*paths)
-    else:
-        raise ValueError(f"{batch_id!r} is not the id of a cycle")
+    """Publish the export of every cycle, or of one, as CSV in place of the earlier exports, and read it back."""
+    export = _export_of(spark, source, batch_id)
+    with Warehouse(spark, dest).publishing() as draft:
+        paths = write_cycle_files(export, draft.new_folder(CSV_EXPORTS))
     if not paths:
         return export.limit(0).withColumn("line_number", F.expr("bigint(NULL)"))
     return read_cycle_files(spark, paths, export.schema)

@@ -1,11 +1,23 @@
-"""The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+"""Parquet conventions, and the few file operations that Spark doesn't offer, on any Hadoop file system."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A Parquet writer for a table.
+
+    A partitioned table is rebalanced first, so that no task opens a small file in every partition
+    and a very large partition is still written by many tasks.
+    """
+    if not partition_by:
+        return rows.write.format("parquet")
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).format("parquet")
+
+
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
     """Read Parquet with its columns in the order of ``schema``, where Spark would put partition columns last."""
     rows = spark.read.schema(schema).options(**options).parquet(*paths)

@@ -1 +1 @@
-"""Readers and writers: feeds, landed CSV lines, plain tables and the warehouse."""
+"""Readers and writers: feeds, landed CSV lines, CSV files and the warehouse."""

@@ -20,8 +20,7 @@ _DIALECT = {
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    options = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": "static"}
-    return rows.write.format("csv").mode("overwrite").options(**options)
+    return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -27,9 +27,14 @@ def feed_path(folder: str, feed: Feed) -> str:
 
 def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
     """The feeds, whole and uncleaned, with their declared schemas."""
-    if history := published_at(spark, source):
-        return {feed: history.read(feed.name) for feed in feeds}
-    return {feed: spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed)) for feed in feeds}
+    history = published_at(spark, source)
+
+    def read(feed: Feed) -> DataFrame:
+        if feed.name in history:
+            return history.read(feed.name)
+        return spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed))
+
+    return {feed: read(feed) for feed in feeds}
 
 
 def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
@@ -41,10 +46,11 @@ def load_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS)
 
     Spark would read a missing column as nulls, which would turn every verdict RED without an error.
     """
-    if not published_at(spark, source):
-        found = concurrently(spark, lambda feed: _schema_problems(spark, source, feed), feeds)
-        if problems := [problem for of_feed in found for problem in of_feed]:
-            raise FeedError("; ".join(problems))
+    history = published_at(spark, source)
+    files = [feed for feed in feeds if feed.name not in history]
+    found = concurrently(spark, lambda feed: _schema_problems(spark, source, feed), files)
+    if problems := [problem for of_feed in found for problem in of_feed]:
+        raise FeedError("; ".join(problems))
     return read_feeds(spark, source, feeds)
 
 

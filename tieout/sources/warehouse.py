@@ -1,13 +1,14 @@
-"""Write, audit, publish: several Parquet tables that readers see change together or not at all.
+"""Write, audit, publish: outputs that readers see change together or not at all.
 
-A job writes into new folders, ``<table>/write_id=<id>[/batch_id=<cycle>]``, and may test what it
+A job writes into new folders, ``data/<name>/write_id=<id>[/batch_id=<cycle>]``, and may test what it
 wrote. It then publishes by creating one small file, ``_releases/<number>.json``, that lists the
-folders each table now consists of. Readers follow the newest release. Nothing published is ever
-rewritten, so a job can stop at any point and simply be run again. One job writes at a time.
+folders each output now consists of. Readers follow the newest release. Nothing is ever overwritten
+or removed, so a job can stop at any point and simply be run again. One job writes at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -19,10 +20,10 @@ from pyspark.sql.types import StructType
 
 from tieout.model import CYCLE
 from tieout.operators.skew import lookup
-from tieout.runtime.files import Folder, read_parquet
+from tieout.runtime.files import Folder, parquet_writer, read_parquet
 from tieout.runtime.scratch import materialize, output_folder
-from tieout.sources.tables import table_writer
 
+DATA = "data"
 RELEASES = "_releases"
 WRITE_ID = "write_id"
 
@@ -58,9 +59,7 @@ class Release:
 
     def read(self, name: str, cycles: Collection[str] | None = None, with_write_id: bool = False) -> DataFrame:
         """A table, or some ``cycles`` of one that is divided by cycle, without even listing the others."""
-        if name not in self:
-            raise MissingTableError(f"{self.warehouse.root.path} has no published table {name}")
-        spark, base = self.warehouse.spark, f"{self.warehouse.root.path}/{name}"
+        spark, base = self.warehouse.spark, self._base(name)
         schema = StructType.fromJson(self.tables[name]["schema"])
         if with_write_id:
             schema.add(WRITE_ID, "string")
@@ -69,13 +68,23 @@ class Release:
             return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         return read_parquet(spark, schema, *paths, basePath=base)
 
+    def locations(self, name: str) -> list[str]:
+        """The full paths of an output's folders, for tools that read the files themselves."""
+        base = self._base(name)
+        return [f"{base}/{folder}" for folder in self.folders(name)]
+
     def folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []
 
+    def _base(self, name: str) -> str:
+        if name not in self:
+            raise MissingTableError(f"{self.warehouse.root.path} has no published {name}")
+        return f"{self.warehouse.root.path}/{DATA}/{name}"
+
 
 @dataclass(frozen=True)
 class Changes:
-    """What arriving rows touch: the ``cycles``, and within those already stored, the ``revised`` ones, the keys.
+    """What rows touch: their ``cycles``, the ``revised`` ones that are stored already, and ``keys`` in those.
 
     Most of an extract is a new cycle, which needs no join; only the late rows' keys are looked up.
     """
@@ -105,6 +114,11 @@ class Draft(Release):
         self.base = base
         self.write_id = f"w{uuid4().hex}"
 
+    def new_folder(self, name: str) -> str:
+        """The path at which to write an output of any format, such as a model, that will replace ``name``."""
+        self.tables[name] = {"folders": [f"{WRITE_ID}={self.write_id}"]}
+        return self.locations(name)[0]
+
     def replace(self, name: str, rows: DataFrame, by_cycle: bool = False) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self._write(name, rows, by_cycle)
@@ -147,12 +161,12 @@ class Draft(Release):
         self.warehouse.root.create_text(_release_file(self.number), json.dumps(listing))
 
     def _write(self, name: str, rows: DataFrame, by_cycle: bool) -> None:
-        root, folder = self.warehouse.root, f"{WRITE_ID}={self.write_id}"
-        table_writer(rows, [CYCLE] if by_cycle else []).save(f"{root.path}/{name}/{folder}")
-        written = [folder]
+        path = self.new_folder(name)
+        parquet_writer(rows, [CYCLE] if by_cycle else []).save(path)
+        self.tables[name]["schema"] = rows.schema.jsonValue()
         if by_cycle:
-            written = [f"{folder}/{part}" for part in root.names(f"{name}/{folder}") if part.startswith(CYCLE)]
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": written}
+            parts = [part for part in Folder(self.warehouse.spark, path).names() if part.startswith(CYCLE)]
+            self.tables[name]["folders"] = [f"{WRITE_ID}={self.write_id}/{part}" for part in parts]
 
 
 class Warehouse:
@@ -174,6 +188,13 @@ class Warehouse:
     def draft(self) -> Draft:
         return Draft(self.current())
 
+    @contextmanager
+    def publishing(self) -> Iterator[Draft]:
+        """A draft that is published if the block ends without an error."""
+        draft = self.draft()
+        yield draft
+        draft.publish()
+
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
@@ -187,20 +208,25 @@ class Warehouse:
         }
         written = [
             f"{name}/{folder}"
-            for name in self.root.names()
-            for folder in self.root.names(name)
+            for name in self.root.names(DATA)
+            for folder in self.root.names(f"{DATA}/{name}")
             if folder.startswith(WRITE_ID)
         ]
-        return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
+        return [f"{self.root.path}/{DATA}/{folder}" for folder in written if folder not in used]
 
     def _numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self.root.names(RELEASES) if name.endswith(".json")]
 
 
-def published_at(spark: SparkSession, path: str) -> Release | None:
-    """The current release if ``path`` is a warehouse, or None for any other folder."""
-    release = Warehouse(spark, path).current()
-    return release if release.number else None
+def published_at(spark: SparkSession, path: str) -> Release:
+    """What is published at ``path``; nothing if it is not a warehouse."""
+    return Warehouse(spark, path).current()
+
+
+def store_table(rows: DataFrame, dest: str | None, name: str, by_cycle: bool = False) -> DataFrame:
+    """Publish one table at ``dest`` in place of the earlier one, and return what is now stored."""
+    with Warehouse(rows.sparkSession, dest).publishing() as draft:
+        return draft.replace(name, rows, by_cycle)
 
 
 def cycles_in(rows: DataFrame) -> list[str]:
