@@ -11,7 +11,7 @@ from tests.support import bag, settings
 from tieout.jobs.archive import feeds_csv_round_trip, read_csv_feeds, write_feeds
 from tieout.model import ACCOUNTS, FEEDS, REMITS
 from tieout.plans.marts import EXPORT_COLUMNS
-from tieout.reports.exports import CSV_EXPORTS, export_cycle_csv
+from tieout.reports.exports import CSV_EXPORTS, cycle_export, export_cycle_csv
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.feeds import read_feeds
 from tieout.sources.warehouse import Warehouse
@@ -56,6 +56,11 @@ def test_a_malformed_record_stops_the_read(spark, tmp_path, record):
         read_csv_feeds(spark, str(tmp_path))[REMITS].collect()
 
 
+def test_the_export_comes_in_reading_order(spark, source):
+    order = [(row.batch_id, row.status == "GREEN", row.account_id) for row in cycle_export(spark, source).collect()]
+    assert len(order) == 2 * len(AWKWARD_TEXTS) and order == sorted(order)
+
+
 def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark, source, tmp_path):
     def published() -> Path:
         return Path(*Warehouse(spark, str(tmp_path)).current().locations(CSV_EXPORTS))

@@ -71,8 +71,8 @@ def fewest(values, goal, most: int) -> int:
     return next((size for size in range(1, most + 1) if goal in map(sum, combinations(values, size))), 0)
 
 
-@pytest.mark.parametrize("search_steps", [2**20, 64], ids=["whole groups", "split by remainders"])
-def test_smallest_subsets(spark, search_steps):
+@pytest.mark.parametrize("task_rows", [10**6, 8], ids=["whole groups", "split by remainders"])
+def test_smallest_subsets(spark, task_rows):
     rng = random.Random(8)
     groups = {}
     for name in range(80):
@@ -81,7 +81,8 @@ def test_smallest_subsets(spark, search_steps):
     rows = [(name, item, value, goal) for name, (values, goal) in groups.items() for item, value in enumerate(values)]
     items = spark.createDataFrame(rows, "name int, item int, value bigint, goal bigint")
 
-    found = smallest_subsets(items, ["name"], 4, search_steps).collect()
+    with tiny_tasks(spark, task_rows):
+        found = smallest_subsets(items, ["name"], 4).collect()
     sizes = {name: fewest(*group, most=4) for name, group in groups.items()}
     assert set(sizes.values()) == {0, 1, 2, 3, 4}
     assert bag((name, len(subset)) for name, subset in found) == bag(pair for pair in sizes.items() if pair[1])
@@ -90,6 +91,17 @@ def test_smallest_subsets(spark, search_steps):
         assert sum(values[item] for item in {member.item for member in subset}) == goal
 
 
+def test_a_large_group_is_searched_without_trying_its_combinations(spark):
+    values = [*range(1, 40_001), -900_001, -700_000, 2_000_000]
+    sizes = {79_999: 2, 100_000: 3, 159_994: 4, 159_995: 0, -1_590_000: 3, -1_700_000: 0, 2_100_000: 4, 3_000_000: 0}
+    items = spark.createDataFrame(list(enumerate(values)), "item int, value bigint").selectExpr(
+        "*", f"explode(array({', '.join(f'{goal}L' for goal in sizes)})) AS goal"
+    )
+    found = smallest_subsets(items.selectExpr("*", "goal AS name"), ["name"], 4).collect()
+    assert {goal: len(subset) for goal, subset in found} == {goal: size for goal, size in sizes.items() if size}
+    assert all(sum(member.value for member in set(subset)) == goal for goal, subset in found)
+
+
 def test_proposals_explain_their_checks_and_none_is_missed(spark, odd_source):
     standing = """
         SELECT gaps.account_id, gaps.batch_id, check_name, gap, list((record_id, amount)) FILTER (adjusted_amount <> 0)

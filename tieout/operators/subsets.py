@@ -1,7 +1,8 @@
 """Find the fewest items of a group, up to a given number, that add up to its goal exactly."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import combinations
+from math import gcd
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,14 +12,10 @@ from tieout.operators.frames import stack
 from tieout.operators.groups import Groups, per_group
 from tieout.operators.skew import lookup
 from tieout.runtime.scratch import materialize
+from tieout.runtime.settings import TASK_ROWS
 
-# About how many partial sums one search in a task may go through.
-SEARCH_STEPS = 2**20
 
-
-def smallest_subsets(
-    items: DataFrame, keys: Sequence[str], max_size: int, search_steps: int = SEARCH_STEPS
-) -> DataFrame:
+def smallest_subsets(items: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
     """For each group that has one, a smallest ``subset`` of at most ``max_size`` items that hits the goal.
 
     ``items`` has the keys, a bigint ``value``, an ``item`` that is unique within the group, and the
@@ -28,7 +25,7 @@ def smallest_subsets(
     values' remainders modulo some number: the remainders of a subset must add up to the goal's, so only
     those combinations of classes have to be searched, each in a task of its own.
     """
-    task_items = max(max_size, int(search_steps ** (1 / ((max_size + 1) // 2))))
+    task_items = max(max_size, TASK_ROWS.of(items))
     usable = materialize(_usable_items(items, keys, max_size))
     found = [_search(usable.where(f"group_items <= {task_items}"), keys, range(1, max_size + 1))]
 
@@ -77,24 +74,37 @@ def _by_remainders(items: DataFrame, size: int, class_items: int) -> DataFrame:
 def _search(items: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
     """Search groups that fit a task, trying the ``sizes`` in turn."""
 
-    def meet_in_the_middle(values: list[int], goal: int) -> list[int] | None:
-        def parts(size: int):
-            return zip(map(sum, combinations(values, size)), combinations(range(len(values)), size))
-
-        for size in sizes:
-            heads = {}
-            for total, head in parts(size // 2):
-                if total not in heads or head[-1:] < heads[total][-1:]:
-                    heads[total] = head
-            for total, tail in parts(size - size // 2):
-                head = heads.get(goal - total)
-                if head is not None and head[-1:] < tail[:1]:
-                    return [*head, *tail]
+    def find(values: list[int], goal: int, size: int, start: int, end: int) -> list[int] | None:
+        """The positions of ``size`` of the sorted ``values[start:end]`` that add up to the goal."""
+        if end - start < size:
+            return None
+        if size == 1:
+            at = bisect_left(values, goal, start, end)
+            return [at] if at < end and values[at] == goal else None
+
+        def between(low: int, high: int) -> range:
+            return range(bisect_left(values, low, start, end), bisect_right(values, high, start, end))
+
+        # The smallest member is at most the mean and the largest at least. Branch on the one with fewer candidates.
+        smallest = between(goal - sum(values[end - size + 1 : end]), goal // size)
+        largest = between(goal // size, goal - sum(values[start : start + size - 1]))
+        if len(smallest) <= len(largest):
+            branches = ((at, at + 1, end) for at in smallest if at == start or values[at] != values[at - 1])
+        else:
+            branches = ((at, start, at) for at in reversed(largest) if at == end - 1 or values[at] != values[at + 1])
+        for at, *rest in branches:
+            if others := find(values, goal - values[at], size - 1, *rest):
+                return [at, *others]
         return None
 
+    def fewest(values: list[int], goal: int) -> list[int] | None:
+        if gcd(goal, *values) != gcd(*values):
+            return None
+        return next(filter(None, (find(values, goal, size, 0, len(values)) for size in sizes)), None)
+
     @F.pandas_udf("array<int>")
     def positions(values: pd.Series, goals: pd.Series) -> pd.Series:
-        return pd.Series([meet_in_the_middle(v.tolist(), int(g)) for v, g in zip(values, goals)], dtype=object)
+        return pd.Series([fewest(of_group.tolist(), int(goal)) for of_group, goal in zip(values, goals)], dtype=object)
 
     groups = items.groupBy(*keys, "goal").agg(F.expr("sort_array(collect_set(struct(value, item))) AS items"))
     # Marked so that Spark doesn't run the search once for the filter and again for the result.

@@ -12,10 +12,13 @@ from tieout.reports.queues import EXCEPTIONS_FIRST
 from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
 from tieout.runtime.scratch import materialize
+from tieout.runtime.settings import SHUFFLE_PARTITIONS
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.warehouse import Warehouse
 
 CSV_EXPORTS = "csv_exports"
+# Spark pads part numbers to five digits, so more parts than this would not sort by name.
+MAX_PARTS = 100_000
 
 # The marks that readers see.
 STATUS_LABELS = {"GREEN": "🟢 GREEN", "RED": "🔴 RED"}
@@ -27,7 +30,9 @@ def in_reading_order(export: DataFrame, cycle: str = CYCLE) -> DataFrame:
 
     The rows are stored first, because a sort reads its input twice: to sample it and to shuffle it.
     """
-    return materialize(export).orderBy(cycle, *map(F.expr, EXCEPTIONS_FIRST))
+    order = [F.col(cycle), *map(F.expr, EXCEPTIONS_FIRST)]
+    parts = min(SHUFFLE_PARTITIONS.of(export), MAX_PARTS)
+    return materialize(export).repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
 def write_cycle_files(export: DataFrame, folder: str) -> list[str]:
