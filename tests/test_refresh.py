@@ -7,12 +7,15 @@ import pytest
 
 from tests.books import SECOND, THIRD, sound_book
 from tests.support import bag, connect, expected
+from tieout.investigations.duplicates import duplicate_sources
 from tieout.jobs.layers import publish_layers
 from tieout.jobs.refresh import QUALITY_REPORT, refresh_append, refresh_full
 from tieout.jobs.screening import FAULTY_ROWS, QUARANTINE, refresh_gated_by_cycle, refresh_with_quarantine
 from tieout.model import FEEDS, PAYMENTS, REMITS
 from tieout.plans.marts import EXPORT, FACTS, MARTS, VERDICTS
+from tieout.reports.accounts import account_running_balance
 from tieout.reports.cycles import cycle_kpis, latest_cycle
+from tieout.reports.workbench import account_detail
 from tieout.sources.warehouse import Warehouse
 from tieout.specs import with_specs
 
@@ -23,12 +26,13 @@ def test_a_failing_rule_keeps_the_previous_publication(spark, tmp_path, dest):
     assert {(row.published, row.run_failing_rules) for row in refresh_full(spark, sound, dest).collect()} == {(True, 0)}
 
     book.post(PAYMENTS, 1, 5, copies=2)
-    report = {row.mart: row for row in refresh_full(spark, book.write(tmp_path / "faulty"), dest).collect()}
-    assert report["fct_payments"][1:] == (10, 1, 2, False)
+    marts = {row.mart: row for row in refresh_full(spark, book.write(tmp_path / "faulty"), dest).collect()}
+    assert marts["fct_payments"][1:] == (10, 1, 2, False)
     for mart in MARTS:
         assert bag(warehouse.read(mart)) == expected(sound, mart)
     assert warehouse.read(QUALITY_REPORT).where("status = 'FAIL'").count() == 2
-    assert bag(cycle_kpis(spark, dest)) == expected(sound, "cycle_kpis")
+    for report in (cycle_kpis, account_detail, duplicate_sources, account_running_balance):
+        assert bag(report(spark, dest)) == expected(sound, report.__name__)
 
 
 def test_the_scheduled_run_adds_a_cycle_once(spark, tmp_path, dest):

@@ -5,11 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.money import AMOUNT, dollars, whole_cents
+from tieout.functions.money import AMOUNT, TOTAL, dollars, total, whole_cents
 from tieout.model import LEDGER_FEEDS, PAYMENTS, UNIT
 from tieout.operators.groups import Groups, per_group
 from tieout.operators.skew import running_total
-from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit, repaired_lines
+from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit
+from tieout.plans.marts import open_lines
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
 
@@ -17,12 +18,12 @@ from tieout.runtime.commands import command
 @command
 def duplicate_sources(spark: SparkSession, source: str) -> DataFrame:
     """Show which payment methods, charge types and adjustment reasons produce the duplicates."""
-    lines = repaired_lines(read_records(spark, source, LEDGER_FEEDS), "category").fillna("(none)", "category")
-    return lines.groupBy(F.expr("check_name AS ledger"), "category").agg(
+    lines = open_lines(spark, source).fillna("(none)", "category")
+    return lines.groupBy("ledger", "category").agg(
         F.expr("count(*) AS detail_rows"),
         F.expr("count_if(is_duplicate) AS duplicate_rows"),
         F.expr("count_if(is_zeroed) AS zeroed_rows"),
-        dollars("sum(IF(is_zeroed, amount, 0))", "zeroed_amount"),
+        total("IF(is_zeroed, original_amount, NULL)", "zeroed_amount"),
         F.expr("count_if(is_zeroed) / count(*) AS zeroed_share"),
     )
 
@@ -75,17 +76,15 @@ def audit_sample(spark: SparkSession, source: str, interval: Decimal = Decimal("
 
     A row is picked in proportion to its size, and always if it is as large as the interval.
     """
-    step = whole_cents(interval)
-    if step <= 0:
+    if whole_cents(interval) <= 0:
         raise ValueError("the sampling interval must be positive")
-    lines = repaired_lines(read_records(spark, source, LEDGER_FEEDS))
-    zeroed = lines.where("is_zeroed").selectExpr("check_name AS ledger", "record_id", *UNIT, "amount")
-    sample = running_total(zeroed, ["ledger"], ["record_id"], "zeroed_so_far", "abs(amount)").select(
+    shown = ("record_id", *UNIT, "original_amount")
+    zeroed = open_lines(spark, source).where("is_zeroed").select("ledger", *shown)
+    step = f"CAST({interval} AS {TOTAL})"
+    sample = running_total(zeroed, ["ledger"], ["record_id"], "so_far", "abs(original_amount)").selectExpr(
         "ledger",
-        dollars("zeroed_so_far", "running_total"),
-        "record_id",
-        *UNIT,
-        dollars("amount", "original_amount", AMOUNT),
-        F.expr(f"zeroed_so_far DIV {step} - (zeroed_so_far - abs(amount)) DIV {step} AS hits"),
+        f"CAST(so_far AS {TOTAL}) AS running_total",
+        *shown,
+        f"so_far DIV {step} - (so_far - abs(original_amount)) DIV {step} AS hits",
     )
     return sample.where("hits > 0")

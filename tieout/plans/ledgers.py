@@ -51,10 +51,6 @@ def repaired_entries(records: DataFrame, *carry: str) -> DataFrame:
     return per_group(entries_of(records, *carry), UNIT, repair_ledgers)
 
 
-def repaired_lines(records: DataFrame, *carry: str) -> DataFrame:
-    return repaired_entries(records, *carry).where("NOT is_summary")
-
-
 def totals_of(repaired: DataFrame) -> DataFrame:
     """From repaired entries, the tie-out of every unit and ledger that has a line or a summary."""
     return unit_totals(repaired.where(f"check_name <> '{RC}'"), CHECK_KEY, whole_cents(TOLERANCE))
@@ -88,7 +84,8 @@ def present_rollup(checks: DataFrame) -> DataFrame:
 
 def zeroed_ledger(records: DataFrame, ledger: Ledger) -> DataFrame:
     """One ledger's lines before and after repair, each with the unit figures that decided it."""
-    return repaired_lines(records.where(f"check_name = '{ledger.name}'")).select(
+    repaired = repaired_entries(records.where(f"check_name = '{ledger.name}'"))
+    return repaired.where("NOT is_summary").select(
         "record_id",
         *UNIT,
         dollars("amount", "original_amount", AMOUNT),

@@ -4,6 +4,7 @@ The commands here build and store one mart each, untested. The jobs in :mod:`tie
 and publish all six together.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import AMOUNT, dollars
 from tieout.functions.notes import CLEAN_PASS
-from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
+from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, LEDGER_FEEDS, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
+from tieout.operators.frames import stack
 from tieout.plans.ledgers import repaired_entries
 from tieout.plans.staging import read_accounts, read_records
 from tieout.plans.verdicts import VERDICT_COLUMNS, reconcile, verdicts_of
@@ -61,22 +63,21 @@ def stored_repair(records: DataFrame) -> DataFrame:
 
 def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:
     """From repaired entries, the three audit facts and the verdict fact by name."""
-    audit_facts = {ledger.fact: audit_fact(repaired, ledger) for ledger in LEDGERS}
+    lines = audit_lines(repaired)
+    audit_facts = {ledger.fact: audit_fact(lines, ledger) for ledger in LEDGERS}
     return {**audit_facts, VERDICTS: verdicts_of(repaired).selectExpr(*VERDICT_COLUMNS)}
 
 
-def audit_fact(repaired: DataFrame, ledger: Ledger) -> DataFrame:
-    """Every line of a ledger with its date, category and amounts before and after repair.
+def audit_lines(repaired: DataFrame) -> DataFrame:
+    """From repaired entries, every ``ledger``'s lines with date, category and amounts before and after repair.
 
     The attributes ride through the repair, which saves a join and keeps repeated ids from multiplying.
     """
-    detail = ledger.detail
-    lines = repaired.where(f"check_name = '{ledger.name}' AND NOT is_summary")
-    return lines.select(
-        F.expr(f"record_id AS {detail.id}"),
+    return repaired.where("NOT is_summary").select(
+        F.expr("check_name AS ledger"),
+        "record_id",
         *UNIT,
-        F.expr(f"record_date AS {detail.date}"),
-        F.expr(f"category AS {detail.category}"),
+        *LINE_ATTRIBUTES,
         dollars("amount", "original_amount", AMOUNT),
         dollars("adjusted_amount", as_type=AMOUNT),
         "is_duplicate",
@@ -84,6 +85,20 @@ def audit_fact(repaired: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
+def _own_names(ledger: Ledger) -> dict[str, str]:
+    return {"record_id": ledger.detail.id, "record_date": ledger.detail.date, "category": ledger.detail.category}
+
+
+def audit_fact(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """One ledger's :func:`audit_lines` under its feed's own column names."""
+    return lines.where(f"ledger = '{ledger.name}'").drop("ledger").withColumnsRenamed(_own_names(ledger))
+
+
+def _as_lines(fact: DataFrame, ledger: Ledger) -> DataFrame:
+    common_names = {own: common for common, own in _own_names(ledger).items()}
+    return fact.withColumnsRenamed(common_names).selectExpr(f"'{ledger.name}' AS ledger", "*")
+
+
 def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Verdicts with customer names and readable notes. Units of unknown accounts drop out.
 
@@ -104,6 +119,19 @@ def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     return release.read(name) if name in release else build_mart(spark, source, name)
 
 
+def open_lines(
+    spark: SparkSession, source: str, of_units: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The :func:`audit_lines` to report on: as published at ``source``, or else computed from the feeds there.
+
+    ``of_units`` narrows rows down to some whole units, before any repair.
+    """
+    release = published_at(spark, source)
+    if all(fact in release for fact in AUDIT_FACTS):
+        return of_units(stack(_as_lines(release.read(ledger.fact), ledger) for ledger in LEDGERS))
+    return audit_lines(repaired_entries(of_units(read_records(spark, source, LEDGER_FEEDS)), *LINE_ATTRIBUTES))
+
+
 def build_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One mart, computed from just the feeds that it needs."""
     if name == DIMENSION:
@@ -113,7 +141,8 @@ def build_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
     if name == EXPORT:
         return analyst_export(reconcile(read_records(spark, source)), read_accounts(spark, source))
     ledger = LEDGERS[AUDIT_FACTS.index(name)]
-    return audit_fact(repaired_entries(read_records(spark, source, ledger.feeds), *LINE_ATTRIBUTES), ledger)
+    repaired = repaired_entries(read_records(spark, source, ledger.feeds), *LINE_ATTRIBUTES)
+    return audit_fact(audit_lines(repaired), ledger)
 
 
 @command

@@ -11,6 +11,7 @@ from tieout.plans.verdicts import complete_units, stated_units
 from tieout.reports.workbench import outcome
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
+from tieout.sources.warehouse import published_at
 
 IN_TIME = "PARTITION BY account_id ORDER BY batch_id"
 TO_DATE = f"{IN_TIME} ROWS UNBOUNDED PRECEDING"
@@ -20,8 +21,12 @@ AGE_BANDS = {30: "0-30", 60: "31-60", 90: "61-90"}
 
 
 def _rc_differences(spark: SparkSession, source: str) -> DataFrame:
-    """The R-C figures of the units with a verdict. They come from the summaries, so no detail is read."""
-    units = complete_units(stated_units(read_records(spark, source, SUMMARY_FEEDS)))
+    """The R-C figures of the verdicts. Unless those are published, only the summaries have to be read."""
+    release = published_at(spark, source)
+    if VERDICTS in release:
+        units = release.read(VERDICTS)
+    else:
+        units = complete_units(stated_units(read_records(spark, source, SUMMARY_FEEDS)))
     return units.select(*UNIT, "remit_date", "computed_rc_difference", "reported_rc_difference")
 
 

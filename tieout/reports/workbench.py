@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.ids import recon_id
-from tieout.functions.money import AMOUNT, TOTAL, dollars
+from tieout.functions.money import TOTAL
 from tieout.model import CHECKS, CYCLE, LEDGERS, RC, TOLERANCE, UNIT
-from tieout.operators.groups import Groups
-from tieout.operators.skew import lookup
-from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit
-from tieout.plans.marts import VERDICTS, open_mart
-from tieout.plans.staging import read_records
+from tieout.operators.skew import lookup, running_total
+from tieout.plans.marts import VERDICTS, open_lines, open_mart
 from tieout.plans.verdicts import VERDICT_COLUMNS
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
@@ -30,25 +27,11 @@ def outcome() -> Column:
     return F.expr(f"CASE {cases} ELSE '{UNDETERMINED}' END AS outcome")
 
 
-def numbered_lines(records: DataFrame) -> DataFrame:
-    """The detail lines of the given units before and after repair, numbered in id order per ledger."""
-
-    def number(repaired: DataFrame, groups: Groups) -> DataFrame:
-        # Among copies of one id, occurrence puts the original first and the zeroed copies next.
-        return groups.running(repaired.where("NOT is_summary"), CHECK_KEY, ["record_id", "occurrence"], "line_number")
-
-    return per_repaired_unit(entries_of(records, "record_date", "category"), number).select(
-        recon_id(),
-        F.expr("check_name AS ledger"),
-        "line_number",
-        "record_id",
-        "record_date",
-        "category",
-        dollars("amount", "original_amount", AMOUNT),
-        dollars("adjusted_amount", as_type=AMOUNT),
-        "is_duplicate",
-        "is_zeroed",
-    )
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number each unit's lines per ledger in id order. Copies of an id go original, zeroed, then the rest."""
+    order = ["record_id", "is_duplicate", "NOT is_zeroed"]
+    numbered = running_total(lines, [*UNIT, "ledger"], order, "line_number")
+    return numbered.select(recon_id(), "ledger", "line_number", *lines.drop("ledger", *UNIT).columns)
 
 
 def _is_unit(account_id: str, batch_id: str) -> Column:
@@ -64,14 +47,16 @@ def account_recon(spark: SparkSession, source: str, account_id: str, batch_id: s
 @command
 def account_lines(spark: SparkSession, source: str, account_id: str, batch_id: str) -> DataFrame:
     """Look up one unit's detail lines before and after repair."""
-    return numbered_lines(read_records(spark, source).where(_is_unit(account_id, batch_id)))
+    lines = open_lines(spark, source, of_units=lambda rows: rows.where(_is_unit(account_id, batch_id)))
+    return numbered_lines(lines).orderBy(F.desc("ledger"), "line_number")
 
 
 @command
 def account_detail(spark: SparkSession, source: str) -> DataFrame:
     """List the lines of every unit that needs a person, because it is RED or was repaired."""
-    units = open_mart(spark, source, VERDICTS).where("status = 'RED' OR total_zeroed_rows > 0")
-    return numbered_lines(lookup(read_records(spark, source), materialize(units.select(*UNIT)), UNIT, "semi"))
+    verdicts = open_mart(spark, source, VERDICTS)
+    units = materialize(verdicts.where("status = 'RED' OR total_zeroed_rows > 0").select(*UNIT))
+    return numbered_lines(open_lines(spark, source, of_units=lambda rows: lookup(rows, units, UNIT, "semi")))
 
 
 @command
