@@ -4,24 +4,19 @@ from pathlib import Path
 import pytest
 
 from tests.books import Book, add_odd_rows
-from tieout.runtime.session import build_session
+from tieout.runtime.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tieout tests",
-        {
-            # Each task gets a second attempt, as it would on a cluster.
-            "spark.master": "local[*,2]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Extracts are stamped on another calendar day in this zone, which no result may notice.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.maxMetadataStringLength": "1000",
-        },
-    )
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Extracts are stamped on another calendar day in this zone, which no result may notice.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    # Each task gets a second attempt, as it would on a cluster.
+    session = local_session("tieout tests", "local[*,2]", "4g", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,6 +16,7 @@ from tieout.plans.marts import EXPORT, FACTS, MARTS, VERDICTS
 from tieout.reports.accounts import account_running_balance
 from tieout.reports.cycles import cycle_kpis, latest_cycle
 from tieout.reports.workbench import account_detail
+from tieout.sources.feeds import FeedError
 from tieout.sources.warehouse import Warehouse
 from tieout.specs import with_specs
 
@@ -87,6 +88,14 @@ def test_quarantine_leaves_feeds_that_pass_every_rule(spark, odd_source, dest):
         assert cycle.rows_in == cycle.rows_kept + set_aside[cycle.batch_id]
 
 
+def test_quarantine_does_not_choose_between_different_records_with_one_id(spark, tmp_path, dest):
+    book = sound_book()
+    book.post(PAYMENTS, 1, 5)["payment_id"] = book.tables["payments"][0]["payment_id"]
+    with pytest.raises(FeedError, match="fct_payments, stg_payments"):
+        refresh_with_quarantine(spark, book.write(tmp_path), dest)
+    assert VERDICTS not in Warehouse(spark, dest).current()
+
+
 def test_a_held_cycle_keeps_what_was_published_for_it(spark, tmp_path, dest):
     book, warehouse = sound_book(), Warehouse(spark, dest)
     before = book.write(tmp_path / "before")

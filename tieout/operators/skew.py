@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tieout.runtime.scratch import materialize
-from tieout.runtime.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS
+from tieout.runtime.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS, tasks_for
 
 SAMPLES_PER_HOT_KEY = 100
 SAMPLES_PER_SLICE = 50
@@ -98,8 +98,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     """
     stored = pinned(rows)
     counted = stored.where(f"({value}) IS NOT NULL")
-    size, largest = counted.groupBy(*keys).count().selectExpr("sum(count)", "coalesce(max(count), 0)").first()
-    tasks = SHUFFLE_PARTITIONS.of(rows)
+    size, largest = counted.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").fillna(0).first()
+    tasks = tasks_for(rows, size)
     if largest <= TASK_ROWS.of(rows):
         summed = windowed_running_total(counted.repartition(tasks, *keys), keys, order, name, value)
     else:

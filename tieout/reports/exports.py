@@ -12,7 +12,7 @@ from tieout.reports.queues import EXCEPTIONS_FIRST
 from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
 from tieout.runtime.scratch import materialize
-from tieout.runtime.settings import SHUFFLE_PARTITIONS
+from tieout.runtime.settings import tasks_for
 from tieout.sources.csv_files import csv_writer, read_csv
 from tieout.sources.warehouse import Warehouse
 
@@ -30,9 +30,9 @@ def in_reading_order(export: DataFrame, cycle: str = CYCLE) -> DataFrame:
 
     The rows are stored first, because a sort reads its input twice: to sample it and to shuffle it.
     """
-    order = [F.col(cycle), *map(F.expr, EXCEPTIONS_FIRST)]
-    parts = min(SHUFFLE_PARTITIONS.of(export), MAX_PARTS)
-    return materialize(export).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    stored, order = materialize(export), [F.col(cycle), *map(F.expr, EXCEPTIONS_FIRST)]
+    parts = min(tasks_for(stored, stored.count()), MAX_PARTS)
+    return stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
 def write_cycle_files(export: DataFrame, folder: str) -> list[str]:

@@ -18,3 +18,15 @@ def build_session(name: str = "tieout", settings: Mapping[str, str] | None = Non
     """Start or reuse a session. The master and sizes come from ``spark-submit`` or ``settings``."""
     conf = SparkConf().setAppName(name).setAll(list({**RECOMMENDED, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def local_session(name: str, master: str, memory: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, in a JVM that is tuned for throughput and has room for much generated code."""
+    jvm = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    local = {
+        "spark.master": master,
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"{jvm} -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    return build_session(name, {**local, **(settings or {})})

@@ -20,3 +20,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 TASK_ROWS = Setting("spark.tieout.taskRows", 400_000)
 # A narrow lookup table of up to this many rows is broadcast.
 BROADCAST_ROWS = Setting("spark.tieout.broadcastRows", 250_000)
+
+
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """How many tasks to spread ``count`` rows over: all shuffle partitions, unless they would be nearly empty."""
+    worthwhile = TASK_ROWS.of(rows) // 40 + 1
+    return min(SHUFFLE_PARTITIONS.of(rows), count // worthwhile + 1)
