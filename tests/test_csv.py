@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.books import AWKWARD_TEXTS, TIES, Book
-from tests.support import bag, settings
+from tests.support import bag, tiny_tasks
 from tieout.jobs.archive import feeds_csv_round_trip, read_csv_feeds, write_feeds
 from tieout.model import ACCOUNTS, FEEDS, REMITS
 from tieout.plans.marts import EXPORT_COLUMNS
@@ -65,7 +65,7 @@ def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark,
     def published() -> Path:
         return Path(*Warehouse(spark, str(tmp_path)).current().locations(CSV_EXPORTS))
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with tiny_tasks(spark, 5):
         returned = export_cycle_csv(spark, source, str(tmp_path))
     in_order = returned.where("batch_id = 'B0001'").orderBy("line_number").collect()
 

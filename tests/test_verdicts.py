@@ -144,6 +144,7 @@ def test_one_unit_can_be_looked_up(spark, source):
 def test_verdicts_take_one_shuffle_no_join_and_only_the_columns_they_need(spark, source):
     plan = physical_plan(open_mart(spark, source, VERDICTS))
     assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 2
     assert plan.count("FileScan") == 7
     for unwanted in ("Join", "Python", "SortAggregate", "generated_at", "payment_date", "charge_type"):
         assert unwanted not in plan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import AMOUNT, TOTAL, dollars, total, whole_cents
 from tieout.model import LEDGER_FEEDS, PAYMENTS, UNIT
 from tieout.operators.groups import Groups, per_group
+from tieout.operators.repair import TOWARD_TARGET
 from tieout.operators.skew import running_total
 from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit
 from tieout.plans.marts import open_lines
@@ -33,12 +34,12 @@ def zeroed_row_evidence(spark: SparkSession, source: str) -> DataFrame:
     """Pair every zeroed row with the original it repeats, to show repairs that rest on the amount alone."""
 
     def with_original(repaired: DataFrame, groups: Groups) -> DataFrame:
-        involved = repaired.where("is_zeroed OR (occurrence = 1 AND excess_amount <> 0)")
+        involved = repaired.where("is_zeroed OR NOT is_duplicate")
         first = "min_by(struct(record_id, record_date, category), occurrence)"
         return groups.totals(involved, [*CHECK_KEY, "amount"], kept=first).where("is_zeroed")
 
     entries = entries_of(read_records(spark, source, LEDGER_FEEDS), "record_date", "category")
-    return per_repaired_unit(entries, with_original).select(
+    return per_repaired_unit(entries, with_original, only=f"NOT is_summary AND {TOWARD_TARGET}").select(
         F.expr("check_name AS ledger"),
         "record_id",
         *UNIT,

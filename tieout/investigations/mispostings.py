@@ -9,13 +9,11 @@ from tieout.model import CYCLE, LEDGER_FEEDS, PAYMENT, UNIT
 from tieout.operators.components import connected_components
 from tieout.operators.frames import stack
 from tieout.operators.skew import lookup
-from tieout.plans.ledgers import ledger_checks
+from tieout.plans.ledgers import ledger_gaps
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
 
-GAP = "adjusted_detail_sum - target_amount"
-
 
 def cancelling_neighbours(checks: DataFrame, max_distance: int) -> DataFrame:
     """Pair the failed checks of one ledger whose gaps cancel, in one cycle, on nearby account numbers.
@@ -24,7 +22,7 @@ def cancelling_neighbours(checks: DataFrame, max_distance: int) -> DataFrame:
     next. The band is part of the join key, so a popular gap never meets all its opposites.
     """
     failed = checks.where("NOT check_passed")
-    gaps = materialize(failed.select(*UNIT, F.expr(f"{GAP} AS gap"), id_number("account_id").alias("number")))
+    gaps = materialize(failed.select(*UNIT, "gap", id_number("account_id").alias("number")))
     width = 2 * max_distance + 1
     short = gaps.where("gap < 0").selectExpr(
         CYCLE,
@@ -40,7 +38,7 @@ def cancelling_neighbours(checks: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _misposting_pairs(spark: SparkSession, source: str, max_distance: int) -> DataFrame:
-    return cancelling_neighbours(ledger_checks(read_records(spark, source, PAYMENT.feeds)), max_distance)
+    return cancelling_neighbours(ledger_gaps(read_records(spark, source, PAYMENT.feeds)), max_distance)
 
 
 @command
@@ -81,8 +79,8 @@ def linked_account_groups(spark: SparkSession, source: str, max_distance: int =
 def timing_differences(spark: SparkSession, source: str) -> DataFrame:
     """Find failed checks that the account's next cycle cancels, which points to a line booked in the wrong cycle."""
     following = f"OVER (PARTITION BY account_id, check_name ORDER BY {CYCLE})"
-    gaps = ledger_checks(read_records(spark, source, LEDGER_FEEDS)).selectExpr(
-        *UNIT, "check_name", f"IF(check_passed, NULL, {GAP}) AS gap"
+    gaps = ledger_gaps(read_records(spark, source, LEDGER_FEEDS)).selectExpr(
+        *UNIT, "check_name", "IF(check_passed, NULL, gap) AS gap"
     )
     paired = gaps.selectExpr("*", f"lead({CYCLE}) {following} AS next_batch_id", f"lead(gap) {following} AS next_gap")
     return paired.where("gap + next_gap = 0").select("account_id", "check_name", CYCLE, "next_batch_id", dollars("gap"))

@@ -18,12 +18,12 @@ def failed_entries(records: DataFrame) -> DataFrame:
     """The repaired entries of every failed check, stored, each with the check's signed remaining ``gap``."""
     forgiven = whole_cents(TOLERANCE)
 
-    def still_off(repaired: DataFrame, groups: Groups) -> DataFrame:
-        suspects = repaired.where(f"abs(coalesce(raw_detail_sum, 0) - target_amount) > {forgiven}")
+    def still_off(suspects: DataFrame, groups: Groups) -> DataFrame:
         summed = groups.totals(suspects, CHECK_KEY, standing="sum(IF(is_summary, NULL, adjusted_amount))")
         return summed.selectExpr("*", "coalesce(standing, 0) - target_amount AS gap").where(f"abs(gap) > {forgiven}")
 
-    return materialize(per_repaired_unit(entries_of(records), still_off))
+    off_before_repair = f"abs(coalesce(raw_detail_sum, 0) - target_amount) > {forgiven}"
+    return materialize(per_repaired_unit(entries_of(records), still_off, only=off_before_repair))
 
 
 @command

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.model import CYCLE, STAMP, UNIT
 from tieout.operators.groups import Groups, per_group
+from tieout.operators.repair import DECISIVE
 from tieout.plans.ledgers import repair_ledgers
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import verdict_entries, verdicts_of
@@ -20,7 +21,7 @@ def _versions(entries: DataFrame, groups: Groups) -> DataFrame:
     dated = groups.totals(entries, UNIT, extracts=f"collect_set({STAMP})")
     as_of = f"explode(filter(extracts, extract -> extract >= {STAMP})) AS as_of"
     known_then = dated.selectExpr(*entries.drop(STAMP).columns, as_of)
-    verdicts = verdicts_of(repair_ledgers(known_then, groups, moment), moment)
+    verdicts = verdicts_of(repair_ledgers(known_then, groups, moment, only=DECISIVE), moment)
 
     state = f"struct({', '.join(TRACKED)})"
     compared = verdicts.selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {_IN_TIME} AS is_change")

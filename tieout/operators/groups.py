@@ -19,7 +19,8 @@ from tieout.runtime.scratch import materialize
 class Groups:
     """One way to compute within groups.
 
-    ``totals(rows, keys, **aggregates)`` adds named SQL aggregates of each row's group.
+    ``totals(rows, keys, then_by=(), **aggregates)`` adds named SQL aggregates of each row's group. If that
+    takes a sort, it also sorts by ``then_by``, so that a following step in that order needs none.
     ``running(rows, keys, order, name, value)`` adds a running sum, as :func:`running_total` says.
     """
 
@@ -27,12 +28,13 @@ class Groups:
     running: Callable[..., DataFrame]
 
 
-def _windowed_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
+def _windowed_totals(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = everything.partitionBy(*keys).orderBy(*then_by)
     return rows.withColumns({name: F.expr(sql).over(group) for name, sql in aggregates.items()})
 
 
-def _joined_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def _joined_totals(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = (), **aggregates: str) -> DataFrame:
     stored = pinned(rows)
     totals = stored.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
     return lookup(stored, materialize(totals), keys)

@@ -31,6 +31,11 @@ REPAIR_COLUMNS = (
     "excess_amount",
 )
 
+# Lines whose removal would move their unit toward its target. No other line can be zeroed.
+TOWARD_TARGET = "((amount > 0 AND excess_amount > 0) OR (amount < 0 AND excess_amount < 0))"
+# The entries that decide whether a unit ties out. In a unit that already does, no line is among them.
+DECISIVE = f"is_summary OR {TOWARD_TARGET}"
+
 
 def stated(column: str) -> str:
     """SQL aggregate: a column of the summary row that counts, which is the one with the greatest id."""
@@ -46,7 +51,7 @@ def number_occurrences(entries: DataFrame, keys: Sequence[str], groups: Groups)
 def measure_excess(entries: DataFrame, keys: Sequence[str], groups: Groups, **other_totals: str) -> DataFrame:
     """Add the unit's target, the sum of its lines, and their difference, with no target taken as 0."""
     totals = {"target_amount": stated("amount"), "raw_detail_sum": "sum(IF(is_summary, NULL, amount))"}
-    measured = groups.totals(entries, keys, **totals, **other_totals)
+    measured = groups.totals(entries, keys, then_by=["amount", "record_id"], **totals, **other_totals)
     return measured.selectExpr("*", "raw_detail_sum - coalesce(target_amount, 0) AS excess_amount")
 
 
@@ -56,15 +61,16 @@ def accumulate_duplicates(numbered: DataFrame, keys: Sequence[str], groups: Grou
     return groups.running(numbered, keys, ["occurrence", "record_id"], "running_total", value)
 
 
-def repair(entries: DataFrame, keys: Sequence[str], groups: Groups, **other_totals: str) -> DataFrame:
-    """Add ``REPAIR_COLUMNS`` to every entry. Candidates for zeroing also have a ``running_total``.
+def repair(entries: DataFrame, keys: Sequence[str], groups: Groups, only: str = "true", **other_totals) -> DataFrame:
+    """Add ``REPAIR_COLUMNS`` to the entries. Candidates for zeroing also have a ``running_total``.
 
-    ``other_totals`` are further SQL aggregates of the unit, computed in the same pass as its sum.
+    Once the units are summed, ``only`` the entries that meet this SQL condition go on. It must keep or
+    drop a unit's ``TOWARD_TARGET`` lines together. ``other_totals`` are further SQL aggregates of the
+    whole unit, computed in the same pass as its sum.
     """
-    measured = measure_excess(number_occurrences(entries, keys, groups), keys, groups, **other_totals)
-    toward_target = "(amount > 0 AND excess_amount > 0) OR (amount < 0 AND excess_amount < 0)"
+    measured = measure_excess(entries, keys, groups, **other_totals).where(only)
     fits = "coalesce(abs(running_total) <= abs(excess_amount), false)"
-    return accumulate_duplicates(measured, keys, groups, toward_target).selectExpr(
+    return accumulate_duplicates(number_occurrences(measured, keys, groups), keys, groups, TOWARD_TARGET).selectExpr(
         "*", f"{fits} AS is_zeroed", f"IF({fits}, 0, amount) AS adjusted_amount"
     )
 
@@ -72,7 +78,8 @@ def repair(entries: DataFrame, keys: Sequence[str], groups: Groups, **other_tota
 def tie_out_measures(tolerance: int | Decimal, among: str = "true") -> dict[str, str]:
     """SQL aggregates that tie out a unit, over its repaired entries that meet the condition ``among``.
 
-    A missing or null target leaves the residual and the result null.
+    A missing or null target leaves the residual and the result null. The counts of lines and the figures
+    on duplicates need every entry; all other measures need only the ``DECISIVE`` ones.
     """
 
     def total(condition: str) -> str:
@@ -82,11 +89,12 @@ def tie_out_measures(tolerance: int | Decimal, among: str = "true") -> dict[str,
         return f"count_if({among} AND {condition})"
 
     target = f"max(IF({among}, target_amount, NULL))"
-    adjusted = f"({total('NOT is_summary')} - {total('is_zeroed')})"
+    raw = f"coalesce(max(IF({among}, raw_detail_sum, NULL)), 0)"
+    adjusted = f"({raw} - {total('is_zeroed')})"
     return {
         "has_summary": f"bool_or({among} AND is_summary)",
         "target_amount": target,
-        "raw_detail_sum": total("NOT is_summary"),
+        "raw_detail_sum": raw,
         "adjusted_detail_sum": adjusted,
         "detail_rows": count("NOT is_summary"),
         "duplicate_rows": count("is_duplicate"),

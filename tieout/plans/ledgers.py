@@ -13,6 +13,7 @@ from tieout.functions.money import AMOUNT, dollars, whole_cents
 from tieout.model import ADJUSTMENT, CHARGE, DETAIL_FEEDS, LEDGER_FEEDS, PAYMENT, RC, TOLERANCE, UNIT, Ledger
 from tieout.operators.groups import Groups, per_group
 from tieout.operators.repair import (
+    DECISIVE,
     accumulate_duplicates,
     measure_excess,
     number_occurrences,
@@ -35,15 +36,17 @@ def entries_of(records: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def repair_ledgers(entries: DataFrame, groups: Groups, unit: Sequence[str] = UNIT) -> DataFrame:
+def repair_ledgers(entries: DataFrame, groups: Groups, unit: Sequence[str] = UNIT, only: str = "true") -> DataFrame:
     """Repair every ledger of every unit. Entries with dates also get that of the summary row that counts."""
     dated = {"stated_date": stated("record_date")} if "record_date" in entries.columns else {}
-    return repair(entries, [*unit, "check_name"], groups, **dated)
+    return repair(entries, [*unit, "check_name"], groups, only, **dated)
 
 
-def per_repaired_unit(entries: DataFrame, logic: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """Repair the entries, then apply ``logic`` while each unit's rows are still together."""
-    return per_group(entries, UNIT, lambda rows, groups: logic(repair_ledgers(rows, groups), groups))
+def per_repaired_unit(
+    entries: DataFrame, logic: Callable[[DataFrame, Groups], DataFrame], only: str = "true"
+) -> DataFrame:
+    """Repair the entries, or ``only`` some, then apply ``logic`` while each unit's rows are still together."""
+    return per_group(entries, UNIT, lambda rows, groups: logic(repair_ledgers(rows, groups, only=only), groups))
 
 
 def repaired_entries(records: DataFrame, *carry: str) -> DataFrame:
@@ -66,6 +69,13 @@ def ledger_checks(records: DataFrame) -> DataFrame:
     return ledger_totals(records.where("account_id IS NOT NULL")).where("has_summary")
 
 
+def ledger_gaps(records: DataFrame) -> DataFrame:
+    """Just the result of each check and its signed ``gap`` in cents, which takes far less work than all totals."""
+    totals = per_repaired_unit(entries_of(records), lambda repaired, _: totals_of(repaired), only=DECISIVE)
+    gap = "adjusted_detail_sum - target_amount AS gap"
+    return totals.where("has_summary").selectExpr(*CHECK_KEY, "check_passed", gap)
+
+
 def present_rollup(checks: DataFrame) -> DataFrame:
     return checks.select(
         *CHECK_KEY,

@@ -58,7 +58,7 @@ EXPORT_COLUMNS = (
 def stored_repair(records: DataFrame) -> DataFrame:
     """Repair all records once and store the entries, from which every fact and the rollup follow cheaply."""
     repaired = repaired_entries(records, *LINE_ATTRIBUTES)
-    return materialize(repaired.drop("occurrence", "raw_detail_sum", "excess_amount", "running_total"))
+    return materialize(repaired.drop("occurrence", "excess_amount", "running_total"))
 
 
 def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from tieout.functions import notes
 from tieout.functions.ids import recon_id
 from tieout.functions.money import AMOUNT, TOTAL, dollars, whole_cents
 from tieout.model import CHECKS, LEDGERS, PAYMENT, REMITS, STAMP, SUMMARY_FEEDS, SUMMARY_OF, TOLERANCE, UNIT
-from tieout.operators.repair import tie_out_measures
+from tieout.operators.repair import DECISIVE, tie_out_measures
 from tieout.plans.ledgers import entries_of, per_repaired_unit, recon_rollup
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
@@ -133,8 +133,12 @@ def verdicts_of(
 
 
 def reconcile_entries(entries: DataFrame, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()) -> DataFrame:
-    """Repair and take the :func:`verdicts_of` the entries of all seven feeds, with one shuffle and no join."""
-    return per_repaired_unit(entries, lambda repaired, _: verdicts_of(repaired, UNIT, tolerance, extra))
+    """The verdicts on the entries of all seven feeds, with one shuffle and no join.
+
+    Lines that cannot affect a verdict are dropped once they are summed, unless ``extra`` aggregates need them.
+    """
+    needed = "true" if extra else DECISIVE
+    return per_repaired_unit(entries, lambda repaired, _: verdicts_of(repaired, UNIT, tolerance, extra), needed)
 
 
 def reconcile(records: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -178,9 +182,8 @@ def pivot_checks(spark: SparkSession, source: str) -> DataFrame:
 @command
 def assemble_units(spark: SparkSession, source: str) -> DataFrame:
     """Everything that a verdict is drawn from: the four stated totals and the three detail checks."""
-    entries = verdict_entries(read_records(spark, source))
-    units = per_repaired_unit(entries, lambda repaired, _: complete_units(widen_checks(repaired)))
-    return units.select(recon_id(), *UNIT, "remit_date", *STATED_COLUMNS, *CHECK_COLUMNS)
+    units = reconcile(read_records(spark, source))
+    return units.select("recon_id", *UNIT, "remit_date", *STATED_COLUMNS, *CHECK_COLUMNS)
 
 
 @command

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import AMOUNT, dollars
 from tieout.model import CHECKS, CYCLE, DETAIL_FEEDS, LEDGER_FEEDS, PAYMENTS, UNIT
-from tieout.plans.ledgers import ledger_checks
+from tieout.plans.ledgers import ledger_gaps
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import reconcile
 from tieout.runtime.commands import command
@@ -27,12 +27,12 @@ def approx_residual_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the typical and extreme sizes of unexplained gaps per cycle and check."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     wanted = ", ".join(map(str, quantiles.values()))
-    estimates = f"percentile_approx(residual_after_dedupe, array({wanted}), {QUANTILE_ACCURACY})"
-    failed = ledger_checks(read_records(spark, source, LEDGER_FEEDS)).where("NOT check_passed")
+    estimates = f"percentile_approx(abs(gap), array({wanted}), {QUANTILE_ACCURACY})"
+    failed = ledger_gaps(read_records(spark, source, LEDGER_FEEDS)).where("NOT check_passed")
     return failed.groupBy(CYCLE, "check_name").agg(
         F.expr("count(*) AS failed_units"),
         *[dollars(f"{estimates}[{index}]", name) for index, name in enumerate(quantiles)],
-        dollars("max(residual_after_dedupe)", "max_residual"),
+        dollars("max(abs(gap))", "max_residual"),
     )
 
 
