@@ -35,6 +35,10 @@ class Folder:
     def _at(self, relative: str = ""):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as other libraries need it."""
+        return self._fs.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
