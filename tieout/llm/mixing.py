@@ -88,7 +88,8 @@ class _Rates:
             slope = F.aggregate(F.zip_with("posterior", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
             return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(self.max_rate)))
 
-        return F.aggregate(constant(list(self.steps), "array<array<double>>"), F.col("rate"), descend)
+        replayed = F.aggregate(constant(list(self.steps), "array<array<double>>"), F.col("rate"), descend)
+        return F.when(F.col("n_tokens") > 0, replayed).otherwise(F.col("rate"))
 
     def rows(self) -> DataFrame:
         return self.table.withColumn("rate", self.column())
