@@ -5,18 +5,29 @@ text). Each query gives a flat report with digests in place of long values. The
 such as spans, texts and files, come from their modules.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.chat import ChatTemplate, read_loss_text, read_turns
+from tieout.llm.decontamination import find_contamination
 from tieout.llm.domains import DomainModel, fit_domains
 from tieout.llm.expressions import constant
+from tieout.llm.identifiers import KINDS
 from tieout.llm.license_templates import MENTIONS, STANDARD_TEMPLATES
 from tieout.llm.licenses import scan_licenses
 from tieout.llm.mixing import Mixture, plan_mixture
+from tieout.llm.pii import find_personal_data
 from tieout.llm.quality import REPEATED_PHRASES, TOO_SHORT, judge_quality
 from tieout.llm.simhash import near_duplicates
+from tieout.llm.tokens import Vocabulary, read_token_shards, write_token_shards
+from tieout.llm.toxicity import fit_toxicity
+from tieout.runtime.scratch import output_folder
 
+TOXIC_FROM = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE_TEMPLATES = MENTIONS[:3]
 # Half of the corpus, with no document used twice.
@@ -32,6 +43,32 @@ def language_model(docs: DataFrame) -> DomainModel:
     return fit_domains(docs.selectExpr("doc_id", "text", "lang AS domain"))
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity. A quarter of them are held out, and their labels teach nothing."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read_table(spark, source, "documents")
+    scores = fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out)).score(docs)
+    predicted = (scores.score >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """List the personal data in every document. The counts and the digest cover the strictly formatted spans."""
+
+    def listing(spans: str) -> Column:
+        ranked = F.transform(spans, lambda s: F.struct(F.array_position(F.lit(list(KINDS)), s["kind"]), s.alias("span")))
+        entries = F.transform(F.sort_array(ranked)["span"], lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    found = find_personal_data(read_table(spark, source, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["is_strict"])).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base.kind, kind -> kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        F.sha2(listing("base"), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
 def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     components = near_duplicates(read_table(spark, source, "documents"))
@@ -61,6 +98,17 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *BASE_SIGNALS, base_failed.alias("base_failed"), "kept")
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, and which."""
+    found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """Label every document with the licenses it states, and locate the three commonest mentions."""
     numbers = [STANDARD_TEMPLATES.index(template) for template in BASE_TEMPLATES]
@@ -77,6 +125,24 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    """Write all documents as token shards, and report on each from the files."""
+    return stored_token_digests(read_table(spark, source, "documents"), dest)
+
+
+def stored_token_digests(docs: DataFrame, dest: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token shards to ``dest`` or scratch space, and read back each document's place, length and CRC-32.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = output_folder(docs.sparkSession, dest)
+    write_token_shards(docs, folder, Vocabulary(path, END_ID, drops_white_space=True))
+    return read_token_shards(docs.sparkSession, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )
+
+
 def chat_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted chats back, and give each conversation counts and digests to audit them by.
 
