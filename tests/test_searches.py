@@ -1,17 +1,18 @@
 """The search operators against brute force, at sizes and settings that force their distributed paths."""
 
 import random
-from collections import defaultdict
-from itertools import combinations
+import time
+from collections import Counter, defaultdict
 
-import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import bag, connect, tiny_tasks
 from tieout.investigations.what_if import repair_subset_search
 from tieout.operators.components import connected_components
 from tieout.operators.gaps import sequence_gaps
 from tieout.operators.greedy import greedy_fill
-from tieout.operators.subsets import smallest_subsets
+from tieout.operators.subsets import exact_subsets, find_subset
 from tieout.specs import with_specs
 
 
@@ -67,39 +68,54 @@ def test_greedy_fill_of_small_and_oversized_groups(spark):
         assert bag(greedy_fill(items, ["name"])) == bag(wanted)
 
 
-def fewest(values, goal, most: int) -> int:
-    return next((size for size in range(1, most + 1) if goal in map(sum, combinations(values, size))), 0)
+def can_reach(values, goal) -> bool:
+    sums = {0}
+    for value in sorted(values):
+        sums |= {total + value for total in sums if value < 0 or total + value <= goal}
+    return goal in sums
 
 
-@pytest.mark.parametrize("task_rows", [10**6, 8], ids=["whole groups", "split by remainders"])
-def test_smallest_subsets(spark, task_rows):
-    rng = random.Random(8)
-    groups = {}
+AMOUNTS = (st.integers(-30, 60) | st.integers(-(10**5), 10**5) | st.integers(-(10**12), 10**12)).filter(bool)
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.tuples(AMOUNTS, st.integers(1, 4), st.integers(0, 4)), min_size=1, max_size=7), st.integers(0, 1))
+def test_a_subset_is_found_whenever_there_is_one(lots, miss):
+    values = [value for value, copies, _ in lots for _ in range(copies)]
+    goal = sum(value * min(copies, taken) for value, copies, taken in lots) + miss or 1
+    subset = find_subset(Counter(values), goal)
+    assert bool(subset) == can_reach(values, goal)
+    assert subset <= Counter(values) and sum(subset.elements()) in (0, goal)
+
+
+def test_thousands_of_values_take_seconds_with_or_without_a_solution():
+    rng, began = random.Random(2), time.process_time()
+    fives = Counter([7, -900_000, *(5 * rng.randint(100, 6000) for _ in range(5000))])
+    close = Counter(rng.randint(10_000, 11_000) for _ in range(5000))
+    cases = [(fives, 30_000_003, False), (fives, 30_000_002, True), (close, 69_000, False), (close, 65_990, True)]
+    for stock, goal, is_solvable in cases:
+        subset = find_subset(stock, goal)
+        assert subset <= stock and sum(subset.elements()) == goal * is_solvable
+    assert time.process_time() - began < 30
+
+
+def test_subsets_have_any_size_and_depend_on_no_setting(spark):
+    rng, groups = random.Random(8), {-1: ([3**n for n in range(12)], sum(3**n for n in range(0, 12, 2)))}
+    groups[-2] = ([25] * 200, 25 * 150)
     for name in range(80):
         values = [rng.choice([rng.randint(1, 9000), -rng.randint(1, 900), 2500]) for _ in range(rng.choice([3, 5, 14]))]
-        groups[name] = (values, sum(rng.sample(values, rng.randint(1, min(len(values), 5)))) + rng.choice([0, 0, 0, 1]))
+        groups[name] = (values, sum(rng.sample(values, rng.randint(1, len(values)))) + rng.choice([0, 0, 0, 1]))
     rows = [(name, item, value, goal) for name, (values, goal) in groups.items() for item, value in enumerate(values)]
     items = spark.createDataFrame(rows, "name int, item int, value bigint, goal bigint")
 
-    with tiny_tasks(spark, task_rows):
-        found = smallest_subsets(items, ["name"], 4).collect()
-    sizes = {name: fewest(*group, most=4) for name, group in groups.items()}
-    assert set(sizes.values()) == {0, 1, 2, 3, 4}
-    assert bag((name, len(subset)) for name, subset in found) == bag(pair for pair in sizes.items() if pair[1])
-    for name, subset in found:
-        values, goal = groups[name]
-        assert sum(values[item] for item in {member.item for member in subset}) == goal
-
-
-def test_a_large_group_is_searched_without_trying_its_combinations(spark):
-    values = [*range(1, 40_001), -900_001, -700_000, 2_000_000]
-    sizes = {79_999: 2, 100_000: 3, 159_994: 4, 159_995: 0, -1_590_000: 3, -1_700_000: 0, 2_100_000: 4, 3_000_000: 0}
-    items = spark.createDataFrame(list(enumerate(values)), "item int, value bigint").selectExpr(
-        "*", f"explode(array({', '.join(f'{goal}L' for goal in sizes)})) AS goal"
-    )
-    found = smallest_subsets(items.selectExpr("*", "goal AS name"), ["name"], 4).collect()
-    assert {goal: len(subset) for goal, subset in found} == {goal: size for goal, size in sizes.items() if size}
-    assert all(sum(member.value for member in set(subset)) == goal for goal, subset in found)
+    found, subsets = exact_subsets(items, ["name"]).collect(), defaultdict(set)
+    with tiny_tasks(spark, 8, broadcast_rows=10):
+        assert bag(exact_subsets(items, ["name"])) == bag(found)
+    for row in found:
+        subsets[row.name].add(row.item)
+    assert subsets.keys() == {name for name, group in groups.items() if can_reach(*group)}
+    assert all(sum(groups[name][0][item] for item in subset) == groups[name][1] for name, subset in subsets.items())
+    assert (subsets[-1], subsets[-2]) == (set(range(0, 12, 2)), set(range(50, 200)))
 
 
 def test_proposals_explain_their_checks_and_none_is_missed(spark, odd_source):
@@ -111,13 +127,14 @@ def test_proposals_explain_their_checks_and_none_is_missed(spark, odd_source):
     """
     failed = {row[:3]: row[3:] for row in connect(odd_source).execute(with_specs(standing)).fetchall()}
     proposals = defaultdict(list)
-    for row in repair_subset_search(spark, odd_source, max_lines=3).collect():
+    for row in repair_subset_search(spark, odd_source).collect():
         proposals[row[:3]].append(row)
 
     assert proposals.keys() == failed.keys()
     for check, (gap, lines) in failed.items():
-        size = fewest([amount for _, amount in lines or []], gap, most=3)
         proposed = [(row.record_id, row.amount) for row in proposals[check] if row.record_id]
+        size = len(proposed)
         assert {(row.gap, row.set_size) for row in proposals[check]} == {(gap, size)}
-        assert len(proposed) == size and bag(proposed) <= bag(lines or [])
+        assert bag(proposed) <= bag(lines or [])
+        assert size > 0 or not can_reach([amount for _, amount in lines or []], gap)
         assert size == 0 or sum(amount for _, amount in proposed) == gap

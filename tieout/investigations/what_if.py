@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import AMOUNT, dollars, whole_cents
 from tieout.model import LEDGER_FEEDS, TOLERANCE
+from tieout.operators.frames import stack
 from tieout.operators.greedy import greedy_fill
 from tieout.operators.groups import Groups
-from tieout.operators.subsets import smallest_subsets
+from tieout.operators.subsets import exact_subsets
 from tieout.plans.ledgers import CHECK_KEY, entries_of, per_repaired_unit, totals_of
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
@@ -50,26 +51,24 @@ def repair_skip_and_continue(spark: SparkSession, source: str) -> DataFrame:
 
 
 @command
-def repair_subset_search(spark: SparkSession, source: str, max_lines: int = 4) -> DataFrame:
-    """For every failed check, propose the fewest lines whose removal would make it tie to the cent.
+def repair_subset_search(spark: SparkSession, source: str) -> DataFrame:
+    """For every failed check, propose lines whose removal would make it tie to the cent.
 
-    Any line that the repair left standing may be proposed, duplicate or not. A proposal is for a
-    person to verify, so it has at most ``max_lines`` lines: among a few dozen lines, some larger set
-    adds up to almost any gap by coincidence. There is one row per proposed line, and one with
-    ``set_size`` 0 for a check that provably has no such explanation.
+    Any line that the repair left standing may be proposed, duplicate or not. There is one row per
+    proposed line, and one with ``set_size`` 0 for a check that no set of lines explains. One or two lines
+    are preferred. Read a large set with care: among a few dozen lines, some add up to almost any gap.
     """
-    if max_lines < 1:
-        raise ValueError("a proposal needs at least one line")
     entries = failed_entries(read_records(spark, source, LEDGER_FEEDS))
     standing = entries.where("NOT is_summary AND adjusted_amount <> 0").selectExpr(
         *CHECK_KEY, "amount AS value", "struct(record_id, occurrence) AS item", "gap AS goal"
     )
-    failed = entries.where("is_summary").select(*CHECK_KEY, "gap").distinct()
-    proposals = failed.join(smallest_subsets(standing, CHECK_KEY, max_lines), list(CHECK_KEY), "left")
-    return proposals.selectExpr("*", "inline_outer(subset)").select(
+    proposed = exact_subsets(standing, CHECK_KEY)
+    failed = entries.where("is_summary").selectExpr(*CHECK_KEY, "gap AS goal")
+    unexplained = failed.subtract(proposed.select(failed.columns).distinct())
+    return stack([proposed, unexplained]).select(
         *CHECK_KEY,
-        dollars("gap"),
-        F.expr("bigint(coalesce(array_size(subset), 0)) AS set_size"),
+        dollars("goal", "gap"),
+        F.expr("coalesce(set_size, 0) AS set_size"),
         "item.record_id",
         dollars("value", "amount", AMOUNT),
         F.expr("item.occurrence > 1 AS is_duplicate"),

@@ -1,112 +1,132 @@
-"""Find the fewest items of a group, up to a given number, that add up to its goal exactly."""
+"""Find items of a group that add up to its goal exactly, however many it takes.
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+Spark counts a group's equal values and later picks the items, so a task sees only the different values.
+Its search follows the sums that they can reach, not their combinations. The work therefore grows with
+the number of values times the span of their sums, and is exponential only where those sums hardly
+ever coincide, as with dozens of unrelated twelve-digit values.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from math import gcd
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import stack
-from tieout.operators.groups import Groups, per_group
-from tieout.operators.skew import lookup
+from tieout.operators.skew import lookup, running_total
 from tieout.runtime.scratch import materialize
-from tieout.runtime.settings import TASK_ROWS
+from tieout.runtime.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+# A set of sums is kept as bit masks of this many consecutive sums each, so it may be dense or sparse.
+BLOCK = 2**14
+# Has many divisors, among them those of round amounts.
+MODULUS = 138_600
 
-def smallest_subsets(items: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
-    """For each group that has one, a smallest ``subset`` of at most ``max_size`` items that hits the goal.
 
-    ``items`` has the keys, a bigint ``value``, an ``item`` that is unique within the group, and the
-    group's ``goal``. Among equal values the greatest items are chosen.
+def exact_subsets(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group in which some items hit the goal, such items, each with the ``set_size``.
 
-    The search is exact for groups of any size. One that is too large for a task is split by the
-    values' remainders modulo some number: the remainders of a subset must add up to the goal's, so only
-    those combinations of classes have to be searched, each in a task of its own.
+    ``items`` is stored, and has the keys, a non-zero bigint ``value``, an ``item`` that is unique within
+    the group, and the group's non-zero ``goal``. The choice depends on the group alone: one item if one
+    will do, else two, else the largest that fit with the smallest corrections. Among equal values the
+    greatest items are taken.
     """
-    task_items = max(max_size, TASK_ROWS.of(items))
-    usable = materialize(_usable_items(items, keys, max_size))
-    found = [_search(usable.where(f"group_items <= {task_items}"), keys, range(1, max_size + 1))]
-
-    large = usable.where(f"group_items > {task_items}")
-    for size in range(1, max_size + 1):
-        if large.isEmpty():
-            break
-        subsets = _search(_by_remainders(large, size, task_items // size), [*keys, "classes"], [size])
-        solved = materialize(subsets.groupBy(*keys).agg(F.expr("min(subset) AS subset")))
-        found.append(solved)
-        large = lookup(large, solved.select(*keys), keys, "anti")
-    return stack(found)
-
-
-def _usable_items(items: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
-    """The items that could be part of a solution at all, with their number in ``group_items``."""
-
-    def within_reach(rows: DataFrame, groups: Groups) -> DataFrame:
-        bounded = groups.totals(rows, keys, lowest="min(least(value, 0))", highest="max(greatest(value, 0))")
-        reaching = bounded.where(f"goal - value BETWEEN {max_size - 1} * lowest AND {max_size - 1} * highest")
-        return groups.totals(reaching.drop("lowest", "highest"), keys, group_items="count(*)")
-
-    copy_number = f"row_number() OVER (PARTITION BY {', '.join(keys)}, value ORDER BY item DESC)"
-    few_copies = items.selectExpr("*", f"{copy_number} AS copy").where(f"copy <= {max_size}").drop("copy")
-    return per_group(materialize(few_copies), keys, within_reach)
-
-
-def _by_remainders(items: DataFrame, size: int, class_items: int) -> DataFrame:
-    """Each item once for every combination of ``size`` remainder ``classes`` that it could solve in."""
-    # A modulus that ends in 1 or 3 shares no factor with round amounts, so they spread over all classes.
-    needed = f"(group_items DIV {class_items} + 1)"
-    rows = items.selectExpr("*", f"IF({needed} <= 3, 3, ({needed} + 8) DIV 10 * 10 + 1) AS modulus").selectExpr(
-        "*", "array(pmod(value, modulus)) AS classes", "pmod(goal - value, modulus) AS missing"
-    )
-    if size == 1:
-        return rows.where("value = goal")
-    for _ in range(size - 2):
-        rows = rows.selectExpr("*", "explode(sequence(0L, modulus - 1)) AS next").selectExpr(
-            "* EXCEPT (classes, missing, next)",
-            "array_append(classes, next) AS classes",
-            "pmod(missing - next, modulus) AS missing",
-        )
-    return rows.withColumn("classes", F.expr("sort_array(array_append(classes, missing))"))
-
-
-def _search(items: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-    """Search groups that fit a task, trying the ``sizes`` in turn."""
-
-    def find(values: list[int], goal: int, size: int, start: int, end: int) -> list[int] | None:
-        """The positions of ``size`` of the sorted ``values[start:end]`` that add up to the goal."""
-        if end - start < size:
-            return None
-        if size == 1:
-            at = bisect_left(values, goal, start, end)
-            return [at] if at < end and values[at] == goal else None
-
-        def between(low: int, high: int) -> range:
-            return range(bisect_left(values, low, start, end), bisect_right(values, high, start, end))
-
-        # The smallest member is at most the mean and the largest at least. Branch on the one with fewer candidates.
-        smallest = between(goal - sum(values[end - size + 1 : end]), goal // size)
-        largest = between(goal // size, goal - sum(values[start : start + size - 1]))
-        if len(smallest) <= len(largest):
-            branches = ((at, at + 1, end) for at in smallest if at == start or values[at] != values[at - 1])
-        else:
-            branches = ((at, start, at) for at in reversed(largest) if at == end - 1 or values[at] != values[at + 1])
-        for at, *rest in branches:
-            if others := find(values, goal - values[at], size - 1, *rest):
-                return [at, *others]
-        return None
-
-    def fewest(values: list[int], goal: int) -> list[int] | None:
-        if gcd(goal, *values) != gcd(*values):
-            return None
-        return next(filter(None, (find(values, goal, size, 0, len(values)) for size in sizes)), None)
-
-    @F.pandas_udf("array<int>")
-    def positions(values: pd.Series, goals: pd.Series) -> pd.Series:
-        return pd.Series([fewest(of_group.tolist(), int(goal)) for of_group, goal in zip(values, goals)], dtype=object)
-
-    groups = items.groupBy(*keys, "goal").agg(F.expr("sort_array(collect_set(struct(value, item))) AS items"))
-    # Marked so that Spark doesn't run the search once for the filter and again for the result.
-    searched = groups.withColumn("positions", positions.asNondeterministic()("items.value", "goal"))
-    return searched.where("positions IS NOT NULL").selectExpr(*keys, "transform(positions, at -> items[at]) AS subset")
+
+    @F.arrow_udf("array<struct<value: bigint, spared: bigint, set_size: bigint>>")
+    def choose(tallies: pa.Array, goals: pa.Array) -> pa.Array:
+        def of_group(stock: dict[int, int], goal: int) -> list[tuple]:
+            taken = find_subset(stock, goal)
+            return [(value, stock[value] - count, taken.total()) for value, count in taken.items()]
+
+        picks = [of_group(dict(tally.as_py()), goal.as_py()) for tally, goal in zip(tallies, goals)]
+        return pa.array(picks, pa.list_(pa.struct(dict.fromkeys(("value", "spared", "set_size"), pa.int64()))))
+
+    counted = items.groupBy(*keys, "goal", "value").count()
+    groups = counted.groupBy(*keys, "goal").agg(F.expr("map_from_entries(collect_list(struct(value, count))) AS stock"))
+    picks = materialize(groups.select(*keys, choose("stock", "goal").alias("picks")).select(*keys, F.inline("picks")))
+    placed = running_total(lookup(items, picks, [*keys, "value"], "inner"), [*keys, "value"], ["item"], "place")
+    return placed.where("place > spared").select(*items.columns, "set_size")
+
+
+def find_subset(stock: Mapping[int, int], goal: int) -> Counter:
+    """How often to take each value, at most as often as it is in ``stock``; empty if nothing hits the goal."""
+    if goal in stock:
+        return Counter([goal])
+    for value in sorted(stock, key=lambda value: (abs(value), value)):
+        if stock.get(goal - value, 0) > (goal == 2 * value):
+            return Counter([value, goal - value])
+
+    bundles = sorted((abs(value * count), value, count) for value in stock for count in _bundle_counts(stock[value]))
+    moves = [value * count for _, value, count in bundles]
+    if not _remainders_allow(moves, goal):
+        return Counter()
+    # Start from the largest bundles that fit. Giving one of them back is then a move like any other.
+    taken = set()
+    for at in reversed(range(len(moves))):
+        if moves[at] * goal > 0 and abs(moves[at]) <= abs(goal):
+            taken.add(at)
+            goal -= moves[at]
+            moves[at] *= -1
+    for power in range(len(moves).bit_length() + 1):
+        made = _meet(moves, range(min(2**power, len(moves))), goal)
+        if made is not None:
+            chosen = Counter()
+            for _, value, count in (bundles[at] for at in taken ^ made):
+                chosen[value] += count
+            return chosen
+    return Counter()
+
+
+def _bundle_counts(copies: int) -> list[int]:
+    """1, 2, 4 and so on, and the rest. Some of these add up to any number of the copies."""
+    powers = [2**n for n in range(copies.bit_length() - 1)]
+    return [*powers, copies - sum(powers)]
+
+
+def _remainders_allow(moves: Sequence[int], goal: int) -> bool:
+    """False if divisibility rules the goal out, which is nearly the only way for many values to miss it."""
+    unit, remainders, everything = gcd(*moves), 1, (1 << MODULUS) - 1
+    if goal % unit:
+        return False
+    for move in moves:
+        shifted = remainders << move // unit % MODULUS
+        remainders |= shifted & everything | shifted >> MODULUS
+        if remainders >> goal // unit % MODULUS & 1:
+            return True
+    return False
+
+
+def _meet(moves: Sequence[int], among: range, goal: int) -> set[int] | None:
+    """Positions of moves that add up to the goal: one half goes forward from 0, the other back from the goal."""
+    if goal == 0:
+        return set()
+    if len(among) == 1:
+        return set(among) if moves[among[0]] == goal else None
+    first, second = among[: len(among) // 2], among[len(among) // 2 :]
+    own = moves[among.start : among.stop]
+    forward = _reachable(0, own, len(first), goal)
+    backward = _reachable(goal, [-move for move in reversed(own)], len(second), 0)
+    for block in sorted(forward.keys() & backward.keys(), key=lambda block: (abs(block), block)):
+        if both := forward[block] & backward[block]:
+            middle = block * BLOCK + (both & -both).bit_length() - 1
+            return _meet(moves, first, middle) | _meet(moves, second, goal - middle)
+    return None
+
+
+def _reachable(start: int, moves: Sequence[int], steps: int, end: int) -> dict[int, int]:
+    """The sums that the first ``steps`` moves lead to, less the blocks from which the rest cannot get to ``end``."""
+    sums = {start // BLOCK: 1 << start % BLOCK}
+    lowest, highest = end - sum(move for move in moves if move > 0), end - sum(move for move in moves if move < 0)
+    for move in moves[:steps]:
+        lowest, highest = lowest + max(move, 0), highest + min(move, 0)
+        grown = defaultdict(int, sums)
+        for block, mask in sums.items():
+            shifted = mask << move % BLOCK
+            spill = shifted >> BLOCK
+            grown[block + move // BLOCK] |= shifted ^ spill << BLOCK
+            grown[block + move // BLOCK + 1] |= spill
+        sums = {block: mask for block, mask in grown.items() if mask and lowest // BLOCK <= block <= highest // BLOCK}
+    return sums

@@ -1,8 +1,9 @@
 """A Spark session with the settings the jobs run best under. No result depends on them."""
 
+import sys
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -30,3 +31,8 @@ def local_session(name: str, master: str, memory: str, settings: Mapping[str, st
         "spark.sql.shuffle.partitions": "8",
     }
     return build_session(name, {**local, **(settings or {})})
+
+
+def ship_with_tasks(module: str) -> None:
+    """Let a module's or package's code travel with the tasks that run it, so executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
