@@ -114,9 +114,8 @@ def _with_slice(rows: DataFrame, order: Sequence[Column], slices: int, size: int
     place = F.struct(*[column.alias(f"field_{number}") for number, column in enumerate(order)])
     placed = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     sample = placed.select("_place").sample(min(1.0, SAMPLES_PER_SLICE * slices / size), seed=0)
-    points = sample.repartition(1).sortWithinPartitions("_place").select(F.to_json("_place")).collect()
-    stride = len(points) // slices + 1
-    cuts = [point for (point,) in points[stride::stride]]
+    tiles = sample.withColumn("_tile", F.ntile(slices).over(Window.orderBy("_place"))).where("_tile > 1")
+    cuts = [point for _, point in sorted(tiles.groupBy("_tile").agg(F.to_json(F.min("_place"))).collect())]
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType))
     # One projection per step keeps the search in generated code.
     for bit in reversed(range(len(cuts).bit_length())):
