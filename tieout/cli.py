@@ -8,16 +8,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
-import tieout
 from tieout.runtime.commands import COMMANDS
 from tieout.runtime.session import build_session
 from tieout.sources.warehouse import Release, published_at
 
+COMMAND_PACKAGES = ("investigations", "jobs", "learning", "plans", "quality", "reports", "streaming")
+
 
 def all_commands() -> dict[str, Callable]:
     """Every command by name. Importing a module is what registers its commands."""
-    for module in pkgutil.walk_packages(tieout.__path__, "tieout."):
-        importlib.import_module(module.name)
+    for package in (importlib.import_module(f"tieout.{name}") for name in COMMAND_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(COMMANDS.items()))
 
 
