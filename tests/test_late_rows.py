@@ -1,5 +1,6 @@
 """Late and restated rows: incremental merges, verdict history and stale approvals."""
 
+import random
 from collections import defaultdict
 from datetime import datetime
 
@@ -8,10 +9,12 @@ import pytest
 from tests.books import ABSENT, FIRST, SECOND, THIRD, TIES, account, sound_book
 from tests.support import bag, connect, expected, tiny_tasks
 from tieout.jobs.approvals import QUEUE, UNUSED_DECISIONS, merge_approvals
-from tieout.jobs.history import verdict_history
+from tieout.jobs.history import check_states, replayed_lines, verdict_history
 from tieout.jobs.incremental import refresh_incremental
-from tieout.model import EXPORT_RC, PAYMENTS, REMITS
+from tieout.model import EXPORT_RC, PAYMENTS, REMITS, STAMP
 from tieout.plans.marts import FACTS, VERDICTS
+from tieout.plans.staging import read_records
+from tieout.plans.verdicts import verdict_entries
 from tieout.sources.warehouse import Draft, Warehouse
 from tieout.specs import with_specs
 
@@ -104,6 +107,21 @@ def test_verdict_history_of_a_hot_unit(spark, tmp_path):
         assert bag(verdict_history(spark, source)) == bag(history_by_replay(source))
 
 
+def test_many_extracts_do_not_copy_every_line_for_each(spark, tmp_path):
+    book, draw = sound_book(), random.Random(5)
+    extracts = [f"2026-04-01T02:{minute:02d}:00+00:00" for minute in range(50)]
+    paid = 80
+    for at in extracts:
+        paid += sum(book.post(PAYMENTS, 1, draw.choice([5, 7, 20]), at=at)["payment_amount"] for _ in range(40))
+        book.post(REMITS, 1, paid - draw.choice([0, 5, 12, 32, 37]), at=at)
+        # These lines' ids are in no order of time, so a late one can turn an original into a duplicate.
+        book.post(PAYMENTS, 2, draw.choice([3, 4, -4, -6]), at=draw.choice(extracts))
+    source = book.write(tmp_path)
+    entries = verdict_entries(read_records(spark, source), STAMP).where(f"account_id = '{account(1)}'")
+    assert replayed_lines(entries, check_states(entries)).count() < 40 * len(extracts) / 2
+    assert bag(verdict_history(spark, source)) == bag(history_by_replay(source))
+
+
 def test_decisions_may_arrive_in_parts_out_of_order_or_twice(spark, tmp_path, dest):
     book, warehouse = sound_book(), Warehouse(spark, dest)
 

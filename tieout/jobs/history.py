@@ -1,14 +1,23 @@
-"""How each unit's verdict changed as late and restated rows arrived."""
+"""How each unit's verdict changed as late and restated rows arrived.
+
+A unit is judged as of each extract that has a row of it. Its sums and targets at those moments are
+running aggregates. Only the repair has to be replayed, where a check is off, and only on the lines that
+could take part in it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tieout.model import CYCLE, STAMP, UNIT
+from tieout.model import CHECKS, CYCLE, RC, STAMP, UNIT
+from tieout.operators.frames import stack
 from tieout.operators.groups import Groups, per_group
-from tieout.operators.repair import DECISIVE
-from tieout.plans.ledgers import repair_ledgers
+from tieout.operators.repair import zero_duplicates
+from tieout.operators.skew import lookup
+from tieout.plans.ledgers import CHECK_KEY
 from tieout.plans.staging import read_records
 from tieout.plans.verdicts import verdict_entries, verdicts_of
 from tieout.runtime.commands import command
+from tieout.runtime.scratch import materialize
 from tieout.sources.warehouse import store_table
 
 TRACKED = ("status", "needs_manual_review", "total_zeroed_rows")
@@ -16,12 +25,53 @@ TRACKED = ("status", "needs_manual_review", "total_zeroed_rows")
 _IN_TIME = "OVER (PARTITION BY account_id, batch_id ORDER BY as_of)"
 
 
-def _versions(entries: DataFrame, groups: Groups) -> DataFrame:
-    moment = (*UNIT, "as_of")
-    dated = groups.totals(entries, UNIT, extracts=f"collect_set({STAMP})")
-    as_of = f"explode(filter(extracts, extract -> extract >= {STAMP})) AS as_of"
-    known_then = dated.selectExpr(*entries.drop(STAMP).columns, as_of)
-    verdicts = verdicts_of(repair_ledgers(known_then, groups, moment, only=DECISIVE), moment)
+def check_states(entries: DataFrame) -> DataFrame:
+    """Each check's target and raw sum ``as_of`` every extract of its unit, once the unit has all its summaries."""
+    arrivals, so_far = [], []
+    for check in CHECKS:
+        own = f"check_name = '{check}'"
+        arrivals.append(f"sum(IF({own} AND NOT is_summary, amount, NULL)) AS {check}_sum")
+        arrivals.append(f"max(IF({own} AND is_summary, struct(record_id, amount), NULL)) AS {check}_stated")
+        so_far.append(f"""struct('{check}' AS check_name, max({check}_stated) {_IN_TIME} AS stated,
+            sum({check}_sum) {_IN_TIME} AS raw_detail_sum)""")
+    extracts = entries.groupBy(*UNIT, F.col(STAMP).alias("as_of")).agg(*map(F.expr, arrivals))
+    moments = extracts.selectExpr(*UNIT, "as_of", f"array({', '.join(so_far)}) AS checks")
+    checks = moments.where("forall(checks, it -> it.stated IS NOT NULL)").selectExpr(*UNIT, "as_of", "inline(checks)")
+    return checks.selectExpr(*CHECK_KEY, "as_of", "stated.amount AS target_amount", "raw_detail_sum")
+
+
+def replayed_lines(entries: DataFrame, states: DataFrame) -> DataFrame:
+    """A line for each moment ``as_of`` at which it might be zeroed, block the repair or make another a duplicate.
+
+    Only the first few copies of an amount can matter: those that the excess can pay for, and one more.
+    """
+    excesses = states.selectExpr("*", "raw_detail_sum - coalesce(target_amount, 0) AS excess_amount")
+    off = excesses.where(f"excess_amount <> 0 AND check_name <> '{RC}'").groupBy(*CHECK_KEY)
+    open_checks = materialize(off.agg(F.expr("collect_list(struct(as_of, excess_amount)) AS moments")))
+    lines = lookup(entries.where("NOT is_summary AND amount <> 0"), open_checks.select(*CHECK_KEY), CHECK_KEY, "semi")
+
+    def repeated(rows: DataFrame, groups: Groups) -> DataFrame:
+        equal = [*CHECK_KEY, "amount"]
+        ranked = groups.running(groups.running(rows, equal, ["record_id"], "by_id"), equal, [STAMP, "record_id"], "by_time")
+        # No copy falls back by more than the slip, so this many stand before a line from the moment it arrives.
+        counted = groups.totals(ranked, equal, copies="count(*)", slip="max(by_id - by_time)")
+        return counted.where("copies > 1").selectExpr(*rows.columns, "by_id - slip - 1 AS surely_before")
+
+    matters = f"""it -> it.as_of >= {STAMP} AND sign(it.excess_amount) = sign(amount)
+        AND surely_before <= it.excess_amount DIV amount + 1"""
+    return lookup(per_group(lines.drop("record_date"), UNIT, repeated), open_checks, CHECK_KEY, "inner").selectExpr(
+        *CHECK_KEY, "is_summary", "record_id", "amount", f"inline(filter(moments, {matters}))"
+    )
+
+
+def verdict_versions(records: DataFrame) -> DataFrame:
+    """One row per unit and version of its verdict, valid from the extract that brought it about."""
+    entries, moment = verdict_entries(records, STAMP), (*UNIT, "as_of")
+    states = materialize(check_states(entries))
+    replayed = materialize(replayed_lines(entries, states))
+    zeroed = per_group(replayed, moment, lambda rows, groups: zero_duplicates(rows, [*moment, "check_name"], groups))
+    summaries = states.selectExpr("*", "true AS is_summary", "false AS is_zeroed", "date(NULL) AS stated_date")
+    verdicts = verdicts_of(stack([summaries, zeroed.where("is_zeroed")]), moment)
 
     state = f"struct({', '.join(TRACKED)})"
     compared = verdicts.selectExpr("*", f"{state} IS DISTINCT FROM lag({state}) {_IN_TIME} AS is_change")
@@ -35,15 +85,6 @@ def _versions(entries: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
-def verdict_versions(records: DataFrame) -> DataFrame:
-    """One row per unit and version of its verdict, valid from the extract that brought it about.
-
-    A unit is judged as of each extract that has a row of it, not as of every extract, so most units
-    are judged once. All of that happens behind the same single shuffle as a plain reconciliation.
-    """
-    return per_group(verdict_entries(records, STAMP), UNIT, _versions)
-
-
 @command
 def verdict_history(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Store a versioned history of each unit's verdict, with the times between which each version held."""

@@ -68,7 +68,11 @@ def repair(entries: DataFrame, keys: Sequence[str], groups: Groups, only: str =
     drop a unit's ``TOWARD_TARGET`` lines together. ``other_totals`` are further SQL aggregates of the
     whole unit, computed in the same pass as its sum.
     """
-    measured = measure_excess(entries, keys, groups, **other_totals).where(only)
+    return zero_duplicates(measure_excess(entries, keys, groups, **other_totals).where(only), keys, groups)
+
+
+def zero_duplicates(measured: DataFrame, keys: Sequence[str], groups: Groups) -> DataFrame:
+    """The repair of entries that already have their unit's ``excess_amount``."""
     fits = "coalesce(abs(running_total) <= abs(excess_amount), false)"
     return accumulate_duplicates(number_occurrences(measured, keys, groups), keys, groups, TOWARD_TARGET).selectExpr(
         "*", f"{fits} AS is_zeroed", f"IF({fits}, 0, amount) AS adjusted_amount"
