@@ -62,14 +62,15 @@ def test_the_export_comes_in_reading_order(spark, source):
 
 
 def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark, source, tmp_path):
-    def published() -> Path:
-        return Path(*Warehouse(spark, str(tmp_path)).current().locations(CSV_EXPORTS))
+    def published() -> dict[str, Path]:
+        folders = map(Path, Warehouse(spark, str(tmp_path)).current().locations(CSV_EXPORTS))
+        return {folder.name: folder for folder in folders}
 
     with tiny_tasks(spark, 5):
         returned = export_cycle_csv(spark, source, str(tmp_path))
     in_order = returned.where("batch_id = 'B0001'").orderBy("line_number").collect()
 
-    files, written = sorted((published() / "recon_export_B0001").glob("*.csv")), []
+    files, written = sorted(published()["recon_export_B0001"].glob("*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text)
@@ -80,5 +81,7 @@ def test_cycle_exports_are_ordered_across_files_and_replace_earlier_ones(spark,
     assert written == [(row.status, row.account_id, row.customer_name or "") for row in in_order]
     assert {row.customer_name for row in in_order} == set(AWKWARD_TEXTS)
 
+    before = published()
     assert export_cycle_csv(spark, source, str(tmp_path), batch_id="B0002").count() == len(AWKWARD_TEXTS)
-    assert [folder.name for folder in published().glob("recon*")] == ["recon_export_B0002"]
+    is_kept = {name: folder == before[name] for name, folder in published().items()}
+    assert is_kept == {"recon_export_B0001": True, "recon_export_B0002": False}

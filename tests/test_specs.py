@@ -112,6 +112,9 @@ def empty_results(request, spark, empty_source):
         "export_cycle_csv",
         "linked_account_groups",
         "stream_rc_check",
+        "latest_cycle",
+        "cycle_report_pack",
+        "publish_layers",
     ],
 )
 def test_empty_feeds(empty_results, empty_source, name):

@@ -13,7 +13,7 @@ from tieout.functions.money import cents_sql, display_dollars, dollars, whole_ce
 from tieout.model import PAYMENTS, REMITS
 from tieout.plans.staging import stamp_extract, stg_payments
 from tieout.quality.feed_health import next_batch_id
-from tieout.sources.feeds import FeedError, load_feeds
+from tieout.sources.feeds import FeedError, read_feeds
 
 
 def test_money_rounds_halves_away_from_zero(spark):
@@ -41,6 +41,8 @@ def test_parameters_must_be_whole_cents():
         (float("nan"), "2026-01-10", "payment_amount is not an amount"),
         (1, "2026-02-30", "payment_date is not a date"),
         (1, "2026", "payment_date is not a date"),
+        (1, "2026      ", "payment_date is not a date"),
+        (1, "2026-1-5 x", "payment_date is not a date"),
     ],
 )
 def test_a_value_that_cannot_be_typed_stops_the_job_even_without_ansi_mode(spark, tmp_path, amount, day, problem):
@@ -52,14 +54,14 @@ def test_a_value_that_cannot_be_typed_stops_the_job_even_without_ansi_mode(spark
 
 def test_a_missing_feed_stops_the_load(spark, tmp_path):
     with pytest.raises(FeedError, match="feed remits cannot be read"):
-        load_feeds(spark, str(tmp_path), [REMITS])
+        read_feeds(spark, str(tmp_path), [REMITS])
 
 
 def test_missing_and_mistyped_columns_stop_the_load(spark, tmp_path):
     source = sound_book().write(tmp_path)
     pq.write_table(pa.table({"remit_id": ["RMT-000001"], "remit_amount": ["12.50"]}), tmp_path / "remits.parquet")
     with pytest.raises(FeedError, match="batch_id should be string but is missing.*should be double but is string"):
-        load_feeds(spark, source)
+        read_feeds(spark, source)
 
 
 def test_an_extract_in_cents_is_stamped(spark):

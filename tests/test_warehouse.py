@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import bag, physical_plan
-from tieout.sources.warehouse import MissingTableError, Warehouse, store_table
+from tieout.sources.warehouse import MAX_FOLDERS, MissingTableError, Warehouse, store_table
 
 
 def table(spark, *rows):
@@ -70,3 +70,15 @@ def test_expired_folders_are_listed_but_kept(spark, dest):
         writes.append(f"{dest}/data/t/write_id={draft.write_id}")
     assert warehouse.expired_folders(keep_releases=2) == writes[:1]
     assert all(Path(folder).is_dir() for folder in writes)
+
+
+@pytest.mark.parametrize("by_cycle", [True, False])
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, dest, by_cycle):
+    warehouse, bounds = Warehouse(spark, dest), [0, *range(100_000, 100_051)]
+    for start, end in zip(bounds, bounds[1:]):
+        with warehouse.publishing() as draft:
+            added = draft.append("a", spark.range(start, end, 1, 1).selectExpr("id", "'B0001' AS batch_id"), by_cycle)
+        assert len(draft.folders("a")) <= MAX_FOLDERS
+    assert added.count() == 1
+    assert set(warehouse.release(1).folders("a")) < set(draft.folders("a"))
+    assert warehouse.read("a").selectExpr("count(*)", "count(DISTINCT id)").first() == (bounds[-1], bounds[-1])

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cast alone would also accept short fields, padding and trailing text.
+_DAY = r"\d{4}-\d\d-\d\d"
+
 
 def _or_stop(column: str, parsed: str, what: str) -> str:
     stop = f"raise_error(concat('{column} is not {what}: ', {column}))"
@@ -11,7 +14,7 @@ def _or_stop(column: str, parsed: str, what: str) -> str:
 
 def date_sql(column: str) -> str:
     """SQL that reads ``yyyy-MM-dd`` text as a date. Unreadable text stops the job instead of becoming null."""
-    return _or_stop(column, f"IF(octet_length({column}) = 10, try_cast({column} AS date), NULL)", "a date")
+    return _or_stop(column, rf"IF({column} RLIKE r'\A{_DAY}\z', try_cast({column} AS date), NULL)", "a date")
 
 
 def stamp_sql(column: str) -> str:
@@ -20,7 +23,7 @@ def stamp_sql(column: str) -> str:
     The zone is checked rather than parsed, which is several times faster.
     """
     since_epoch = f"try_cast(left({column}, 19) AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
-    is_utc = f"octet_length({column}) = 25 AND endswith({column}, '+00:00')"
+    is_utc = rf"{column} RLIKE r'\A{_DAY}T\d\d:\d\d:\d\d\+00:00\z'"
     return _or_stop(column, f"IF({is_utc}, timestamp_seconds(bigint({since_epoch})), NULL)", "a time in UTC")
 
 

@@ -31,6 +31,11 @@ def read_decisions(spark: SparkSession, source: str) -> DataFrame:
 def approval_queue(records: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every repaired unit with its latest valid decision. A decision older than the unit's data is stale."""
     verdicts = reconcile_entries(verdict_entries(records, STAMP), extra=[F.max(STAMP).alias("data_at")])
+    return with_decisions(verdicts, decisions)
+
+
+def with_decisions(verdicts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The :func:`approval_queue` of verdicts that have the time of their unit's latest row as ``data_at``."""
     latest = decisions.where(IS_VALID).groupBy(*UNIT).agg(F.max(F.struct(*_DECISION)).alias("latest"))
     status = f"IF(latest.decided_at < data_at, 'STALE', coalesce(latest.decision, '{PENDING}'))"
     return (

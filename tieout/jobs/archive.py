@@ -10,7 +10,7 @@ from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
 from tieout.runtime.threads import concurrently
 from tieout.sources.csv_files import csv_writer, read_csv
-from tieout.sources.feeds import RawFeeds, feed_path, load_feeds
+from tieout.sources.feeds import RawFeeds, feed_path, read_feeds
 from tieout.sources.warehouse import Warehouse
 
 ARCHIVE = "feed_archive"
@@ -68,5 +68,5 @@ def feeds_csv_round_trip(spark: SparkSession, source: str, dest: str | None = No
     """Archive the feeds as CSV and Parquet in place of the last archive, then read the CSV back and profile it."""
     with Warehouse(spark, dest).publishing() as draft:
         folder = draft.new_folder(ARCHIVE)
-        write_feeds(spark, load_feeds(spark, source), folder)
+        write_feeds(spark, read_feeds(spark, source), folder)
     return profile_columns(spark, read_csv_feeds(spark, folder))

@@ -1,86 +1,135 @@
-"""Make the whole model readable by name in SQL.
+"""Make the whole model readable by name in SQL, in this session or any later one.
 
-Marts are tables of the database ``marts``, as in ``marts.fct_reconciliation``. Spark's session views
-belong to no database, so the other layers prefix their names instead: ``staging__stg_payments``,
-``intermediate__int_recon_rollup``.
+A publication is one release that holds the staged records and the six marts. :func:`register_layers`
+names its 18 relations in a session, which from then on reads that release and no other. Spark's session
+names belong to no database, so the layer is a prefix: ``staging__stg_payments``,
+``intermediate__int_recon_rollup``, ``marts__fct_reconciliation``.
 """
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tieout.model import CYCLE, LEDGERS
-from tieout.operators.frames import literal_table, sql_text
+from tieout.functions.money import total
+from tieout.jobs.refresh import write_marts
+from tieout.model import CYCLE, LEDGERS, Ledger
+from tieout.operators.frames import literal_table, sql_text, stack
 from tieout.plans.ledgers import ROLLUP, ledger_checks, present_rollup, zeroed_ledger
-from tieout.plans.marts import DIMENSION, EXPORT, VERDICTS, analyst_export, facts_of, stored_repair
-from tieout.plans.staging import stage_book, staging_relations
+from tieout.plans.marts import DIMENSION, EXPORT, MARTS, STAGED_RECORDS, VERDICTS
+from tieout.plans.staging import stage_book, staging_name, staging_relations
 from tieout.runtime.commands import command
-from tieout.runtime.files import parquet_writer
 from tieout.runtime.threads import concurrently
-from tieout.sources.feeds import load_feeds
-from tieout.sources.warehouse import Draft, Warehouse
-
-CATALOG_MARTS = "catalog_marts"
+from tieout.sources.feeds import read_feeds
+from tieout.sources.warehouse import MissingTableError, Release, Warehouse, published_at
 
 
 @dataclass(frozen=True)
 class Published:
-    """A relation of the model and the ``name`` under which SQL finds it."""
+    """A relation of the model. A ``view`` is computed when it is read, and a ``table`` is stored."""
 
     relation: str
     layer: str
     kind: str
-    name: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.layer}__{self.relation}"
+
+
+def register_layers(spark: SparkSession, warehouse: str, database: str | None = None) -> list[Published]:
+    """Name the relations last published at ``warehouse``. This needs no feed file and rebuilds nothing.
 
-def register_views(records: DataFrame, accounts: DataFrame) -> list[Published]:
-    """Register the typed feeds, the repaired ledgers and the rollup as views."""
+    With a ``database``, the marts also become its tables, as in ``marts.fct_reconciliation``, for tools
+    that share the catalog. A catalog changes one table at a time, so only the session's names are sure
+    to show a single publication.
+    """
+    release = published_at(spark, warehouse)
+    if not all(name in release for name in (STAGED_RECORDS, *MARTS)):
+        raise MissingTableError(f"{warehouse} has no published layers; run publish_layers")
+    records, marts = release.read(STAGED_RECORDS), {mart: release.read(mart) for mart in MARTS}
     ledgers = {f"int_{ledger.name}s_zeroed": zeroed_ledger(records, ledger) for ledger in LEDGERS}
     layers = {
-        "staging": staging_relations(records, accounts),
-        "intermediate": {**ledgers, ROLLUP: present_rollup(ledger_checks(records))},
+        ("staging", "view"): staging_relations(records, marts[DIMENSION]),
+        ("intermediate", "view"): {**ledgers, ROLLUP: present_rollup(ledger_checks(records))},
+        ("marts", "table"): marts,
     }
-    views = []
-    for layer, relations in layers.items():
-        for relation, rows in relations.items():
-            view = Published(relation, layer, "view", f"{layer}__{relation}")
-            rows.createOrReplaceTempView(view.name)
-            views.append(view)
-    return views
-
-
-def store_marts(records: DataFrame, accounts: DataFrame, draft: Draft, database: str) -> list[Published]:
-    """Replace the six marts as catalog tables over new folders of the draft, facts divided by cycle."""
-    spark, folder = records.sparkSession, draft.new_folder(CATALOG_MARTS)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_text(database)}) LOCATION {sql_text(folder)}")
-
-    def store(mart: str, rows: DataFrame) -> Published:
-        table = Published(mart, "marts", "table", f"{database}.{mart}")
-        if spark.catalog.tableExists(table.name) and spark.catalog.getTable(table.name).tableType != "EXTERNAL":
-            raise ValueError(f"{table.name} was not published by this job, and replacing it would delete its data")
-        writer = parquet_writer(rows, [] if mart == DIMENSION else [CYCLE])
-        writer.saveAsTable(table.name, mode="overwrite", path=f"{folder}/{mart}")
-        return table
-
-    marts = {DIMENSION: accounts, **facts_of(stored_repair(records))}
-    tables = concurrently(spark, lambda mart: store(mart, marts[mart]), marts)
-    return [*tables, store(EXPORT, analyst_export(spark.table(f"{database}.{VERDICTS}"), accounts))]
+    relations = {Published(name, *layer): rows for layer, named in layers.items() for name, rows in named.items()}
+    for published, rows in relations.items():
+        rows.createOrReplaceTempView(published.name)
+    if database:
+        _list_in_catalog(release, marts, database)
+    return list(relations)
+
+
+def _list_in_catalog(release: Release, marts: dict[str, DataFrame], database: str) -> None:
+    """Point external tables at the release's folders. No data is copied, and dropping one deletes none."""
+    spark = release.warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(release.warehouse.root.path + '/_catalog')}")
+    for table in (f"`{database}`.{mart}" for mart in marts):
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} was not published by this job, and replacing it would delete its data")
+    for mart, rows in marts.items():
+        table, is_divided = f"`{database}`.{mart}", mart != DIMENSION
+        home = f"{release.warehouse.root.path}/_catalog/{mart}" if is_divided else release.locations(mart)[0]
+        layout = f"PARTITIONED BY ({CYCLE})" if is_divided else ""
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {sql_text(home)}")
+        partitions = [
+            f"PARTITION ({CYCLE} = {sql_text(cycle)}) LOCATION {sql_text(*release.locations(mart, [cycle]))}"
+            for cycle in release.cycles(mart)
+        ]
+        if partitions:
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+
+
+def store_layers(warehouse: Warehouse, source: str) -> None:
+    """Publish the staged records and the six marts together, with no quality gate."""
+    records, accounts = stage_book(read_feeds(warehouse.spark, source))
+    with warehouse.publishing() as draft:
+        write_marts(draft, records, accounts)
+        draft.replace(STAGED_RECORDS, records)
 
 
 @command
 def publish_layers(spark: SparkSession, source: str, dest: str | None = None, database: str = "marts") -> DataFrame:
     """Expose staging and intermediate views and store the marts as tables, ungated, and measure each by name."""
-    records, accounts = stage_book(load_feeds(spark, source))
 
     def measure(published: Published) -> dict:
         rows = spark.table(published.name)
         return {**asdict(published), "row_count": rows.count(), "column_count": len(rows.columns)}
 
-    def publish_and_measure(publish) -> list[dict]:
-        return concurrently(spark, measure, publish(records, accounts))
+    warehouse = Warehouse(spark, dest)
+    store_layers(warehouse, source)
+    return literal_table(spark, concurrently(spark, measure, register_layers(spark, warehouse.root.path, database)))
+
+
+def _trace(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """A ledger's rows in every layer, each with its own columns of the trace."""
+    steps = [
+        f"1 AS staged_rows, {ledger.detail.money} AS staged_amount FROM staging__{staging_name(ledger.detail)}",
+        f"adjusted_amount AS repaired_amount FROM intermediate__int_{ledger.name}s_zeroed",
+        f"1 AS fact_rows, adjusted_amount AS fact_amount FROM marts__{ledger.fact}",
+        f"adjusted_detail_sum AS checked_amount FROM intermediate__{ROLLUP} WHERE check_name = '{ledger.name}'",
+        f"{ledger.name}_adjusted_sum AS verdict_amount FROM marts__{VERDICTS}",
+        f"{ledger.name}_adjusted_sum AS exported_amount FROM marts__{EXPORT}",
+    ]
+    return stack(spark.sql(f"SELECT '{ledger.name}' AS ledger, {CYCLE}, {step}") for step in steps)
 
-    with Warehouse(spark, dest).publishing() as draft:
-        steps = [register_views, partial(store_marts, draft=draft, database=database)]
-        views, tables = concurrently(spark, publish_and_measure, steps)
-    return literal_table(spark, views + tables).drop("name")
+
+@command
+def trace_published_layers(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    """Follow each ledger's rows and money from staging to export, as a later reader of the layers finds them.
+
+    ``source`` is a warehouse with published layers, or else feeds, which are first published at ``dest``.
+    The names are read in a session of their own, which leaves the caller's alone.
+    """
+    warehouse = Warehouse(spark, source)
+    if STAGED_RECORDS not in warehouse.current():
+        warehouse = Warehouse(spark, dest)
+        store_layers(warehouse, source)
+    reader = spark.newSession()
+    register_layers(reader, warehouse.root.path)
+    rows = stack(_trace(reader, ledger) for ledger in LEDGERS)
+    figures = [F.count(name).alias(name) if name.endswith("_rows") else total(name, name) for name in rows.columns[2:]]
+    return rows.groupBy("ledger", CYCLE).agg(*figures)

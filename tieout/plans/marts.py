@@ -5,21 +5,38 @@ and publish all six together.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.money import AMOUNT, dollars
 from tieout.functions.notes import CLEAN_PASS
-from tieout.model import ACCOUNTS, ADJUSTMENT, CHARGE, CHECKS, LEDGER_FEEDS, LEDGERS, PAYMENT, TOLERANCE, UNIT, Ledger
+from tieout.model import (
+    ACCOUNTS,
+    ADJUSTMENT,
+    CHARGE,
+    CHECKS,
+    CYCLE,
+    LEDGER_FEEDS,
+    LEDGERS,
+    PAYMENT,
+    PAYMENTS,
+    STAMP,
+    TOLERANCE,
+    UNIT,
+    Ledger,
+)
 from tieout.operators.frames import stack
 from tieout.plans.ledgers import repaired_entries
-from tieout.plans.staging import read_accounts, read_records
-from tieout.plans.verdicts import VERDICT_COLUMNS, reconcile, verdicts_of
+from tieout.plans.staging import read_accounts, read_records, stage_book
+from tieout.plans.verdicts import VERDICT_COLUMNS, judge, reconcile, widen_checks
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
-from tieout.sources.warehouse import published_at, store_table
+from tieout.sources.feeds import read_feeds
+from tieout.sources.warehouse import Draft, MissingTableError, Release, published_at, store_table
 
 DIMENSION = "dim_account"
 VERDICTS = "fct_reconciliation"
@@ -27,6 +44,10 @@ EXPORT = "recon_export"
 AUDIT_FACTS = tuple(ledger.fact for ledger in LEDGERS)
 FACTS = (*AUDIT_FACTS, VERDICTS)
 MARTS = (DIMENSION, *FACTS, EXPORT)
+# The records that the marts were built from, kept only where the staging layer is published too.
+STAGED_RECORDS = "staged_records"
+# The mark with the time of the newest payments extract behind the marts, in Unix seconds.
+DATA_AT = "data at"
 
 LINE_ATTRIBUTES = ("record_date", "category")
 EXPORT_COLUMNS = (
@@ -55,17 +76,40 @@ EXPORT_COLUMNS = (
 )
 
 
-def stored_repair(records: DataFrame) -> DataFrame:
-    """Repair all records once and store the entries, from which every fact and the rollup follow cheaply."""
-    repaired = repaired_entries(records, *LINE_ATTRIBUTES)
-    return materialize(repaired.drop("occurrence", "excess_amount", "running_total"))
+@dataclass
+class StoredRepair:
+    """Repaired ``entries`` on disk, from which every fact follows cheaply."""
+
+    entries: DataFrame
+
+    @cached_property
+    def units(self) -> DataFrame:
+        """Every unit's totals and checks, aggregated once for the verdicts and for the rules."""
+        return materialize(widen_checks(self.entries))
+
+    def fact(self, name: str) -> DataFrame:
+        if name == VERDICTS:
+            return judge(self.units).selectExpr(*VERDICT_COLUMNS)
+        return audit_fact(audit_lines(self.entries), LEDGERS[AUDIT_FACTS.index(name)])
 
+    def check_results(self) -> DataFrame:
+        """The result and residual of every decided detail check, named as in the rollup."""
+        checks = ", ".join(f"'{it.name}', {it.name}_check_passed, {it.name}_residual" for it in LEDGERS)
+        stacked = f"stack({len(LEDGERS)}, {checks}) AS (check_name, check_passed, residual_after_dedupe)"
+        return self.units.selectExpr(*UNIT, stacked).where("check_passed IS NOT NULL")
 
-def facts_of(repaired: DataFrame) -> dict[str, DataFrame]:
-    """From repaired entries, the three audit facts and the verdict fact by name."""
-    lines = audit_lines(repaired)
-    audit_facts = {ledger.fact: audit_fact(lines, ledger) for ledger in LEDGERS}
-    return {**audit_facts, VERDICTS: verdicts_of(repaired).selectExpr(*VERDICT_COLUMNS)}
+
+def stored_repair(records: DataFrame) -> StoredRepair:
+    """Repair all records once. The entries are divided by feed, so each audit fact reads only its own."""
+    repaired = repaired_entries(records, *LINE_ATTRIBUTES).drop("occurrence", "excess_amount", "running_total")
+    return StoredRepair(materialize(repaired, partition_by=["check_name", "is_summary"]))
+
+
+def note_data_time(draft: Draft, records: DataFrame, in_addition: bool = False) -> None:
+    """Record how recent the marts are, given all their ``records``, or some ``in_addition`` to the earlier ones."""
+    [newest] = records.where(f"feed = '{PAYMENTS.name}'").selectExpr(f"unix_seconds(max({STAMP}))").first()
+    times = [newest, draft.marks.get(DATA_AT) if in_addition else None]
+    draft.marks[DATA_AT] = max((time for time in times if time is not None), default=None)
 
 
 def audit_lines(repaired: DataFrame) -> DataFrame:
@@ -113,10 +157,34 @@ def analyst_export(verdicts: DataFrame, accounts: DataFrame) -> DataFrame:
     return named.withColumns(readable).selectExpr(*EXPORT_COLUMNS)
 
 
-def open_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A mart to report on: as published at ``source``, or else computed from the feeds there."""
-    release = published_at(spark, source)
-    return release.read(name) if name in release else build_mart(spark, source, name)
+def of_cycle(batch_id: str | None) -> Column | None:
+    """The condition that picks one cycle, or none to leave them all."""
+    return None if batch_id is None else F.col(CYCLE) == batch_id
+
+
+def open_mart(spark: SparkSession, source: str, name: str, units: Column | None = None) -> DataFrame:
+    """A mart to report on: as published at ``source``, or else computed from the feeds there.
+
+    ``units`` is a condition on account and cycle. No other unit is read or repaired.
+    """
+    return mart_of(published_at(spark, source), name, units)
+
+
+def mart_of(release: Release, name: str, units: Column | None = None) -> DataFrame:
+    """:func:`open_mart` as of one release."""
+    if name in release:
+        return _only(release.read(name), units)
+    if name == EXPORT and VERDICTS in release:
+        return analyst_export(mart_of(release, VERDICTS, units), mart_of(release, DIMENSION))
+    source = release.warehouse.root.path
+    try:
+        return build_mart(release.warehouse.spark, source, name, units)
+    except MissingTableError as error:
+        raise MissingTableError(f"the warehouse {source} has no {name}; run {name} or refresh_full") from error
+
+
+def _only(rows: DataFrame, units: Column | None) -> DataFrame:
+    return rows if units is None else rows.where(units)
 
 
 def open_lines(
@@ -132,16 +200,17 @@ def open_lines(
     return audit_lines(repaired_entries(of_units(read_records(spark, source, LEDGER_FEEDS)), *LINE_ATTRIBUTES))
 
 
-def build_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One mart, computed from just the feeds that it needs."""
+def build_mart(spark: SparkSession, source: str, name: str, units: Column | None = None) -> DataFrame:
+    """One mart, or some ``units`` of it, computed from just the feeds that it needs."""
     if name == DIMENSION:
         return read_accounts(spark, source)
     if name == VERDICTS:
-        return reconcile(read_records(spark, source))
+        return reconcile(_only(read_records(spark, source), units))
     if name == EXPORT:
-        return analyst_export(reconcile(read_records(spark, source)), read_accounts(spark, source))
+        records, accounts = stage_book(read_feeds(spark, source))
+        return analyst_export(reconcile(_only(records, units)), accounts)
     ledger = LEDGERS[AUDIT_FACTS.index(name)]
-    repaired = repaired_entries(read_records(spark, source, ledger.feeds), *LINE_ATTRIBUTES)
+    repaired = repaired_entries(_only(read_records(spark, source, ledger.feeds), units), *LINE_ATTRIBUTES)
     return audit_fact(audit_lines(repaired), ledger)
 
 

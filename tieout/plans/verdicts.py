@@ -122,8 +122,12 @@ def verdicts_of(
     repaired: DataFrame, keys: Sequence[str] = UNIT, tolerance: Decimal = TOLERANCE, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """From repaired entries, the verdicts: ``VERDICT_COLUMNS``, the keys and the ``extra`` aggregates."""
-    units = with_rc_check(complete_units(widen_checks(repaired, keys, tolerance, extra)), tolerance)
-    return with_status(with_repair_totals(units)).select(
+    return judge(widen_checks(repaired, keys, tolerance, extra), tolerance)
+
+
+def judge(units: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """From :func:`widen_checks`, the verdicts on the units that have all their summaries."""
+    return with_status(with_repair_totals(with_rc_check(complete_units(units), tolerance))).select(
         "*",
         recon_id(),
         notes.verdict_notes(tolerance).alias("notes"),

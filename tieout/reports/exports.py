@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 from tieout.functions.money import display_dollars
 from tieout.model import CHECKS, CYCLE
 from tieout.operators.skew import running_total
-from tieout.plans.marts import EXPORT, open_mart
+from tieout.plans.marts import EXPORT, of_cycle, open_mart
 from tieout.reports.queues import EXCEPTIONS_FIRST
 from tieout.runtime.commands import command
 from tieout.runtime.files import Folder
 from tieout.runtime.scratch import materialize
 from tieout.runtime.settings import tasks_for
 from tieout.sources.csv_files import csv_writer, read_csv
-from tieout.sources.warehouse import Warehouse
+from tieout.sources.warehouse import Draft, Warehouse
 
 CSV_EXPORTS = "csv_exports"
 # Spark pads part numbers to five digits, so more parts than this would not sort by name.
@@ -35,18 +35,18 @@ def in_reading_order(export: DataFrame, cycle: str = CYCLE) -> DataFrame:
     return stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
-def write_cycle_files(export: DataFrame, folder: str) -> list[str]:
-    """Fill a new folder with one CSV directory per cycle, ``recon_export_<cycle>``, and return their paths.
+def write_cycle_files(draft: Draft, export: DataFrame) -> list[str]:
+    """Make one CSV directory per cycle, ``recon_export_<cycle>``, the draft's exports, and return their paths.
 
     One range-partitioned write makes them all, so a large cycle is several files in name order.
     """
-    named = export.withColumn("name", F.concat(F.lit(f"{EXPORT}_"), CYCLE))
-    csv_writer(in_reading_order(named, "name")).partitionBy("name").save(folder)
-    written = Folder(export.sparkSession, folder)
-    names = [name.removeprefix("name=") for name in written.names() if name.startswith("name=")]
-    for name in names:
-        written.rename(f"name={name}", name)
-    return [f"{folder}/{name}" for name in names]
+    written = Folder(export.sparkSession, draft.new_folder(CSV_EXPORTS))
+    csv_writer(in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle")).partitionBy("cycle").save(written.path)
+    cycles = [name.removeprefix("cycle=") for name in written.names() if name.startswith("cycle=")]
+    for cycle in cycles:
+        written.rename(f"cycle={cycle}", f"{CYCLE}={cycle}/{EXPORT}_{cycle}")
+    draft.divide(CSV_EXPORTS, [f"{CYCLE}={cycle}/{EXPORT}_{cycle}" for cycle in cycles])
+    return draft.locations(CSV_EXPORTS)
 
 
 def read_cycle_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
@@ -58,39 +58,39 @@ def read_cycle_files(spark: SparkSession, paths: list[str], schema: StructType)
     return numbered.select(*schema.names, "line_number")
 
 
-def _export_of(spark: SparkSession, source: str, batch_id: str | None) -> DataFrame:
-    export = open_mart(spark, source, EXPORT)
-    return export if batch_id is None else export.where(F.col(CYCLE) == batch_id)
-
-
 @command
 def cycle_export(spark: SparkSession, source: str, batch_id: str | None = None) -> DataFrame:
     """Give the export of every cycle, or of one, in reading order: exceptions first."""
-    return in_reading_order(_export_of(spark, source, batch_id))
+    return in_reading_order(open_mart(spark, source, EXPORT, of_cycle(batch_id)))
 
 
 @command
 def export_cycle_csv(
     spark: SparkSession, source: str, dest: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
-    """Publish the export of every cycle, or of one, as CSV in place of the earlier exports, and read it back."""
-    export = _export_of(spark, source, batch_id)
+    """Publish the export of every cycle, or of one, as CSV in place of its earlier one, and read it back."""
+    export = open_mart(spark, source, EXPORT, of_cycle(batch_id))
     with Warehouse(spark, dest).publishing() as draft:
-        paths = write_cycle_files(export, draft.new_folder(CSV_EXPORTS))
+        paths = write_cycle_files(draft, export)
+        if batch_id is not None:
+            draft.keep_other_cycles(CSV_EXPORTS, [batch_id])
     if not paths:
         return export.limit(0).withColumn("line_number", F.expr("bigint(NULL)"))
     return read_cycle_files(spark, paths, export.schema)
 
 
 @command
-def export_report(spark: SparkSession, source: str) -> DataFrame:
+def export_report(spark: SparkSession, source: str, batch_id: str | None = None) -> DataFrame:
     """Format the export for readers, with pass and fail marks and dollar amounts."""
+    return for_readers(open_mart(spark, source, EXPORT, of_cycle(batch_id)))
+
 
+def for_readers(export: DataFrame) -> DataFrame:
     def mark(check: str) -> Column:
         return F.expr(f"CASE {check}_check_passed WHEN true THEN '{PASSED}' WHEN false THEN '{FAILED}' END")
 
     labels = " ".join(f"WHEN '{status}' THEN '{label}'" for status, label in STATUS_LABELS.items())
-    return open_mart(spark, source, EXPORT).select(
+    return export.select(
         CYCLE,
         "account_id",
         "customer_name",

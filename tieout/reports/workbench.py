@@ -41,7 +41,7 @@ def _is_unit(account_id: str, batch_id: str) -> Column:
 @command
 def account_recon(spark: SparkSession, source: str, account_id: str, batch_id: str) -> DataFrame:
     """Look up one unit's verdict. The filter reaches the scans, so only that unit is read or repaired."""
-    return open_mart(spark, source, VERDICTS).where(_is_unit(account_id, batch_id))
+    return open_mart(spark, source, VERDICTS, _is_unit(account_id, batch_id))
 
 
 @command

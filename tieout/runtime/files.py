@@ -48,6 +48,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(relative)))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._at(relative))
         try:
@@ -67,6 +71,7 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Rename within the folder, refusing to replace anything."""
+        self._fs.mkdirs(self._at(new).getParent())
         if self.exists(new) or not self._fs.rename(self._at(old), self._at(new)):
             raise FileExistsError(f"cannot create {self.path}/{new}")
 

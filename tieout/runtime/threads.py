@@ -21,3 +21,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
     return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """:func:`concurrently` for steps that have nothing in common."""
+    return concurrently(spark, lambda step: step(), steps)

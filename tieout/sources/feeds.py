@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tieout.model import FEEDS, Feed
 from tieout.operators.frames import literal_table, stack
+from tieout.runtime.files import Folder
 from tieout.runtime.threads import concurrently
-from tieout.sources.warehouse import published_at
+from tieout.sources.warehouse import MissingTableError, published_at
 
 RawFeeds = Mapping[Feed, DataFrame]
 
@@ -25,14 +26,25 @@ def feed_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.name}.parquet"
 
 
+def has_feed(spark: SparkSession, source: str, feed: Feed) -> bool:
+    return feed.name in published_at(spark, source) or Folder(spark, feed_path(source, feed)).exists()
+
+
 def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
-    """The feeds, whole and uncleaned, with their declared schemas."""
+    """The feeds, whole and uncleaned, once their files are seen to have the declared columns.
+
+    Spark would read a missing column as nulls, which would turn every verdict RED without an error.
+    """
     history = published_at(spark, source)
+    files = [feed for feed in feeds if feed.name not in history]
+    if history.number and (absent := [feed.name for feed in files if not has_feed(spark, source, feed)]):
+        raise MissingTableError(f"the warehouse {source} has no history of {', '.join(absent)}; run load_raw_feeds")
+    _check_schemas(spark, source, files)
 
     def read(feed: Feed) -> DataFrame:
-        if feed.name in history:
-            return history.read(feed.name)
-        return spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed))
+        if feed in files:
+            return spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed))
+        return history.read(feed.name)
 
     return {feed: read(feed) for feed in feeds}
 
@@ -41,34 +53,26 @@ def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return read_feeds(spark, source, [feed])[feed]
 
 
-def load_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> RawFeeds:
-    """:func:`read_feeds` for jobs that store their results: first compare the files with the declarations.
-
-    Spark would read a missing column as nulls, which would turn every verdict RED without an error.
-    """
-    history = published_at(spark, source)
-    files = [feed for feed in feeds if feed.name not in history]
-    found = concurrently(spark, lambda feed: _schema_problems(spark, source, feed), files)
-    if problems := [problem for of_feed in found for problem in of_feed]:
+def _check_schemas(spark: SparkSession, folder: str, feeds: Sequence[Feed], may_be_empty: bool = False) -> None:
+    def problems_of(feed: Feed) -> list[str]:
+        try:
+            stored = dict(spark.read.parquet(feed_path(folder, feed)).dtypes)
+        except AnalysisException as error:
+            return [] if may_be_empty else [f"feed {feed.name} cannot be read ({error.getCondition()})"]
+        declared = {field.name: field.dataType.simpleString() for field in feed.raw_schema}
+        return [
+            f"{feed.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
+            for name, kind in declared.items()
+            if stored.get(name) != kind
+        ]
+
+    if problems := [problem for of_feed in concurrently(spark, problems_of, feeds) for problem in of_feed]:
         raise FeedError("; ".join(problems))
-    return read_feeds(spark, source, feeds)
-
-
-def _schema_problems(spark: SparkSession, folder: str, feed: Feed) -> list[str]:
-    try:
-        stored = dict(spark.read.parquet(feed_path(folder, feed)).dtypes)
-    except AnalysisException as error:
-        return [f"feed {feed.name} cannot be read ({error.getCondition()})"]
-    declared = {field.name: field.dataType.simpleString() for field in feed.raw_schema}
-    return [
-        f"{feed.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
-        for name, kind in declared.items()
-        if stored.get(name) != kind
-    ]
 
 
 def stream_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed], max_files: int | None = None) -> RawFeeds:
     """The feeds as file streams. New files may be dropped into a feed's directory at any time."""
+    _check_schemas(spark, folder, feeds, may_be_empty=True)
 
     def stream(feed: Feed) -> DataFrame:
         reader = spark.readStream.schema(feed.raw_schema)

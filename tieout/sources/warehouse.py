@@ -7,10 +7,12 @@ or removed, so a job can stop at any point and simply be run again. One job writ
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -26,6 +28,8 @@ from tieout.runtime.scratch import materialize, output_folder
 DATA = "data"
 RELEASES = "_releases"
 WRITE_ID = "write_id"
+# A cycle, or a table that is not divided, never has more folders than this.
+MAX_FOLDERS = 12
 
 
 class MissingTableError(LookupError):
@@ -38,7 +42,7 @@ def _release_file(number: int) -> str:
 
 def _cycle_of(folder: str) -> str | None:
     _, is_partition, cycle = folder.partition(f"/{CYCLE}=")
-    return unquote(cycle) if is_partition else None
+    return unquote(cycle.partition("/")[0]) if is_partition else None
 
 
 class Release:
@@ -59,23 +63,28 @@ class Release:
 
     def read(self, name: str, cycles: Collection[str] | None = None, with_write_id: bool = False) -> DataFrame:
         """A table, or some ``cycles`` of one that is divided by cycle, without even listing the others."""
-        spark, base = self.warehouse.spark, self._base(name)
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if with_write_id:
-            schema.add(WRITE_ID, "string")
-        paths = [f"{base}/{folder}" for folder in self.folders(name) if cycles is None or _cycle_of(folder) in cycles]
-        if not paths:
-            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return read_parquet(spark, schema, *paths, basePath=base)
+        return self._read(name, self.locations(name, cycles), with_write_id)
 
-    def locations(self, name: str) -> list[str]:
+    def locations(self, name: str, cycles: Collection[str] | None = None) -> list[str]:
         """The full paths of an output's folders, for tools that read the files themselves."""
         base = self._base(name)
-        return [f"{base}/{folder}" for folder in self.folders(name)]
+        return [f"{base}/{folder}" for folder in self.folders(name) if cycles is None or _cycle_of(folder) in cycles]
+
+    def version(self, names: Sequence[str]) -> str:
+        """A digest that changes whenever one of these outputs does."""
+        return sha256(json.dumps([sorted(self.folders(name)) for name in names]).encode()).hexdigest()
 
     def folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []
 
+    def _read(self, name: str, paths: Sequence[str], with_write_id: bool = False) -> DataFrame:
+        spark, schema = self.warehouse.spark, StructType.fromJson(self.tables[name]["schema"])
+        if with_write_id:
+            schema.add(WRITE_ID, "string")
+        if not paths:
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        return read_parquet(spark, schema, *paths, basePath=self._base(name))
+
     def _base(self, name: str) -> str:
         if name not in self:
             raise MissingTableError(f"{self.warehouse.root.path} has no published {name}")
@@ -119,17 +128,28 @@ class Draft(Release):
         self.tables[name] = {"folders": [f"{WRITE_ID}={self.write_id}"]}
         return self.locations(name)[0]
 
+    def divide(self, name: str, parts: Sequence[str]) -> None:
+        """List a :meth:`new_folder` by its ``parts``, each under ``batch_id=<cycle>``, to replace them one by one."""
+        self.tables[name]["folders"] = [f"{WRITE_ID}={self.write_id}/{part}" for part in parts]
+
     def replace(self, name: str, rows: DataFrame, by_cycle: bool = False) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(name, rows, by_cycle)
+        folders = self._write(name, rows, by_cycle, self.write_id)
+        self.tables[name] = {"folders": folders, "schema": rows.schema.jsonValue()}
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, by_cycle: bool = False) -> DataFrame:
         """Add ``rows`` to the table and return just them, as stored."""
+        earlier = self._compacted(name, by_cycle)
         added = self.replace(name, rows, by_cycle)
-        self.folders(name).extend(self.base.folders(name))
+        self.folders(name).extend(earlier)
         return added
 
+    def withdraw(self, *names: str) -> None:
+        """Stop listing outputs that no longer agree with the rest."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def keep_other_cycles(self, name: str, replaced: Collection[str]) -> None:
         """After writing only the ``replaced`` cycles of a table, let the others keep their published files."""
         kept = [folder for folder in self.base.folders(name) if _cycle_of(folder) not in replaced]
@@ -137,11 +157,13 @@ class Draft(Release):
             raise ValueError(f"{name} is not divided by cycle")
         self.folders(name).extend(kept)
 
-    def changes(self, arrived: DataFrame, keys: Sequence[str], tables: Sequence[str]) -> Changes:
-        """What the rows in ``arrived`` touch in the published ``tables``. The keys include the cycle."""
-        cycles = cycles_in(arrived)
+    def changes(
+        self, arrived: DataFrame, keys: Sequence[str], tables: Sequence[str], whole_cycles: Collection[str] = ()
+    ) -> Changes:
+        """What the rows in ``arrived``, and ``whole_cycles``, touch in the ``tables``. The keys include the cycle."""
+        cycles = sorted({*cycles_in(arrived), *whole_cycles})
         stored = set().union(*map(self.base.cycles, tables))
-        revised = [cycle for cycle in cycles if cycle in stored]
+        revised = [cycle for cycle in cycles if cycle in stored and cycle not in whole_cycles]
         late_keys = arrived.where(F.col(CYCLE).isin(revised)).select(*keys).distinct()
         return Changes(cycles, revised, materialize(late_keys) if revised else None)
 
@@ -149,7 +171,7 @@ class Draft(Release):
         """Put ``rows`` in place of the stored rows of the changed keys. Untouched cycles keep their files."""
         if changes.revised:
             rows = rows.unionByName(changes.in_revised(self.read(name, changes.revised), "anti"))
-        self._write(name, rows, by_cycle=True)
+        self.replace(name, rows, by_cycle=True)
         self.keep_other_cycles(name, changes.cycles)
 
     def publish(self, only: Collection[str] | None = None) -> None:
@@ -160,13 +182,30 @@ class Draft(Release):
             listing = {"tables": tables, "marks": self.base.marks}
         self.warehouse.root.create_text(_release_file(self.number), json.dumps(listing))
 
-    def _write(self, name: str, rows: DataFrame, by_cycle: bool) -> None:
-        path = self.new_folder(name)
-        parquet_writer(rows, [CYCLE] if by_cycle else []).save(path)
-        self.tables[name]["schema"] = rows.schema.jsonValue()
-        if by_cycle:
-            parts = [part for part in Folder(self.warehouse.spark, path).names() if part.startswith(CYCLE)]
-            self.tables[name]["folders"] = [f"{WRITE_ID}={self.write_id}/{part}" for part in parts]
+    def _write(self, name: str, rows: DataFrame, by_cycle: bool, write_id: str) -> list[str]:
+        folder = f"{WRITE_ID}={write_id}"
+        parquet_writer(rows, [CYCLE] if by_cycle else []).save(f"{self.warehouse.root.path}/{DATA}/{name}/{folder}")
+        if not by_cycle:
+            return [folder]
+        parts = self.warehouse.root.names(f"{DATA}/{name}/{folder}")
+        return [f"{folder}/{part}" for part in parts if part.startswith(CYCLE)]
+
+    def _compacted(self, name: str, by_cycle: bool) -> list[str]:
+        """A table's published folders, after copying the small ones of every crowded cycle into a new one.
+
+        A folder more than twice the size of all smaller ones together stays, so a row is seldom copied.
+        """
+        of_cycle, small = defaultdict(list), []
+        for folder in self.base.folders(name):
+            of_cycle[_cycle_of(folder)].append(folder)
+        for crowded in (folders for folders in of_cycle.values() if len(folders) >= MAX_FOLDERS):
+            sizes, folders = zip(*sorted((self.warehouse.root.size(f"{DATA}/{name}/{it}"), it) for it in crowded))
+            small += folders[: next((n for n in range(2, len(sizes)) if sizes[n] > 2 * sum(sizes[:n])), None)]
+        kept = [folder for folder in self.base.folders(name) if folder not in small]
+        if small:
+            rows = self.base._read(name, [f"{self.base._base(name)}/{folder}" for folder in small])
+            kept += self._write(name, rows if by_cycle else rows.hint("rebalance"), by_cycle, f"{self.write_id}c")
+        return kept
 
 
 class Warehouse:

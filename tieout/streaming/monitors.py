@@ -1,11 +1,10 @@
-"""Early signals from arriving rows, as stateful aggregations whose updates are upserted into tables.
+"""Early signals from arriving rows.
 
-Every aggregate used is a count, sum, minimum or maximum, so state has a fixed size per key and the
-order of arrival cannot matter.
+Every aggregate used is a count, sum, minimum or maximum, so the order of arrival cannot matter. What
+grows with the book, by unit or by amount, is kept in tables divided by cycle, of which a micro-batch reads
+only those it touches. Only the weekly totals, which grow with the calendar, are stream state.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,12 @@ from tieout.plans.verdicts import stated_units
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
 from tieout.sources.feeds import stream_feeds
-from tieout.sources.warehouse import Draft, Warehouse
+from tieout.sources.warehouse import Draft, Warehouse, cycles_in
 from tieout.streaming.runner import run_stream
 
+LANDED_SUMMARIES = "landed_summary_records"
 RC_CHECKS = "rc_checks"
+AMOUNT_TALLIES = "amount_tallies"
 DUPLICATE_ALERTS = "duplicate_alerts"
 WEEKLY_PAYMENTS = "weekly_payments"
 
@@ -33,14 +34,22 @@ def rc_readiness(records: DataFrame) -> DataFrame:
     return stated_units(records).selectExpr(*UNIT, "summaries_seen", *once_ready)
 
 
-def repeated_amounts(records: DataFrame) -> DataFrame:
-    """The non-zero amounts that occur more than once in a unit's ledger, honest or not."""
-    lines = records.where("NOT is_summary AND account_id IS NOT NULL AND cents <> 0")
-    tallies = lines.groupBy("check_name", *UNIT, "cents").agg(
-        F.expr("count(*) AS occurrences"),
-        F.expr("min(record_id) AS first_record_id"),
-        F.expr(f"max({STAMP}) AS last_seen_at"),
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("check_name", *UNIT, "cents").agg(
+        F.expr("sum(occurrences) AS occurrences"),
+        F.expr("min(first_record_id) AS first_record_id"),
+        F.expr("max(last_seen_at) AS last_seen_at"),
     )
+
+
+def amount_tallies(records: DataFrame) -> DataFrame:
+    """How often each non-zero amount occurs in a unit's ledger, with its first id and its latest time."""
+    lines = records.where("NOT is_summary AND account_id IS NOT NULL AND cents <> 0")
+    return _add_up(lines.selectExpr("*", "1 AS occurrences", "record_id AS first_record_id", f"{STAMP} AS last_seen_at"))
+
+
+def repeated_amounts(tallies: DataFrame) -> DataFrame:
+    """The tallied amounts that occur more than once, honest or not."""
     return tallies.where("occurrences > 1").select(
         F.expr("check_name AS ledger"),
         *UNIT,
@@ -59,12 +68,20 @@ def weekly_totals(payments: DataFrame) -> DataFrame:
     return weeks.agg(F.expr("count(*) AS payment_rows"), dollars("coalesce(sum(cents), 0)", "total_amount"))
 
 
-def _upsert_by_cycle(table: str, keys: Sequence[str]) -> Callable[[Draft, DataFrame], None]:
-    def upsert(draft: Draft, batch: DataFrame) -> None:
-        updated = materialize(batch, session=draft.warehouse.spark)
-        draft.upsert(table, updated, draft.changes(updated, keys, [table]))
+def _update_rc_checks(draft: Draft, batch: DataFrame) -> None:
+    changes = draft.changes(draft.append(LANDED_SUMMARIES, batch, by_cycle=True), UNIT, [RC_CHECKS])
+    draft.upsert(RC_CHECKS, rc_readiness(changes.select_from(draft.read(LANDED_SUMMARIES, changes.cycles))), changes)
+
 
-    return upsert
+def _update_alerts(draft: Draft, batch: DataFrame) -> None:
+    tallies = materialize(amount_tallies(batch), session=draft.warehouse.spark)
+    cycles = cycles_in(tallies)
+    if AMOUNT_TALLIES in draft:
+        tallies = _add_up(tallies.unionByName(draft.read(AMOUNT_TALLIES, cycles)))
+    stored = draft.replace(AMOUNT_TALLIES, tallies, by_cycle=True)
+    draft.replace(DUPLICATE_ALERTS, repeated_amounts(stored), by_cycle=True)
+    for table in (AMOUNT_TALLIES, DUPLICATE_ALERTS):
+        draft.keep_other_cycles(table, cycles)
 
 
 def _upsert_weeks(draft: Draft, batch: DataFrame) -> None:
@@ -81,8 +98,8 @@ def stream_rc_check(
 ) -> DataFrame:
     """Track which units have all four summaries, and check their R-C as soon as they do."""
     warehouse = Warehouse(spark, dest)
-    units = rc_readiness(stage_records(stream_feeds(spark, source, SUMMARY_FEEDS, max_files)))
-    run_stream(units, warehouse, RC_CHECKS, _upsert_by_cycle(RC_CHECKS, UNIT), every)
+    summaries = stage_records(stream_feeds(spark, source, SUMMARY_FEEDS, max_files))
+    run_stream(summaries, warehouse, RC_CHECKS, _update_rc_checks, every)
     return warehouse.read(RC_CHECKS)
 
 
@@ -92,9 +109,8 @@ def stream_duplicate_alerts(
 ) -> DataFrame:
     """Warn of repeated amounts as detail lines arrive, without waiting for the summaries."""
     warehouse = Warehouse(spark, dest)
-    alerts = repeated_amounts(stage_records(stream_feeds(spark, source, DETAIL_FEEDS, max_files)))
-    upsert = _upsert_by_cycle(DUPLICATE_ALERTS, ["ledger", *UNIT, "amount"])
-    run_stream(alerts, warehouse, DUPLICATE_ALERTS, upsert, every)
+    lines = stage_records(stream_feeds(spark, source, DETAIL_FEEDS, max_files))
+    run_stream(lines, warehouse, DUPLICATE_ALERTS, _update_alerts, every)
     return warehouse.read(DUPLICATE_ALERTS)
 
 

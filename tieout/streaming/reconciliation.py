@@ -4,12 +4,14 @@ The repair cannot be kept as running state: a late row may undo it. So these job
 a history table, and recompute from there the units that each micro-batch touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.incremental import recompute_units
+from tieout.jobs.incremental import copy_dimension, recompute_units
 from tieout.model import CYCLE_FEEDS, PAYMENT, UNIT
 from tieout.plans.ledgers import ledger_checks, present_rollup
-from tieout.plans.marts import FACTS, VERDICTS
+from tieout.plans.marts import FACTS, VERDICTS, note_data_time
 from tieout.plans.staging import stage_records
 from tieout.runtime.commands import command
 from tieout.sources.feeds import stream_feeds
@@ -21,10 +23,12 @@ LANDED_PAYMENTS = "landed_payment_records"
 PAYMENT_CHECKS = "payment_checks"
 
 
-def _update_verdicts(draft: Draft, batch: DataFrame) -> None:
+def _update_verdicts(draft: Draft, batch: DataFrame, source: str) -> None:
     arrived = draft.append(LANDED_RECORDS, batch, by_cycle=True)
     changes = draft.changes(arrived, UNIT, FACTS)
     recompute_units(draft, draft.read(LANDED_RECORDS, changes.cycles), changes)
+    note_data_time(draft, arrived, in_addition=True)
+    copy_dimension(draft, source)
 
 
 def _update_payment_checks(draft: Draft, batch: DataFrame) -> None:
@@ -42,7 +46,7 @@ def refresh_stream(
     """Keep the verdicts and audit facts current as feed files arrive, and return the stored verdicts."""
     warehouse = Warehouse(spark, dest)
     records = stage_records(stream_feeds(spark, source, CYCLE_FEEDS, max_files))
-    run_stream(records, warehouse, "verdicts", _update_verdicts, every)
+    run_stream(records, warehouse, "verdicts", partial(_update_verdicts, source=source), every)
     return warehouse.read(VERDICTS)
 
 
