@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import literal_table, sql_text, stack
@@ -102,18 +102,13 @@ def _sightings(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     return stack(scans).where("rule IS NOT NULL")
 
 
-def evaluate(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule with its ``violations`` and ``status``, failures first.
+def count_violations(relations: Relations, rules: Sequence[Rule]) -> dict[Rule, int]:
+    """How often each rule is broken.
 
     ``unique`` counts the values that repeat and ``accepted_values`` the different unlisted values;
     the other kinds count rows. All rules share a single shuffle, of values already counted on the
     map side, so a foreign key needs no join and a dominant value causes no skew.
     """
-    spark = next(iter(relations.values())).sparkSession
-    declared = literal_table(
-        spark,
-        [{"rule": n, "kind": r.kind, "relation": r.relation, "subject": r.subject} for n, r in enumerate(rules)],
-    )
     values = _sightings(relations, rules).groupBy("rule", "value").agg(
         F.expr("count_if(NOT is_parent) AS seen"), F.expr("bool_or(is_parent) AS has_parent")
     )
@@ -123,16 +118,23 @@ def evaluate(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
         WHEN '{ACCEPTED_VALUES}' THEN 1
         ELSE IF(has_parent, 0, seen)
     END"""
-    counts = values.groupBy("rule").agg(F.expr(f"sum({violations}) AS violations"))
-    # One row per declared rule, here and in the single sorted partition below.
-    report = declared.join(F.broadcast(counts), "rule", "left").selectExpr(
-        "kind",
-        "relation",
-        "subject",
-        "coalesce(violations, 0) AS violations",
-        "IF(violations > 0, 'FAIL', 'PASS') AS status",
-    )
-    return report.coalesce(1).sortWithinPartitions(*REPORT_ORDER)
+    counts = dict(values.groupBy("rule").agg(F.expr(f"sum({violations})")).collect())
+    return {rule: counts.get(number, 0) for number, rule in enumerate(rules)}
+
+
+def report(spark: SparkSession, violations: Mapping[Rule, int]) -> DataFrame:
+    """One row per rule with its ``violations`` and ``status``, failures first."""
+    rows = [
+        {"kind": rule.kind, "relation": rule.relation, "subject": rule.subject, "violations": count}
+        for rule, count in violations.items()
+    ]
+    results = literal_table(spark, rows).selectExpr("*", "IF(violations > 0, 'FAIL', 'PASS') AS status")
+    return results.coalesce(1).sortWithinPartitions(*REPORT_ORDER)
+
+
+def evaluate(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
+    """The :func:`report` on these rules."""
+    return report(next(iter(relations.values())).sparkSession, count_violations(relations, rules))
 
 
 def summarise(report: DataFrame) -> DataFrame:
