@@ -52,7 +52,8 @@ def replayed_lines(entries: DataFrame, states: DataFrame) -> DataFrame:
 
     def repeated(rows: DataFrame, groups: Groups) -> DataFrame:
         equal = [*CHECK_KEY, "amount"]
-        ranked = groups.running(groups.running(rows, equal, ["record_id"], "by_id"), equal, [STAMP, "record_id"], "by_time")
+        numbered = groups.running(rows, equal, ["record_id"], "by_id")
+        ranked = groups.running(numbered, equal, [STAMP, "record_id"], "by_time")
         # No copy falls back by more than the slip, so this many stand before a line from the moment it arrives.
         counted = groups.totals(ranked, equal, copies="count(*)", slip="max(by_id - by_time)")
         return counted.where("copies > 1").selectExpr(*rows.columns, "by_id - slip - 1 AS surely_before")

@@ -64,14 +64,14 @@ def register_layers(spark: SparkSession, warehouse: str, database: str | None =
 
 def _list_in_catalog(release: Release, marts: dict[str, DataFrame], database: str) -> None:
     """Point external tables at the release's folders. No data is copied, and dropping one deletes none."""
-    spark = release.warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(release.warehouse.root.path + '/_catalog')}")
+    spark, folder = release.warehouse.spark, f"{release.warehouse.root.path}/_catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(folder)}")
     for table in (f"`{database}`.{mart}" for mart in marts):
         if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} was not published by this job, and replacing it would delete its data")
     for mart, rows in marts.items():
         table, is_divided = f"`{database}`.{mart}", mart != DIMENSION
-        home = f"{release.warehouse.root.path}/_catalog/{mart}" if is_divided else release.locations(mart)[0]
+        home = f"{folder}/{mart}" if is_divided else release.locations(mart)[0]
         layout = f"PARTITIONED BY ({CYCLE})" if is_divided else ""
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet {layout} LOCATION {sql_text(home)}")

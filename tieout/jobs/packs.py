@@ -30,7 +30,7 @@ READABLE_EXPORT = "pack_export_report"
 
 
 def write_packs(warehouse: Warehouse, chosen: Sequence[str]) -> None:
-    """Publish the packs of the ``chosen`` cycles. Only they and their predecessors are read, and no other pack changes."""
+    """Publish the packs of the ``chosen`` cycles. Only they and their predecessors are read."""
     with warehouse.publishing() as draft:
         known, is_chosen = sorted(draft.cycles(VERDICTS)), F.col(CYCLE).isin(list(chosen))
         predecessors = [earlier for earlier, cycle in zip(known, known[1:]) if cycle in chosen]

@@ -41,7 +41,8 @@ def write_cycle_files(draft: Draft, export: DataFrame) -> list[str]:
     One range-partitioned write makes them all, so a large cycle is several files in name order.
     """
     written = Folder(export.sparkSession, draft.new_folder(CSV_EXPORTS))
-    csv_writer(in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle")).partitionBy("cycle").save(written.path)
+    ordered = in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle")
+    csv_writer(ordered).partitionBy("cycle").save(written.path)
     cycles = [name.removeprefix("cycle=") for name in written.names() if name.startswith("cycle=")]
     for cycle in cycles:
         written.rename(f"cycle={cycle}", f"{CYCLE}={cycle}/{EXPORT}_{cycle}")

@@ -45,7 +45,8 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 def amount_tallies(records: DataFrame) -> DataFrame:
     """How often each non-zero amount occurs in a unit's ledger, with its first id and its latest time."""
     lines = records.where("NOT is_summary AND account_id IS NOT NULL AND cents <> 0")
-    return _add_up(lines.selectExpr("*", "1 AS occurrences", "record_id AS first_record_id", f"{STAMP} AS last_seen_at"))
+    singles = lines.selectExpr("*", "1 AS occurrences", "record_id AS first_record_id", f"{STAMP} AS last_seen_at")
+    return _add_up(singles)
 
 
 def repeated_amounts(tallies: DataFrame) -> DataFrame:
