@@ -73,13 +73,14 @@ def hamming_neighbours(fingerprints: DataFrame, radius: int, tile_rows: int = TI
     crowded = materialize(sizes.where("tiles > 1"))
 
     own_tile = F.expr("pmod(hash(fingerprint), coalesce(tiles, 1))").alias("tile")
-    tables = lookup(members, crowded, bucket).groupBy(*bucket, own_tile).agg(F.expr("collect_list(fingerprint) AS held"))
+    tiles = lookup(members, crowded, bucket).groupBy(*bucket, own_tile)
+    tables = tiles.agg(F.collect_list("fingerprint").alias("held"))
     # It is enough that each pair is probed from its smaller key.
     flipped = members.withColumn("flip", F.explode(balls[F.col("segment")])).where("key ^ flip >= key")
     probes = lookup(flipped.selectExpr("fingerprint", "segment", "key ^ flip AS key"), crowded, bucket).selectExpr(
         "fingerprint AS node", *bucket, "explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile"
     )
-    fetched = probes.join(tables.hint("shuffle_hash"), [*bucket, "tile"])
+    fetched = probes.join(tables, [*bucket, "tile"])
     is_near = f"other -> bit_count(node ^ other) <= {radius} AND other <> node"
     return fetched.where(f"exists(held, {is_near})").selectExpr("node", f"filter(held, {is_near}) AS neighbours")
 
