@@ -1,12 +1,14 @@
 import re
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_native, documents, prose
 from tests.support import bag
 from tieout.llm.quality import STANDARD_RULES, Rule, drop_low_quality, judge_quality, profile_rules
 from tieout.llm.queries import BASE_SIGNALS, quality_verdicts
+from tieout.llm.statements import QUALITY_VERDICTS_SQL
 
 LINES = [prose(seed, 30) for seed in range(4)]
 JUNK = {
@@ -78,3 +80,11 @@ def test_supplied_documents_agree_with_brute_force_and_labels(spark, medium_sour
         assert found[doc_id][1:7] == (*expected, expected[0] < 50 or 2 * expected[4] > expected[0])
     for doc_id, quality in supplied("labels", "doc_id", "quality"):
         assert found[doc_id].kept == (quality == 1 and not found[doc_id].base_failed)
+
+
+def test_the_query_matches_its_sql(spark, tmp_path, supplied):
+    rows = [*ODD_ROWS, *enumerate(JUNK.values()), *supplied("documents", "doc_id", "text")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS SELECT doc_id, text FROM '{tmp_path}/documents.parquet/*.parquet'")
+    assert bag(quality_verdicts(spark, str(tmp_path))) == bag(database.execute(QUALITY_VERDICTS_SQL).fetchall())
