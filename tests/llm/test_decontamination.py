@@ -50,7 +50,8 @@ def test_verbatim_and_reformatted_items_are_always_found(spark, search):
     rows += [(1002, " ".join(halves[:22])), (1003, " ".join(halves[25:])), *ODD_ROWS]
     expected = {length: [(length, 1.0, 20)] for length, _ in ITEMS}
     expected |= {1000: [(33, 1.0, 0)], 1001: [(9, 1.0, 70_000), (17, 1.0, 70_009)]}
-    assert matches(spark, rows, [*ITEMS, ITEMS[2], (1, None), (2, ""), (4, "One"), (None, prose(77))], search) == expected
+    odd_items = [ITEMS[2], (1, None), (2, ""), (4, "One"), (None, prose(77))]
+    assert matches(spark, rows, [*ITEMS, *odd_items], search) == expected
 
 
 def test_lightly_edited_items_are_nearly_always_found(spark):

@@ -22,7 +22,7 @@ def blend(seed: int, words: int, **shares: float) -> str:
 def model(spark):
     """Domains that share most of their words, so that memberships are soft."""
     domains = ["code", "news", "web"] * 40
-    rows = [(n, blend(n, 200, **{"code": 1, "news": 1, "web": 1, domain: 2}), domain) for n, domain in enumerate(domains)]
+    rows = [(n, blend(n, 200, **dict.fromkeys(domains, 1) | {domain: 2}), domain) for n, domain in enumerate(domains)]
     return fit_domains(spark.createDataFrame([*rows, (500, None, "web"), (None, "web1", None)], LABELLED))
 
 
@@ -80,5 +80,6 @@ def test_supplied_languages_reach_their_weights(spark, medium_source, supplied):
     language, tokens, plan = dict(supplied("documents", "doc_id", "lang")), Counter(), rates.collect()
     for row in plan:
         tokens[language[row.doc_id]] += row.rate * row.n_tokens
-    assert {name: n / tokens.total() for name, n in tokens.items()} == pytest.approx(LANGUAGE_MIXTURE.weights, abs=0.005)
+    shares = {name: count / tokens.total() for name, count in tokens.items()}
+    assert shares == pytest.approx(LANGUAGE_MIXTURE.weights, abs=0.005)
     assert sum(row.domain == language[row.doc_id] for row in plan) > 0.98 * len(language)

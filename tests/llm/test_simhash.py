@@ -66,7 +66,8 @@ def test_one_row_of_each_component_stays(spark, rows):
 def test_every_pair_within_the_radius_is_found_in_crowded_buckets(spark, radius):
     draw = random.Random(radius)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    values = {draw.choice(centres) ^ sum(1 << n for n in draw.sample(range(64), draw.randint(0, 5))) for _ in range(500)}
+    flips = [sum(1 << n for n in draw.sample(range(64), draw.randint(0, 5))) for _ in range(500)]
+    values = {draw.choice(centres) ^ flip for flip in flips}
     signed = [value - 2**63 for value in values]
     stored = materialize(spark.createDataFrame([(value,) for value in signed], "fingerprint bigint"))
     links = hamming_neighbours(stored, radius, tile_rows=8).collect()

@@ -78,7 +78,8 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), split(or_empty("text")).alias("words"))
     last = f"greatest(size(words) - {PASSAGE_WORDS}, 0)"
     starts = f"array_union(sequence(0, {last}, {PASSAGE_WORDS // 2}), array({last}))"
-    cut = items.selectExpr("item_id", f"explode(transform({starts}, at -> slice(words, at + 1, {PASSAGE_WORDS}))) words")
+    passages = f"transform({starts}, at -> slice(words, at + 1, {PASSAGE_WORDS}))"
+    cut = items.selectExpr("item_id", f"explode({passages}) AS words")
     return cut.where(F.size("words") >= search.shingle_words).distinct()
 
 

@@ -48,7 +48,8 @@ class DomainModel:
         priors = constant(self.log_priors, "array<double>")
         logits = F.zip_with("evidence", priors, lambda evidence, prior: evidence / damping + prior)
         softmax = "transform(logits, own -> 1 / aggregate(logits, 0D, (total, other) -> total + exp(other - own)))"
-        return summed.withColumn("logits", logits).selectExpr(*IDENTITY, "repeats", "n_tokens", f"{softmax} AS posterior")
+        scored = summed.withColumn("logits", logits)
+        return scored.selectExpr(*IDENTITY, "repeats", "n_tokens", f"{softmax} AS posterior")
 
 
 def fit_domains(labelled: DataFrame, rows_per_domain: int = ROWS_PER_DOMAIN) -> DomainModel:

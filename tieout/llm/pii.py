@@ -60,7 +60,8 @@ def find_personal_data(
 
     candidates = mentions.where("kind IS NULL").select(SERIAL, "start", "end", "instance")
     span = F.struct("start", "end", "kind", "confidence", F.lit(False).alias("is_strict"))
-    discovered = lookup(candidates, learned, ["instance"], "inner").groupBy(SERIAL).agg(F.collect_list(span).alias("new"))
+    confirmed = lookup(candidates, learned, ["instance"], "inner")
+    discovered = confirmed.groupBy(SERIAL).agg(F.collect_list(span).alias("new"))
     strict = f"""transform(filter(mentions, m -> m.kind <> '{INVALID}'),
         m -> named_struct('start', m.start, 'end', m.end, 'kind', m.kind, 'confidence', 1D, 'is_strict', true))"""
     both = lookup(scanned.selectExpr(SERIAL, "doc_id", f"{strict} AS strict"), materialize(discovered), [SERIAL])
@@ -90,8 +91,8 @@ def _bootstrap(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     for _ in range(bootstrap.max_hops):
         edges = materialize(edges)
         patterns = materialize(_confident_patterns(edges, bootstrap))
-        vouched = lookup(edges.where("kind IS NULL").drop("kind", "confidence"), patterns, ["pattern", "shape"], "inner")
-        found = materialize(_likeliest(vouched))
+        unknown = edges.where("kind IS NULL").drop("kind", "confidence")
+        found = materialize(_likeliest(lookup(unknown, patterns, ["pattern", "shape"], "inner")))
         if found.isEmpty():
             break
         filled = {name: F.coalesce(name, f"best.{name}") for name in ("kind", "confidence")}
