@@ -70,10 +70,14 @@ def test_shared_instructions_are_weak_evidence(spark):
     assert found == {2: [(7, 1.0, 0)]}
 
 
-def test_dropping_keeps_clean_rows_whole(spark):
-    docs = documents(spark, [*ODD_ROWS, (1, f"{prose(1)} {ITEMS[3][1]}")])
-    assert bag(drop_contaminated(docs, benchmark(spark, ITEMS))) == bag(documents(spark, ODD_ROWS))
-    assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS) + 1
+@pytest.mark.parametrize("search", [Search(), Search(block_passages=8)])
+def test_dropping_keeps_clean_rows_whole(spark, search):
+    docs = documents(spark, [*ODD_ROWS, *((9009, f"{prose(1)} {text}") for _, text in ITEMS)])
+    assert bag(drop_contaminated(docs, benchmark(spark, ITEMS), search)) == bag(documents(spark, ODD_ROWS))
+
+
+def test_empty_tables(spark):
+    assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
     assert matches(spark, [], ITEMS) == {}
 
 

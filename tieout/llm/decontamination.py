@@ -5,7 +5,7 @@ fingerprint lies within a radius of it (:mod:`tieout.llm.window_index`). A candi
 window's word shingles are similar to the item's, by exact weighted Jaccard similarity. A shingle
 weighs less the more items have it, so the instructions that a benchmark repeats prove little.
 
-The benchmark goes to the documents, in blocks of bounded size. The documents are never shuffled.
+The benchmark goes to the documents in blocks of bounded size, and each block is one pass over them.
 """
 
 import re
@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tieout.llm.documents import IDENTITY, identity, private_name, with_decision
 from tieout.llm.expressions import or_empty, sliding
 from tieout.llm.window_index import WindowIndex
+from tieout.operators.frames import stack
 from tieout.runtime.scratch import materialize
 
 WORD = re.compile(r"\w+")
@@ -58,12 +60,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     their result, repeated items count once, an empty benchmark matches nothing, an empty table gives
     no rows, and other columns are ignored.
     """
-    return docs.select("doc_id", _matches(benchmark, search).alias("matches"))
+    return _with_matches(docs.select("doc_id", "text"), benchmark, search, "matches").drop("text")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(benchmark, search)) == 0)
+    matches = private_name()
+    return _with_matches(docs, benchmark, search, matches).where(F.size(matches) == 0).drop(matches)
 
 
 def _words(text: str) -> list[str]:
@@ -83,7 +86,8 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     return cut.where(F.size("words") >= search.shingle_words).distinct()
 
 
-def _matches(benchmark: DataFrame, search: Search) -> Column:
+def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
+    """One block is searched as the documents go by. Any others are searched before, and only their hits stored."""
     passages = materialize(_passages(benchmark, search))
     n_passages, n_items = passages.select(F.count("*"), F.count_distinct(F.struct("item_id"))).first()
     n_blocks = n_passages // search.block_passages + 1
@@ -108,7 +112,15 @@ def _matches(benchmark: DataFrame, search: Search) -> Column:
 
         return scan(or_empty("text"))
 
-    return _best_per_item(F.concat(*map(block_matches, range(n_blocks))))
+    def stored_hits(number: int) -> DataFrame:
+        scanned = docs.select(*identity(), block_matches(number).alias("matches"))
+        return materialize(scanned.selectExpr(*IDENTITY, "explode_outer(matches) AS hit")).where("hit IS NOT NULL")
+
+    earlier = F.array()
+    if n_blocks > 1:
+        hits = stack(map(stored_hits, range(1, n_blocks))).groupBy(*IDENTITY).agg(F.collect_set("hit").alias("hits"))
+        docs, earlier = with_decision(docs, materialize(hits), "hits", name, "left"), F.coalesce(name, earlier)
+    return docs.withColumn(name, _best_per_item(F.concat(earlier, block_matches(0))))
 
 
 def _best_per_item(matches: Column) -> Column:

@@ -25,11 +25,11 @@ def private_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def with_decision(docs: DataFrame, decisions: DataFrame, decision: str, name: str) -> DataFrame:
-    """The documents that ``decisions`` lists, with its column ``decision`` added as ``name``.
+def with_decision(docs: DataFrame, decisions: DataFrame, decision: str, name: str, how: str = "inner") -> DataFrame:
+    """Join the documents to ``decisions``, of which the column ``decision`` is added as ``name``.
 
     ``decisions`` is stored and has each ``IDENTITY`` once. If it is small enough to broadcast, no text is shuffled.
     """
     keys = [private_name() for _ in IDENTITY]
     table = decisions.select(*IDENTITY, decision).toDF(*keys, name)
-    return lookup(docs.withColumns(dict(zip(keys, identity()))), table, keys, "inner").drop(*keys)
+    return lookup(docs.withColumns(dict(zip(keys, identity()))), table, keys, how).drop(*keys)
