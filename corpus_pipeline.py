@@ -5,6 +5,8 @@ stored as Parquet in the shared scratch folder and read again by the next, so th
 part of one stage at most. All stages but the last return the documents' own columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from tieout.llm.quality import drop_low_quality
 from tieout.llm.queries import LANGUAGE_MIXTURE, language_model, read_table, stored_token_digests
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.runtime.scratch import materialize
+from tieout.runtime.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str, dest: str | None = None) -> DataFrame:
     for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
     return output(spark, docs, sf_dir, dest)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("dest", help="a new folder for the token shards")
+    arguments = parser.parse_args()
+    report = run(build_session("corpus pipeline"), arguments.source, arguments.dest)
+    report.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
