@@ -24,7 +24,11 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         scoped = concurrently(spark, stored_file, range(2))
         assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists() for file in scoped)
     assert lasting.exists() and not any(file.exists() for file in scoped)
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_local_session_gets_a_folder_without_any_setting_being_changed():
+    read_only = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert Path(urlparse(shared_folder(read_only)).path).is_dir() and not read_only.conf
 
 
 def test_a_cluster_must_name_its_shared_folder():
