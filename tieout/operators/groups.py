@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tieout.operators.skew import SERIAL, hot_keys, lookup, pinned, running_total, windowed_running_total
 from tieout.runtime.scratch import materialize
 
+# Spark sorts by the first eight bytes of the first key before it looks at whole rows. Ids such as
+# ACCT-000042 all begin alike, so a hash of the keys leads the sort instead.
+_SORT_PREFIX = "_sort_prefix"
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -28,9 +32,17 @@ class Groups:
     running: Callable[..., DataFrame]
 
 
+def _prefixed(rows: DataFrame, keys: Sequence[str]) -> Sequence[str]:
+    return [_SORT_PREFIX, *keys] if _SORT_PREFIX in rows.columns else keys
+
+
+def _windowed_running(rows: DataFrame, keys: Sequence[str], *summing) -> DataFrame:
+    return windowed_running_total(rows, _prefixed(rows, keys), *summing)
+
+
 def _windowed_totals(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = (), **aggregates: str) -> DataFrame:
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    group = everything.partitionBy(*keys).orderBy(*then_by)
+    group = everything.partitionBy(*_prefixed(rows, keys)).orderBy(*then_by)
     return rows.withColumns({name: F.expr(sql).over(group) for name, sql in aggregates.items()})
 
 
@@ -40,7 +52,7 @@ def _joined_totals(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str]
     return lookup(stored, materialize(totals), keys)
 
 
-_WHOLE = Groups(_windowed_totals, windowed_running_total)
+_WHOLE = Groups(_windowed_totals, _windowed_running)
 _SPREAD = Groups(_joined_totals, running_total)
 
 
@@ -51,7 +63,6 @@ def per_group(rows: DataFrame, keys: Sequence[str], logic: Callable[[DataFrame,
     of the ordinary groups. Finding the hot groups takes a scan of the key columns.
     """
     hot = hot_keys(rows, keys)
-    if hot is None:
-        return logic(rows.repartition(*keys), _WHOLE)
-    ordinary = logic(rows.where(~hot).repartition(*keys), _WHOLE)
-    return ordinary.unionByName(logic(rows.where(hot), _SPREAD).drop(SERIAL))
+    shuffled = (rows if hot is None else rows.where(~hot)).repartition(*keys)
+    ordinary = logic(shuffled.withColumn(_SORT_PREFIX, F.xxhash64(*keys)), _WHOLE).drop(_SORT_PREFIX)
+    return ordinary if hot is None else ordinary.unionByName(logic(rows.where(hot), _SPREAD).drop(SERIAL))
