@@ -8,6 +8,7 @@ import pytest
 from tests.support import bag
 from tieout.operators import rules
 from tieout.operators.rules import Rule
+from tieout.quality import standard
 from tieout.quality.standard import STANDARD_RULES, improper_zeroing, unflagged_failures
 
 
@@ -60,6 +61,7 @@ def test_the_standard_rules():
     kinds = {"unique": 14, "not_null": 22, "relationships": 4, "accepted_values": 1, "singular": 2}
     assert Counter(rule.kind for rule in STANDARD_RULES) == kinds
     assert len({(rule.kind, rule.relation, rule.subject) for rule in STANDARD_RULES}) == 43
+    assert Counter(standard.INPUT_RULES + standard.DETAIL_RULES + standard.VERDICT_RULES) == Counter(STANDARD_RULES)
 
 
 def test_zeroed_originals_and_edited_amounts_are_found(spark):
