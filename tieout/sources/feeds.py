@@ -4,6 +4,7 @@ A feed folder holds one Parquet file or directory per feed, named ``<feed>.parqu
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,11 @@ RawFeeds = Mapping[Feed, DataFrame]
 
 
 class FeedError(Exception):
-    """A feed is missing or doesn't have its declared columns."""
+    """A feed is not what it is declared to be."""
+
+
+class MissingFeedError(FeedError):
+    """A feed has no files."""
 
 
 def feed_path(folder: str, feed: Feed) -> str:
@@ -39,42 +44,37 @@ def read_feeds(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS)
     files = [feed for feed in feeds if feed.name not in history]
     if history.number and (absent := [feed.name for feed in files if not has_feed(spark, source, feed)]):
         raise MissingTableError(f"the warehouse {source} has no history of {', '.join(absent)}; run load_raw_feeds")
-    _check_schemas(spark, source, files)
-
-    def read(feed: Feed) -> DataFrame:
-        if feed in files:
-            return spark.read.schema(feed.raw_schema).parquet(feed_path(source, feed))
-        return history.read(feed.name)
-
-    return {feed: read(feed) for feed in feeds}
+    opened = dict(zip(files, concurrently(spark, lambda feed: _read_checked(spark, source, feed), files)))
+    return {feed: opened[feed] if feed in opened else history.read(feed.name) for feed in feeds}
 
 
 def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     return read_feeds(spark, source, [feed])[feed]
 
 
-def _check_schemas(spark: SparkSession, folder: str, feeds: Sequence[Feed], may_be_empty: bool = False) -> None:
-    def problems_of(feed: Feed) -> list[str]:
-        try:
-            stored = dict(spark.read.parquet(feed_path(folder, feed)).dtypes)
-        except AnalysisException as error:
-            return [] if may_be_empty else [f"feed {feed.name} cannot be read ({error.getCondition()})"]
-        declared = {field.name: field.dataType.simpleString() for field in feed.raw_schema}
-        return [
-            f"{feed.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
-            for name, kind in declared.items()
-            if stored.get(name) != kind
-        ]
-
-    if problems := [problem for of_feed in concurrently(spark, problems_of, feeds) for problem in of_feed]:
+def _read_checked(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    try:
+        rows = spark.read.parquet(feed_path(folder, feed))
+    except AnalysisException as error:
+        raise MissingFeedError(f"feed {feed.name} cannot be read ({error.getCondition()})") from error
+    stored = dict(rows.dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in feed.raw_schema}
+    problems = [
+        f"{feed.name}.{name} should be {kind} but is {stored.get(name, 'missing')}"
+        for name, kind in declared.items()
+        if stored.get(name) != kind
+    ]
+    if problems:
         raise FeedError("; ".join(problems))
+    return rows if tuple(stored) == feed.columns else rows.select(*feed.columns)
 
 
 def stream_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed], max_files: int | None = None) -> RawFeeds:
     """The feeds as file streams. New files may be dropped into a feed's directory at any time."""
-    _check_schemas(spark, folder, feeds, may_be_empty=True)
 
     def stream(feed: Feed) -> DataFrame:
+        with suppress(MissingFeedError):
+            _read_checked(spark, folder, feed)
         reader = spark.readStream.schema(feed.raw_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
