@@ -10,7 +10,7 @@ import pytest
 from tests.books import SECOND, THIRD, TIES, Book, account, sound_book
 from tests.support import bag, expected, tiny_tasks
 from tieout.jobs.incremental import refresh_incremental
-from tieout.jobs.intake import REJECTED_LINES, append_cycle, load_history, upsert_accounts
+from tieout.jobs.intake import REJECTED_LINES, append_cycle, load_history, take_in, upsert_accounts
 from tieout.jobs.layers import publish_layers, register_layers, store_layers
 from tieout.jobs.live import refresh_live
 from tieout.jobs.packs import cycle_report_pack
@@ -82,6 +82,16 @@ def test_each_landed_file_is_appended_once(spark, tmp_path, dest):
     assert bag(warehouse.read(PAYMENTS.name)) == stored
 
 
+def test_a_file_may_grow_or_be_replaced_under_its_name(spark, tmp_path, dest):
+    warehouse, file = Warehouse(spark, dest), tmp_path / "landing" / "payments.csv"
+    load_history(warehouse, Book().write(tmp_path), [PAYMENTS])
+    file.parent.mkdir()
+    for numbers in ([1, 2], [1, 2, 2, 3], [4]):
+        file.write_text("".join(f"PAY-00000{n},ACCT-000001,B0001,,Card,1,{THIRD}\n" for n in numbers))
+        take_in(warehouse, str(tmp_path), [PAYMENTS])
+    assert bag(warehouse.read(PAYMENTS.name).select(PAYMENTS.id)) == bag((f"PAY-00000{n}",) for n in (1, 2, 2, 3, 4))
+
+
 def test_an_account_is_inserted_and_then_updated(spark, tmp_path, dest):
     book = sound_book()
     load_history(Warehouse(spark, dest), book.write(tmp_path / "feeds"), [ACCOUNTS])
