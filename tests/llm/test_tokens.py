@@ -5,6 +5,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -14,13 +15,13 @@ from tokenizers import Tokenizer
 
 from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tieout.llm.encoding import DIVIDER, Encoder
+from tieout.llm.encoding import LATIN_LETTERS, Encoder, WordEncoder
 from tieout.llm.queries import TOKENIZER_FILE, token_digests
 from tieout.llm.seekable import ShardReader, ShardWriter
 from tieout.llm.tokens import Vocabulary, read_token_shards, write_token_shards
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-BY_WORD = Vocabulary(str(FOLDER / TOKENIZER_FILE), 1, drops_white_space=True)
+BY_WORD = Vocabulary(str(FOLDER / TOKENIZER_FILE), 1, by_word=True)
 BY_BYTE = Vocabulary(str(FOLDER / "byte_bpe_50k.json"), 50256)
 
 
@@ -66,7 +67,8 @@ def test_a_shard_is_plain_zstandard_with_a_seek_table():
     for doc_id, frame in zip([-1, 0, None], frames):
         writer.add(doc_id, frame)
     writer.finish()
-    assert zstandard.ZstdDecompressor().stream_reader(file.getvalue(), read_across_frames=True).read() == b"".join(frames)
+    stream = zstandard.ZstdDecompressor().stream_reader(file.getvalue(), read_across_frames=True)
+    assert stream.read() == b"".join(frames)
     reader = ShardReader(file)
     assert (reader.doc_ids, reader.starts[:3].tolist()) == ([-1, 0, None], [0, 2, 3])
     assert reader.token_ids(0).tolist() == [70_000, 1]
@@ -77,23 +79,27 @@ def test_a_shard_is_plain_zstandard_with_a_seek_table():
 
 @pytest.fixture(scope="module")
 def encoders():
-    return [Encoder(Path(BY_WORD.path).read_text(), by_word) for by_word in (True, False)]
+    return [kind(Path(BY_WORD.path).read_text()) for kind in (WordEncoder, Encoder)]
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([*" \n\x0b\x1c\xa0\u0301Σ", DIVIDER, "'s", "<|endoftext|>"])))
+AWKWARD = st.sampled_from([*" \n\x0b\x1c\xa0\u0301\u030cΣİ.,'<!", "'s", "<|endoftext|>"])
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.text(max_size=4) | st.text(LATIN_LETTERS, max_size=8) | AWKWARD | st.just(" ")))
 def test_encoding_by_word_changes_nothing(encoders, pieces):
-    by_word, whole = (encoder.encode("".join(pieces).encode()) for encoder in encoders)
+    by_word, whole = (list(encoder.encode(pa.array(["".join(pieces), *pieces]))) for encoder in encoders)
     assert by_word == whole
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_cached_by_word():
     with pytest.raises(ValueError):
-        Encoder(Path(BY_BYTE.path).read_text(), drops_white_space=True)
+        WordEncoder(Path(BY_BYTE.path).read_text())
 
 
 def test_empty_table(spark, dest):
-    assert write_token_shards(documents(spark, []), dest, BY_WORD).count() == read_token_shards(spark, dest).count() == 0
+    assert write_token_shards(documents(spark, []), dest, BY_WORD).count() == 0
+    assert read_token_shards(spark, dest).count() == 0
 
 
 def test_supplied_documents_equal_the_tokenizer(spark, medium_source, supplied):

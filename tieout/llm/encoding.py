@@ -1,60 +1,93 @@
 """Text to token ids with a ``tokenizers`` file, inside a task."""
 
+import struct
+from collections.abc import Iterator, Sequence
+from string import ascii_uppercase, punctuation
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+BYTES_AT_ONCE = 6_000_000
 CACHED_WORDS = 600_000
-MAX_CACHED_BYTES = 48
-WORDS_AT_ONCE = 2000
-DIVIDER = "~"
-# Tokenizers that look across white space give themselves away on this text.
-PROBE = " It's  a\tprobe,\n\nΟΔΟΣ 12 3\x0b́x\x0c?! \r\n's 東京 .\n"
+MAX_CACHED_CHARS = 48
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+# A tokenizer that looks across white space or punctuation gives itself away on this text.
+PROBE = " It's  a\tProbe,\n\nΟΔΟΣ 12 3\x0b́x\x0c?! \r\n's 東京 . Ça, größer!) camelCase dogs' end.\n"
 
 
 class Encoder:
-    """Encodes UTF-8 texts, without special tokens, as packed ids of ``id_type``.
-
-    If the tokenizer ``drops_white_space``, a text's ids are those of its words in a row, and a bounded
-    cache of words saves most of the work. Any other tokenizer is given each text whole.
-    """
+    """Encodes texts, without special tokens, as little-endian ids of ``id_bytes`` each."""
 
-    def __init__(self, tokenizer_json: str, drops_white_space: bool):
+    def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._by_word = drops_white_space
-        self._cache: dict[bytes, bytes] = {}
-        self._divider = self._ids(DIVIDER)
-        if drops_white_space and (len(self._divider) != 1 or self.encode(PROBE.encode()) != self._ids(PROBE).tobytes()):
-            raise ValueError("this tokenizer's ids depend on white space")
-
-    def encode(self, utf8: bytes) -> bytes:
-        if not self._by_word:
-            return self._ids(utf8.decode(errors="replace")).tobytes()
-        words = utf8.split()
-        pieces = list(map(self._cache.get, words))
-        gaps = [at for at, piece in enumerate(pieces) if piece is None]
-        for start in range(0, len(gaps), WORDS_AT_ONCE):
-            some = gaps[start : start + WORDS_AT_ONCE]
-            learned = self._learn(list({words[at] for at in some}))
-            for at in some:
-                pieces[at] = learned[words[at]]
-        return b"".join(pieces)
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode words in one call with a divider after each, or singly if one of them holds the divider's id."""
-        texts = [word.decode(errors="replace") for word in words]
-        ids = self._ids(f" {DIVIDER} ".join([*texts, ""]))
-        ends = np.flatnonzero(ids == self._divider).tolist()
-        if len(ends) == len(words):
-            pieces = [ids[before + 1 : end] for before, end in zip([-1, *ends], ends)]
+        self._id_format = "H" if max(self._tokenizer.get_vocab().values()) < 2**16 else "I"
+        self.id_bytes = len(self.pack([0]))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self._whole(text.as_py()) for text in texts)
+
+    def pack(self, ids: Sequence[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return self.pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+class WordEncoder(Encoder):
+    """Gives the same ids several times faster, for a tokenizer that drops white space and splits off punctuation.
+
+    A text's ids are then those of its words in a row, so each different word of a batch is encoded once,
+    and a bounded cache outlives the batch. Most words are *plain*: Latin letters and closing punctuation.
+    The tokenizer is asked once how it spells each such letter, after which they go straight to its model.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        self._model = self._tokenizer.model
+        self._cache: dict[str, bytes] = {}
+        spelt = {letter: "".join(self._pieces(letter)) for letter in LATIN_LETTERS}
+        self._spellings = str.maketrans(spelt)
+        self._letters = {it for it in spelt if self._pieces(f"a{it}a") == [spelt["a"] + spelt[it] + spelt["a"]]}
+        self._ignores_case = all(spelt[letter] == spelt[letter.lower()] for letter in ascii_uppercase)
+        probe = " ".join([PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        if list(self.encode(pa.array([probe]))) != [self._whole(probe)]:
+            raise ValueError("this tokenizer does not encode word by word")
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        portions = pc.binary_length(texts).to_numpy().cumsum() // BYTES_AT_ONCE
+        for _, first, count in zip(*np.unique(portions, return_index=True, return_counts=True)):
+            split = pc.ascii_split_whitespace(texts.slice(first, count))
+            words = split.flatten().dictionary_encode()
+            by_text = pa.ListArray.from_arrays(split.offsets, self._of_words(words.dictionary).take(words.indices))
+            yield from pc.binary_join(by_text, b"").to_pylist()
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        letters = "".join(sorted(self._letters))
+        is_plain = pc.match_substring_regex(words, f"^[{letters}]+[[:punct:]]*$")
+        stems = pc.ascii_rtrim(pc.ascii_lower(words) if self._ignores_case else words, punctuation)
+        parts = pc.if_else(is_plain, stems, words), pc.if_else(is_plain, pc.utf8_ltrim(words, letters), "")
+        return pc.binary_join_element_wise(*map(self._of_parts, parts), b"")
+
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        distinct, cached = parts.dictionary_encode(), self._cache.get
+        ids = [cached(part) or self._learn(part) for part in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+    def _learn(self, part: str) -> bytes:
+        if part and self._letters.issuperset(part):
+            ids = self.pack([token.id for token in self._model.tokenize(part.translate(self._spellings))])
         else:
-            pieces = map(self._ids, texts)
-        learned = {word: piece.tobytes() for word, piece in zip(words, pieces)}
-        if len(self._cache) < CACHED_WORDS:
-            self._cache.update((word, piece) for word, piece in learned.items() if len(word) <= MAX_CACHED_BYTES)
-        return learned
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+            ids = self._whole(part)
+        if len(self._cache) < CACHED_WORDS and len(part) <= MAX_CACHED_CHARS:
+            self._cache[part] = ids
+        return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer would hand to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normal)]

@@ -56,7 +56,8 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """List the personal data in every document. The counts and the digest cover the strictly formatted spans."""
 
     def listing(spans: str) -> Column:
-        ranked = F.transform(spans, lambda s: F.struct(F.array_position(F.lit(list(KINDS)), s["kind"]), s.alias("span")))
+        kinds = F.lit(list(KINDS))
+        ranked = F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]), s.alias("span")))
         entries = F.transform(F.sort_array(ranked)["span"], lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
@@ -137,7 +138,7 @@ def stored_token_digests(docs: DataFrame, dest: str | None = None, tokenizer_dir
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = output_folder(docs.sparkSession, dest)
-    write_token_shards(docs, folder, Vocabulary(path, END_ID, drops_white_space=True))
+    write_token_shards(docs, folder, Vocabulary(path, END_ID, by_word=True))
     return read_token_shards(docs.sparkSession, folder, packed=True).selectExpr(
         "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )

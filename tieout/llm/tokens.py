@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tieout.llm.encoding import Encoder
+from tieout.llm.encoding import Encoder, WordEncoder
 from tieout.llm.expressions import constant, or_empty
 from tieout.llm.seekable import ShardReader, ShardWriter
 from tieout.operators.skew import running_total
@@ -41,12 +41,12 @@ SHARD = pa.schema(
 class Vocabulary:
     """A ``tokenizers`` file on the submitting machine, and the id that ends each document.
 
-    Say that the tokenizer ``drops_white_space`` to encode several times faster. The claim is tested.
+    Say that it works ``by_word`` if a :class:`WordEncoder` may stand in for it. The claim is tested.
     """
 
     path: str
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
 def write_token_shards(
@@ -72,19 +72,23 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = per_worker.value
         if "encoder" not in state:
-            state["encoder"] = Encoder(state["json"], vocabulary.drops_white_space)
-        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+            state["encoder"] = (WordEncoder if vocabulary.by_word else Encoder)(state["json"])
+        encoder = state["encoder"]
+        rows = chain.from_iterable(
+            zip(batch["range"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+            for batch in batches
+        )
         for number, first in enumerate(rows):
             name = f"{first[0]:07d}-{number:05d}-{uuid4().hex}.zst"
-            shard = _write_shard(chain([first], rows), uri, name, state["encoder"], vocabulary.end_id, shard_tokens)
+            shard = _write_shard(chain([first], rows), uri, name, encoder, vocabulary.end_id, shard_tokens)
             yield pa.RecordBatch.from_pylist([shard], SHARD)
 
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
-    utf8 = or_empty("text").cast("binary")
-    keyed = docs.select(F.col("doc_id").cast("long"), utf8.alias("utf8"), F.xxhash64(utf8).alias("text_hash"))
+    text = F.make_valid_utf8(or_empty("text"))
+    keyed = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("text").alias("text_hash"))
     # The partition that a row came from spreads even a mass of identical rows over many ranges.
     ranges = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
-    ordered = ranges.sortWithinPartitions(*order).select(F.spark_partition_id(), "doc_id", "utf8")
+    ordered = ranges.sortWithinPartitions(*order).select(F.spark_partition_id().alias("range"), "doc_id", "text")
     shards = ordered.mapInArrow(write, from_arrow_schema(SHARD)).withColumn("corpus", F.lit(0))
     placed = running_total(shards, ["corpus"], ["file"], "end", "n_tokens")
     placed.selectExpr(*SHARD.names, "end - n_tokens AS start").write.parquet(f"{folder.path}/{MANIFEST}")
@@ -95,15 +99,14 @@ def _write_shard(rows: Iterable[tuple], uri: str, name: str, encoder: Encoder, e
     """Take rows until the shard is full, and describe it."""
     store, root = FileSystem.from_uri(uri)
     store.create_dir(root)
-    end = np.array([end_id], encoder.id_type).tobytes()
+    end = encoder.pack([end_id])
     doc_ids, n_tokens = [], 0
     with store.open_output_stream(f"{root}/{name}", compression=None, buffer_size=BUFFER_BYTES) as file:
-        writer = ShardWriter(file, len(end))
-        for _, doc_id, utf8 in rows:
-            packed = encoder.encode(utf8) + end
-            writer.add(doc_id, packed)
+        writer = ShardWriter(file, encoder.id_bytes)
+        for _, doc_id, packed in rows:
+            writer.add(doc_id, packed + end)
             doc_ids.append(doc_id)
-            n_tokens += len(packed) // len(end)
+            n_tokens += len(packed) // encoder.id_bytes + 1
             if n_tokens >= shard_tokens or len(doc_ids) >= SHARD_DOCUMENTS:
                 break
         writer.finish()
