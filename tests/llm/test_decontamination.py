@@ -26,13 +26,13 @@ def matches(spark, rows, items, search=Search()) -> dict:
 
 @pytest.mark.parametrize("radius", [0, 2, 7, 11])
 def test_the_index_finds_exactly_the_windows_within_the_radius(radius):
-    def fingerprints(words: list[str], size: int) -> np.ndarray:
+    def fingerprints(words: list[bytes], size: int) -> np.ndarray:
         bits = pair_hashes(words)[:, None] >> np.arange(64, dtype=np.uint64) & 1
         return 2 * np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2) > size
 
-    passages = [text.split() for _, text in ITEMS[:-1]]
+    passages = [text.encode().split() for _, text in ITEMS[:-1]]
     copies = [edited(text, at) for length, text in ITEMS[:-1] for at in (0, length // 2, length)]
-    words = " ".join([prose(0, WINDOWS_AT_ONCE - 300), *copies]).split()
+    words = " ".join([prose(0, WINDOWS_AT_ONCE - 300), *copies]).encode().split()
     expected = set()
     for number, passage in enumerate(passages):
         size = window_size(len(passage) - 1)
@@ -45,7 +45,8 @@ def test_the_index_finds_exactly_the_windows_within_the_radius(radius):
 @pytest.mark.parametrize("search", [Search(), Search(block_passages=5)])
 def test_verbatim_and_reformatted_items_are_always_found(spark, search):
     rows = [(length, f"{prose(length, 20)}\n{text.upper().replace(' ', ', ')}! {prose(1)}") for length, text in ITEMS]
-    rows += [(1000, ITEMS[3][1]), (1001, f"{prose(2, 70_000)} {ITEMS[1][1]} {ITEMS[2][1]} {ITEMS[1][1]}")]
+    rows += [(1000, ITEMS[3][1].replace(" ", "”\u00a0—"))]
+    rows += [(1001, f"{prose(2, 70_000)} {ITEMS[1][1]} {ITEMS[2][1]} {ITEMS[1][1]}")]
     halves = ITEMS[4][1].split()
     rows += [(1002, " ".join(halves[:22])), (1003, " ".join(halves[25:])), *ODD_ROWS]
     expected = {length: [(length, 1.0, 20)] for length, _ in ITEMS}

@@ -26,12 +26,14 @@ from tieout.llm.window_index import WindowIndex
 from tieout.operators.frames import stack
 from tieout.runtime.scratch import materialize
 
-WORD = re.compile(r"\w+")
+# What separates words: any ASCII byte but letters, digits and the underscore, and the like beyond ASCII.
+ASCII_TO_SPACE = bytes(byte if byte > 127 or re.match(r"\w", chr(byte)) else ord(" ") for byte in range(256))
+OTHER_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
 # A longer item is sought as passages of this many words that overlap by half.
 PASSAGE_WORDS = 128
 WORDS_AT_ONCE = 2**16
 # Follows each text, so that a text a little shorter than an item still has a window. It matches no word.
-PADDING = [f"#{n}" for n in range(8)]
+PADDING = [b"#%d" % n for n in range(8)]
 MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64())]))
 
 
@@ -69,8 +71,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return _with_matches(docs, benchmark, search, matches).where(F.size(matches) == 0).drop(matches)
 
 
-def _words(text: str) -> list[str]:
-    return WORD.findall(text.casefold())
+def _words(text: str) -> list[bytes]:
+    folded = text.lower() if text.isascii() else OTHER_SEPARATOR.sub(" ", text.casefold())
+    return folded.encode().translate(ASCII_TO_SPACE).split()
 
 
 def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
@@ -100,9 +103,10 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: s
 
     def block_matches(number: int) -> Column:
         own = blocks.where(F.col("block") == number).select("item_id", "words")
+        sought = [(item_id, [word.encode() for word in words]) for item_id, words in own.collect()]
         frequencies = shared.where(F.array_contains("blocks", number)).select("shingle", "items")
-        weights = {shingle: log(1 + n_items / items, 1 + n_items) for shingle, items in frequencies.collect()}
-        block = benchmark.sparkSession.sparkContext.broadcast((list(map(tuple, own.collect())), weights))
+        weights = {shingle.encode(): log(1 + n_items / items, 1 + n_items) for shingle, items in frequencies.collect()}
+        block = benchmark.sparkSession.sparkContext.broadcast((sought, weights))
 
         @F.arrow_udf(from_arrow_type(MATCHES))
         def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -135,7 +139,7 @@ def _best_per_item(matches: Column) -> Column:
 class _Scanner:
     """Finds the passages of one block. ``weights`` lists the shingles that weigh less than 1."""
 
-    def __init__(self, passages: Sequence[tuple[int, list[str]]], weights: Mapping[str, float], search: Search):
+    def __init__(self, passages: Sequence[tuple[int, list[bytes]]], weights: Mapping[bytes, float], search: Search):
         self._passages, self._weights, self._search = passages, weights, search
         self._index = WindowIndex([words for _, words in passages], search.radius)
 
@@ -150,7 +154,7 @@ class _Scanner:
                 words, starts = [], []
         yield from self._scan_together(words, starts)
 
-    def _scan_together(self, words: list[str], starts: list[int]) -> Iterator[list[tuple]]:
+    def _scan_together(self, words: list[bytes], starts: list[int]) -> Iterator[list[tuple]]:
         ends = [*starts[1:], len(words)]
         candidates = set()
         for first, last, passage, offset in self._index.candidates(words):
@@ -169,9 +173,9 @@ class _Scanner:
                     best[text][item_id] = (similarity, start - starts[text])
         return ([(item_id, *match) for item_id, match in found.items()] for found in best)
 
-    def _similarity(self, these: list[str], those: list[str]) -> float:
-        def shingles(words: list[str]) -> Counter:
-            return Counter(map(" ".join, zip(*(words[n:] for n in range(self._search.shingle_words)))))
+    def _similarity(self, these: list[bytes], those: list[bytes]) -> float:
+        def shingles(words: list[bytes]) -> Counter:
+            return Counter(map(b" ".join, zip(*(words[n:] for n in range(self._search.shingle_words)))))
 
         def weight(counts: Counter) -> float:
             return sum(count * self._weights.get(shingle, 1.0) for shingle, count in counts.items())

@@ -10,9 +10,9 @@ window find every passage fingerprint within the radius.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
-import xxhash
 
 from tieout.llm.hamming import BITS, cut_segments
 
@@ -20,15 +20,19 @@ BLOCKS = 4
 BLOCK_VALUES = 2 ** (BITS // BLOCKS)
 # Votes are counted in bytes.
 MAX_WINDOW = 255
-WINDOWS_AT_ONCE = 4096
+WINDOWS_AT_ONCE = 2**14
 SIZE_BITS = 4
+# The shifts and multipliers of the SplitMix64 finaliser.
+MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def pair_hashes(words: Sequence[str]) -> np.ndarray:
+def pair_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word together with the next."""
-    single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = single[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[1:]
-    return mixed ^ (mixed >> np.uint64(32))
+    single = np.fromiter(map(crc32, words), np.int64, len(words)).view(np.uint64)
+    hashes = single[:-1] << 32 | single[1:]
+    for shift, multiplier in MIXING_STEPS:
+        hashes = (hashes ^ hashes >> shift) * multiplier
+    return hashes
 
 
 def window_size(pairs: int) -> int:
@@ -72,18 +76,20 @@ class _SizeTable:
     def probe(self, fingerprints: np.ndarray) -> Iterator[tuple[int, int, int]]:
         slots = self._slots(fingerprints)
         hits = np.flatnonzero(self._is_used.take(slots))
-        firsts = self._bounds.take(slots[hits])
-        sizes = self._bounds.take(slots[hits] + 1) - firsts
-        filed = self._filed.take(np.repeat(firsts + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum()))
+        used = slots.take(hits)
+        ends = self._bounds[1:].take(used)
+        sizes = ends - self._bounds.take(used)
+        filed = self._filed.take(np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum()))
         windows = np.repeat(hits // BLOCKS, sizes)
-        near = np.bitwise_count(fingerprints.take(windows) ^ self._fingerprints.take(filed)) <= self._radius
+        distances = np.bitwise_count(fingerprints.take(windows) ^ self._fingerprints.take(filed))
+        near = np.flatnonzero(distances <= self._radius)
         return zip(windows[near].tolist(), self._passages[filed[near]].tolist(), self._offsets[filed[near]].tolist())
 
 
 class WindowIndex:
     """Passages of 2 to ``MAX_WINDOW`` words. One that is longer than its window is filed by its first and its last."""
 
-    def __init__(self, passages: Sequence[Sequence[str]], radius: int):
+    def __init__(self, passages: Sequence[Sequence[bytes]], radius: int):
         windows = defaultdict(list)
         for number, words in enumerate(passages):
             size = window_size(len(words) - 1)
@@ -91,7 +97,7 @@ class WindowIndex:
             windows[size] += [(fingerprints[offset], number, offset) for offset in {0, len(fingerprints) - 1}]
         self._tables = {size: _SizeTable(of_size, radius) for size, of_size in windows.items()}
 
-    def candidates(self, words: Sequence[str]) -> Iterator[tuple[int, int, int, int]]:
+    def candidates(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """For each window near a passage's: its first and last word, the passage, and the offset within that."""
         hashes = pair_hashes(words)
         for start in range(0, len(hashes), WINDOWS_AT_ONCE):
