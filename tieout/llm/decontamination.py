@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tieout.llm.documents import IDENTITY, identity, private_name, with_decision
-from tieout.llm.expressions import or_empty, sliding
+from tieout.llm.expressions import decodable, sliding
 from tieout.llm.window_index import WindowIndex
 from tieout.operators.frames import stack
 from tieout.runtime.scratch import materialize
@@ -81,7 +81,7 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     def split(texts: pa.Array) -> pa.Array:
         return pa.array(map(_words, texts.to_pylist()), pa.list_(pa.string()))
 
-    items = benchmark.select(F.col("item_id").cast("long"), split(or_empty("text")).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("long"), split(decodable("text")).alias("words"))
     last = f"greatest(size(words) - {PASSAGE_WORDS}, 0)"
     starts = f"array_union(sequence(0, {last}, {PASSAGE_WORDS // 2}), array({last}))"
     passages = f"transform({starts}, at -> slice(words, at + 1, {PASSAGE_WORDS}))"
@@ -114,7 +114,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: s
             for texts in batches:
                 yield pa.array(list(scanner.scan(text.as_py() for text in texts)), MATCHES)
 
-        return scan(or_empty("text"))
+        return scan(decodable("text"))
 
     def stored_hits(number: int) -> DataFrame:
         scanned = docs.select(*identity(), block_matches(number).alias("matches"))

@@ -15,6 +15,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """:func:`or_empty` for Python, which unlike Spark refuses broken UTF-8. Such bytes become U+FFFD."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that the result depends on no Unicode version."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

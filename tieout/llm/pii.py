@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tieout.llm.expressions import or_empty
+from tieout.llm.expressions import decodable
 from tieout.llm.identifiers import INVALID, Mention, mentions_in
 from tieout.operators.skew import SERIAL, lookup, pinned
 from tieout.runtime.scratch import materialize
@@ -54,7 +54,7 @@ def find_personal_data(
     their result. Of equally likely kinds the last by name wins. An empty table gives no rows, and other
     columns are ignored.
     """
-    scanned = pinned(docs.select("doc_id", _mentions(or_empty("text")).alias("mentions")))
+    scanned = pinned(docs.select("doc_id", _mentions(decodable("text")).alias("mentions")))
     mentions = scanned.select(SERIAL, F.inline("mentions"))
     learned = _bootstrap(_graph(mentions, seeds), bootstrap).where(F.col("kind") != INVALID)
 

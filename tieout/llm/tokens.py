@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.llm.encoding import Encoder, WordEncoder
-from tieout.llm.expressions import constant, or_empty
+from tieout.llm.expressions import constant, decodable
 from tieout.llm.seekable import ShardReader, ShardWriter
 from tieout.operators.skew import running_total
 from tieout.runtime.files import Folder
@@ -84,7 +84,7 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([shard], SHARD)
 
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
-    text = F.make_valid_utf8(or_empty("text"))
+    text = decodable("text")
     keyed = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("text").alias("text_hash"))
     # The partition that a row came from spreads even a mass of identical rows over many ranges.
     ranges = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")

@@ -16,7 +16,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.expressions import or_empty, sliding
+from tieout.llm.expressions import decodable, sliding
 from tieout.llm.toxicity_features import STEM_LENGTHS, Lexicon, plain_words
 from tieout.operators.skew import lookup
 from tieout.runtime.scratch import materialize
@@ -99,7 +99,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     chosen = materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    texts = lookup(docs.select("doc_id", or_empty("text").alias("text")), chosen, ["doc_id"], "inner")
+    texts = lookup(docs.select("doc_id", decodable("text").alias("text")), chosen, ["doc_id"], "inner")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
     hashes = sliding(F.split("text", r"\s+"), FAMILY_SHINGLE_WORDS, lambda window, at: F.xxhash64(*window))
@@ -148,7 +148,7 @@ def _features(lexicons: Sequence[Mapping[str, float]], choice: Column) -> Column
             rows = [built[number].features(text.as_py()) for text, number in zip(texts, choices.to_pylist())]
             yield pa.array(rows, pa.list_(pa.float64()))
 
-    return array_to_vector(describe(or_empty("text"), choice)).alias("features")
+    return array_to_vector(describe(decodable("text"), choice)).alias("features")
 
 
 def _with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
