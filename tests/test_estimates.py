@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.books import Book
@@ -27,13 +28,15 @@ def many_payments(spark, tmp_path_factory):
     """More accounts and amounts than the sketches can hold, so that they really have to estimate."""
     folder = tmp_path_factory.mktemp("estimates")
     source = Book().write(folder)
-    spark.range(400_000).selectExpr(
+    payments = spark.range(400_000).selectExpr(
         "string(id) AS payment_id",
         "IF(id % 1000 = 7, NULL, string(id % 100000 + id DIV 100000 * 40000)) AS account_id",
         "concat('B000', id DIV 100000) AS batch_id",
         """CASE WHEN id % 1000 < 5 THEN 0 WHEN id % 10000 < 44 THEN 2D
                 WHEN id % 10 = 9 THEN -3 WHEN id % 10 > 0 THEN id END AS payment_amount""",
-    ).toPandas().to_parquet(folder / "payments.parquet", row_group_size=50_000)
+        *[f"string(NULL) AS {name}" for name in ("payment_date", "payment_method", "generated_at")],
+    )
+    pq.write_table(payments.toArrow(), folder / "payments.parquet", row_group_size=50_000)
     return source
 
 
