@@ -64,6 +64,20 @@ def test_lightly_edited_items_are_nearly_always_found(spark):
     assert all(item_id == doc_id and 0.5 <= similarity < 1 for doc_id, [(item_id, similarity, _)] in found.items())
 
 
+def test_short_passages_find_every_excerpt_of_an_item(spark):
+    item_id, text = ITEMS[5]
+    words = text.split()
+    rows = [(at, " ".join([prose(at), *words[at : at + 24], prose(99)])) for at in range(len(words) - 23)]
+    found = matches(spark, [*rows, *ODD_ROWS], ITEMS, Search(passage_words=16))
+    assert {at: match[:2] for at, [match] in found.items()} == {at: (item_id, 1.0) for at, _ in rows}
+
+
+@pytest.mark.parametrize("setting", [{"passage_words": 2}, {"passage_words": 256}, {"block_passages": 0}])
+def test_impossible_searches_are_refused(setting):
+    with pytest.raises(ValueError):
+        Search(**setting)
+
+
 def test_shared_instructions_are_weak_evidence(spark):
     instructions = prose(0, 50)
     items = [(n, f"{instructions} {prose(800 + n, 10)}") for n in range(200)]

@@ -22,15 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tieout.llm.documents import IDENTITY, identity, private_name, with_decision
 from tieout.llm.expressions import decodable, sliding
-from tieout.llm.window_index import WindowIndex
+from tieout.llm.window_index import MAX_WINDOW, WindowIndex
 from tieout.operators.frames import stack
 from tieout.runtime.scratch import materialize
 
 # What separates words: any ASCII byte but letters, digits and the underscore, and the like beyond ASCII.
 ASCII_TO_SPACE = bytes(byte if byte > 127 or re.match(r"\w", chr(byte)) else ord(" ") for byte in range(256))
 OTHER_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
-# A longer item is sought as passages of this many words that overlap by half.
-PASSAGE_WORDS = 128
 WORDS_AT_ONCE = 2**16
 # Follows each text, so that a text a little shorter than an item still has a window. It matches no word.
 PADDING = [b"#%d" % n for n in range(8)]
@@ -39,16 +37,23 @@ MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64
 
 @dataclass(frozen=True)
 class Search:
-    """The Hamming ``radius`` of candidates, how they are verified, and about how many passages go in a block."""
+    """The Hamming ``radius`` of candidates, how they are verified, and about how many passages go in a block.
+
+    An item of more than ``passage_words`` is sought as passages of that length, which overlap by half.
+    So any verbatim excerpt of one and a half passages is found: lower it to catch partial quotations.
+    """
 
     radius: int = 11
     shingle_words: int = 3
     min_similarity: float = 0.5
     block_passages: int = 5000
+    passage_words: int = 128
 
     def __post_init__(self):
         if self.radius < 0 or self.shingle_words < 2 or self.min_similarity <= 0:
             raise ValueError("a search needs a radius, shingles of two words or more, and a positive similarity")
+        if not self.shingle_words <= self.passage_words <= MAX_WINDOW or self.block_passages < 1:
+            raise ValueError(f"a passage has from one shingle to {MAX_WINDOW} words, and a block at least one passage")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -82,9 +87,9 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
         return pa.array(map(_words, texts.to_pylist()), pa.list_(pa.string()))
 
     items = benchmark.select(F.col("item_id").cast("long"), split(decodable("text")).alias("words"))
-    last = f"greatest(size(words) - {PASSAGE_WORDS}, 0)"
-    starts = f"array_union(sequence(0, {last}, {PASSAGE_WORDS // 2}), array({last}))"
-    passages = f"transform({starts}, at -> slice(words, at + 1, {PASSAGE_WORDS}))"
+    last = f"greatest(size(words) - {search.passage_words}, 0)"
+    starts = f"array_union(sequence(0, {last}, {search.passage_words // 2}), array({last}))"
+    passages = f"transform({starts}, at -> slice(words, at + 1, {search.passage_words}))"
     cut = items.selectExpr("item_id", f"explode({passages}) AS words")
     return cut.where(F.size("words") >= search.shingle_words).distinct()
 
