@@ -42,6 +42,9 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
+    def is_directory(self) -> bool:
+        return self._fs.isDirectory(self._at())
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         if not self.exists(relative):

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tieout.model import FEEDS, Feed
 from tieout.operators.frames import literal_table, stack
@@ -18,6 +19,9 @@ from tieout.sources.warehouse import MissingTableError, published_at
 
 RawFeeds = Mapping[Feed, DataFrame]
 
+# SQL for the values that stand for a column which a file lacks. They lie beyond all that a feed may hold.
+ABSENT = {StringType(): "'\U0010ffff absent'", DoubleType(): "-1.0E308D"}
+
 
 class FeedError(Exception):
     """A feed is not what it is declared to be."""
@@ -66,20 +70,50 @@ def _read_checked(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     ]
     if problems:
         raise FeedError("; ".join(problems))
+    if Folder(spark, feed_path(folder, feed)).is_directory():
+        _check_every_file(spark, folder, feed)
     return rows if tuple(stored) == feed.columns else rows.select(*feed.columns)
 
 
+def _check_every_file(spark: SparkSession, folder: str, feed: Feed) -> None:
+    """Spark infers a directory's schema from one file. The others are searched, and skipped by their statistics."""
+    marked = spark.read.schema(_marking_schema(feed)).parquet(feed_path(folder, feed))
+    (complaint,) = marked.where(_lacks_a_column(feed)).select(F.min(_complaint(feed))).first()
+    if complaint:
+        raise FeedError(complaint)
+
+
+def _marking_schema(feed: Feed) -> StructType:
+    """The feed's schema with column defaults, under which a missing column is ``ABSENT`` rather than null."""
+    fields = [(field.name, field.dataType) for field in feed.raw_schema]
+    return StructType([StructField(name, kind, metadata={"EXISTS_DEFAULT": ABSENT[kind]}) for name, kind in fields])
+
+
+def _lacks_a_column(feed: Feed) -> Column:
+    return F.expr(" OR ".join(f"{field.name} = {ABSENT[field.dataType]}" for field in feed.raw_schema))
+
+
+def _complaint(feed: Feed) -> Column:
+    names = (f"IF({it.name} = {ABSENT[it.dataType]}, '{feed.name}.{it.name}', NULL)" for it in feed.raw_schema)
+    return F.expr(f"_metadata.file_name || ' lacks ' || concat_ws(', ', {', '.join(names)})")
+
+
 def stream_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed], max_files: int | None = None) -> RawFeeds:
-    """The feeds as file streams. New files may be dropped into a feed's directory at any time."""
+    """The feeds as file streams. New files may be dropped into a feed's directory at any time.
+
+    A file that lacks a declared column stops the stream before its micro-batch takes effect.
+    """
 
     def stream(feed: Feed) -> DataFrame:
         with suppress(MissingFeedError):
             _read_checked(spark, folder, feed)
-        reader = spark.readStream.schema(feed.raw_schema)
+        reader = spark.readStream.schema(_marking_schema(feed))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # As a glob, the path may match a single file as well as a directory.
-        return reader.parquet(f"{folder}/{{{feed.name}.parquet}}")
+        marked = reader.parquet(f"{folder}/{{{feed.name}.parquet}}")
+        checked = marked.where(F.when(_lacks_a_column(feed), F.raise_error(_complaint(feed))).otherwise(True))
+        return checked.select(*(F.col(name).alias(name, metadata={}) for name in feed.columns))
 
     return {feed: stream(feed) for feed in feeds}
 
