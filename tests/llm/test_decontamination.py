@@ -85,6 +85,13 @@ def test_shared_instructions_are_weak_evidence(spark):
     assert found == {2: [(7, 1.0, 0)]}
 
 
+def test_a_passage_of_shared_instructions_alone_is_no_leak(spark):
+    instructions = prose(0, 200)
+    items = [(n, f"{instructions} {prose(800 + n, 60)}") for n in range(50)]
+    found = matches(spark, [(1, f"{instructions} {prose(1, 60)}"), (2, items[7][1])], items)
+    assert {doc_id: match[:2] for doc_id, [match] in found.items()} == {2: (7, 1.0)}
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_passages=8)])
 def test_dropping_keeps_clean_rows_whole(spark, search):
     docs = documents(spark, [*ODD_ROWS, *((9009, f"{prose(1)} {text}") for _, text in ITEMS)])

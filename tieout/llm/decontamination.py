@@ -13,7 +13,6 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from math import log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,11 +23,14 @@ from tieout.llm.documents import IDENTITY, identity, private_name, with_decision
 from tieout.llm.expressions import decodable, sliding
 from tieout.llm.window_index import MAX_WINDOW, WindowIndex
 from tieout.operators.frames import stack
+from tieout.operators.skew import lookup
 from tieout.runtime.scratch import materialize
 
 # What separates words: any ASCII byte but letters, digits and the underscore, and the like beyond ASCII.
 ASCII_TO_SPACE = bytes(byte if byte > 127 or re.match(r"\w", chr(byte)) else ord(" ") for byte in range(256))
 OTHER_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
+# A passage is sought only if its shingles weigh this share of those in its item's heaviest passage.
+TELLING_SHARE = 0.5
 WORDS_AT_ONCE = 2**16
 # Follows each text, so that a text a little shorter than an item still has a window. It matches no word.
 PADDING = [b"#%d" % n for n in range(8)]
@@ -40,7 +42,8 @@ class Search:
     """The Hamming ``radius`` of candidates, how they are verified, and about how many passages go in a block.
 
     An item of more than ``passage_words`` is sought as passages of that length, which overlap by half.
-    So any verbatim excerpt of one and a half passages is found: lower it to catch partial quotations.
+    So a verbatim excerpt of one and a half passages is found, unless it is mostly wording that many items
+    share. Lower the length to catch partial quotations.
     """
 
     radius: int = 11
@@ -90,27 +93,46 @@ def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
     last = f"greatest(size(words) - {search.passage_words}, 0)"
     starts = f"array_union(sequence(0, {last}, {search.passage_words // 2}), array({last}))"
     passages = f"transform({starts}, at -> slice(words, at + 1, {search.passage_words}))"
-    cut = items.selectExpr("item_id", f"explode({passages}) AS words")
+    cut = items.selectExpr("item_id", "xxhash64(item_id, words) AS item", f"explode({passages}) AS words")
     return cut.where(F.size("words") >= search.shingle_words).distinct()
 
 
+def _shingle(search: Search) -> Column:
+    shingles = sliding(F.col("words"), search.shingle_words, lambda window, at: F.concat_ws(" ", *window))
+    return F.explode(shingles).alias("shingle")
+
+
+def _telling(passages: DataFrame, shared: DataFrame, search: Search) -> DataFrame:
+    """The passages less those that are mostly ``shared`` shingles, stored. Every item keeps its heaviest."""
+    key = ["item", "passage"]
+    named = passages.withColumn("passage", F.xxhash64("words"))
+    uses = lookup(named.select(*key, _shingle(search)), shared.select("shingle", "weight"), ["shingle"])
+    weighed = materialize(uses.groupBy(*key).agg(F.expr("round(avg(coalesce(weight, 1)), 9) AS weight")))
+    heaviest = materialize(weighed.groupBy("item").agg(F.max("weight").alias("heaviest")))
+    telling = lookup(weighed, heaviest, ["item"]).where(f"weight >= {TELLING_SHARE} * heaviest")
+    return materialize(named.join(telling, key, "semi"))
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
     """One block is searched as the documents go by. Any others are searched before, and only their hits stored."""
     passages = materialize(_passages(benchmark, search))
-    n_passages, n_items = passages.select(F.count("*"), F.count_distinct(F.struct("item_id"))).first()
+    sizes = passages.selectExpr("count(*)", "count(DISTINCT item)", "count(DISTINCT struct(item_id))")
+    n_passages, n_texts, n_items = sizes.first()
     n_blocks = n_passages // search.block_passages + 1
     blocks = passages.withColumn("block", F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)))
 
-    shingles = sliding(F.col("words"), search.shingle_words, lambda window, at: F.concat_ws(" ", *window))
-    uses = blocks.select("item_id", "block", F.explode(shingles).alias("shingle")).groupBy("shingle")
+    uses = blocks.select("item_id", "block", _shingle(search)).groupBy("shingle")
     counted = uses.agg(F.count_distinct("item_id").alias("items"), F.collect_set("block").alias("blocks"))
-    shared = materialize(counted.where("items > 1"))
+    weight = F.log1p(n_items / F.col("items")) / F.log1p(F.lit(n_items))
+    shared = materialize(counted.where("items > 1").withColumn("weight", weight))
+    if n_passages > n_texts:
+        blocks = _telling(blocks, shared, search)
 
     def block_matches(number: int) -> Column:
         own = blocks.where(F.col("block") == number).select("item_id", "words")
         sought = [(item_id, [word.encode() for word in words]) for item_id, words in own.collect()]
-        frequencies = shared.where(F.array_contains("blocks", number)).select("shingle", "items")
-        weights = {shingle.encode(): log(1 + n_items / items, 1 + n_items) for shingle, items in frequencies.collect()}
+        lighter = shared.where(F.array_contains("blocks", number)).select("shingle", "weight")
+        weights = {shingle.encode(): weight for shingle, weight in lighter.collect()}
         block = benchmark.sparkSession.sparkContext.broadcast((sought, weights))
 
         @F.arrow_udf(from_arrow_type(MATCHES))
