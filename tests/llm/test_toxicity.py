@@ -62,6 +62,12 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, known, score)
     assert model.score(documents(spark, [])).count() == 0
 
 
+def test_one_example_of_each_class_is_enough_to_score(spark):
+    docs = documents(spark, [(1, "you idiot"), (2, prose(2)), (3, None)])
+    scores = dict(fit_toxicity(docs, labels(spark, [(1, 1), (2, 0)]), Training(trees=2)).score(docs).collect())
+    assert 0 <= scores[2] < 0.1 < 0.9 < scores[1] <= 1 and 0 <= scores[3] <= 1
+
+
 def test_held_out_accuracy_on_supplied_documents(spark, medium_source, supplied):
     scores = {row.doc_id: row for row in toxicity_scores(spark, medium_source).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scores.items())
@@ -70,3 +76,5 @@ def test_held_out_accuracy_on_supplied_documents(spark, medium_source, supplied)
     hits = sum(row.predicted * toxic for row, toxic in held_out)
     assert 2 * hits / sum(row.predicted + toxic for row, toxic in held_out) > 0.6
     assert sum((row.score - toxic) ** 2 for row, toxic in held_out) / len(held_out) < 0.06
+    clean, toxic = ([row.score for row, label in held_out if label == wanted] for wanted in (0, 1))
+    assert sum(high > low for high in toxic for low in clean) > 0.85 * len(toxic) * len(clean)

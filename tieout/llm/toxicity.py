@@ -2,8 +2,8 @@
 
 The lexicon behind the features is learned from the labels, so it covers whichever languages they do. To
 keep the trees from trusting it more than it deserves on new text, the training rows are dealt into folds,
-and each row is described by a lexicon learned from the other folds. One fold is withheld from the trees
-and calibrates them.
+and each row is described by a lexicon learned from the other folds. The trees are cross-fitted likewise:
+one ensemble is grown without each fold and judged on it, so every label both teaches and calibrates.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 
 from tieout.llm.expressions import decodable, sliding
 from tieout.llm.toxicity_features import STEM_LENGTHS, Lexicon, plain_words
+from tieout.operators.frames import stack
 from tieout.operators.skew import lookup
 from tieout.runtime.scratch import materialize
+from tieout.runtime.threads import concurrently
 
 FOLDS = 4
-CALIBRATION_FOLD = 0
 FAMILY_SHINGLE_WORDS = 5
 ROWS_PER_TASK = 50_000
 # A term's weight is how far the toxic share of its uses, less this many standard errors, exceeds the base rate.
 CAUTION = 2.5
 MIN_WEIGHT = 0.2
+# An isotonic fit is a staircase. This share of the trees' own probability ranks the texts on one step.
+UNCALIBRATED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Mapping[str, float] | None = None
-    trees: GBTClassificationModel | None = None
+    ensembles: Sequence[GBTClassificationModel] = ()
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -56,10 +59,12 @@ class ToxicityModel:
         A null text is scored as an empty one. Texts of any length are read whole, equal texts get equal
         scores, an empty table gives no rows, and other columns are ignored.
         """
-        if self.trees is None:
+        if not self.ensembles:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
         described = docs.select("doc_id", _features([self.lexicon], F.lit(0)))
-        return self.calibration.transform(_with_margin(self.trees, described)).select("doc_id", "score")
+        judged = self.calibration.transform(_with_margin(self.ensembles, described))
+        score = (1 - UNCALIBRATED_SHARE) * judged.calibrated + UNCALIBRATED_SHARE / (1 + F.exp(-2 * judged.margin))
+        return judged.select("doc_id", score.alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -78,20 +83,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     *without_fold, lexicon = _learn_lexicons(examples, base_rate, training.max_terms)
     described = materialize(examples.select("family", "fold", "label", _features(without_fold, F.col("fold"))))
     rows = described.coalesce(size // ROWS_PER_TASK + 1).sortWithinPartitions("family")
-    can_withhold = len({(fold == CALIBRATION_FOLD, label) for fold, label, _ in tallies}) == 4
-    is_withheld = F.col("fold") == CALIBRATION_FOLD
-    for_trees, for_calibration = (rows.where(~is_withheld), rows.where(is_withheld)) if can_withhold else (rows, rows)
-
-    trees = GBTClassifier(
+    if all(sum(label == wanted for _, label, _ in tallies) > 1 for wanted in (0, 1)):
+        splits = [(rows.where(rows.fold != fold), rows.where(rows.fold == fold)) for fold in range(FOLDS)]
+    else:
+        # A class that lies in a single fold cannot be withheld.
+        splits = [(rows, rows)]
+    ensembles = concurrently(docs.sparkSession, lambda split: _grow_trees(split[0], training), splits)
+    margins = stack(_with_margin([trees], withheld) for trees, (_, withheld) in zip(ensembles, splits))
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(margins)
+    return ToxicityModel(base_rate, lexicon, ensembles, calibration)
+
+
+def _grow_trees(rows: DataFrame, training: Training) -> GBTClassificationModel:
+    return GBTClassifier(
         maxIter=training.trees,
         maxDepth=training.depth,
         stepSize=training.learning_rate,
         maxBins=128,
         minWeightFractionPerNode=0.005,
         seed=0,
-    ).fit(for_trees)
-    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
-    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(_with_margin(trees, for_calibration)))
+    ).fit(rows)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -151,5 +162,10 @@ def _features(lexicons: Sequence[Mapping[str, float]], choice: Column) -> Column
     return array_to_vector(describe(decodable("text"), choice)).alias("features")
 
 
-def _with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return trees.transform(rows).withColumn("margin", vector_to_array(F.col("rawPrediction"))[1])
+def _with_margin(ensembles: Sequence[GBTClassificationModel], rows: DataFrame) -> DataFrame:
+    """Add the ensembles' mean ``margin``, which is half their log-odds that the text is toxic."""
+    share = vector_to_array(F.col("rawPrediction"))[1] / len(ensembles)
+    rows = rows.withColumn("margin", F.lit(0.0))
+    for trees in ensembles:
+        rows = trees.transform(rows).withColumn("margin", F.col("margin") + share).select(rows.columns)
+    return rows
