@@ -6,9 +6,9 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, assert_native, documents
 from tests.support import bag
-from tieout.llm.domains import fit_domains
+from tieout.llm.domains import MAX_DOMAINS, fit_domains
 from tieout.llm.mixing import Mixture, mix, plan_mixture
-from tieout.llm.queries import LANGUAGE_MIXTURE, mixture_rates
+from tieout.llm.queries import LANGUAGE_MIXTURE, OTHER_LANGUAGES, language_model, mixture_rates
 
 LABELLED = "doc_id bigint, text string, domain string"
 
@@ -74,6 +74,15 @@ def test_nothing_to_learn_from_or_to_mix(spark, model):
     assert mix(documents(spark, []), model, Mixture({"web": 1})).count() == 0
 
 
+def test_any_number_of_unwanted_languages_is_one_domain(spark):
+    wanted = [(n, blend(n, 100, en=1), "en") for n in range(300)]
+    others = [(-n, blend(n, 100, foreign=1), f"x{n}") for n in range(1, 2 * MAX_DOMAINS)]
+    docs = spark.createDataFrame([*wanted, *others, (300, None, None)], "doc_id bigint, text string, lang string")
+    model = language_model(docs)
+    assert model.domains == ["en", OTHER_LANGUAGES]
+    assert {row.lang for row in mix(docs, model, LANGUAGE_MIXTURE).collect() if row.text} == {"en"}
+
+
 def test_supplied_languages_reach_their_weights(spark, medium_source, supplied):
     rates = mixture_rates(spark, medium_source)
     assert_native(rates)

@@ -32,6 +32,7 @@ BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 BASE_TEMPLATES = MENTIONS[:3]
 # Half of the corpus, with no document used twice.
 LANGUAGE_MIXTURE = Mixture({"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}, budget=0.5, max_rate=1.0)
+OTHER_LANGUAGES = "other"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -39,8 +40,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def language_model(docs: DataFrame) -> DomainModel:
-    """A domain model learned from the documents whose ``lang`` is stated."""
-    return fit_domains(docs.selectExpr("doc_id", "text", "lang AS domain"))
+    """A domain model learned from the documents whose ``lang`` is stated.
+
+    The languages that the mixture doesn't want are one domain, however many there are.
+    """
+    domain = F.when(~F.col("lang").isin(*LANGUAGE_MIXTURE.weights), OTHER_LANGUAGES).otherwise(F.col("lang"))
+    return fit_domains(docs.select("doc_id", "text", domain.alias("domain")))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
