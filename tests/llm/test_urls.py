@@ -1,5 +1,8 @@
 """All addresses here are made up for the tests."""
 
+from itertools import product
+from posixpath import normpath
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
@@ -40,11 +43,21 @@ def test_spellings_of_a_page_share_a_canonical_url(spark):
         "https://example.com:443/?gclid=1": "example.com",
         "https://example.com:8080/.well-known/A?href=1": "example.com:8080/.well-known/A?href=1",
         "https://example.com#x?y=1": "example.com",
+        "http://%45xample.com/%61%7e/b%2fc%zz%?%75tm_id=1&q=%c3%a9%26": "example.com/a~/b%2Fc%zz%?q=%C3%A9%26",
+        "http://example.com/x/%2E%2e/a/%2561": "example.com/a/%2561",
+        f"http://example.com{'/a' * 50_000}{'/..' * 49_999}": "example.com/a",
         "mailto:someone": None,
+        None: None,
     }
     assert bag(pages(spark, list(cases)).select("url", canonical_url(F.col("url")))) == bag(cases.items())
 
 
+def test_dot_segments_resolve_as_in_a_file_system(spark):
+    paths = ["/".join(segments) for segments in product(["a", "..b", "..", ".", ""], repeat=4)]
+    cases = {f"http://a.net/{path}": f"a.net{normpath(f'/./{path}')}".rstrip("/") for path in paths}
+    assert bag(pages(spark, list(cases)).select("url", canonical_url(F.col("url")))) == bag(cases.items())
+
+
 def test_the_filter_passes_every_key_and_few_others(spark):
     keys = spark.range(60_000).selectExpr("id", "string(id) AS key")
     passed = BlockedBloomFilter.of(keys.where("id < 10000"), "key").probe(keys, "key", "passed").where("passed")

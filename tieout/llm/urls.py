@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.bloom import BlockedBloomFilter, FilterSize
-from tieout.llm.expressions import ascii_lower, or_empty
+from tieout.llm.expressions import ascii_lower, let, or_empty
 from tieout.operators.skew import lookup
 from tieout.runtime.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # Query parameters that follow the visitor and say nothing about the page.
 TRACKING_PARAMETER = r"(?i)(?<![^&])(?:utm_\w+|gclid|fbclid|msclkid|ref)=[^&]*"
+ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and "-._~", which mean the same as the characters themselves (RFC 3986).
+NEEDLESS_ESCAPE = "(?i)%(?:[46][1-9A-F]|[57][0-9A]|3[0-9]|2[DE]|5F|7E)"
 
 
 @dataclass(frozen=True)
@@ -52,14 +55,43 @@ def path_of(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """One spelling for the ways of naming a page; null if the URL has no host.
 
-    The scheme, user, ``www.``, default port, fragment, tracking parameters and needless dots and
-    slashes go. The other parameters are sorted.
+    The scheme, user, ``www.``, default port, fragment, tracking parameters and needless escapes, dots and
+    slashes go, and ``..`` is resolved. The other parameters are sorted.
     """
-    host = F.regexp_replace(host_of(url), r"^(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z", "")
-    path = F.regexp_replace(path_of(url), r"/\.?(?=/|\z)", "")
-    query = F.regexp_replace(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), TRACKING_PARAMETER, "")
-    parameters = F.array_join(F.sort_array(F.array_remove(F.split(query, "&"), "")), "&")
-    return F.when(host != "", F.rtrim(F.concat(host, path, F.lit("?"), parameters), F.lit("?")))
+
+    def assemble(plain: Column) -> Column:
+        host = F.regexp_replace(host_of(plain), r"^(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z", "")
+        path = let(F.regexp_replace(path_of(plain), r"/\.?(?=/|\z)", ""), _resolve_parents)
+        query = F.regexp_replace(F.regexp_extract(plain, r"^[^?#]*\?([^#]*)", 1), TRACKING_PARAMETER, "")
+        parameters = F.array_join(F.sort_array(F.array_remove(F.split(query, "&"), "")), "&")
+        return F.when(host != "", F.rtrim(F.concat(host, path, F.lit("?"), parameters), F.lit("?")))
+
+    return let(_normalize_escapes(url), assemble)
+
+
+def _normalize_escapes(url: Column) -> Column:
+    """Decode the needless escapes, and write the others in capitals."""
+
+    def normalize(piece: Column) -> Column:
+        code, rest = piece.substr(2, 2), F.substr(piece, F.lit(4))
+        decoded = F.when(piece.rlike(f"^{NEEDLESS_ESCAPE}"), F.concat(F.unhex(code).cast("string"), rest))
+        return decoded.when(piece.rlike(f"^{ESCAPE}"), F.concat(F.lit("%"), F.upper(code), rest)).otherwise(piece)
+
+    pieces = F.transform(F.split(url, f"(?={ESCAPE})"), normalize)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _resolve_parents(path: Column) -> Column:
+    """Walk the path from its end. Each ``..`` is ``owed`` one of the segments before it."""
+
+    def step_back(walk: Column, segment: Column) -> Column:
+        owed = walk["owed"] + F.when(segment == "..", 1).otherwise(-1)
+        tail = F.when(owed < 0, F.concat(F.lit("/"), segment, walk["tail"])).otherwise(walk["tail"])
+        return F.struct(F.greatest(owed, F.lit(0)).alias("owed"), tail.alias("tail"))
+
+    segments = F.reverse(F.array_remove(F.split(path, "/"), ""))
+    walked = F.aggregate(segments, F.struct(F.lit(0).alias("owed"), F.lit("").alias("tail")), step_back)
+    return F.when(path.contains("/.."), walked["tail"]).otherwise(path)
 
 
 def judge_urls(
