@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its result is
 stored as Parquet in the shared scratch folder and read again by the next, so that a lost executor costs
 part of one stage at most. All stages but the last return the documents' own columns.
+
+Every stage reads texts of any length whole and gives no rows for an empty table. Columns that a stage
+doesn't name may be null and may be called anything.
 """
 
 import argparse
@@ -19,27 +22,44 @@ from tieout.runtime.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects.
+
+    A null or empty text is too short and goes. Only the text counts, so repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id loses to any other, equal ids are decided by a hash of the text, and of repeated rows one
+    stays. Null and empty texts are copies of one another.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    A null or empty text stays, and such an item matches nothing. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that the languages get their target shares of the tokens."""
+    """Sample the documents so that the languages get their target shares of the tokens.
+
+    A document with a null ``lang`` teaches the classifier nothing, but is classified like any other. A null or
+    empty text is drawn at the overall rate. The draw is a hash of id and text, which repeated rows share.
+    """
     return mix(docs, language_model(docs), LANGUAGE_MIXTURE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, dest: str | None = None) -> DataFrame:
-    """Write the token shards, and report on each document from the files."""
+    """Write the token shards, and report on each document from the files.
+
+    A null or empty text is just the end id. Null ids come last, and rows that share an id are all written.
+    """
     return stored_token_digests(docs, dest)
 
 
