@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.books import SECOND, THIRD, TIES, Book, account, sound_book
+from tests.books import SECOND, THIRD, TIES, Book, account, sound_book, write_rows
 from tests.support import bag, expected, tiny_tasks
 from tieout.jobs.incremental import refresh_incremental
 from tieout.jobs.intake import REJECTED_LINES, append_cycle, load_history, take_in, upsert_accounts
@@ -143,6 +143,36 @@ def test_a_lagging_feed_is_merged_when_it_catches_up(spark, data_dir, tmp_path,
     assert [warehouse.current().locations(fact, ["B0001"]) for fact in FACTS] == first_cycle
 
 
+@pytest.mark.parametrize("refresh", [refresh_incremental, refresh_stream])
+def test_an_account_that_arrives_after_its_rows_reaches_the_queue(spark, tmp_path, dest, refresh):
+    book, warehouse = sound_book(), Warehouse(spark, dest)
+    book.unit(4, [5], [5], stated=(9, TIES, TIES))
+    source = book.write(tmp_path / "feeds")
+    refresh(spark, source, dest)
+    before = warehouse.current()
+
+    book.enrol(4)
+    write_rows(Path(source, "accounts.parquet"), ACCOUNTS.name, book.tables[ACCOUNTS.name])
+    for _ in range(2):
+        refresh(spark, source, dest)
+    assert account(4) in {row.account_id for row in queue_manual_review(spark, dest).collect()}
+    after = warehouse.current()
+    assert (after.number, after.version(FACTS)) == (before.number + 1, before.version(FACTS))
+
+
+def test_facts_that_another_job_has_written_are_not_taken_for_merged(spark, tmp_path, dest):
+    book = sound_book()
+    source = book.write(tmp_path / "feeds")
+    refresh_incremental(spark, source, dest)
+    book.post(PAYMENTS, 1, 123.0)
+    book.unit(1, [1], [1], cycle="B0003")
+    fct_reconciliation(spark, book.write(tmp_path / "other"), dest)
+
+    refresh_incremental(spark, source, dest)
+    for fact in FACTS:
+        assert bag(Warehouse(spark, dest).read(fact)) == expected(source, fact)
+
+
 def test_reports_work_after_every_kind_of_refresh(spark, tmp_path):
     source = sound_book().write(tmp_path / "feeds")
     reports = (cycle_kpis, latest_cycle, failed_checks, queue_manual_review, segment_match_rates)

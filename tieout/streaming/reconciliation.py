@@ -43,10 +43,16 @@ def _update_payment_checks(draft: Draft, batch: DataFrame) -> None:
 def refresh_stream(
     spark: SparkSession, source: str, dest: str | None = None, max_files: int | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the verdicts and audit facts current as feed files arrive, and return the stored verdicts."""
+    """Keep the verdicts and audit facts current as feed files arrive, and return the stored verdicts.
+
+    Changed accounts are taken in with each micro-batch, and when the run ends.
+    """
     warehouse = Warehouse(spark, dest)
     records = stage_records(stream_feeds(spark, source, CYCLE_FEEDS, max_files))
     run_stream(records, warehouse, "verdicts", partial(_update_verdicts, source=source), every)
+    draft = warehouse.draft()
+    if copy_dimension(draft, source):
+        draft.publish()
     return warehouse.read(VERDICTS)
 
 
