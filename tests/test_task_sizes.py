@@ -1,11 +1,14 @@
 """More rows make more tasks rather than larger ones, and rows are not moved more often than they must be."""
 
+from uuid import uuid4
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan, settings
+from tieout.learning.causes import unit_symptoms
 from tieout.model import ACCOUNTS, CYCLE, CYCLE_FEEDS, PAYMENT, STAMP
 from tieout.operators.groups import per_group
 from tieout.plans.ledgers import ledger_rollup, zeroed_ledger
@@ -46,6 +49,23 @@ def test_job_settings_yield_to_the_users_and_end_with_the_job(spark):
     assert all(spark.conf.get(name, None) is None for name in (*JOB_DEFAULTS, INITIAL_PARTITIONS))
 
 
+def widest_stage(spark, query, partition_rows: int) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {PARTITION_ROWS.name: partition_rows, "spark.tieout.taskRows": 100}):
+            query().collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_symptoms_are_found_by_more_tasks_for_more_rows(spark, source):
+    assert widest_stage(spark, lambda: unit_symptoms(read_records(spark, source)), 70) >= 30
+
+
 def test_a_ledger_and_its_rollup_share_one_shuffle(spark, source):
     records = materialize(read_records(spark, source))
     lines = zeroed_ledger(records, PAYMENT).select(CYCLE, "adjusted_amount")

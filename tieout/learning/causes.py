@@ -15,6 +15,7 @@ from tieout.plans.staging import read_records
 from tieout.plans.verdicts import verdict_entries, verdicts_of
 from tieout.runtime.commands import command
 from tieout.runtime.scratch import materialize
+from tieout.runtime.settings import sized_for
 from tieout.sources.warehouse import Draft, Warehouse
 
 # Kinds of lines whose presence in a ledger is a symptom.
@@ -103,7 +104,7 @@ def learn_exception_cause(spark: SparkSession, source: str, dest: str | None = N
     """Suggest a cause for every unit. Stores the model and its accuracy on the four newest cycles."""
     units = materialize(unit_symptoms(read_records(spark, source)))
     diagnoses = read_diagnoses(spark, source)
-    with Warehouse(spark, dest).publishing() as draft:
+    with sized_for(units), Warehouse(spark, dest).publishing() as draft:
         suggestions = suggest_causes(units.withColumn("held_out", is_held_out(units)), diagnoses, draft)
         draft.replace("cause_accuracy", accuracy_by_label(suggestions, diagnoses))
     return suggestions.select("recon_id", "held_out", "predicted_scenario", "confidence")
