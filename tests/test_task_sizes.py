@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan, settings
+from tieout.cli import all_commands
 from tieout.learning.causes import unit_symptoms
 from tieout.model import ACCOUNTS, CYCLE, CYCLE_FEEDS, PAYMENT, STAMP
 from tieout.operators.groups import per_group
@@ -66,6 +67,20 @@ def test_symptoms_are_found_by_more_tasks_for_more_rows(spark, source):
     assert widest_stage(spark, lambda: unit_symptoms(read_records(spark, source)), 70) >= 30
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "rebalanced_tables"),
+    [
+        ("cycle_report_pack", {}, 1),
+    ],
+)
+def test_facts_are_written_without_another_shuffle(spark, source, dest, monkeypatch, name, options, rebalanced_tables):
+    frame, hints = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda rows, kind, *by: hints.append(kind) or hint(rows, kind, *by))
+    all_commands()[name](spark, source, dest, **options)
+    assert hints.count("rebalance") == rebalanced_tables
+
+
 def test_a_ledger_and_its_rollup_share_one_shuffle(spark, source):
     records = materialize(read_records(spark, source))
     lines = zeroed_ledger(records, PAYMENT).select(CYCLE, "adjusted_amount")

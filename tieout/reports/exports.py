@@ -25,23 +25,23 @@ STATUS_LABELS = {"GREEN": "🟢 GREEN", "RED": "🔴 RED"}
 PASSED, FAILED = "✅", "❌"
 
 
-def in_reading_order(export: DataFrame, cycle: str = CYCLE) -> DataFrame:
+def in_reading_order(export: DataFrame, cycle: str = CYCLE, is_stored: bool = False) -> DataFrame:
     """Cycle by cycle, RED before GREEN, then by account.
 
-    The rows are stored first, because a sort reads its input twice: to sample it and to shuffle it.
+    The rows must be stored first, because a sort reads its input twice: to sample it and to shuffle it.
     """
-    stored, order = materialize(export), [F.col(cycle), *map(F.expr, EXCEPTIONS_FIRST)]
+    stored, order = export if is_stored else materialize(export), [F.col(cycle), *map(F.expr, EXCEPTIONS_FIRST)]
     parts = min(tasks_for(stored, stored.count()), MAX_PARTS)
     return stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
-def write_cycle_files(draft: Draft, export: DataFrame) -> list[str]:
+def write_cycle_files(draft: Draft, export: DataFrame, is_stored: bool = False) -> list[str]:
     """Make one CSV directory per cycle, ``recon_export_<cycle>``, the draft's exports, and return their paths.
 
     One range-partitioned write makes them all, so a large cycle is several files in name order.
     """
     written = Folder(export.sparkSession, draft.new_folder(CSV_EXPORTS))
-    ordered = in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle")
+    ordered = in_reading_order(export.withColumn("cycle", F.col(CYCLE)), "cycle", is_stored)
     csv_writer(ordered).partitionBy("cycle").save(written.path)
     cycles = [name.removeprefix("cycle=") for name in written.names() if name.startswith("cycle=")]
     for cycle in cycles:
