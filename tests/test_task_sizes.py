@@ -50,6 +50,16 @@ def test_job_settings_yield_to_the_users_and_end_with_the_job(spark):
     assert all(spark.conf.get(name, None) is None for name in (*JOB_DEFAULTS, INITIAL_PARTITIONS))
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffled_rows"),
+    [
+        ("detail_totals", 1800),
+    ],
+)
+def test_shuffles_widen_with_their_rows(spark, source, name, shuffled_rows):
+    assert widest_stage(spark, lambda: all_commands()[name](spark, source), shuffled_rows // 30) >= 30
+
+
 def widest_stage(spark, query, partition_rows: int) -> int:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
