@@ -54,6 +54,7 @@ def test_job_settings_yield_to_the_users_and_end_with_the_job(spark):
     ("name", "shuffled_rows"),
     [
         ("detail_totals", 1800),
+        ("pivot_checks", 1800),
     ],
 )
 def test_shuffles_widen_with_their_rows(spark, source, name, shuffled_rows):
