@@ -87,6 +87,7 @@ def test_symptoms_are_found_by_more_tasks_for_more_rows(spark, source):
         ("refresh_append", {"base": True}, 1),
         ("refresh_with_quarantine", {}, 1),
         ("refresh_full", {}, 1),
+        ("refresh_incremental", {}, 2),
     ],
 )
 def test_facts_are_written_without_another_shuffle(spark, source, dest, monkeypatch, name, options, rebalanced_tables):
