@@ -90,6 +90,7 @@ def test_symptoms_are_found_by_more_tasks_for_more_rows(spark, source):
         ("refresh_with_quarantine", {}, 1),
         ("refresh_full", {}, 1),
         ("refresh_incremental", {}, 2),
+        ("refresh_stream", {}, 1),
     ],
 )
 def test_facts_are_written_without_another_shuffle(spark, source, dest, monkeypatch, name, options, rebalanced_tables):
