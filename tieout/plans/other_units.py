@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, dollars, whole_cents
 from tieout.model import LEDGER_FEEDS, TOLERANCE
+from tieout.operators.groups import Groups, per_group
 from tieout.operators.repair import Side, tie_out, zero_out
 from tieout.plans.ledgers import CHECK_KEY
 from tieout.plans.staging import read_records
 from tieout.runtime.commands import command
+from tieout.runtime.scratch import materialize
 
 _SUMS = ("target_amount", "raw_detail_sum", "adjusted_detail_sum")
 _OUTCOME = ("detail_rows", "duplicate_rows", "zeroed_rows", "check_passed")
@@ -18,9 +20,13 @@ _OUTCOME = ("detail_rows", "duplicate_rows", "zeroed_rows", "check_passed")
 def tie_out_whole_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Repair and check each ledger per account over all cycles, where timing differences cancel."""
     keys = ("account_id", "check_name")
+
+    def over_all_cycles(summaries: DataFrame, _: Groups) -> DataFrame:
+        per_cycle = summaries.groupBy(*CHECK_KEY).agg(F.expr("max_by(cents, record_id) AS cents"))
+        return per_cycle.groupBy(*keys).agg(F.expr("sum(cents) AS cents"))
+
     records = read_records(spark, source, LEDGER_FEEDS).where("account_id IS NOT NULL")
-    per_cycle = records.where("is_summary").groupBy(*CHECK_KEY).agg(F.expr("max_by(cents, record_id) AS cents"))
-    targets = per_cycle.groupBy(*keys).agg(F.expr("sum(cents) AS cents"))
+    targets = materialize(per_group(records.where("is_summary"), keys, over_all_cycles))
     lines = Side(records.where("NOT is_summary"), "cents", order="record_id")
     checks = tie_out(lines, Side(targets, "cents"), keys, whole_cents(TOLERANCE))
     return checks.select(*keys, *map(dollars, _SUMS), *_OUTCOME, dollars("residual_after_dedupe"))
