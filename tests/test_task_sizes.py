@@ -61,6 +61,7 @@ def test_job_settings_yield_to_the_users_and_end_with_the_job(spark):
         ("summary_conflicts", 1200),
         ("tie_out_whole_accounts", 1350),
         ("fct_payments", 600),
+        ("fct_utility_charges", 600),
     ],
 )
 def test_shuffles_widen_with_their_rows(spark, source, name, shuffled_rows):
