@@ -62,6 +62,7 @@ def test_job_settings_yield_to_the_users_and_end_with_the_job(spark):
         ("tie_out_whole_accounts", 1350),
         ("fct_payments", 600),
         ("fct_utility_charges", 600),
+        ("quality_report", 2100),
     ],
 )
 def test_shuffles_widen_with_their_rows(spark, source, name, shuffled_rows):
