@@ -5,8 +5,10 @@ from uuid import uuid4
 import pytest
 
 from tests.books import sound_book
+from tests.support import bag, expected, settings
 from tieout.jobs.layers import store_layers
-from tieout.model import REMITS
+from tieout.model import PAYMENTS, REMITS
+from tieout.plans.ledgers import detail_totals
 from tieout.sources.warehouse import Warehouse
 
 
@@ -36,3 +38,31 @@ def test_layers_are_not_published_with_an_unreadable_extract_time(spark, tmp_pat
     with pytest.raises(Exception, match="is not a time in UTC"):
         store_layers(warehouse, book.write(tmp_path / "feeds"))
     assert warehouse.current().number == 0
+
+
+@pytest.fixture(scope="module")
+def long_ledger(tmp_path_factory) -> str:
+    """A unit that ties out once a repeat among its 500 payments is zeroed, and cycles without any summary."""
+    book = sound_book()
+    for amount in (*range(1, 501), 7):
+        book.post(PAYMENTS, 1, amount, cycle="B0003")
+    book.post(REMITS, 1, sum(range(1, 501)), cycle="B0003")
+    for cycle, amount in (("B0004", 5), ("B0004", -5), ("B0005", None)):
+        book.post(PAYMENTS, 2, amount, cycle=cycle)
+    return book.write(tmp_path_factory.mktemp("long"))
+
+
+def rows_in_last_sort(spark, query) -> int:
+    """How many rows reach the sort that lies nearest to a query's result."""
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        rows = query()
+        rows.collect()
+    step, is_sorted = rows._jdf.queryExecution().executedPlan(), False
+    while not (is_sorted and step.nodeName() in ("Filter", "Exchange")):
+        step, is_sorted = step.children().head(), is_sorted or step.nodeName() == "Sort"
+    return step.metrics().apply("numOutputRows" if step.nodeName() == "Filter" else "recordsRead").value()
+
+
+def test_totals_sort_only_duplicates_into_repair_order(spark, long_ledger):
+    assert bag(detail_totals(spark, long_ledger)) == expected(long_ledger, "detail_totals")
+    assert rows_in_last_sort(spark, lambda: detail_totals(spark, long_ledger)) < 50
