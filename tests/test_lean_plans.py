@@ -8,7 +8,7 @@ from tests.books import sound_book
 from tests.support import bag, expected, settings
 from tieout.jobs.layers import store_layers
 from tieout.model import PAYMENTS, REMITS
-from tieout.plans.ledgers import detail_totals
+from tieout.plans.ledgers import detail_totals, recon_rollup
 from tieout.sources.warehouse import Warehouse
 
 
@@ -66,3 +66,12 @@ def rows_in_last_sort(spark, query) -> int:
 def test_totals_sort_only_duplicates_into_repair_order(spark, long_ledger):
     assert bag(detail_totals(spark, long_ledger)) == expected(long_ledger, "detail_totals")
     assert rows_in_last_sort(spark, lambda: detail_totals(spark, long_ledger)) < 50
+
+
+def test_the_rollup_repairs_no_unit_that_lacks_a_summary(spark, tmp_path, long_ledger):
+    book = sound_book()
+    book.post(PAYMENTS, 1, 2, cycle="B0003", copies=500)
+    unchecked = book.write(tmp_path)
+    for source in (unchecked, long_ledger):
+        assert bag(recon_rollup(spark, source)) == expected(source, "recon_rollup")
+    assert rows_in_last_sort(spark, lambda: recon_rollup(spark, unchecked)) < 50
