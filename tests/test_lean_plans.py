@@ -9,6 +9,7 @@ from tests.support import bag, expected, settings
 from tieout.jobs.layers import store_layers
 from tieout.model import PAYMENTS, REMITS
 from tieout.plans.ledgers import detail_totals, recon_rollup
+from tieout.quality.feed_health import control_totals
 from tieout.sources.warehouse import Warehouse
 
 
@@ -75,3 +76,13 @@ def test_the_rollup_repairs_no_unit_that_lacks_a_summary(spark, tmp_path, long_l
     for source in (unchecked, long_ledger):
         assert bag(recon_rollup(spark, source)) == expected(source, "recon_rollup")
     assert rows_in_last_sort(spark, lambda: recon_rollup(spark, unchecked)) < 50
+
+
+def test_control_totals_seek_duplicates_only_where_there_is_a_gap(spark, tmp_path, long_ledger):
+    book = sound_book()
+    book.post(PAYMENTS, 1, 2, cycle="B0003", copies=500)
+    book.post(REMITS, 1, 1000, cycle="B0003")
+    honest_repeats = book.write(tmp_path)
+    for source in (honest_repeats, long_ledger):
+        assert bag(control_totals(spark, source)) == expected(source, "control_totals")
+    assert rows_in_last_sort(spark, lambda: control_totals(spark, honest_repeats)) < 50
