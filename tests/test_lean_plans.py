@@ -1,5 +1,6 @@
 """Rows are typed, sorted and shuffled only as far as a result needs it."""
 
+import re
 from uuid import uuid4
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.books import sound_book
 from tests.support import bag, expected, settings
 from tieout.jobs.layers import store_layers
+from tieout.jobs.refresh import refresh_full
 from tieout.model import PAYMENTS, REMITS
 from tieout.plans.ledgers import detail_totals, recon_rollup
 from tieout.quality.feed_health import control_totals
@@ -86,3 +88,13 @@ def test_control_totals_seek_duplicates_only_where_there_is_a_gap(spark, tmp_pat
     for source in (honest_repeats, long_ledger):
         assert bag(control_totals(spark, source)) == expected(source, "control_totals")
     assert rows_in_last_sort(spark, lambda: control_totals(spark, honest_repeats)) < 50
+
+
+def test_the_export_is_shuffled_without_its_wide_columns(spark, tmp_path, dest):
+    source = sound_book().write(tmp_path / "feeds")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plans = plans_run_by(spark, lambda: refresh_full(spark, source, dest))
+    [export] = [plan for plan in plans if "status_color" in plan]
+    shuffled = re.findall(r"\) Exchange\nInput.*", export)
+    assert shuffled and not any("recon_id" in columns or "status_color" in columns for columns in shuffled)
+    assert bag(Warehouse(spark, dest).read("recon_export")) == expected(source, "recon_export")
