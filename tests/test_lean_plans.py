@@ -6,12 +6,15 @@ from uuid import uuid4
 import pytest
 
 from tests.books import sound_book
-from tests.support import bag, expected, settings
+from tests.support import bag, expected, settings, tiny_tasks
 from tieout.jobs.layers import store_layers
 from tieout.jobs.refresh import refresh_full
-from tieout.model import PAYMENTS, REMITS
+from tieout.model import PAYMENTS, REMITS, UTILITY_CHARGES
+from tieout.operators import skew
 from tieout.plans.ledgers import detail_totals, recon_rollup
+from tieout.plans.marts import fct_utility_charges
 from tieout.quality.feed_health import control_totals
+from tieout.runtime.settings import INITIAL_PARTITIONS, JOB_DEFAULTS, PARTITION_ROWS
 from tieout.sources.warehouse import Warehouse
 
 
@@ -98,3 +101,18 @@ def test_the_export_is_shuffled_without_its_wide_columns(spark, tmp_path, dest):
     shuffled = re.findall(r"\) Exchange\nInput.*", export)
     assert shuffled and not any("recon_id" in columns or "status_color" in columns for columns in shuffled)
     assert bag(Warehouse(spark, dest).read("recon_export")) == expected(source, "recon_export")
+
+
+def test_a_very_large_unit_of_an_audit_fact_is_handled_in_bounded_pieces(spark, tmp_path, dest, monkeypatch):
+    def store(rows):
+        sizes.append((spark.conf.get(split, None), spark.conf.get(INITIAL_PARTITIONS, None)))
+        return materialize(rows)
+
+    book, sizes, split, materialize = sound_book(), [], "spark.sql.files.maxPartitionBytes", skew.materialize
+    book.post(UTILITY_CHARGES, 1, 2, copies=500)
+    source = book.write(tmp_path / "feeds")
+    monkeypatch.setattr(skew, "materialize", store)
+    with tiny_tasks(spark, 100), settings(spark, {PARTITION_ROWS.name: 50}):
+        fact = fct_utility_charges(spark, source, dest)
+    assert bag(fact) == expected(source, "fct_utility_charges")
+    assert sizes and all(size == JOB_DEFAULTS[split] and int(tasks) > 10 for size, tasks in sizes)
