@@ -8,7 +8,7 @@ import pytest
 from tests.books import sound_book
 from tests.support import bag, expected, settings, tiny_tasks
 from tieout.jobs.layers import store_layers
-from tieout.jobs.refresh import refresh_full
+from tieout.jobs.refresh import quality_report, refresh_full
 from tieout.model import PAYMENTS, REMITS, UTILITY_CHARGES
 from tieout.operators import skew
 from tieout.plans.ledgers import detail_totals, recon_rollup
@@ -116,3 +116,10 @@ def test_a_very_large_unit_of_an_audit_fact_is_handled_in_bounded_pieces(spark,
         fact = fct_utility_charges(spark, source, dest)
     assert bag(fact) == expected(source, "fct_utility_charges")
     assert sizes and all(size == JOB_DEFAULTS[split] and int(tasks) > 10 for size, tasks in sizes)
+
+
+def test_a_build_stores_its_repair_without_another_sort(spark, long_ledger, dest):
+    plans = plans_run_by(spark, lambda: quality_report(spark, long_ledger, dest))
+    [repair] = [plan for plan in plans if "Window" in plan]
+    assert "Sort" not in repair[: repair.index("Window")]
+    assert bag(Warehouse(spark, dest).read("quality_report")) == expected(long_ledger, "quality_report")
